@@ -1,0 +1,88 @@
+"""The warehouse's tables derived straight from a folder of Parquet exports, without a stored warehouse."""
+
+from __future__ import annotations
+
+from datetime import UTC, date, datetime, timedelta
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starloom.functions.dates import as_utc
+from starloom.plans import gold
+from starloom.plans.silver import cleanse
+from starloom.session import run_concurrently
+from starloom.sources.feeds import INGESTED_AT, Feed
+
+# When the export was taken. It is the run time of every job on it, which makes their results repeatable.
+RUN_TIME_SETTING = "spark.starloom.extract.time"
+DEFAULT_RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
+FIRST_RUN_SPAN = timedelta(days=14)
+
+DELIVERY_TABLES = {Feed.CUSTOMERS: "crm_cust_delta", Feed.PRODUCTS: "crm_prd_delta", Feed.SALES: "crm_sales_delta"}
+LINE_ARCHIVE = "feed_lines"
+LINE_SCHEMA = "line_id bigint, feed string, file_name string, line_no int, line_text string"
+
+
+class Extract:
+    """A folder that holds ``NAME.parquet`` for each feed, its later deliveries and an archive of CSV lines."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+        configured = spark.conf.get(RUN_TIME_SETTING, None)
+        self.run_time = as_utc(datetime.fromisoformat(configured)) if configured else DEFAULT_RUN_TIME
+
+    @property
+    def today(self) -> date:
+        """The day of the run time."""
+        return self.run_time.date()
+
+    def path(self, table: str) -> str:
+        """Where a table of the export lies."""
+        return f"{self.folder}/{table}.parquet"
+
+    def raw(self, feed: str) -> DataFrame:
+        """The feed as it was exported."""
+        return self._read(feed, Feed(feed).schema)
+
+    def deliveries(self, feed: Feed) -> DataFrame:
+        """The raw rows that arrived after the export, each with its ``ingestion_timestamp``."""
+        return self._read(DELIVERY_TABLES[feed], feed.delivery_schema)
+
+    def delivery_runs(self, feed: Feed) -> list[DataFrame]:
+        """The deliveries as incremental jobs meet them: those of the first two weeks, then the rest."""
+        deliveries, early = self.deliveries(feed), F.col(INGESTED_AT) < F.lit(self.run_time + FIRST_RUN_SPAN)
+        return [deliveries.filter(early), deliveries.filter(~early)]
+
+    def all_records(self, feed: Feed) -> DataFrame:
+        """The exported and the delivered raw rows together."""
+        return self.raw(feed).unionByName(self.deliveries(feed).drop(INGESTED_AT))
+
+    def feed_lines(self) -> DataFrame:
+        """The archive of CSV files, one row per physical line."""
+        return self._read(LINE_ARCHIVE, LINE_SCHEMA)
+
+    def silver(self, feed: str) -> DataFrame:
+        """The feed's silver table."""
+        return cleanse(Feed(feed), self.raw(feed), self.run_time)
+
+    def gold(self, name: str) -> DataFrame:
+        """A table of the star. The dimensions are numbered once, so all three belong together."""
+        if name == gold.FACT_SALES:
+            return gold.fact_sales(self.silver(Feed.SALES), *self._dimensions.values())
+        return self._dimensions[name]
+
+    def wide_sales(self) -> DataFrame:
+        """The star as one wide data set. Matching on natural keys takes two joins instead of four."""
+        matched = gold.match_dimensions(self.silver(Feed.SALES), *self._dimensions.values())
+        return matched.select(*gold.FACT_COLUMNS, *gold.CUSTOMER_COLUMNS, *gold.PRODUCT_COLUMNS)
+
+    @cached_property
+    def _dimensions(self) -> dict[str, DataFrame]:
+        builds = [partial(gold.dimension, name, self.silver) for name in gold.DIMENSIONS]
+        return dict(zip(gold.DIMENSIONS, run_concurrently(self.spark, builds)))
+
+    def _read(self, table: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))
