@@ -12,6 +12,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return set(_FILES)
+
+
 def definition(name: str) -> str:
     """The statement of this name, complete with all that it includes."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

@@ -1,31 +1,31 @@
-"""The identity jobs, each run on an export folder."""
+"""The identity jobs, each run on a folder that holds a stored warehouse or an export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.identity import matching, rules
-from starloom.plans.extract import Extract
+from starloom.plans.warehouse import Warehouse, open_warehouse
 from starloom.sources.feeds import Feed
 
 
 def near_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of accounts with the same birthdate and nearly the same name."""
-    return rules.near_duplicates(_details(Extract(spark, folder)))
+    return rules.near_duplicates(_details(open_warehouse(spark, folder)))
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """A master id for every account, shared by all that any chain of numbers or personal details connects."""
-    extract = Extract(spark, folder)
-    return rules.identity_clusters(extract.raw(Feed.CUSTOMERS), _details(extract))
+    warehouse = open_warehouse(spark, folder)
+    return rules.identity_clusters(warehouse.raw(Feed.CUSTOMERS), _details(warehouse))
 
 
 def probabilistic_customer_match(spark: SparkSession, folder: str) -> DataFrame:
     """Probable duplicate accounts by learned weights, including those that the fixed rules miss."""
-    extract = Extract(spark, folder)
-    profiles = matching.account_profiles(*map(extract.silver, (Feed.CUSTOMERS, Feed.DEMOGRAPHICS, Feed.LOCATIONS)))
-    return matching.match_accounts(extract.raw(Feed.CUSTOMERS), profiles)
+    warehouse = open_warehouse(spark, folder)
+    profiles = matching.account_profiles(*map(warehouse.silver, (Feed.CUSTOMERS, Feed.DEMOGRAPHICS, Feed.LOCATIONS)))
+    return matching.match_accounts(warehouse.raw(Feed.CUSTOMERS), profiles)
 
 
-def _details(extract: Extract) -> DataFrame:
-    return rules.personal_details(extract.silver(Feed.CUSTOMERS), extract.silver(Feed.DEMOGRAPHICS))
+def _details(warehouse: Warehouse) -> DataFrame:
+    return rules.personal_details(warehouse.silver(Feed.CUSTOMERS), warehouse.silver(Feed.DEMOGRAPHICS))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,7 @@ from starloom.operators.lookup import lookup
 from starloom.operators.profiling import key_counts
 from starloom.operators.similarity import similar_texts
 from starloom.quality.suites import EARLIEST_BIRTHDATE
-from starloom.session import run_concurrently
-from starloom.sources.scratch import materialise
+from starloom.sources.scratch import materialise, materialise_all
 
 MAX_NAME_EDITS = 2
 
@@ -44,7 +41,8 @@ def near_duplicates(details: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Data
     Distinct names are matched, and only then traded for their bearers. So the work for a name that many
     accounts share is the pairs that it adds to the result, and no more.
     """
-    people = materialise(details.select("bdate", F.concat_ws(" ", "first_name", "last_name").alias("name"), "customer_id"))
+    name = F.concat_ws(" ", "first_name", "last_name").alias("name")
+    people = materialise(details.select("bdate", name, "customer_id"))
     shared = key_counts(people, ["bdate", "name"]).filter(F.col("row_count") > 1)
     names = similar_texts(people, "bdate", "name", max_edits).union(shared.select("bdate", "name", "name", F.lit(0)))
     one_side = materialise(names.join(people.toDF("bdate", "text_a", "one"), ["bdate", "text_a"]))
@@ -59,7 +57,7 @@ def near_duplicates(details: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Data
 
 def identity_clusters(records: DataFrame, details: DataFrame) -> DataFrame:
     """Each customer id with the least id that any chain of shared numbers or equal details leads to."""
-    evidence = run_concurrently(records.sparkSession, [partial(materialise, rows) for rows in (numbers_held(records), details)])
+    evidence = materialise_all(numbers_held(records), details)
     links = union_all(links_within_groups(rows, "customer_id") for rows in evidence)
     followers = component_roots(links).toDF("customer_id", "master_id")
     sizes = followers.groupBy("master_id").agg((F.count("*") + 1).alias("cluster_size"))

@@ -22,7 +22,8 @@ STATUS_OF = {"sls_cust_id": "customer_status", "sls_prd_key": "product_status"}
 
 def park_sales(store: ParquetStore, sales: DataFrame, customers: DataFrame, products: DataFrame) -> None:
     """Replace the held lines with the silver sales lines whose customer or product silver does not know."""
-    flagged = flag_dangling(sales, {"sls_cust_id": customers.select("cst_id"), "sls_prd_key": products.select("prd_key")})
+    parents = {"sls_cust_id": customers.select("cst_id"), "sls_prd_key": products.select("prd_key")}
+    flagged = flag_dangling(sales, parents)
     dangles = {status: F.col(f"{key}_dangles") for key, status in STATUS_OF.items()}
     parked = flagged.filter(any_of(dangles.values())).select(
         *sales.columns,

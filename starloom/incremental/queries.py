@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.incremental import history, key_registry, late_dimensions, merges
 from starloom.operators.changes import compare_snapshots
-from starloom.plans.extract import Extract
 from starloom.plans.gold import dim_customers
 from starloom.plans.silver import CREATED_AT, cleanse_customers
+from starloom.plans.warehouse import Export
 from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
 from starloom.sources.stores import SILVER, ParquetStore
@@ -18,47 +18,47 @@ from starloom.sources.stores import SILVER, ParquetStore
 
 def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the customer deliveries into stored silver, and say how each customer compares with before."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    before = extract.silver(Feed.CUSTOMERS)
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    before = export.silver(Feed.CUSTOMERS)
     store.replace(SILVER, Feed.CUSTOMERS, before)
-    for deliveries in extract.delivery_runs(Feed.CUSTOMERS):
-        merges.merge_customer_records(store, deliveries, extract.run_time)
+    for deliveries in export.delivery_runs(Feed.CUSTOMERS):
+        merges.merge_customer_records(store, deliveries, export.run_time)
     after = store.read(SILVER, Feed.CUSTOMERS).drop(CREATED_AT)
     return compare_snapshots(before, after, "cst_id", after.columns).select("new.*", "change_type")
 
 
 def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert new, backdated and corrected product versions into stored silver, and repair their ranges."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    store.replace(SILVER, Feed.PRODUCTS, extract.silver(Feed.PRODUCTS))
-    for deliveries in extract.delivery_runs(Feed.PRODUCTS):
-        merges.merge_product_versions(store, deliveries, extract.run_time)
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    store.replace(SILVER, Feed.PRODUCTS, export.silver(Feed.PRODUCTS))
+    for deliveries in export.delivery_runs(Feed.PRODUCTS):
+        merges.merge_product_versions(store, deliveries, export.run_time)
     return store.read(SILVER, Feed.PRODUCTS).drop(CREATED_AT, merges.DELIVERED_AT)
 
 
 def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new and resent orders into silver sales that are stored by order month."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    merges.store_sales_by_month(store, extract.silver(Feed.SALES))
-    for deliveries in extract.delivery_runs(Feed.SALES):
-        merges.merge_sales_orders(store, deliveries, extract.run_time)
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    merges.store_sales_by_month(store, export.silver(Feed.SALES))
+    for deliveries in export.delivery_runs(Feed.SALES):
+        merges.merge_sales_orders(store, deliveries, export.run_time)
     return store.read(SILVER, Feed.SALES).select(*Feed.SALES.columns, merges.ORDER_MONTH, merges.DELIVERED_AT)
 
 
 def stable_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a registry of customer keys that later deliveries extend but never renumber."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    key_registry.create_registry(store, extract.raw(Feed.CUSTOMERS))
-    for deliveries in extract.delivery_runs(Feed.CUSTOMERS):
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    key_registry.create_registry(store, export.raw(Feed.CUSTOMERS))
+    for deliveries in export.delivery_runs(Feed.CUSTOMERS):
         key_registry.extend_registry(store, deliveries)
     return key_registry.read_registry(store)
 
 
 def late_dimension_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Park the sales lines of unknown customers or products, and release those that deliveries complete."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    late_dimensions.park_sales(store, *map(extract.silver, (Feed.SALES, Feed.CUSTOMERS, Feed.PRODUCTS)))
-    late_dimensions.release_sales(store, extract.deliveries(Feed.CUSTOMERS), extract.deliveries(Feed.PRODUCTS))
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    late_dimensions.park_sales(store, *map(export.silver, (Feed.SALES, Feed.CUSTOMERS, Feed.PRODUCTS)))
+    late_dimensions.release_sales(store, export.deliveries(Feed.CUSTOMERS), export.deliveries(Feed.PRODUCTS))
     return store.read(SILVER, late_dimensions.HELD_SALES).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_sales", "customer_status", "product_status", "released_at"
     )
@@ -66,13 +66,13 @@ def late_dimension_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every customer, with the days on which it was valid."""
-    return history.customer_versions(Extract(spark, folder).all_records(Feed.CUSTOMERS))
+    return history.customer_versions(Export(spark, folder).all_records(Feed.CUSTOMERS))
 
 
 def dim_customers_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Who is new, who changed and whose key moved once the deliveries are part of a full refresh."""
-    extract = Extract(spark, folder)
-    erp = extract.silver(Feed.DEMOGRAPHICS), extract.silver(Feed.LOCATIONS)
-    snapshots = extract.raw(Feed.CUSTOMERS), extract.all_records(Feed.CUSTOMERS)
+    export = Export(spark, folder)
+    erp = export.silver(Feed.DEMOGRAPHICS), export.silver(Feed.LOCATIONS)
+    snapshots = export.raw(Feed.CUSTOMERS), export.all_records(Feed.CUSTOMERS)
     builds = [partial(dim_customers, cleanse_customers(records), *erp) for records in snapshots]
     return history.dimension_changes(*run_concurrently(spark, builds))

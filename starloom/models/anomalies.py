@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
 from starloom.quality.suites import has_bad_amounts, has_bad_dates
-from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
-from starloom.sources.scratch import materialise
+from starloom.sources.scratch import materialise, materialise_all
 
 MIN_SCORE = 4.0
 # The assumed spread of a signal counts as this many lines, so that a few alike lines prove little.
@@ -46,16 +44,19 @@ def rank_anomalies(sales: DataFrame, products: DataFrame, min_score: float = MIN
     by_product = _moments(lines, "sls_prd_key", signals["sls_prd_key"]).join(launches, "sls_prd_key", "left")
     by_customer = _moments(lines, "sls_cust_id", signals["sls_cust_id"])
     compared = lines
-    for usual in run_concurrently(sales.sparkSession, [partial(materialise, rows) for rows in (by_product, by_customer)]):
+    for usual in materialise_all(by_product, by_customer):
         compared = lookup(compared, usual, usual.columns[0], few_matches=True, probe=lines)
 
     scores = {name: _distance(name, signal.spread) for peers in signals.values() for name, signal in peers.items()}
     scores["ordered_before_launch"] = F.datediff("launch", "sls_order_dt") / PRELAUNCH_DAYS
     score = F.greatest(*scores)
     reason = F.coalesce(*(F.when(F.col(name) == score, name) for name in scores))
-    flagged = compared.withColumns(scores).filter(score >= min_score)
-    flagged = materialise(flagged.select(*Feed.SALES.columns, F.round(score, 4).alias("anomaly_score"), reason.alias("reason")))
-    ordered = flagged.withColumn("descending", -F.col("anomaly_score"))
+    flagged = (
+        compared.withColumns(scores)
+        .filter(score >= min_score)
+        .select(*Feed.SALES.columns, F.round(score, 4).alias("anomaly_score"), reason.alias("reason"))
+    )
+    ordered = materialise(flagged).withColumn("descending", -F.col("anomaly_score"))
     return number_rows(ordered, ["descending", *Feed.SALES.columns], "anomaly_rank").drop("descending")
 
 

@@ -1,4 +1,7 @@
-"""The models, each run on an export folder. The last weeks or months before the export are held out."""
+"""The models, each run on a folder that holds a stored warehouse or an export.
+
+The last weeks or months before the run time are held out, so that each result shows how good its model is.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.models import anomalies, demand, imputation, recommendations, repeat_purchase, segments
-from starloom.plans.extract import Extract
-from starloom.plans.gold import DIM_PRODUCTS, dimension
+from starloom.plans.gold import DIM_PRODUCTS
+from starloom.plans.warehouse import open_warehouse
 from starloom.reports.customers import purchases, rfm_measures
 from starloom.sources.feeds import Feed
 
@@ -18,41 +21,42 @@ HALF_YEAR = timedelta(days=184)
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five segments of buyers with similar recency, frequency and spending."""
-    extract = Extract(spark, folder)
-    return segments.segment_buyers(rfm_measures(extract.silver(Feed.SALES), extract.today))
+    warehouse = open_warehouse(spark, folder)
+    return segments.segment_buyers(rfm_measures(warehouse.silver(Feed.SALES), warehouse.today))
 
 
 def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each earlier buyer's predicted chance of ordering in the last half year, and whether they did."""
-    extract = Extract(spark, folder)
-    return repeat_purchase.repeat_probabilities(extract.silver(Feed.SALES), extract.today - HALF_YEAR, HALF_YEAR.days)
+    warehouse = open_warehouse(spark, folder)
+    cutoff = warehouse.today - HALF_YEAR
+    return repeat_purchase.repeat_probabilities(warehouse.silver(Feed.SALES), cutoff, HALF_YEAR.days)
 
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily units per category for the last four weeks: forecast, baseline and actual."""
-    extract = Extract(spark, folder)
-    return demand.forecast_demand(extract.wide_sales(), extract.today - timedelta(days=demand.HORIZON_DAYS))
+    warehouse = open_warehouse(spark, folder)
+    return demand.forecast_demand(warehouse.wide_sales(), warehouse.today - timedelta(days=demand.HORIZON_DAYS))
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten new products for each buyer, learned from the purchases before the last half year."""
-    extract = Extract(spark, folder)
-    history = purchases(extract.silver(Feed.SALES)).filter(F.col("order_date") < extract.today - HALF_YEAR)
+    warehouse = open_warehouse(spark, folder)
+    history = purchases(warehouse.silver(Feed.SALES)).filter(F.col("order_date") < warehouse.today - HALF_YEAR)
     return recommendations.recommend(history)
 
 
 def missing_cost_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """An estimated cost for every current product, since the 0 that stands for a missing one inflates margins."""
-    extract = Extract(spark, folder)
-    return imputation.estimate_costs(dimension(DIM_PRODUCTS, extract.silver), extract.silver(Feed.SALES))
+    warehouse = open_warehouse(spark, folder)
+    return imputation.estimate_costs(warehouse.gold(DIM_PRODUCTS), warehouse.silver(Feed.SALES))
 
 
 def missing_product_line_model(spark: SparkSession, folder: str) -> DataFrame:
     """A predicted line for every current product, as a proposal wherever decoding left ``n/a``."""
-    return imputation.predict_lines(dimension(DIM_PRODUCTS, Extract(spark, folder).silver))
+    return imputation.predict_lines(open_warehouse(spark, folder).gold(DIM_PRODUCTS))
 
 
 def sales_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that pass the sales checks but are unusual for their product or customer, ranked."""
-    extract = Extract(spark, folder)
-    return anomalies.rank_anomalies(extract.silver(Feed.SALES), extract.silver(Feed.PRODUCTS))
+    warehouse = open_warehouse(spark, folder)
+    return anomalies.rank_anomalies(warehouse.silver(Feed.SALES), warehouse.silver(Feed.PRODUCTS))

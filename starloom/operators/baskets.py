@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +9,7 @@ from starloom.operators.frames import union_all
 from starloom.operators.latest import top_per_key
 from starloom.operators.lookup import lookup
 from starloom.operators.profiling import key_counts
-from starloom.session import run_concurrently
-from starloom.sources.scratch import materialise
+from starloom.sources.scratch import materialise, materialise_all
 
 BLOCK_ITEMS = 128
 PAIR = ["item_a", "item_b"]
@@ -24,8 +21,9 @@ class Baskets:
     def __init__(self, rows: DataFrame, block_items: int = BLOCK_ITEMS) -> None:
         self.block_items = block_items
         self.members = materialise(rows.toDF("basket", "item").dropna().distinct())
-        counts = [key_counts(self.members, ["item"], "baskets"), key_counts(self.members, ["basket"], "size")]
-        self.items, self.sizes = run_concurrently(rows.sparkSession, [partial(materialise, count) for count in counts])
+        self.items, self.sizes = materialise_all(
+            key_counts(self.members, ["item"], "baskets"), key_counts(self.members, ["basket"], "size")
+        )
 
     def count(self) -> int:
         """The number of baskets."""
@@ -49,8 +47,8 @@ class Baskets:
 
         def grow(sets: DataFrame) -> DataFrame:
             longer = lookup(sets.withColumn("item", F.explode("options")), partners, "item", few_matches=True)
-            options = F.array_intersect("options", "partners")
-            return longer.select(F.array_append("items", F.col("item")).alias("items"), options.alias("options"), "baskets")
+            items, options = F.array_append("items", F.col("item")), F.array_intersect("options", "partners")
+            return longer.select(items.alias("items"), options.alias("options"), "baskets")
 
         contents = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("options"))
         alike = materialise(key_counts(contents.filter(F.size("options") > 2), ["options"], "baskets"))
@@ -74,8 +72,8 @@ class Baskets:
             return counted.filter(F.col("baskets") >= min_baskets)
 
         sized = materialise(lookup(members, materialise(oversized), "basket", few_matches=True))
-        in_oversized = sized.dropna(subset="size")
-        aside = materialise(top_per_key(in_oversized, ["item"], [F.desc("size"), F.asc("basket")], min_baskets - 1, "rank"))
+        in_oversized, largest_first = sized.dropna(subset="size"), [F.desc("size"), F.asc("basket")]
+        aside = materialise(top_per_key(in_oversized, ["item"], largest_first, min_baskets - 1, "rank"))
         expanded = sized.filter(F.isnull("size")).unionByName(in_oversized.join(aside, ["basket", "item"], "left_anti"))
         blocks = _blocks(expanded.withColumn("blocks", F.coalesce(F.ceil(F.col("size") / self.block_items), F.lit(1))))
         revealed = materialise(_sum_baskets(_pairs_within_blocks(blocks).union(_pairs_across_blocks(blocks)), PAIR))
@@ -94,14 +92,14 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 
 def _pairs_within_blocks(blocks: DataFrame) -> DataFrame:
-    both = blocks.select("items", F.explode("items").alias("item_a")).select("item_a", F.explode("items").alias("item_b"))
+    both = blocks.withColumn("item_a", F.explode("items")).select("item_a", F.explode("items").alias("item_b"))
     return both.filter(F.col("item_a") < F.col("item_b")).withColumn("baskets", F.lit(1))
 
 
 def _pairs_across_blocks(blocks: DataFrame) -> DataFrame:
     """Each two blocks of a basket meet under a join key of their own, which spreads the basket over tasks."""
-    block, other = F.col("block"), F.col("other")
-    copies = blocks.filter(F.col("blocks") > 1).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block, other, last = F.col("block"), F.col("other"), F.col("blocks") - 1
+    copies = blocks.filter(last > 0).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     lower = copies.filter(block < other).select("basket", block, other, "items").toDF("basket", "low", "high", "left")
     upper = copies.filter(block > other).select("basket", other, block, "items").toDF("basket", "low", "high", "right")
     return (

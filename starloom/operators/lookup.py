@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import all_of, any_of
-from starloom.session import run_concurrently
-from starloom.sources.scratch import materialise
+from starloom.sources.scratch import materialise_all
 
 # A key is hot from this share of the rows on, so there are never more than 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.01
@@ -73,12 +71,12 @@ def flag_dangling(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     are compared with the parent. The absent ones are usually few enough to broadcast, so the rows
     themselves are not shuffled however large the parent is.
     """
-
-    def absent(key: str) -> DataFrame:
-        return materialise(rows.select(key).distinct().join(parents[key].toDF(key).distinct(), key, "left_anti"))
-
+    absent = [
+        rows.select(key).distinct().join(parent.toDF(key).distinct(), key, "left_anti")
+        for key, parent in parents.items()
+    ]
     flagged = rows
-    for key, values in zip(parents, run_concurrently(rows.sparkSession, [partial(absent, key) for key in parents])):
+    for key, values in zip(parents, materialise_all(*absent)):
         flag = f"{key}_dangles"
         flagged = flag_listed(flagged, values, flag, probe=rows)
         flagged = flagged.withColumn(flag, F.col(flag) | F.col(key).isNull())

@@ -21,6 +21,7 @@ from starloom.sources.stores import GOLD, Tables, TableStore
 DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES = "dim_customers", "dim_products", "fact_sales"
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)
 GOLD_TABLES = (*DIMENSIONS, FACT_SALES)
+SURROGATE_KEYS = {DIM_CUSTOMERS: "customer_key", DIM_PRODUCTS: "product_key"}
 
 # The columns of each gold table in order, with the column that each is taken from.
 CUSTOMER_COLUMNS = {
@@ -97,19 +98,16 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *car
     return match_dimensions(sales, customer_keys, product_keys).select(*FACT_COLUMNS, *carried)
 
 
-def wide_sales(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each fact row followed by the attributes of its customer and its product, for reporting."""
-    wide = fact
-    for key, dimension in (("customer_key", customers), ("product_key", products)):
-        wide = lookup(
-            wide, dimension, key, few_matches=True, probe=fact, spread_by=["order_date", "customer_key", "product_key"]
-        )
-    return wide.select(*dict.fromkeys([*fact.columns, *customers.columns, *products.columns]))
+def wide_sales(star: Tables) -> DataFrame:
+    """Each fact row followed by the attributes of its customer and its product, for reporting.
 
-
-def read_wide_sales(store: TableStore) -> DataFrame:
-    """The stored star as one wide data set."""
-    return wide_sales(*(store.read(GOLD, name) for name in (FACT_SALES, DIM_CUSTOMERS, DIM_PRODUCTS)))
+    Hot keys are spread by content here, so that a report's filters still reach the scan of the fact.
+    """
+    wide = fact = star(FACT_SALES)
+    for name, key in SURROGATE_KEYS.items():
+        spread_by = ["order_date", *SURROGATE_KEYS.values()]
+        wide = lookup(wide, star(name), key, few_matches=True, probe=fact, spread_by=spread_by)
+    return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
 
 
 def dimension(name: str, silver: Tables) -> DataFrame:
@@ -143,10 +141,10 @@ def build_gold(store: TableStore, silver: Tables) -> None:
     build_fact(store, silver)
 
 
-def copy_star(source: TableStore, target: TableStore) -> None:
-    """Replace the star in ``target``, typically a database that serves reports, with that of ``source``."""
+def publish_star(star: Tables, target: TableStore) -> None:
+    """Replace the star in ``target``, typically a database that serves reports."""
     target.create_layer(GOLD)
-    copies = [partial(target.replace, GOLD, name, source.read(GOLD, name)) for name in GOLD_TABLES]
+    copies = [partial(target.replace, GOLD, name, star(name)) for name in GOLD_TABLES]
     run_concurrently(target.spark, copies)
 
 

@@ -13,35 +13,34 @@ from starloom.operators.frames import union_all
 from starloom.operators.profiling import null_counts, row_count
 from starloom.plans import gold
 from starloom.plans.bronze import load_bronze, stamp_lineage
-from starloom.plans.extract import Extract
 from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.silver import CREATED_AT, build_silver
+from starloom.plans.warehouse import Export
 from starloom.session import run_concurrently
-from starloom.sources.csv_files import CsvSource, export_feed, restore_files
 from starloom.sources.feeds import Feed
 from starloom.sources.jdbc import JdbcSettings, JdbcStore
-from starloom.sources.scratch import materialise, scratch_folder
+from starloom.sources.scratch import materialise_all, scratch_folder
 from starloom.sources.stores import BRONZE, GOLD, SILVER, CatalogStore, ParquetStore, TableStore
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the whole warehouse from the six feeds as CSV files, and count what each table holds."""
-    extract = Extract(spark, folder)
-    return refresh_warehouse(ParquetStore.temporary(spark), exported_feeds(extract), extract.run_time)
+    export = Export(spark, folder)
+    return refresh_warehouse(ParquetStore.temporary(spark), export.land_tables(), export.run_time)
 
 
 def warehouse_refresh_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the whole warehouse from the archived, partly malformed files, and read the sales back."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    refresh_warehouse(store, archived_feeds(extract), extract.run_time)
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    refresh_warehouse(store, export.land_archive(), export.run_time)
     attributes = ["customer_id", "country", "gender", "product_number", "category"]
-    return gold.read_wide_sales(store).select(*gold.FACT_COLUMNS, *attributes)
+    return gold.wide_sales(store.layer(GOLD)).select(*gold.FACT_COLUMNS, *attributes)
 
 
 def bronze_layer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived files of all feeds into bronze, and count the rows and nulls of each column."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    load_bronze(store, archived_feeds(extract), extract.run_time)
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    load_bronze(store, export.land_archive(), export.run_time)
     return null_counts({feed: store.read(BRONZE, feed).select(feed.columns) for feed in Feed})
 
 
@@ -77,9 +76,9 @@ def bronze_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_layer_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver from stored bronze, and report each table's rows in both layers and each column's nulls."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    _store_as_bronze(extract, store, Feed)
-    build_silver(store, extract.run_time)
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    _store_as_bronze(export, store, Feed)
+    build_silver(store, export.run_time)
     before = union_all(row_count(store.read(BRONZE, feed), "bronze_rows", table_name=feed) for feed in Feed)
     after = null_counts({feed: store.read(SILVER, feed).drop(CREATED_AT) for feed in Feed})
     return after.join(before, "table_name").select(
@@ -119,7 +118,7 @@ def silver_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_layer_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the star, and serve it as one wide data set."""
-    return gold.read_wide_sales(_stored_star(spark, folder))
+    return gold.wide_sales(Export(spark, folder).stored_gold())
 
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,70 +133,52 @@ def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Store both dimensions, then the sales fact with their keys."""
-    return _stored_star(spark, folder).read(GOLD, gold.FACT_SALES)
+    star = Export(spark, folder).stored_gold()
+    return star(gold.FACT_SALES)
 
 
 def catalog_publish_star(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star as tables of the session's catalog, and read it back by their SQL names."""
     store = CatalogStore(spark, scratch_folder(spark, "warehouse"), prefix=f"trial_{uuid4().hex}_")
-    gold.build_gold(store, Extract(spark, folder).silver)
-    return gold.read_wide_sales(store)
+    gold.build_gold(store, Export(spark, folder).silver)
+    return gold.wide_sales(store.layer(GOLD))
 
 
 def database_publish_star(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star to the database, and read the sales back from there with a few attributes."""
-    star, database = _stored_star(spark, folder), _database(spark)
-    gold.copy_star(star, database)
+    database = _database(spark)
+    gold.publish_star(Export(spark, folder).stored_gold(), database)
     # Each table leaves the database once, however often the joins then read it.
-    fetches = [partial(materialise, database.read(GOLD, name)) for name in gold.GOLD_TABLES]
-    customers, products, fact = run_concurrently(spark, fetches)
+    fetched = dict(zip(gold.GOLD_TABLES, materialise_all(*map(database.layer(GOLD), gold.GOLD_TABLES))))
     attributes = ["customer_number", "last_name", "birthdate", "product_name"]
-    return gold.wide_sales(fact, customers, products).select(*gold.FACT_COLUMNS, *attributes)
+    return gold.wide_sales(fetched.get).select(*gold.FACT_COLUMNS, *attributes)
 
 
 def database_cleanse_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse the database's bronze sales table into its silver one, and read that back."""
-    extract, database = Extract(spark, folder), _database(spark)
-    _store_as_bronze(extract, database, [Feed.SALES])
-    build_silver(database, extract.run_time, [Feed.SALES])
+    export, database = Export(spark, folder), _database(spark)
+    _store_as_bronze(export, database, [Feed.SALES])
+    build_silver(database, export.run_time, [Feed.SALES])
     return database.read(SILVER, Feed.SALES)
 
 
-def exported_feeds(extract: Extract) -> list[CsvSource]:
-    """The six exported tables as CSV files in a new landing folder."""
-    landing = scratch_folder(extract.spark, "landing")
-    return run_concurrently(extract.spark, [partial(export_feed, extract.raw(feed), feed, landing) for feed in Feed])
-
-
-def archived_feeds(extract: Extract, feeds: Iterable[Feed] = Feed) -> list[CsvSource]:
-    """The archived CSV files of these feeds, restored to a new landing folder."""
-    landing, lines = scratch_folder(extract.spark, "landing"), extract.feed_lines()
-    return run_concurrently(extract.spark, [partial(restore_files, lines, feed, landing) for feed in feeds])
-
-
 def _bronze_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    load_bronze(store, archived_feeds(extract, [feed]), extract.run_time)
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    load_bronze(store, export.land_archive([feed]), export.run_time)
     return store.read(BRONZE, feed)
 
 
 def _silver_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    return ParquetStore.temporary(spark).publish(SILVER, feed, Extract(spark, folder).silver(feed))
+    return ParquetStore.temporary(spark).publish(SILVER, feed, Export(spark, folder).silver(feed))
 
 
 def _dimension_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return ParquetStore.temporary(spark).publish(GOLD, name, gold.dimension(name, Extract(spark, folder).silver))
-
-
-def _stored_star(spark: SparkSession, folder: str) -> ParquetStore:
-    store = ParquetStore.temporary(spark)
-    gold.build_gold(store, Extract(spark, folder).silver)
-    return store
+    return ParquetStore.temporary(spark).publish(GOLD, name, gold.dimension(name, Export(spark, folder).silver))
 
 
-def _store_as_bronze(extract: Extract, store: TableStore, feeds: Iterable[Feed]) -> None:
+def _store_as_bronze(export: Export, store: TableStore, feeds: Iterable[Feed]) -> None:
     def load(feed: Feed) -> None:
-        store.replace(BRONZE, feed, stamp_lineage(extract.raw(feed), extract.path(feed), extract.run_time))
+        store.replace(BRONZE, feed, stamp_lineage(export.raw(feed), export.path(feed), export.run_time))
 
     store.create_layer(BRONZE)
     run_concurrently(store.spark, [partial(load, feed) for feed in feeds])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -30,11 +32,37 @@ class QualityError(RuntimeError):
     """A strict refresh met failed checks."""
 
 
+@dataclass
+class Progress:
+    """How far a store's latest refresh has come. Until it is complete, the tables may not belong together."""
+
+    run_time: str
+    paths: dict[str, str]
+    finished: list[str]
+    complete: bool = False
+
+    @classmethod
+    def load(cls, store: TableStore) -> Progress | None:
+        """The store's record, or ``None`` if no refresh has begun there."""
+        state = store.load_state(PROGRESS)
+        return cls(**state) if state else None
+
+    def save(self, store: TableStore) -> None:
+        """Replace the store's record."""
+        store.save_state(PROGRESS, asdict(self))
+
+    def can_resume(self, paths: dict[str, str], run_time: datetime | None) -> bool:
+        """Whether this is an unfinished refresh from the same paths, at the same run time if one is given."""
+        same_time = run_time is None or as_utc(run_time).isoformat() == self.run_time
+        return not self.complete and paths == self.paths and same_time
+
+
 def refresh_warehouse(
     store: TableStore,
     sources: Sequence[CsvSource],
     run_time: datetime | None = None,
     *,
+    first_layer: str = BRONZE,
     resume: bool = False,
     strict: bool = False,
 ) -> DataFrame:
@@ -45,41 +73,34 @@ def refresh_warehouse(
 
     Args:
         run_time: the one clock value of the whole run; the present by default.
-        resume: keep the steps that an interrupted refresh of the same paths and run time had finished.
+        first_layer: leave the layers before this one as they are, for instance after a merge into silver.
+        resume: keep the run time and the finished steps of an interrupted refresh from the same paths.
             The files must not have changed since.
         strict: raise ``QualityError`` after a suite with a failed check, instead of only reporting it.
     """
     if sorted(source.feed for source in sources) != sorted(Feed):
         raise ValueError(f"a refresh needs exactly one source for each of {', '.join(Feed)}")
-    run_time = as_utc(run_time or datetime.now(UTC))
-    silver = store.layer(SILVER)
-    steps = {
-        "bronze": lambda: load_bronze(store, sources, run_time),
-        "silver": lambda: build_silver(store, run_time),
-        "silver_profiles": lambda: store.publish(AUDIT, "silver_profiles", value_profiles(silver)),
-        "silver_checks": lambda: report_checks(store, silver_suite(silver, run_time.date()), strict),
-        "dimensions": lambda: build_dimensions(store, silver),
-        "fact": lambda: build_fact(store, silver),
-        "gold_checks": lambda: report_checks(store, gold_suite(store.layer(GOLD)), strict),
-    }
-
-    delivery = {"run_time": run_time.isoformat(), "paths": {source.feed: source.path for source in sources}}
-    finished = _steps_to_keep(store.load_state(PROGRESS), delivery) if resume else []
+    if first_layer not in LAYER_TABLES:
+        raise ValueError(f"unknown layer: {first_layer}")
+    paths = {source.feed: source.path for source in sources}
+    interrupted = Progress.load(store) if resume else None
+    resumable = interrupted is not None and interrupted.can_resume(paths, run_time)
+    run_time = datetime.fromisoformat(interrupted.run_time) if resumable else as_utc(run_time or datetime.now(UTC))
+
+    steps = _steps(store, sources, run_time, strict)
+    kept = list(takewhile(lambda name: not name.startswith(first_layer), steps))
+    progress = Progress(run_time.isoformat(), paths, interrupted.finished if resumable else kept)
     for name, step in steps.items():
-        if name not in finished:
-            store.save_state(PROGRESS, {"delivery": delivery, "finished": finished, "complete": False})
+        if name not in progress.finished:
+            progress.save(store)
             log.info("refreshing %s", name)
             step()
-            finished.append(name)
-    store.save_state(PROGRESS, {"delivery": delivery, "finished": finished, "complete": True})
+            progress.finished.append(name)
+    progress.complete = True
+    progress.save(store)
     return table_counts(store)
 
 
-def is_complete(store: TableStore) -> bool:
-    """Whether the last refresh ran to its end, so that the fact and the dimensions belong together."""
-    return store.load_state(PROGRESS).get("complete", False)
-
-
 def table_counts(store: TableStore) -> DataFrame:
     """The number of rows stored in each bronze, silver and gold table."""
     return union_all(
@@ -100,6 +121,15 @@ def report_checks(store: TableStore, suite: Suite, strict: bool = False) -> None
         raise QualityError(f"{suite.layer} checks failed: {', '.join(failed)}")
 
 
-def _steps_to_keep(progress: dict, delivery: dict) -> list[str]:
-    interrupted = progress.get("delivery") == delivery and not progress["complete"]
-    return progress["finished"] if interrupted else []
+def _steps(store: TableStore, sources: Sequence[CsvSource], run_time: datetime, strict: bool) -> dict[str, Callable]:
+    """The steps of a refresh in order. Each reads only what is stored, so it can be repeated on its own."""
+    silver = store.layer(SILVER)
+    return {
+        "bronze tables": lambda: load_bronze(store, sources, run_time),
+        "silver tables": lambda: build_silver(store, run_time),
+        "silver profiles": lambda: store.publish(AUDIT, "silver_profiles", value_profiles(silver)),
+        "silver checks": lambda: report_checks(store, silver_suite(silver, run_time.date()), strict),
+        "gold dimensions": lambda: build_dimensions(store, silver),
+        "gold fact": lambda: build_fact(store, silver),
+        "gold checks": lambda: report_checks(store, gold_suite(store.layer(GOLD)), strict),
+    }

@@ -1,22 +1,18 @@
-"""The quality jobs, each run on an export folder."""
+"""The quality jobs, each run on a folder that holds a stored warehouse or an export."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
 from starloom.operators.profiling import column_profile, distinct_values, dominant_values
 from starloom.operators.sampling import sample_by_key
-from starloom.plans.extract import Extract
-from starloom.plans.gold import build_gold, dimension
+from starloom.plans.warehouse import Export, open_warehouse
 from starloom.quality import audits, feed_files, keys, quarantine, reconciliation, suites
 from starloom.quality.checks import Suite
-from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
-from starloom.sources.stores import AUDIT, BRONZE, GOLD, SILVER, ParquetStore
+from starloom.sources.stores import AUDIT, BRONZE, SILVER, ParquetStore
 
 AUDIT_FRACTION = 0.05
 AUDIT_SEED = 1
@@ -24,18 +20,15 @@ DOMINANT_PERCENT = 1
 
 
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the silver tables that have checks, and give each of the ten a count and a verdict."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    suite = suites.silver_suite(store.layer(SILVER), extract.today)
-    _store_silver(extract, store, {check.table for check in suite.checks.values()})
-    return suite.report()
+    """A count and a verdict for each of the ten checks of the stored silver tables."""
+    warehouse = open_warehouse(spark, folder)
+    checked = [feed for feed in Feed if feed is not Feed.LOCATIONS]
+    return suites.silver_suite(warehouse.stored_silver(checked), warehouse.today).report()
 
 
 def gold_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the star, and give each of its three checks a count and a verdict."""
-    store = ParquetStore.temporary(spark)
-    build_gold(store, Extract(spark, folder).silver)
-    return suites.gold_suite(store.layer(GOLD)).report()
+    """A count and a verdict for each of the three checks of the stored star."""
+    return suites.gold_suite(open_warehouse(spark, folder).stored_gold()).report()
 
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,10 +43,10 @@ def dq_violation_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_customer_id(spark: SparkSession, folder: str) -> DataFrame:
     """Null or repeated customer ids before and after cleansing."""
-    extract = Extract(spark, folder)
+    warehouse = open_warehouse(spark, folder)
     return union_all(
         suites.CUSTOMER_ID.violations(tables).select(F.lit(layer).alias("layer"), "*")
-        for layer, tables in ((BRONZE, extract.raw), (SILVER, extract.silver))
+        for layer, tables in ((BRONZE, warehouse.raw), (SILVER, warehouse.silver))
     )
 
 
@@ -104,27 +97,27 @@ def dq_category_spaces(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_customer_key(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated surrogate keys in the customer dimension. A sound build has none."""
-    return _dimension_violations(spark, folder, "customer_key")
+    return _gold_violations(spark, folder, "customer_key")
 
 
 def dq_product_key(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated surrogate keys in the product dimension. A sound build has none."""
-    return _dimension_violations(spark, folder, "product_key")
+    return _gold_violations(spark, folder, "product_key")
 
 
 def dq_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows that do not connect to both dimensions."""
-    return suites.gold_suite(Extract(spark, folder).gold).violations("fact_orphans")
+    return _gold_violations(spark, folder, "fact_orphans")
 
 
 def dq_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated lookup keys, which multiply sales although every other check passes."""
-    return keys.repeated_lookup_keys(Extract(spark, folder).silver)
+    return keys.repeated_lookup_keys(open_warehouse(spark, folder).silver)
 
 
 def silver_value_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The values of the five standardised silver columns, with their row counts."""
-    return suites.value_profiles(Extract(spark, folder).silver)
+    return suites.value_profiles(open_warehouse(spark, folder).silver)
 
 
 def profile_marital_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,88 +147,83 @@ def profile_maintenance(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, padding and range of every column of the six raw feeds."""
-    extract = Extract(spark, folder)
-    return column_profile({feed: extract.raw(feed) for feed in Feed})
+    warehouse = open_warehouse(spark, folder)
+    return column_profile({feed: warehouse.raw(feed) for feed in Feed})
 
 
 def feed_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Store the CSV lines that the bronze load would null or cut, with their place and the reason."""
-    rejects = feed_files.parse_rejects(Extract(spark, folder).feed_lines())
+    rejects = feed_files.parse_rejects(Export(spark, folder).feed_lines())
     return ParquetStore.temporary(spark).publish(AUDIT, "rejected_lines", rejects)
 
 
 def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each delivered file's header still agrees with its feed's columns."""
-    return feed_files.header_drift(Extract(spark, folder).feed_lines())
+    return feed_files.header_drift(Export(spark, folder).feed_lines())
 
 
 def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the sales lines that pass every check, and return the stored quarantine of the others."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    customers, products = extract.silver(Feed.CUSTOMERS), extract.silver(Feed.PRODUCTS)
-    quarantine.quarantine_sales(store, extract.raw(Feed.SALES), customers, products)
+    warehouse, store = open_warehouse(spark, folder), ParquetStore.temporary(spark)
+    customers, products = warehouse.silver(Feed.CUSTOMERS), warehouse.silver(Feed.PRODUCTS)
+    quarantine.quarantine_sales(store, warehouse.raw(Feed.SALES), customers, products)
     return store.read(AUDIT, quarantine.QUARANTINED_SALES)
 
 
 def repeated_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines that were delivered more than once, and the revenue that they add."""
-    return audits.repeated_lines(Extract(spark, folder).silver(Feed.SALES))
+    return audits.repeated_lines(open_warehouse(spark, folder).silver(Feed.SALES))
 
 
 def code_mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What each raw code is decoded to, and how often."""
-    return audits.code_mappings(Extract(spark, folder).raw)
+    return audits.code_mappings(open_warehouse(spark, folder).raw)
 
 
 def sales_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The sales values that cleansing changed, by column and cause."""
-    return audits.sales_repairs_by_cause(Extract(spark, folder).raw(Feed.SALES))
+    return audits.sales_repairs_by_cause(open_warehouse(spark, folder).raw(Feed.SALES))
 
 
 def sales_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly line counts and revenue from bronze through silver to gold."""
-    extract = Extract(spark, folder)
-    return reconciliation.reconcile_sales_layers(extract.raw(Feed.SALES), extract.silver(Feed.SALES), extract.gold)
+    warehouse = open_warehouse(spark, folder)
+    raw, cleansed = warehouse.raw(Feed.SALES), warehouse.silver(Feed.SALES)
+    return reconciliation.reconcile_sales_layers(raw, cleansed, warehouse.gold)
 
 
 def crm_erp_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The customer numbers on which the CRM and the ERP disagree."""
-    tables = map(Extract(spark, folder).silver, (Feed.CUSTOMERS, Feed.DEMOGRAPHICS, Feed.LOCATIONS))
+    tables = map(open_warehouse(spark, folder).silver, (Feed.CUSTOMERS, Feed.DEMOGRAPHICS, Feed.LOCATIONS))
     return reconciliation.reconcile_customer_numbers(*tables)
 
 
 def dominant_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The customers, products and orders that hold an outsized share of the raw sales feed."""
-    sales = Extract(spark, folder).raw(Feed.SALES)
+    sales = open_warehouse(spark, folder).raw(Feed.SALES)
     dominant = dominant_values(sales, ["sls_cust_id", "sls_prd_key", "sls_ord_num"], DOMINANT_PERCENT)
     return dominant.withColumnRenamed("row_count", "estimated_rows")
 
 
 def sales_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable 5 percent sample of whole orders, for manual audits and test warehouses."""
-    sales = Extract(spark, folder).silver(Feed.SALES).select(Feed.SALES.columns)
+    sales = open_warehouse(spark, folder).silver(Feed.SALES).select(Feed.SALES.columns)
     return sample_by_key(sales, "sls_ord_num", AUDIT_FRACTION, AUDIT_SEED)
 
 
 def _silver_violations(spark: SparkSession, folder: str, check: str) -> DataFrame:
-    extract = Extract(spark, folder)
-    return suites.silver_suite(extract.silver, extract.today).violations(check)
+    warehouse = open_warehouse(spark, folder)
+    return suites.silver_suite(warehouse.silver, warehouse.today).violations(check)
 
 
-def _dimension_violations(spark: SparkSession, folder: str, check: str) -> DataFrame:
-    return suites.gold_suite(partial(dimension, silver=Extract(spark, folder).silver)).violations(check)
+def _gold_violations(spark: SparkSession, folder: str, check: str) -> DataFrame:
+    return suites.gold_suite(open_warehouse(spark, folder).gold).violations(check)
 
 
 def _silver_values(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    return distinct_values(Extract(spark, folder).silver(suites.PROFILED_COLUMNS[column]), [column])
-
-
-def _store_silver(extract: Extract, store: ParquetStore, tables: set[str]) -> None:
-    run_concurrently(store.spark, [partial(store.publish, SILVER, name, extract.silver(name)) for name in tables])
+    return distinct_values(open_warehouse(spark, folder).silver(suites.PROFILED_COLUMNS[column]), [column])
 
 
 def _stored_suites(spark: SparkSession, folder: str) -> list[Suite]:
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    _store_silver(extract, store, set(Feed))
-    build_gold(store, store.layer(SILVER))
-    return [suites.silver_suite(store.layer(SILVER), extract.today), suites.gold_suite(store.layer(GOLD))]
+    warehouse = open_warehouse(spark, folder)
+    return [suites.silver_suite(warehouse.stored_silver(), warehouse.today), suites.gold_suite(warehouse.stored_gold())]

@@ -18,6 +18,8 @@ SELECT column_name,
 FROM days WHERE given IS NOT NULL AND clean IS NULL GROUP BY ALL
 UNION ALL
 SELECT column_name,
-    CASE WHEN given IS NULL THEN 'missing' WHEN given = 0 THEN 'zero' WHEN given < 0 THEN 'negative' ELSE 'mismatch' END,
+    CASE
+        WHEN given IS NULL THEN 'missing' WHEN given = 0 THEN 'zero' WHEN given < 0 THEN 'negative' ELSE 'mismatch'
+    END,
     count(*), count(*) - count(clean), sum(gain)::BIGINT
 FROM money WHERE given IS DISTINCT FROM clean GROUP BY ALL

@@ -51,7 +51,8 @@ def margins(fact: DataFrame, products: DataFrame) -> DataFrame:
 def historical_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each silver sales line with the cost that its product had on the order date, and the margin at that cost."""
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")
-    versions = products.select(F.col("prd_key").alias("sls_prd_key"), "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost")
+    number = F.col("prd_key").alias("sls_prd_key")
+    versions = products.select(number, "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost")
     costed = join_version_at(lines, versions, "sls_prd_key", "sls_order_dt", "prd_start_dt", "prd_end_dt")
     margin = F.col("sls_sales") - F.col("sls_quantity").cast("long") * F.col("prd_cost")
     return costed.drop("prd_end_dt").withColumn("margin", margin)

@@ -1,4 +1,4 @@
-"""The reports, each run on an export folder."""
+"""The reports, each run on a folder that holds a stored warehouse or an export."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.extract import Extract
 from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
+from starloom.plans.warehouse import open_warehouse
 from starloom.reports import customers, fulfilment, products, sales
 from starloom.sources.feeds import Feed
 from starloom.sources.stores import GOLD, ParquetStore
@@ -32,23 +32,23 @@ def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by year, country and category, with every subtotal."""
-    return sales.cube(Extract(spark, folder).wide_sales())
+    return sales.cube(open_warehouse(spark, folder).wide_sales())
 
 
 def sales_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, buyers and revenue per country and category."""
-    return sales.by_market(Extract(spark, folder).wide_sales())
+    return sales.by_market(open_warehouse(spark, folder).wide_sales())
 
 
 def sales_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Each product line's sales by the buyers' age, gender and marital status."""
-    return sales.by_demographics(Extract(spark, folder).wide_sales())
+    return sales.by_demographics(open_warehouse(spark, folder).wide_sales())
 
 
 def customer_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's lifetime orders, spending and recency."""
-    extract = Extract(spark, folder)
-    return customers.lifetime_sales(extract.gold(FACT_SALES), extract.gold(DIM_CUSTOMERS), extract.today)
+    warehouse = open_warehouse(spark, folder)
+    return customers.lifetime_sales(warehouse.gold(FACT_SALES), warehouse.gold(DIM_CUSTOMERS), warehouse.today)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +58,8 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer's score from 1 to 5 on recency, frequency and spending."""
-    extract = Extract(spark, folder)
-    return customers.rfm_scores(customers.rfm_measures(extract.silver(Feed.SALES), extract.today))
+    warehouse = open_warehouse(spark, folder)
+    return customers.rfm_scores(customers.rfm_measures(warehouse.silver(Feed.SALES), warehouse.today))
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,19 +70,19 @@ def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_at_product_version(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales line costed with the product version that was valid on its order date."""
-    extract = Extract(spark, folder)
-    return products.historical_margins(extract.silver(Feed.SALES), extract.silver(Feed.PRODUCTS))
+    warehouse = open_warehouse(spark, folder)
+    return products.historical_margins(warehouse.silver(Feed.SALES), warehouse.silver(Feed.PRODUCTS))
 
 
 def product_margin_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each current product's buyers, revenue, margin and share of its category."""
-    extract = Extract(spark, folder)
-    return products.margins(extract.gold(FACT_SALES), extract.gold(DIM_PRODUCTS))
+    warehouse = open_warehouse(spark, folder)
+    return products.margins(warehouse.gold(FACT_SALES), warehouse.gold(DIM_PRODUCTS))
 
 
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of each country and year."""
-    return products.best_sellers(Extract(spark, folder).wide_sales())
+    return products.best_sellers(open_warehouse(spark, folder).wide_sales())
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,15 +97,16 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Time to ship and late shipments by country and month."""
-    return fulfilment.shipping_times(Extract(spark, folder).wide_sales())
+    return fulfilment.shipping_times(open_warehouse(spark, folder).wide_sales())
 
 
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """The open and the overdue lines on each day of the four calendar years up to the eve of the export."""
-    extract = Extract(spark, folder)
-    last_day = extract.today - timedelta(days=1)
-    return fulfilment.daily_backlog(extract.silver(Feed.SALES), date(last_day.year - BACKLOG_YEARS + 1, 1, 1), last_day)
+    """The open and the overdue lines on each day of the four calendar years up to the eve of the run."""
+    warehouse = open_warehouse(spark, folder)
+    last_day = warehouse.today - timedelta(days=1)
+    first_day = date(last_day.year - BACKLOG_YEARS + 1, 1, 1)
+    return fulfilment.daily_backlog(warehouse.silver(Feed.SALES), first_day, last_day)
 
 
 def _silver_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return Extract(spark, folder).silver(Feed.SALES)
+    return open_warehouse(spark, folder).silver(Feed.SALES)

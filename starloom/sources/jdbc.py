@@ -55,32 +55,37 @@ class JdbcSettings:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/warehouse;create=true", connections=4)
 
+    @property
+    def dialect(self) -> str:
+        """The kind of database, as its URL names it."""
+        return self.url.split(":")[1]
+
     def options(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer, apart from the URL."""
         options = {"user": self.user, "password": self.password}
         options |= {"fetchsize": str(self.batch_rows), "batchsize": str(self.batch_rows)}
-        if self.url.startswith("jdbc:derby:"):
+        if self.dialect == "derby":
             # Derby keeps text as CLOB, which it cannot compare.
             options["pushDownPredicate"] = "false"
         return {name: value for name, value in options.items() if value is not None}
 
 
 class JdbcStore(TableStore):
-    """Tables in PostgreSQL, Derby or another database that quotes names the standard way."""
+    """Tables in PostgreSQL or Derby."""
 
     def __init__(self, spark: SparkSession, settings: JdbcSettings) -> None:
         super().__init__(spark)
         self.settings = settings
 
     def create_layer(self, layer: str) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._catalog}.{_quoted(layer, '`')}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._catalog}.{self._name(layer)}")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self._catalog}.{_table(layer, name, '`')}")
+        return self.spark.catalog.tableExists(f"{self._catalog}.{self._name(layer, name)}")
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The whole table, read in even slices over several connections."""
-        table = _table(layer, name)
+        table = self._name(layer, name)
         return self._read(table, predicates=self._slices(self._read(table).schema))
 
     def read_by_range(self, layer: str, name: str, column: str, lower: int, upper: int) -> DataFrame:
@@ -88,16 +93,15 @@ class JdbcStore(TableStore):
 
         The bounds only place the slices. Nulls and values outside them are read too.
         """
-        slices = self.settings.connections
-        return self._read(_table(layer, name), column=column, lowerBound=lower, upperBound=upper, numPartitions=slices)
+        table, slices = self._name(layer, name), self.settings.connections
+        return self._read(table, column=column, lowerBound=lower, upperBound=upper, numPartitions=slices)
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> None:
         """Load a side table and swap it in once it is complete, so readers never see half a load."""
-        incoming = f"{name}_incoming"
-        self._load_exactly_once(rows, _table(layer, incoming))
-        target = _table(layer, name, "`")
+        incoming, target = self._name(layer, f"{name}_incoming"), self._name(layer, name)
+        self._load_exactly_once(rows, incoming)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog}.{target}")
-        self.spark.sql(f"ALTER TABLE {self._catalog}.{_table(layer, incoming, '`')} RENAME TO {target}")
+        self.spark.sql(f"ALTER TABLE {self._catalog}.{incoming} RENAME TO {target}")
 
     def _load_exactly_once(self, rows: DataFrame, table: str) -> None:
         """A task that is lost just after its commit is run again and doubles its rows; the count tells."""
@@ -121,7 +125,7 @@ class JdbcStore(TableStore):
     def _slices(self, schema: StructType) -> list[str] | None:
         """Conditions of which every row meets exactly one. They mix all columns, so no key is a hot spot."""
         count = self.settings.connections
-        text_to_number = "HASHTEXT" if self.settings.url.startswith("jdbc:postgresql:") else "LENGTH"
+        text_to_number = "HASHTEXT" if self.settings.dialect == "postgresql" else "LENGTH"
         numbers = [_quoted(column.name) for column in schema if isinstance(column.dataType, IntegralType)]
         texts = [_quoted(column.name) for column in schema if isinstance(column.dataType, StringType)]
         terms = [*numbers, *(f"{text_to_number}({text})" for text in texts)]
@@ -130,6 +134,13 @@ class JdbcStore(TableStore):
         mixed = " + ".join(f"MOD(COALESCE({term}, 0), {count})" for term in terms)
         return [f"MOD(ABS({mixed}), {count}) = {index}" for index in range(count)]
 
+    def _name(self, *parts: str) -> str:
+        """A schema or table name in the case that the database folds it to, so it is the same quoted or not."""
+        if not all(part.isidentifier() for part in parts):
+            raise ValueError(f"not a plain SQL name: {'.'.join(parts)}")
+        name = ".".join(parts)
+        return name.upper() if self.settings.dialect == "derby" else name.lower()
+
     @cached_property
     def _catalog(self) -> str:
         """The database as a Spark catalog, through which schemas and renames work in any SQL dialect."""
@@ -140,9 +151,5 @@ class JdbcStore(TableStore):
         return name
 
 
-def _table(layer: str, name: str, quote: str = '"') -> str:
-    return f"{_quoted(layer, quote)}.{_quoted(name, quote)}"
-
-
-def _quoted(name: str, quote: str = '"') -> str:
-    return quote + name.replace(quote, quote * 2) + quote
+def _quoted(column: str) -> str:
+    return '"' + column.replace('"', '""') + '"'

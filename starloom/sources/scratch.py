@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import run_concurrently
 from starloom.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,6 +38,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialise independent frames side by side."""
+    return run_concurrently(frames[0].sparkSession, [partial(materialise, rows) for rows in frames])
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

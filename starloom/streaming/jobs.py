@@ -21,7 +21,9 @@ from starloom.sources.feeds import INGESTED_AT, Feed
 from starloom.sources.stores import AUDIT, BRONZE, GOLD, SILVER, ParquetStore
 
 BATCH = "batch"
-FACT_LOG, CURRENT_CUSTOMERS, HOURLY_DEFECTS = "fact_sales_log", "current_customers", "hourly_sales_defects"
+FACT_LOG = "fact_sales_log"
+CURRENT_CUSTOMERS, CUSTOMER_CHANGES = "current_customers", "last_customer_changes"
+HOURLY_DEFECTS = "hourly_sales_defects"
 
 
 def ingest_files(store: ParquetStore, source: CsvSource) -> DataStreamWriter:
@@ -46,14 +48,11 @@ def track_customers(store: ParquetStore, records: DataFrame) -> DataStreamWriter
     """
 
     def apply(changes: DataFrame, _: int) -> None:
-        if not store.exists(SILVER, CURRENT_CUSTOMERS):
-            store.replace(SILVER, CURRENT_CUSTOMERS, changes)
-            return
-        stored = store.read_for_update(SILVER, CURRENT_CUSTOMERS)
-        try:
-            store.rewrite(SILVER, CURRENT_CUSTOMERS, upsert(stored, changes.persist(), "cst_id"))
-        finally:
-            changes.unpersist()
+        # The upsert reads the changes twice, and each read of the batch itself would update the state again.
+        current = store.publish(SILVER, CUSTOMER_CHANGES, changes)
+        if store.exists(SILVER, CURRENT_CUSTOMERS):
+            current = upsert(store.read_for_update(SILVER, CURRENT_CUSTOMERS), current, "cst_id")
+        store.rewrite(SILVER, CURRENT_CUSTOMERS, current)
 
     latest = (
         standardise_customers(records)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.plans.extract import Extract
 from starloom.plans.gold import build_dimensions
+from starloom.plans.warehouse import Export
 from starloom.sources.csv_files import restore_files
 from starloom.sources.feeds import Feed
 from starloom.sources.scratch import scratch_folder
@@ -24,7 +24,7 @@ from starloom.streaming import daily_sales, jobs, runner
 def stream_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived sales files into bronze as they land: one file first, the others after a restart."""
     store, landing = ParquetStore.temporary(spark), scratch_folder(spark, "landing")
-    lines = Extract(spark, folder).feed_lines().filter(F.col("feed") == Feed.SALES)
+    lines = Export(spark, folder).feed_lines().filter(F.col("feed") == Feed.SALES)
     in_first_file = F.col("file_name").eqNullSafe(lines.agg(F.min("file_name")).first()[0])
     for wave in (lines.filter(in_first_file), lines.filter(~in_first_file)):
         source = restore_files(wave, Feed.SALES, landing)
@@ -34,38 +34,38 @@ def stream_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Append arriving sales lines to a fact log, with the keys of dimensions that were stored beforehand."""
-    extract, store = Extract(spark, folder), ParquetStore.temporary(spark)
-    build_dimensions(store, extract.silver)
-    _replay(extract, Feed.SALES, store, jobs.log_facts)
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    build_dimensions(store, export.silver)
+    _replay(export, Feed.SALES, store, jobs.log_facts)
     return store.read(GOLD, jobs.FACT_LOG).drop(jobs.BATCH)
 
 
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each customer's latest cleansed record from a stream of deliveries."""
     store = ParquetStore.temporary(spark)
-    _replay(Extract(spark, folder), Feed.CUSTOMERS, store, jobs.track_customers)
+    _replay(Export(spark, folder), Feed.CUSTOMERS, store, jobs.track_customers)
     return store.read(SILVER, jobs.CURRENT_CUSTOMERS)
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily sales totals in which only the latest delivery of each order counts."""
     store = ParquetStore.temporary(spark)
-    _replay(Extract(spark, folder), Feed.SALES, store, daily_sales.total_by_day)
+    _replay(Export(spark, folder), Feed.SALES, store, daily_sales.total_by_day)
     return store.read(GOLD, daily_sales.DAILY_SALES)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Count sales defects per hour of arrival, so that a bad delivery shows at once."""
     store = ParquetStore.temporary(spark)
-    _replay(Extract(spark, folder), Feed.SALES, store, jobs.monitor_sales)
+    _replay(Export(spark, folder), Feed.SALES, store, jobs.monitor_sales)
     return store.read(AUDIT, jobs.HOURLY_DEFECTS)
 
 
 def _replay(
-    extract: Extract, feed: Feed, store: ParquetStore, job: Callable[[ParquetStore, DataFrame], DataStreamWriter]
+    export: Export, feed: Feed, store: ParquetStore, job: Callable[[ParquetStore, DataFrame], DataStreamWriter]
 ) -> None:
     landing = scratch_folder(store.spark, "landing")
     writer = job(store, runner.read_deliveries(store.spark, feed, landing))
-    for wave in extract.delivery_runs(feed):
+    for wave in export.delivery_runs(feed):
         wave.write.parquet(landing, "append")
         runner.start(writer, store, job.__name__).awaitTermination()
