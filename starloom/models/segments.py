@@ -37,6 +37,7 @@ def segment_buyers(measures: DataFrame, segments: int = SEGMENTS, seed: int = 1)
         .sortWithinPartitions(*MEASURES)
         .select(position.alias("features"), "buyers")
     )
-    model = KMeans(k=segments, weightCol="buyers", seed=seed, tol=TOLERANCE, maxIter=100).fit(points)
+    # Only the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=segments, weightCol="buyers", seed=seed, tol=TOLERANCE, maxIter=100, solver="row").fit(points)
     placed = model.transform(measures.withColumn("features", position))
     return placed.select(*measures.columns, (F.col("prediction") + 1).alias("segment"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import all_of, any_of
 from starloom.sources.scratch import materialise_all
 
-# A key is hot from this share of the rows on, so there are never more than 1 / HOT_SHARE hot keys.
+# A key is hot above this share of the rows, so there are never more than 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.01
 PROBE_FRACTION = 0.01
 
@@ -41,8 +41,8 @@ def lookup(
     if is_broadcastable(table):
         return rows.join(table, keys, "left")
 
-    hot_in_rows = _is_among(hot_keys(rows if probe is None else probe, keys))
-    hot_in_table = _is_among([] if few_matches else hot_keys(table, keys))
+    hot_in_rows = _is_among(keys, hot_keys(rows if probe is None else probe, keys))
+    hot_in_table = _is_among(keys, [] if few_matches else hot_keys(table, keys))
     keyless = any_of(F.col(key).isNull() for key in keys)
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -89,19 +89,14 @@ def is_broadcastable(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The non-null keys that appear to hold at least ``HOT_SHARE`` of the rows."""
-    counted = (
-        rows.select(*keys)
-        .sample(PROBE_FRACTION, seed=0)
-        .groupingSets([keys, []], *keys)
-        .agg(F.count("*").alias("_rows"))
-        .select(F.struct(*keys).alias("key"), "_rows")
-    )
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
+    """The non-null keys that appear to hold more than ``HOT_SHARE`` of the rows."""
+    sampled = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
+    counted = sampled.groupingSets([keys, []], *keys).agg(F.count("*").alias("_rows"))
     # The grand total comes first, followed by the most frequent keys.
     top = counted.orderBy(F.desc("_rows")).take(int(1 / HOT_SHARE) + 1)
-    return [key for key, count in top if None not in key and count >= HOT_SHARE * top[0]["_rows"]]
+    return [tuple(key) for *key, count in top if None not in key and count > max(1, HOT_SHARE * top[0]["_rows"])]
 
 
-def _is_among(keys: Sequence[Row]) -> Column:
-    return any_of(all_of(F.col(name).eqNullSafe(value) for name, value in key.asDict().items()) for key in keys)
+def _is_among(keys: Sequence[str], listed: Sequence[tuple]) -> Column:
+    return any_of(all_of(F.col(key).eqNullSafe(value) for key, value in zip(keys, values)) for values in listed)
