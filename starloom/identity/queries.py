@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.identity import matching, rules
+from starloom.plans.gold import DIM_CUSTOMERS
 from starloom.plans.warehouse import Warehouse, open_warehouse
 from starloom.sources.feeds import Feed
 
@@ -20,6 +21,12 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return rules.identity_clusters(warehouse.raw(Feed.CUSTOMERS), _details(warehouse))
 
 
+def golden_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One consolidated record per person, filled from all the accounts that share their master id."""
+    customers = open_warehouse(spark, folder).gold(DIM_CUSTOMERS)
+    return rules.golden_records(customer_identity_clusters(spark, folder), customers)
+
+
 def probabilistic_customer_match(spark: SparkSession, folder: str) -> DataFrame:
     """Probable duplicate accounts by learned weights, including those that the fixed rules miss."""
     warehouse = open_warehouse(spark, folder)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import normalise
+from starloom.functions.text import UNKNOWN, normalise
 from starloom.operators.components import component_roots, links_within_groups
 from starloom.operators.frames import union_all
 from starloom.operators.lookup import lookup
 from starloom.operators.profiling import key_counts
 from starloom.operators.similarity import similar_texts
+from starloom.plans.gold import CUSTOMER_COLUMNS
 from starloom.quality.suites import EARLIEST_BIRTHDATE
 from starloom.sources.scratch import materialise, materialise_all
 
 MAX_NAME_EDITS = 2
+SURVIVING_ATTRIBUTES = [name for name in CUSTOMER_COLUMNS if name not in ("customer_id", "create_date")]
 
 
 def numbers_held(records: DataFrame) -> DataFrame:
@@ -70,3 +72,18 @@ def identity_clusters(records: DataFrame, details: DataFrame) -> DataFrame:
         F.coalesce("master_id", "customer_id").alias("master_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def golden_records(clusters: DataFrame, customers: DataFrame) -> DataFrame:
+    """One record per cluster, each attribute from the newest row of the customer dimension that knows it."""
+
+    def newest_known(name: str) -> Column:
+        known = ~F.col(name).cast("string").isin("", UNKNOWN)
+        return F.max(F.when(known, F.struct("create_date", "customer_key", name)))[name].alias(name)
+
+    plausible = customers.withColumn("birthdate", F.when(F.col("birthdate") >= EARLIEST_BIRTHDATE, F.col("birthdate")))
+    return (
+        lookup(plausible, clusters, "customer_id", few_matches=True)
+        .groupBy("master_id", F.col("cluster_size").alias("account_count"))
+        .agg(*map(newest_known, SURVIVING_ATTRIBUTES))
+    )

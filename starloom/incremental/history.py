@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.conditions import differs
 from starloom.operators.changes import UNCHANGED, compare_snapshots
 from starloom.operators.latest import keep_latest, top_per_key
-from starloom.operators.validity import versions_from_states
+from starloom.operators.validity import join_version_at, versions_from_states
 from starloom.plans.gold import CUSTOMER_COLUMNS
 from starloom.plans.silver import CUSTOMER_ATTRIBUTES, standardise_customers
 
@@ -38,3 +38,11 @@ def dimension_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             "changed_columns",
         )
     )
+
+
+def sales_with_customer_of_the_day(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each silver sales line with its buyer's version of the order date; nulls if the history has none."""
+    lines = sales.select("sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales")
+    attributes = ["version_no", "cst_marital_status", "cst_gndr", "valid_from", "valid_to"]
+    buyers = versions.select(F.col("cst_id").alias("sls_cust_id"), *attributes)
+    return join_version_at(lines, buyers, "sls_cust_id", "sls_order_dt", "valid_from", "valid_to")

@@ -1,7 +1,7 @@
 """Merging deliveries into stored silver tables, with the same result as a full rebuild.
 
-Each merge first works out which keys really change. It writes nothing if none does, and otherwise shuffles
-only the rows of those keys, as long as they are few enough to broadcast.
+Each merge first works out which keys really change. It writes nothing if none does, and otherwise
+recomputes only the rows of those keys.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def merge_product_versions(store: ParquetStore, deliveries: DataFrame, run_time:
 
 def store_sales_by_month(store: ParquetStore, sales: DataFrame) -> None:
     """Replace the silver sales table in the layout that merges work on: one partition per order month."""
-    store.replace(SILVER, Feed.SALES, _by_month(sales), partition_by=ORDER_MONTH)
+    store.replace(SILVER, Feed.SALES, _gathered(_by_month(sales)), partition_by=ORDER_MONTH)
 
 
 def merge_sales_orders(store: ParquetStore, deliveries: DataFrame, run_time: datetime) -> None:
@@ -68,7 +68,7 @@ def merge_sales_orders(store: ParquetStore, deliveries: DataFrame, run_time: dat
     """
     stored = store.read_for_update(SILVER, Feed.SALES)
     if ORDER_MONTH not in stored.columns:
-        store.rewrite(SILVER, Feed.SALES, _by_month(stored), ORDER_MONTH)
+        store.rewrite(SILVER, Feed.SALES, _gathered(_by_month(stored)), ORDER_MONTH)
         stored = store.read(SILVER, Feed.SALES)
     superseded = _superseded_keys(stored, deliveries, "sls_ord_num")
     if superseded.isEmpty():
@@ -80,16 +80,16 @@ def merge_sales_orders(store: ParquetStore, deliveries: DataFrame, run_time: dat
     months = [row[0] for row in withdrawn.select(month).union(incoming.select(month)).distinct().collect()]
     in_months = month.isin([day for day in months if day]) | (month.isNull() & F.lit(None in months))
     kept = flag_listed(stored.filter(in_months), orders, "replaced").filter("NOT replaced").drop("replaced")
-    store.rewrite(SILVER, Feed.SALES, kept.unionByName(incoming), ORDER_MONTH, months)
+    store.rewrite(SILVER, Feed.SALES, _gathered(kept.unionByName(incoming)), ORDER_MONTH, months)
 
 
 def _superseded_keys(stored: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
     """The non-null keys that have a later delivery than the stored one, with its time as ``latest``."""
-    applied = stored.select(key, DELIVERED_AT).dropna()
+    applied = stored.filter(F.col(DELIVERED_AT).isNotNull()).select(key, DELIVERED_AT)
     return materialise(
         deliveries.select(key, INGESTED_AT)
-        .dropna()
         .unionByName(applied, allowMissingColumns=True)
+        .filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.max(INGESTED_AT).alias("latest"), F.max(DELIVERED_AT).alias("applied"))
         .filter(F.col("applied").isNull() | (F.col("latest") > F.col("applied")))
@@ -109,3 +109,8 @@ def _with_delivery_time(rows: DataFrame) -> DataFrame:
 
 def _by_month(sales: DataFrame) -> DataFrame:
     return _with_delivery_time(sales).withColumn(ORDER_MONTH, month_start(F.col("sls_order_dt")))
+
+
+def _gathered(sales: DataFrame) -> DataFrame:
+    """Bring each month's lines together to avoid tiny files. Spark splits the oversized months again."""
+    return sales.hint("rebalance", ORDER_MONTH)

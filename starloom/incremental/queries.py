@@ -69,6 +69,12 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_versions(Export(spark, folder).all_records(Feed.CUSTOMERS))
 
 
+def sales_at_customer_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales line with its buyer's attributes as they were on the order date, rather than as they are now."""
+    sales = Export(spark, folder).silver(Feed.SALES)
+    return history.sales_with_customer_of_the_day(sales, customer_history(spark, folder))
+
+
 def dim_customers_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Who is new, who changed and whose key moved once the deliveries are part of a full refresh."""
     export = Export(spark, folder)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import filter_computed
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
 from starloom.quality.suites import has_bad_amounts, has_bad_dates
@@ -15,14 +16,15 @@ from starloom.sources.feeds import Feed
 from starloom.sources.scratch import materialise, materialise_all
 
 MIN_SCORE = 4.0
-# The assumed spread of a signal counts as this many lines, so that a few alike lines prove little.
-ASSUMED_LINES = 3
 # An order this many days before its product's first version scores one point.
 PRELAUNCH_DAYS = 365
 
 
 class Signal(NamedTuple):
-    """A number that is usually alike among the lines of one product or customer, and its assumed spread."""
+    """A number that is usually alike among the lines of one product or customer.
+
+    ``spread`` is the least standard deviation assumed. Without it, any discount on a fixed price would stand out.
+    """
 
     value: Column
     spread: float
@@ -38,7 +40,7 @@ def rank_anomalies(sales: DataFrame, products: DataFrame, min_score: float = MIN
     signals = _signals()
     values = {name: signal.value for peers in signals.values() for name, signal in peers.items()}
     sound = ~(F.coalesce(has_bad_dates(), F.lit(False)) | has_bad_amounts())
-    lines = materialise(sales.filter(sound).select(Feed.SALES.columns)).withColumns(values)
+    lines = sales.filter(sound).withColumns(values)
 
     launches = products.groupBy(F.col("prd_key").alias("sls_prd_key")).agg(F.min("prd_start_dt").alias("launch"))
     by_product = _moments(lines, "sls_prd_key", signals["sls_prd_key"]).join(launches, "sls_prd_key", "left")
@@ -51,10 +53,8 @@ def rank_anomalies(sales: DataFrame, products: DataFrame, min_score: float = MIN
     scores["ordered_before_launch"] = F.datediff("launch", "sls_order_dt") / PRELAUNCH_DAYS
     score = F.greatest(*scores)
     reason = F.coalesce(*(F.when(F.col(name) == score, name) for name in scores))
-    flagged = (
-        compared.withColumns(scores)
-        .filter(score >= min_score)
-        .select(*Feed.SALES.columns, F.round(score, 4).alias("anomaly_score"), reason.alias("reason"))
+    flagged = filter_computed(compared.withColumns(scores), score >= min_score).select(
+        *Feed.SALES.columns, F.round(score, 4).alias("anomaly_score"), reason.alias("reason")
     )
     ordered = materialise(flagged).withColumn("descending", -F.col("anomaly_score"))
     return number_rows(ordered, ["descending", *Feed.SALES.columns], "anomaly_rank").drop("descending")
@@ -64,7 +64,7 @@ def _signals() -> dict[str, dict[str, Signal]]:
     """The signals by the column that defines a line's peers. Prices and quantities vary by factors."""
     return {
         "sls_prd_key": {
-            "price_for_product": Signal(F.log("sls_price"), 0.1),
+            "price_for_product": Signal(F.log("sls_price"), 0.2),
             "date_for_product": Signal(F.unix_date("sls_order_dt").cast("double"), 365.0),
             "shipping_time_for_product": Signal(F.log1p(F.datediff("sls_ship_dt", "sls_order_dt")), 0.5),
         },
@@ -83,10 +83,9 @@ def _moments(lines: DataFrame, peers: str, signals: Mapping[str, Signal]) -> Dat
     return lines.dropna(subset=peers).groupBy(peers).agg(*map(of, signals))
 
 
-def _distance(name: str, assumed_spread: float) -> Column:
+def _distance(name: str, least_spread: float) -> Column:
     """How far the line lies from the mean of its peers, in their spread; null if it has none."""
     lines, mean, variance = (F.col(f"usual_{name}.{part}") for part in ("lines", "mean", "variance"))
     peers, deviation = F.nullif(lines - 1, F.lit(0)), F.col(name) - mean
-    peer_squares = F.greatest(lines * (variance - deviation * deviation / peers), F.lit(0.0))
-    peer_variance = (peer_squares + ASSUMED_LINES * assumed_spread**2) / (peers - 1 + ASSUMED_LINES)
-    return F.abs(deviation) * F.sqrt(lines / peers / peer_variance)
+    peer_variance = (variance - deviation * deviation / peers) * lines / peers
+    return F.abs(deviation) * F.sqrt(lines / peers / F.greatest(peer_variance, F.lit(least_spread**2)))

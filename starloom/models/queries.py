@@ -59,4 +59,5 @@ def missing_product_line_model(spark: SparkSession, folder: str) -> DataFrame:
 def sales_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that pass the sales checks but are unusual for their product or customer, ranked."""
     warehouse = open_warehouse(spark, folder)
-    return anomalies.rank_anomalies(warehouse.silver(Feed.SALES), warehouse.silver(Feed.PRODUCTS))
+    stored = warehouse.stored_silver([Feed.SALES])
+    return anomalies.rank_anomalies(stored(Feed.SALES), warehouse.silver(Feed.PRODUCTS))

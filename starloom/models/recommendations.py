@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import count_up_to, union_all
+from starloom.functions.amounts import total
+from starloom.operators.frames import count_up_to
 from starloom.operators.latest import top_per_key
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
@@ -31,27 +32,22 @@ def recommend(history: DataFrame, offers: int = OFFERS) -> DataFrame:
     history = materialise(history.select("customer_id", "sls_ord_num", "sls_prd_key").dropna())
     owned = materialise(history.select("customer_id", F.col("sls_prd_key").alias("product_number")).distinct())
     rules, charts = run_concurrently(history.sparkSession, [lambda: _rules(history), lambda: _charts(owned)])
+    rules = materialise(lookup(rules, charts.drop("place"), "product_number", few_matches=True))
 
-    by_rule = lookup(owned.toDF("customer_id", "cause"), rules, "cause").dropna().drop("cause")
+    by_rule = lookup(owned.toDF("customer_id", "cause"), rules, "cause").drop("cause")
     depths = owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
-    by_popularity = lookup(count_up_to(depths, "depth", "place"), charts, "place", few_matches=True).dropna()
-    # Owned products join in without a confidence, which rules them out in the same aggregate.
-    mentions = union_all(
-        [
-            by_rule,
-            by_popularity.select(*owned.columns, F.lit(0.0).alias("confidence")),
-            owned.withColumn("confidence", F.lit(None)),
-        ]
-    )
-    candidates = (
-        mentions.groupBy(*owned.columns)
-        .agg(F.sum("confidence").alias("confidence"), F.max(F.isnull("confidence")).alias("owned"))
+    by_popularity = lookup(count_up_to(depths, "depth", "place"), charts, "place", few_matches=True).drop("place")
+    suggested = by_rule.unionByName(by_popularity, allowMissingColumns=True).dropna(subset="product_number")
+    # Rounding makes equal scores tie whatever order they were summed in.
+    score = F.rint((total("confidence") + F.max("popularity")) * 1e12) / 1e12
+    # Owned products join in without a popularity, which rules them out in the same aggregate.
+    scored = (
+        suggested.unionByName(owned, allowMissingColumns=True)
+        .groupBy(*owned.columns)
+        .agg(score.alias("score"), F.max(F.isnull("popularity")).alias("owned"))
         .filter("NOT owned")
     )
-    scored = lookup(candidates, charts, "product_number", few_matches=True, probe=mentions).select(
-        *owned.columns, F.round(F.col("confidence") + F.col("popularity"), 12).alias("score"), "place"
-    )
-    ranked = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("place")], offers, "offer_rank")
+    ranked = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("product_number")], offers, "offer_rank")
     return ranked.select("customer_id", "offer_rank", "product_number", "score")
 
 
@@ -59,11 +55,11 @@ def _rules(history: DataFrame) -> DataFrame:
     """The confidence with which an order that holds ``cause`` also holds ``product_number``."""
     baskets = order_baskets(history)
     pairs = materialise(baskets.frequent_pairs(MIN_RULE_ORDERS))
-    both_ways = pairs.toDF("cause", "product_number", "shared").unionByName(pairs.toDF("product_number", "cause", "shared"))
+    both_ways = pairs.union(pairs.select("item_b", "item_a", "baskets")).toDF("cause", "product_number", "shared")
     confidence = F.col("shared") / (F.col("orders") + CONFIDENCE_DAMPING)
     counted = lookup(both_ways, baskets.items.toDF("cause", "orders"), "cause", few_matches=True)
     rules = counted.select("cause", "product_number", confidence.alias("confidence"))
-    return materialise(rules.filter(F.col("confidence") >= MIN_CONFIDENCE))
+    return rules.filter(F.col("confidence") >= MIN_CONFIDENCE)
 
 
 def _charts(owned: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RUN_LENGTH = 4096
@@ -17,6 +17,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter on columns that are costly to compute.
+
+    Spark pushes an ordinary filter below the projection, and so computes each column anew for every mention
+    in the condition. A generator that yields one row or none stays above it.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def calendar(spark: SparkSession, first_day: date, last_day: date, name: str) -> DataFrame:
     """One row per day of a closed range."""
     offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)

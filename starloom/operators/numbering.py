@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.literals import array_literal
 from starloom.sources.scratch import materialise
 
 
@@ -52,4 +53,4 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _value_of_range(values: Mapping[int, int]) -> Column:
     by_index = [values.get(index, 0) for index in range(max(values, default=0) + 1)]
-    return F.lit(by_index).cast("array<bigint>")[F.col("_range")]
+    return array_literal(by_index, "bigint")[F.col("_range")]

@@ -27,9 +27,14 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).distinct().orderBy(*columns)
 
 
-def first_rows(rows: DataFrame, count: int) -> DataFrame:
-    """A repeatable excerpt: the least ``count`` rows by all columns, found without a full sort."""
-    return rows.orderBy(*rows.columns).limit(count)
+def excerpt(rows: DataFrame, count: int) -> DataFrame:
+    """The least ``count`` rows by all columns, as ``row_no`` and untruncated JSON ``content``.
+
+    Each partition hands on only its own least rows, so nothing is sorted in full.
+    """
+    least = rows.orderBy(*rows.columns).limit(count)
+    listed = least.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("rows")).select(F.posexplode("rows"))
+    return listed.select((F.col("pos") + 1).alias("row_no"), F.to_json("col", {"timeZone": "UTC"}).alias("content"))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], value: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 from itertools import combinations_with_replacement, product
 from typing import NamedTuple
@@ -10,7 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INTACT_SEGMENTS = 3
+from starloom.functions.literals import array_literal
+from starloom.operators.frames import union_all
+from starloom.operators.lookup import lookup
+from starloom.operators.profiling import key_counts
+from starloom.sources.scratch import materialise
+
+# In groups of more texts than this, sharing one segment is too common, so texts must share three.
+CROWDED_GROUP = 256
 
 
 class Alignment(NamedTuple):
@@ -21,55 +27,60 @@ class Alignment(NamedTuple):
     growth: int
 
 
-def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
+def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, crowded: int = CROWDED_GROUP) -> DataFrame:
     """Each pair of different texts of one ``group`` that are at most ``max_edits`` apart, once.
 
-    The result has ``group``, ``text_a``, ``text_b`` and ``edit_distance``. Cut a text into
-    ``max_edits + 3`` segments, and any edits within the limit leave three of them intact. So each text is
-    filed under every choice of three segments, and looks for texts no longer than itself under every
-    position that those segments can have moved to. Only texts that meet that way are compared in full.
+    The result has ``group``, ``text_a``, ``text_b`` and ``edit_distance``. Cut a text into ``max_edits + n``
+    segments, and any edits within the limit leave n of them intact. So each text is filed under every choice
+    of n segments, and looks for texts no longer than itself under every position that those segments can have
+    moved to. Only texts that meet that way are compared in full. A greater n costs more signatures per text
+    but lets far fewer strangers meet, which pays in ``crowded`` groups.
     """
-    texts = rows.select(group, text).dropna().distinct()
-    alignments = _alignments(max_edits)
-    unmoved = {Alignment(kept, (0,) * INTACT_SEGMENTS, 0) for kept, _, _ in alignments}
-    filed = _signatures(texts.toDF(group, "text_a"), unmoved, max_edits)
-    sought = _signatures(texts.toDF(group, "text_b"), alignments, max_edits)
+    texts = materialise(rows.select(group, text).dropna().distinct())
+    sized, size = lookup(texts, key_counts(texts, [group], "size"), group, few_matches=True), F.col("size")
+    filed, sought = [], []
+    for intact, members in ((1, size.between(2, crowded)), (3, size > crowded)):
+        alignments = _alignments(max_edits, intact)
+        unmoved = {Alignment(kept, (0,) * intact, 0) for kept, _, _ in alignments}
+        tier = sized.filter(members).select(group, text)
+        filed.append(_signatures(tier.toDF(group, "text_a"), unmoved, max_edits, intact))
+        sought.append(_signatures(tier.toDF(group, "text_b"), alignments, max_edits, intact))
 
     in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
     distance = F.levenshtein("text_a", "text_b", max_edits)
     # The planner does not see that signatures multiply the rows, and would broadcast far more than it thinks.
     return (
-        sought.join(filed.hint("merge"), [group, "signature"])
+        union_all(sought)
+        .join(union_all(filed).hint("merge"), [group, "signature"])
         .filter(in_order & (distance >= 0))
         .select(group, "text_a", "text_b", distance.alias("edit_distance"))
         .distinct()
     )
 
 
-def _alignments(max_edits: int) -> set[Alignment]:
+def _alignments(max_edits: int, intact: int) -> set[Alignment]:
     """All alignments with a text that is no shorter. An edit changes its segment's length by -1, 0 or 1."""
-    segments = range(max_edits + INTACT_SEGMENTS)
+    segments = range(max_edits + intact)
     found = set()
     for edits in combinations_with_replacement(product(segments, (-1, 0, 1)), max_edits):
         edited = {segment for segment, _ in edits}
-        kept = tuple(segment for segment in segments if segment not in edited)[:INTACT_SEGMENTS]
-        shifts = tuple(sum(change for segment, change in edits if segment < intact) for intact in kept)
+        kept = tuple(segment for segment in segments if segment not in edited)[:intact]
+        shifts = tuple(sum(change for segment, change in edits if segment < stays) for stays in kept)
         found.add(Alignment(kept, shifts, sum(change for _, change in edits)))
     return {alignment for alignment in found if alignment.growth >= 0}
 
 
-def _signatures(texts: DataFrame, alignments: Iterable[Alignment], max_edits: int) -> DataFrame:
+def _signatures(texts: DataFrame, alignments: Iterable[Alignment], max_edits: int, intact: int) -> DataFrame:
     """One row per text and alignment, with a hash of what the shorter text would then have to contain."""
     group, text = texts.columns
-    listed = F.from_json(
-        F.lit(json.dumps([alignment._asdict() for alignment in sorted(alignments)])),
-        "array<struct<kept: array<int>, shifts: array<int>, growth: int>>",
+    listed = array_literal(
+        [alignment._asdict() for alignment in sorted(alignments)],
+        "struct<kept: array<int>, shifts: array<int>, growth: int>",
     )
-    length, segments = F.col("length") - F.col("growth"), max_edits + INTACT_SEGMENTS
-    pieces = []
-    for slot in range(INTACT_SEGMENTS):
+    length, pieces = F.col("length") - F.col("growth"), []
+    for slot in range(intact):
         segment = F.col("kept")[slot]
-        start, end = ((edge * length / segments).cast("int") for edge in (segment, segment + 1))
+        start, end = ((edge * length / (max_edits + intact)).cast("int") for edge in (segment, segment + 1))
         pieces += [segment, F.substring(text, start + F.col("shifts")[slot] + 1, end - start)]
     aligned = texts.withColumn("length", F.length(text)).select("*", F.inline(listed))
     return aligned.select(group, text, F.xxhash64(length, *pieces).alias("signature"))

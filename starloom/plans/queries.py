@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.profiling import null_counts, row_count
+from starloom.operators.profiling import excerpt, null_counts, row_count
 from starloom.plans import gold
 from starloom.plans.bronze import load_bronze, stamp_lineage
-from starloom.plans.refresh import refresh_warehouse
+from starloom.plans.refresh import LAYER_TABLES, refresh_warehouse
 from starloom.plans.silver import CREATED_AT, build_silver
-from starloom.plans.warehouse import Export
+from starloom.plans.warehouse import Export, open_warehouse
 from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
 from starloom.sources.jdbc import JdbcSettings, JdbcStore
 from starloom.sources.scratch import materialise_all, scratch_folder
-from starloom.sources.stores import BRONZE, GOLD, SILVER, CatalogStore, ParquetStore, TableStore
+from starloom.sources.stores import BRONZE, GOLD, PREVIEW_ROWS, SILVER, CatalogStore, ParquetStore, TableStore
+
+PREVIEW_COLUMNS = ("layer", "table_name", "row_no", "content")
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +39,17 @@ def warehouse_refresh_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return gold.wide_sales(store.layer(GOLD)).select(*gold.FACT_COLUMNS, *attributes)
 
 
+def warehouse_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The least five rows of each of the 15 tables as JSON, for a first look that is the same every time."""
+    warehouse = open_warehouse(spark, folder)
+    layers = {BRONZE: warehouse.raw, SILVER: warehouse.silver, GOLD: warehouse.gold}
+    return union_all(
+        excerpt(layers[layer](name), PREVIEW_ROWS).select(F.lit(layer), F.lit(name), "*").toDF(*PREVIEW_COLUMNS)
+        for layer, names in LAYER_TABLES.items()
+        for name in names
+    )
+
+
 def bronze_layer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived files of all feeds into bronze, and count the rows and nulls of each column."""
     export, store = Export(spark, folder), ParquetStore.temporary(spark)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.functions.conditions import any_of
 from starloom.operators.frames import union_all
 from starloom.operators.lookup import flag_dangling
-from starloom.operators.profiling import distinct_values, first_rows, key_counts, row_count
+from starloom.operators.profiling import distinct_values, excerpt, key_counts, row_count
 from starloom.sources.stores import Tables
 
 SAMPLE_ROWS = 20
@@ -123,18 +123,6 @@ class Suite:
 
     def samples(self, size: int = SAMPLE_ROWS) -> DataFrame:
         """The least ``size`` violations of each failed check as untruncated JSON, beside its full count."""
-
-        def excerpt(name: str) -> DataFrame:
-            least = first_rows(self.violations(name), size)
-            return (
-                least.agg(F.sort_array(F.collect_list(F.struct(*least.columns))).alias("rows"))
-                .select(F.posexplode("rows").alias("position", "row"))
-                .select(
-                    F.lit(name).alias("check_name"),
-                    (F.col("position") + 1).alias("sample_no"),
-                    F.to_json("row", {"timeZone": "UTC"}).alias("offending_row"),
-                )
-            )
-
-        samples = union_all(excerpt(name) for name in self.checks).join(self.report(), "check_name")
+        excerpts = (excerpt(self.violations(name), size).withColumn("check_name", F.lit(name)) for name in self.checks)
+        samples = union_all(excerpts).toDF("sample_no", "offending_row", "check_name").join(self.report(), "check_name")
         return samples.select("layer", "check_name", "sample_no", "violations", "offending_row")

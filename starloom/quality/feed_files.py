@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import names_of_true
+from starloom.functions.literals import array_literal
 from starloom.functions.text import has_content
-from starloom.operators.frames import union_all
+from starloom.operators.frames import filter_computed
 from starloom.operators.profiling import key_counts
 from starloom.sources.csv_files import DIALECT
 from starloom.sources.feeds import TEXT, Feed
@@ -17,17 +18,38 @@ QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_rejects(lines: DataFrame) -> DataFrame:
-    """The data lines that have too few or too many fields, or a value that is not of its column's type."""
-    data_lines = lines.filter(_is_data_line())
-    return union_all(_rejects_of(feed, data_lines.filter(F.col("feed") == feed)) for feed in Feed)
+    """The data lines that have too few or too many fields, or a value that is not of its column's type.
+
+    Each line goes through the parser of the bronze load, once typed and once as text, so this job and that
+    load cannot disagree about a value.
+    """
+    parses, unparsable = {}, {}
+    for feed in Feed:
+        as_text = ", ".join(f"{name} string" for name in feed.columns)
+        for form, schema in (("typed", feed.schema.simpleString()), ("given", as_text)):
+            parses[f"{form}_{feed}"] = F.when(F.col("feed") == feed, F.from_csv("line_text", schema, DIALECT))
+        for name in (column.name for column in feed.schema if column.dataType != TEXT):
+            unparsable[name] = F.col(f"given_{feed}.{name}").isNotNull() & F.col(f"typed_{feed}.{name}").isNull()
+
+    fields = F.regexp_count(F.regexp_replace("line_text", QUOTED_FIELD, ""), F.lit(",")) + 1
+    judged = (
+        _of_known_feeds(lines)
+        .filter(_is_data_line())
+        .withColumns(parses)
+        .withColumns({"surplus": fields - F.size(_expected_names()), "bad_columns": names_of_true(unparsable)})
+    )
+    surplus, bad_columns = F.col("surplus"), F.col("bad_columns")
+    reason = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields").otherwise("bad_value")
+    rejected = filter_computed(judged, (surplus != 0) | (bad_columns != ""))
+    return rejected.select(*lines.columns, reason.alias("reason"), bad_columns)
 
 
 def header_drift(lines: DataFrame) -> DataFrame:
     """How each file's header compares with its feed's columns. Fields bind by position, so drift misloads."""
-    headers = lines.filter((F.col("line_no") == 1) & F.col("feed").isin(*Feed))
+    headers = _of_known_feeds(lines).filter(F.col("line_no") == 1)
     sizes = key_counts(lines.filter(_is_data_line()), ["file_name"], "data_lines")
     found = F.transform(F.split(F.lower("line_text"), ","), lambda name: F.trim(name))
-    expected = F.split(F.coalesce(*(F.when(F.col("feed") == feed, ",".join(feed.columns)) for feed in Feed)), ",")
+    expected = _expected_names()
     status = (
         F.when(F.size(found) != F.size(expected), "wrong_count")
         .when(found == expected, "ok")
@@ -47,25 +69,9 @@ def _is_data_line() -> Column:
     return (F.col("line_no") != 1) & has_content(F.col("line_text"))
 
 
-def _rejects_of(feed: Feed, lines: DataFrame) -> DataFrame:
-    """Lines go through the parser of the bronze load, once typed and once as text, so the two cannot disagree."""
-    width = len(feed.columns)
-    parsed = lines.withColumns(
-        {
-            "typed": F.from_csv("line_text", feed.schema.simpleString(), DIALECT),
-            "given": F.from_csv("line_text", ", ".join(f"{name} string" for name in feed.columns), DIALECT),
-            "fields": F.regexp_count(F.regexp_replace("line_text", QUOTED_FIELD, ""), F.lit(",")) + 1,
-        }
-    )
-    typed_columns = [column.name for column in feed.schema if column.dataType != TEXT]
-    lost = {name: F.col(f"given.{name}").isNotNull() & F.col(f"typed.{name}").isNull() for name in typed_columns}
-    fields, bad_columns = F.col("fields"), F.col("bad_columns")
-    reason = (
-        F.when(fields < width, "too_few_fields")
-        .when(fields > width, "too_many_fields")
-        .when(bad_columns != "", "bad_value")
-    )
-    # A filter would be pushed below the parsing and repeat it for every column; a generator stays above.
-    fault = F.when(reason.isNotNull(), F.array(reason))
-    judged = parsed.withColumn("bad_columns", names_of_true(lost))
-    return judged.select(*lines.columns, F.explode(fault).alias("reason"), bad_columns)
+def _of_known_feeds(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("feed").isin(*Feed))
+
+
+def _expected_names() -> Column:
+    return F.coalesce(*(F.when(F.col("feed") == feed, array_literal(feed.columns, "string")) for feed in Feed))

@@ -13,6 +13,7 @@ from starloom.operators.profiling import key_counts
 from starloom.operators.validity import current_versions
 from starloom.quality.suites import DIMENSION_KEYS, FACT_LINKS
 from starloom.sources.feeds import Feed
+from starloom.sources.scratch import materialise
 from starloom.sources.stores import Tables
 
 
@@ -84,3 +85,33 @@ def repeated_lookup_keys(silver: Tables) -> DataFrame:
         )
         for name, (keys, lines) in lookups.items()
     )
+
+
+def near_miss_keys(silver: Tables) -> DataFrame:
+    """The keys that find nothing in their lookup, but exactly one key if case and punctuation are ignored."""
+    numbers = silver(Feed.CUSTOMERS).select("cst_key")
+    lookups = {
+        "demographics": (numbers, silver(Feed.DEMOGRAPHICS).select("cid")),
+        "locations": (numbers, silver(Feed.LOCATIONS).select("cid")),
+        "categories": (silver(Feed.PRODUCTS).select("cat_id"), silver(Feed.CATEGORIES).select("id")),
+        "products": (silver(Feed.SALES).select("sls_prd_key"), silver(Feed.PRODUCTS).select("prd_key")),
+    }
+    mentions = union_all(
+        keys.select(F.lit(name), "*", F.lit(listed)).toDF("lookup_name", "lookup_key", "listed")
+        for name, sides in lookups.items()
+        for keys, listed in zip(sides, (False, True))
+    )
+    essence = F.upper(F.regexp_replace("lookup_key", r"[^\p{L}\p{N}]", ""))
+    keys = materialise(
+        mentions.groupBy("lookup_name", "lookup_key")
+        .agg(F.max("listed").alias("listed"), F.count("*").alias("row_count"))
+        .withColumn("essence", essence)
+    ).filter(F.col("essence") != "")
+    unambiguous = (
+        keys.filter("listed")
+        .groupBy("lookup_name", "essence")
+        .agg(F.min("lookup_key").alias("suggested_key"), F.count("*").alias("spellings"))
+        .filter(F.col("spellings") == 1)
+    )
+    missed = keys.filter("NOT listed").join(unambiguous, ["lookup_name", "essence"])
+    return missed.select("lookup_name", "lookup_key", "suggested_key", "row_count")

@@ -115,6 +115,11 @@ def dq_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.repeated_lookup_keys(open_warehouse(spark, folder).silver)
 
 
+def dq_near_miss_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that miss their lookup only by case, padding or punctuation, each with the key that was meant."""
+    return keys.near_miss_keys(open_warehouse(spark, folder).silver)
+
+
 def silver_value_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The values of the five standardised silver columns, with their row counts."""
     return suites.value_profiles(open_warehouse(spark, folder).silver)

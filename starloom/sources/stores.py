@@ -22,8 +22,9 @@ AUDIT = "audit"
 
 PREVIEW_ROWS = 5
 
-# How Spark names the folder of a null partition value.
+# Spark's names for the folder of a null partition value and for the log of a streamed table's files.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+STREAM_FILE_LOG = "_spark_metadata"
 
 # The tables of one layer by name, whether they are stored or derived on the fly.
 Tables = Callable[[str], DataFrame]
@@ -156,7 +157,7 @@ class ParquetStore(FileStore):
     def replace(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         # An unfinished rewrite of the old content must never be published over the new one.
         self._clear_pending(layer, name)
-        _overwrite(_clustered(rows, partition_by), self.path(layer, name), partition_by)
+        _overwrite(rows, self.path(layer, name), partition_by)
         self._save_schema(layer, name, rows.schema)
 
     def replace_partition(self, layer: str, name: str, rows: DataFrame, column: str, value: int) -> None:
@@ -165,8 +166,14 @@ class ParquetStore(FileStore):
         self._save_schema(layer, name, StructType(list(rows.schema)).add(column, "long"))
 
     def append_stream(self, layer: str, name: str, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends each row of a stream to the table exactly once."""
-        SharedPath(self.spark, self.path(layer, name)).make_folder()
+        """A writer that appends each row of a stream to the table exactly once.
+
+        Readers of such a table see only the files in the stream's log, so no batch job may have written it.
+        """
+        file_log = SharedPath(self.spark, f"{self.path(layer, name)}/{STREAM_FILE_LOG}")
+        if self.exists(layer, name) and not file_log.exists():
+            raise FileExistsError(f"{layer}.{name} was written by a batch job, and a stream would hide its rows")
+        file_log.make_folder()
         self._save_schema(layer, name, rows.schema)
         return rows.writeStream.format("parquet").option("path", self.path(layer, name))
 
@@ -183,7 +190,7 @@ class ParquetStore(FileStore):
         The rows are staged in full before the table is touched. If the job dies after that, the next
         ``read_for_update`` finishes the change from the staged copy, so nothing is lost or applied by half.
         """
-        _overwrite(_clustered(rows, partition_by), self._staging(layer, name), partition_by)
+        _overwrite(rows, self._staging(layer, name), partition_by)
         folders = [f"{partition_by}={NULL_PARTITION if value is None else value}" for value in partitions]
         change = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "folders": folders}
         self.save_state(f"{layer}.{name}.pending", change)
@@ -222,8 +229,3 @@ class ParquetStore(FileStore):
 
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None = None, scope: str = "static") -> None:
     rows.write.option("partitionOverwriteMode", scope).parquet(path, "overwrite", partition_by)
-
-
-def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Bring each partition's rows together to avoid tiny files. Spark splits the oversized ones again."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows

@@ -54,7 +54,7 @@ SALES = [
 FILES = {
     (Feed.SALES, "blank header.csv"): ["", "O1,P1,1,20240110,20240111,20240112,+20,2,-10", " \t", "#,,,,,,,,", "O2"],
     (Feed.SALES, "_hidden/odd:name%.csv"): ["x", 'O3,"a,\\"b",9223372036854775808, 7,1.0,2147483648,"5","",1e3,,'],
-    (Feed.DEMOGRAPHICS, "dates.csv"): [" gen , CID,bdate", "A,2023-02-30,M", "B,31/12/2022,F", "C,2024,", "D,0001-01-01"],
+    (Feed.DEMOGRAPHICS, "dates.csv"): [" gen , CID,bdate", "A,2023-02-30,", "B,31/12/2022,", "C,2024,", "D,0001-01-01"],
     (Feed.LOCATIONS, "header only.csv"): ["cid,country"],
     ("unknown_feed", "stray.csv"): ["a,b", "1,2"],
 }

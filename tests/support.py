@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.definitions import expand
 from starloom.session import build_session
 from starloom.sources.feeds import Feed
 
@@ -57,6 +58,11 @@ def sql_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement over an export. It may include the library's statements as ``${name}``."""
+    return sql_over(folder).sql(expand(statement)).fetchall()
+
+
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     """The rows as an Arrow table of this schema."""
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))

@@ -46,10 +46,11 @@ def faulty_silver(spark):
 
 
 def broken_star(spark):
+    keys = [(1, 1), (1, 99), (1, 99), (None, 2), (9, None)]
     return {
         DIM_CUSTOMERS: frame(spark, "customer_key long", [(1,), (1,), (2,), (None,)]),
         DIM_PRODUCTS: frame(spark, "product_key long", [(1,), (None,), (None,), (3,), (3,)]),
-        FACT_SALES: frame(spark, "product_key long, customer_key long", [(1, 1), (1, 99), (1, 99), (None, 2), (9, None)]),
+        FACT_SALES: frame(spark, "product_key long, customer_key long", keys),
     }.get
 
 
@@ -108,8 +109,8 @@ def test_coverage_tells_null_keys_from_dangling_ones(spark):
 
 
 def test_a_profile_orders_by_type_and_covers_empty_tables(spark):
-    tables = {"some": frame(spark, "n int, t string", [(9, " a"), (10, None), (-1, " a")]), "none": frame(spark, "d date", [])}
-    assert bag(column_profile(tables)) == bag(
+    some, none = frame(spark, "n int, t string", [(9, " a"), (10, None), (-1, " a")]), frame(spark, "d date", [])
+    assert bag(column_profile({"some": some, "none": none})) == bag(
         [
             ("some", "n", 3, 0, 3, 0, "-1", "10", 2),
             ("some", "t", 3, 1, 1, 2, " a", " a", 2),

@@ -7,17 +7,17 @@ from math import sqrt
 
 import pytest
 
-from starloom.definitions import definition, expand
+from starloom.definitions import definition
 from starloom.operators.sampling import sample_by_key
 from starloom.quality.queries import dq_violation_samples, sales_audit_sample
 from starloom.reports.customers import rfm_scores
 from starloom.reports.queries import approx_distinct_buyers, approx_order_value_quantiles
-from tests.support import bag, frame, sample_export, sql_over
+from tests.support import bag, frame, sample_export, sql_rows
 
 
 def test_buyer_estimates_are_within_five_percent(spark):
     folder = sample_export("sf0.1")
-    exact = {row[:3]: row[3] for row in sql_over(folder).sql(definition("exact_distinct_buyers")).fetchall()}
+    exact = {row[:3]: row[3] for row in sql_rows(folder, definition("exact_distinct_buyers"))}
     estimated = {row[:3]: row[3] for row in approx_distinct_buyers(spark, folder).collect()}
 
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
@@ -26,7 +26,7 @@ def test_buyer_estimates_are_within_five_percent(spark):
 def test_order_value_quantiles_are_within_a_thousandth_of_their_position(spark):
     folder = sample_export("sf0.1")
     by_year = "SELECT year(order_date), list_sort(list(sales_amount)) FROM ${order_fact} GROUP BY ALL"
-    amounts = dict(sql_over(folder).sql(expand(by_year)).fetchall())
+    amounts = dict(sql_rows(folder, by_year))
     estimates = approx_order_value_quantiles(spark, folder).collect()
 
     assert bag(row[:2] for row in estimates) == bag((year, rank) for year in amounts for rank in (25, 50, 75, 90, 99))
@@ -39,7 +39,7 @@ def test_order_value_quantiles_are_within_a_thousandth_of_their_position(spark):
 
 def test_the_audit_sample_holds_a_twentieth_of_the_orders_whole(spark):
     folder = sample_export("sf0.01")
-    lines = sql_over(folder).sql(expand("SELECT * EXCLUDE dwh_create_date FROM ${silver_sales}")).fetchall()
+    lines = sql_rows(folder, "SELECT * EXCLUDE dwh_create_date FROM ${silver_sales}")
     sample = bag(sales_audit_sample(spark, folder))
     drawn, orders = {line[0] for line in sample}, len({line[0] for line in lines})
 
@@ -53,7 +53,7 @@ def test_a_keys_fate_does_not_depend_on_the_other_keys(spark):
 
 
 def test_violation_samples_agree_with_the_report(spark, odd_export):
-    failed = sql_over(odd_export).sql(expand("SELECT * EXCLUDE passed FROM ${dq_report} WHERE NOT passed")).fetchall()
+    failed = sql_rows(odd_export, "SELECT * EXCLUDE passed FROM ${dq_report} WHERE NOT passed")
     expected = [(layer, name, at, count) for layer, name, count in failed for at in range(1, min(count, 20) + 1)]
     assert bag(dq_violation_samples(spark, odd_export).drop("offending_row")) == bag(expected)
 

@@ -40,13 +40,15 @@ def test_stale_and_repeated_customer_records_change_nothing(spark, store):
     written = files(store, feed)
     merges.merge_customer_records(store, run, january(3))
 
-    assert bag(store.read(SILVER, feed).select("cst_id", "cst_firstname")) == bag([(1, "kept"), (2, "dated"), (3, None)])
+    names = store.read(SILVER, feed).select("cst_id", "cst_firstname")
+    assert bag(names) == bag([(1, "kept"), (2, "dated"), (3, None)])
     assert files(store, feed) == written
 
 
 def test_a_moved_version_reopens_the_history_it_left(spark, store, as_if_large):
     feed = Feed.PRODUCTS
-    store.replace(SILVER, feed, silver(spark, feed, [version(1, "P", 2020), version(2, "P", 2022), version(3, "Q", 2021)]))
+    exported = [version(1, "P", 2020), version(2, "P", 2022), version(3, "Q", 2021)]
+    store.replace(SILVER, feed, silver(spark, feed, exported))
 
     merges.merge_product_versions(store, delivered(spark, feed, 9, version(2, "Q", 2023)), RUN_TIME)
     merges.merge_product_versions(store, delivered(spark, feed, 5, version(2, "overtaken", 2019)), RUN_TIME)
@@ -58,7 +60,7 @@ def test_a_moved_version_reopens_the_history_it_left(spark, store, as_if_large):
 
 def test_a_resent_order_leaves_its_old_months_and_other_months_are_not_rewritten(spark, store):
     feed = Feed.SALES
-    lines = [sale("A", order_dt=20240105), sale("A", order_dt=0), sale("B", order_dt=20240205), sale("C", order_dt=20240305)]
+    lines = [sale(order, order_dt=day) for order, day in [("A", 20240105), ("A", 0), ("B", 20240205), ("C", 20240305)]]
     merges.store_sales_by_month(store, silver(spark, feed, lines))
     february = {path for path in files(store, feed) if "2024-02-01" in path}
     run = delivered(spark, feed, 9, *[sale("A", order_dt=20240306)] * 2, sale(None))
@@ -91,7 +93,7 @@ def test_keys_are_issued_once_and_without_gaps(spark, store):
 
 
 def test_a_line_is_released_by_the_run_that_completes_it(spark, store):
-    lines = [sale("sound", "P", 1), sale("waits for both", "Q", 2), sale("waits for one", "P", 2), sale("lost", None, 2)]
+    lines = [sale("sound", "P", 1), sale("needs both", "Q", 2), sale("needs one", "P", 2), sale("lost", None, 2)]
     masters = silver(spark, Feed.CUSTOMERS, [customer(1)]), silver(spark, Feed.PRODUCTS, [version(1, "P", 2020)])
     late_dimensions.park_sales(store, silver(spark, Feed.SALES, lines), *masters)
 
@@ -102,8 +104,8 @@ def test_a_line_is_released_by_the_run_that_completes_it(spark, store):
     held = store.read(SILVER, late_dimensions.HELD_SALES)
     assert bag(held.select("sls_ord_num", "customer_status", "product_status", "released_at", "state")) == bag(
         [
-            ("waits for both", "late", "late", january(8), "released"),
-            ("waits for one", "late", "known", january(2), "released"),
+            ("needs both", "late", "late", january(8), "released"),
+            ("needs one", "late", "known", january(2), "released"),
             ("lost", "late", "missing", None, "parked"),
         ]
     )

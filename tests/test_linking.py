@@ -58,8 +58,9 @@ def test_a_group_needs_one_link_per_member(spark, as_if_large):
     assert bag(links_within_groups(members, "id")) == bag([(1, 2), (1, 3)])
 
 
+@pytest.mark.parametrize("crowded", [1, 100])
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_no_similar_pair_is_missed(spark, max_edits):
+def test_no_similar_pair_is_missed(spark, max_edits, crowded):
     # Random strings and their deliberate misspellings, made up for the test.
     rng = random.Random(max_edits)
     originals = ["".join(rng.choices("abcdeé🙂 ", k=length)) for length in [*range(16), 23, 60]]
@@ -71,7 +72,8 @@ def test_no_similar_pair_is_missed(spark, max_edits):
     pairs = [(group, a, b, edit_distance(a, b)) for group, texts in groups.items() for a, b in combinations(texts, 2)]
 
     texts = frame(spark, "born int, name string", [*rows, *rows[:9], (None, "a"), (None, "b"), (0, None)])
-    assert bag(similar_texts(texts, "born", "name", max_edits)) == bag(pair for pair in pairs if pair[3] <= max_edits)
+    found = similar_texts(texts, "born", "name", max_edits, crowded)
+    assert bag(found) == bag(pair for pair in pairs if pair[3] <= max_edits)
 
 
 def test_a_huge_group_is_not_compared_pair_by_pair(spark):
@@ -96,9 +98,9 @@ def test_a_giant_basket_counts_without_being_expanded(spark):
 
 def test_frequent_sets_of_every_size_are_found(spark):
     contents = random_baskets()
-    counts = Counter(
-        subset for items in contents for size in range(2, len(items) + 1) for subset in combinations(sorted(items), size)
-    )
+    counts = Counter()
+    for items in contents:
+        counts.update(subset for size in range(2, len(items) + 1) for subset in combinations(sorted(items), size))
     expected = [(subset, count) for subset, count in counts.items() if count >= 6]
 
     assert max(len(subset) for subset, _ in expected) >= 4

@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.definitions import expand
 from starloom.identity.matching import match_accounts
 from starloom.identity.queries import probabilistic_customer_match
 from starloom.models import anomalies, demand, imputation, queries, recommendations, repeat_purchase, segments
@@ -19,7 +18,7 @@ from starloom.plans.gold import DIM_PRODUCTS
 from starloom.plans.silver import cleanse_sales
 from starloom.plans.warehouse import Export
 from starloom.sources.feeds import Feed
-from tests.support import bag, frame, sale, sample_export, sql_over
+from tests.support import bag, frame, sale, sample_export, sql_rows
 
 CUTOFF = date(2024, 7, 1)
 MEASURE_SCHEMA = "customer_id long, recency_days int, order_count long, sales_amount long"
@@ -71,7 +70,7 @@ def test_repeat_purchases_are_predicted_from_earlier_lines_alone(spark, export):
         FROM ${dated_purchases} GROUP BY customer_id HAVING latest IS NOT NULL
     """
 
-    assert bag(buyers.drop(columns="probability").itertuples()) == bag(sql_over(export.folder).sql(expand(truth)).fetchall())
+    assert bag(buyers.drop(columns="probability").itertuples()) == bag(sql_rows(export.folder, truth))
     assert ((buyers.probability - came_back) ** 2).mean() < came_back.var(ddof=0)
     assert area_under_curve(buyers.probability, came_back) > area_under_curve(buyers.last_order_date, came_back)
     assert blind.probability.to_dict() == pytest.approx(buyers.probability.to_dict(), abs=1e-9)
@@ -99,14 +98,15 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_later_lines(spark):
     expected = []
     for offset in range(28):
         day = first_day + timedelta(days=offset)
-        expected += [("steady", day, 0 if offset else 9999, 16.0, 7.0 if offset % 7 else 70.0), ("old", day, 0, 0.0, 0.0)]
+        expected.append(("steady", day, 0 if offset else 9999, 16.0, 7.0 if offset % 7 else 70.0))
+        expected.append(("old", day, 0, 0.0, 0.0))
     assert bag(demand.forecast_demand(wide, first_day)) == bag(expected)
 
 
 def test_recommendations_hit_more_often_than_best_sellers(spark, export):
     bought = "SELECT DISTINCT customer_id, sls_prd_key, order_date < '2024-07-01' FROM ${dated_purchases}"
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    for buyer, product, early in sql_over(export.folder).sql(expand(bought)).fetchall():
+    for buyer, product, early in sql_rows(export.folder, bought):
         if product is not None:
             (owned if early else later)[buyer].add(product)
     for offer in sorted(queries.product_recommendations(spark, export.folder).collect()):
@@ -174,14 +174,14 @@ def test_a_products_own_line_never_reaches_its_prediction(spark):
 
 
 def test_nothing_is_imputed_from_fewer_than_ten_products(spark):
-    products = small_catalogue(spark, 9)
+    products, sales = small_catalogue(spark, 9), silver_sales(spark, [])
     assert {row.predicted_line for row in imputation.predict_lines(products).collect()} == {None}
-    assert {row.estimated_cost for row in imputation.estimate_costs(products, silver_sales(spark, [])).collect()} == {None}
+    assert {row.estimated_cost for row in imputation.estimate_costs(products, sales).collect()} == {None}
 
 
 def test_planted_anomalies_are_the_only_ones_ranked(spark):
     rng = random.Random(6)
-    usual = [sale(f"O{n}", f"P{n % 5}", n % 20, price=rng.randint(95, 105), quantity=rng.randint(1, 3)) for n in range(400)]
+    usual = [sale(f"O{n}", f"P{n % 5}", n % 20, price=rng.randint(95, 105), quantity=n % 3 + 1) for n in range(400)]
     wholesale = [sale(f"W{n}", "P1", 77, price=100, quantity=rng.randint(300, 500)) for n in range(20)]
     planted = {
         "price_for_product": sale("typo", price=10_000),
@@ -203,7 +203,7 @@ def test_anomalies_are_few_and_all_pass_the_checks(spark, odd_export):
         SELECT sls_ord_num, sls_prd_key, sls_cust_id, order_date, shipping_date, due_date, amount, sls_quantity, price
         FROM ${judged_sales} WHERE NOT bad_dates AND NOT bad_amounts
     """
-    passing = bag(sql_over(odd_export).sql(expand(sound)).fetchall())
+    passing = bag(sql_rows(odd_export, sound))
     flagged = bag(queries.sales_anomaly_scores(spark, odd_export).select(Feed.SALES.columns))
     assert flagged <= passing and 0 < flagged.total() < passing.total() / 20
 
@@ -226,7 +226,8 @@ def test_planted_duplicate_accounts_are_linked_and_strangers_are_not(spark):
         lambda first, last, birthdate: (first, last, born()),
     ]
     copies = [[5000 + n, *slips[n % 4](*people[n][1:4]), people[n][4]] for n in range(120)]
-    numbers = [(person[0], f"K{person[0]}") for person in people + copies] + [(1000 + n, f"k{1500 + n} ") for n in range(40)]
+    numbers = [(person[0], f"K{person[0]}") for person in people + copies]
+    numbers += [(1000 + n, f"k{1500 + n} ") for n in range(40)]
     schema = "customer_id long, first_name string, last_name string, birthdate string, country string"
     profiles = frame(spark, schema, [*people, *copies, (9000, *[None] * 4), (9001, *[None] * 4)])
 
@@ -235,6 +236,9 @@ def test_planted_duplicate_accounts_are_linked_and_strangers_are_not(spark):
 
 
 def test_learned_links_go_beyond_the_fixed_rule(spark, export):
-    by_rule = bag(sql_over(export.folder).sql(expand("SELECT #1, #2 FROM ${near_duplicate_customers}")).fetchall())
-    learned = bag(probabilistic_customer_match(spark, export.folder).select("customer_id_a", "customer_id_b"))
-    assert (learned & by_rule).total() >= 0.9 * by_rule.total() and learned - by_rule
+    by_rule = sql_rows(export.folder, "SELECT customer_id_a, customer_id_b FROM ${near_duplicate_customers}")
+    learned = probabilistic_customer_match(spark, export.folder).select("customer_id_a", "customer_id_b")
+    roots = dict(component_roots(learned).collect())
+
+    assert [(a, b) for a, b in by_rule if roots.get(a, a) != roots.get(b, b)] == []
+    assert bag(learned) - bag(by_rule)

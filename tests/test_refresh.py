@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from datetime import date
 
@@ -11,6 +12,7 @@ from starloom.cli import main
 from starloom.config import ConfigError, WarehouseConfig
 from starloom.plans import refresh
 from starloom.plans.gold import FACT_SALES
+from starloom.plans.queries import warehouse_preview
 from starloom.plans.warehouse import StoredWarehouse
 from starloom.sources.feeds import Feed
 from starloom.sources.jdbc import JdbcSettings, JdbcStore
@@ -82,9 +84,10 @@ def deliveries(spark, tmp_path):
 
 def test_a_refresh_builds_the_star_and_stores_its_reports(refreshed):
     assert refreshed.sales() == bag(SALES)
-    assert bag(refreshed.store.read(AUDIT, "silver_checks").select("passed")) == bag([(True,)] * 10)
-    assert bag(refreshed.store.read(AUDIT, "gold_checks").filter("NOT passed")) == bag([(GOLD, "fact_orphans", 1, False)])
-    assert ("cntry", "Germany", 1) in bag(refreshed.store.read(AUDIT, "silver_profiles"))
+    audit = refreshed.store.layer(AUDIT)
+    assert bag(audit("silver_checks").select("passed")) == bag([(True,)] * 10)
+    assert bag(audit("gold_checks").filter("NOT passed")) == bag([(GOLD, "fact_orphans", 1, False)])
+    assert ("cntry", "Germany", 1) in bag(audit("silver_profiles"))
 
 
 def test_an_interrupted_refresh_is_refused_to_readers_until_it_is_resumed(shop, monkeypatch):
@@ -133,6 +136,13 @@ def test_a_preview_shows_every_table_of_a_layer(refreshed, capsys):
     assert all(f"bronze.{feed}" in shown for feed in Feed) and "NASK2" in shown
 
 
+def test_a_repeatable_preview_lists_the_least_rows_of_all_tables(spark, refreshed):
+    rows = {row[:3]: json.loads(row.content) for row in warehouse_preview(spark, refreshed.folder / "tables").collect()}
+
+    assert len({place[:2] for place in rows}) == 15
+    assert [rows[BRONZE, Feed.CUSTOMERS, row_no]["cst_firstname"] for row_no in (1, 2, 3)] == ["Ada", "Old", " Ben "]
+
+
 def test_jobs_run_on_a_stored_warehouse(spark, refreshed, tmp_path):
     assert refreshed.run("run", "sales_by_market", refreshed.folder / "tables", "--output", tmp_path / "report") == 0
     report = spark.read.parquet(str(tmp_path / "report"))

@@ -49,7 +49,8 @@ def test_files_bind_by_position_and_keep_every_row(spark, tmp_path):
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    texts = ["".join(letters) for size in (1, 2, 3) for letters in product('a ,"\\\n\r\t#🙂', repeat=size)]
+    awkward = 'a ,"\\\n\r\t#🙂\0\ufeff\u2028'
+    texts = ["".join(letters) for size in (1, 2, 3) for letters in product(awkward, repeat=size)]
     rows = [*zip(texts, reversed(texts)), (None, None), ("cid", "cntry")]
     source = export_feed(frame(spark, Feed.LOCATIONS.schema, [*rows, ("", "")]), Feed.LOCATIONS, str(tmp_path))
     assert bag(source.read(spark)) == bag([*rows, (None, None)])
@@ -102,8 +103,9 @@ def test_a_load_that_a_repeated_task_doubled_is_done_again(spark, database, monk
 
 def test_a_failed_load_leaves_the_published_table_alone(spark, database):
     database.publish(SILVER, "kept", spark.range(1))
+    failing = spark.range(5).withColumn("id", F.raise_error("source went away").cast("long"))
     with pytest.raises(Exception, match="source went away"):
-        database.replace(SILVER, "kept", spark.range(5).select(F.raise_error("source went away").cast("long").alias("id")))
+        database.replace(SILVER, "kept", failing)
     assert bag(database.read(SILVER, "kept")) == bag([(0,)])
 
 
@@ -149,6 +151,12 @@ def test_a_partition_rewrite_empties_replaces_and_spares_partitions(spark, store
     assert bag(store.read(SILVER, "things")) == bag([("a", 1), ("B", 2), ("E", 5)])
 
 
+def test_a_stream_may_not_append_to_a_batch_table(spark, store):
+    store.replace(SILVER, "things", spark.range(1))
+    with pytest.raises(FileExistsError, match="batch job"):
+        store.append_stream(SILVER, "things", spark.readStream.format("rate").load())
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored = scratch.materialise(spark.range(3))
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

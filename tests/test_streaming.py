@@ -13,7 +13,7 @@ from starloom.plans.warehouse import DELIVERY_TABLES, Export
 from starloom.sources.feeds import Feed
 from starloom.sources.stores import AUDIT, GOLD, SILVER
 from starloom.streaming import daily_sales, jobs, runner
-from tests.support import bag, configured, sql_over
+from tests.support import bag, configured, sql_rows
 
 STREAMS = {
     "stream_fact_sales": (Feed.SALES, jobs.log_facts, GOLD, jobs.FACT_LOG),
@@ -24,7 +24,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("statement", STREAMS)
-def test_shuffled_batches_and_a_crash_before_the_commit_give_the_same_table(spark, store, odd_export, tmp_path, statement):
+def test_shuffled_batches_and_a_crash_give_the_same_table(spark, store, odd_export, tmp_path, statement):
     feed, job, layer, table = STREAMS[statement]
     export, landing = Export(spark, odd_export), tmp_path / "landing"
     landing.mkdir()
@@ -49,5 +49,5 @@ def test_shuffled_batches_and_a_crash_before_the_commit_give_the_same_table(spar
         commit.unlink()
     assert land_and_run(2) == [1, 2]
 
-    expected = sql_over(odd_export).sql(definition(statement)).fetchall()
+    expected = sql_rows(odd_export, definition(statement))
     assert bag(store.read(layer, table).drop(jobs.BATCH)) == bag(expected)
