@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.identity.matching import match_accounts
 from starloom.identity.queries import probabilistic_customer_match
 from starloom.models import anomalies, demand, imputation, queries, recommendations, repeat_purchase, segments
+from starloom.operators.components import component_roots
 from starloom.plans.gold import DIM_PRODUCTS
 from starloom.plans.silver import cleanse_sales
 from starloom.plans.warehouse import Export
