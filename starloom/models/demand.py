@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
+from starloom.functions.literals import array_literal
 from starloom.sources.scratch import materialise
 
 WEEK = 7
@@ -20,6 +21,7 @@ LEVEL_DAYS = 26 * WEEK
 BASELINE_DAYS = 52 * WEEK
 SEASON_YEARS = 3
 HISTORY_DAYS = 366 * SEASON_YEARS + LEVEL_DAYS
+VERY_BUSY_QUANTILE = 0.995
 
 
 def forecast_demand(wide: DataFrame, first_day: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -37,17 +39,19 @@ def forecast_demand(wide: DataFrame, first_day: date, horizon_days: int = HORIZO
     history = np.zeros(HISTORY_DAYS)
     for day, sold in demand.filter(offset.between(-HISTORY_DAYS, -1)).groupBy(offset).sum("units").collect():
         history[day] = sold
+    weights = day_weights(history)
+    usual_units = units * F.get(array_literal(weights.tolist(), "double"), offset + HISTORY_DAYS)
 
-    def daily_mean(days: int) -> Column:
-        return total(F.when(offset.between(-days, -1), units)) / days
+    def daily_mean(value: Column, days: int) -> Column:
+        return total(F.when(offset.between(-days, -1), value)) / days
 
     categories = demand.groupBy("category").agg(
         F.min(offset).alias("first_sale"),
-        daily_mean(BASELINE_DAYS).alias("baseline_units"),
-        daily_mean(LEVEL_DAYS).alias("level"),
+        daily_mean(units, BASELINE_DAYS).alias("baseline_units"),
+        daily_mean(usual_units, LEVEL_DAYS).alias("level"),
         F.map_from_entries(F.collect_list(F.when(offset >= 0, F.struct(offset, units)))).alias("actuals"),
     )
-    factors = F.lit(day_factors(history, horizon_days).tolist())
+    factors = array_literal(day_factors(history * weights, horizon_days).tolist(), "double")
     return (
         categories.filter(F.col("first_sale") < 0)
         .select("*", F.posexplode(factors).alias("offset", "factor"))
@@ -61,6 +65,14 @@ def forecast_demand(wide: DataFrame, first_day: date, horizon_days: int = HORIZO
     )
 
 
+def day_weights(history: np.ndarray) -> np.ndarray:
+    """The share of each day's demand that is learned from. A freak day counts only as a very busy one."""
+    if not history.any():
+        return np.ones_like(history)
+    very_busy = np.quantile(history[history > 0], VERY_BUSY_QUANTILE)
+    return very_busy / np.maximum(history, very_busy)
+
+
 def day_factors(history: np.ndarray, horizon_days: int) -> np.ndarray:
     """How each coming day should compare with the recent level, given the daily totals up to yesterday."""
     if not 0 < horizon_days <= LEVEL_DAYS:

@@ -34,7 +34,8 @@ def estimate_costs(products: DataFrame, sales: DataFrame) -> DataFrame:
     """An estimated cost for every row of the product dimension; null throughout if too few costs are known.
 
     A ridge regression learns the logarithm of cost over typical selling price from a product's name,
-    category and line. For unsold products it learns the cost itself, from all products with prices hidden.
+    category and line. For unsold products the typical price of all products stands in; that case is learned
+    from a copy of every product with its price hidden.
     """
     known = F.col("cost") > 0
     columns = ["product_key", "product_number", "category_id", "cost", known.alias("cost_known")]
@@ -45,17 +46,18 @@ def estimate_costs(products: DataFrame, sales: DataFrame) -> DataFrame:
     prices = sold.agg(F.avg(F.log("sls_price")).alias("log_price"))
     priced = materialise(lookup(products, prices, "product_number", few_matches=True))
 
+    baseline = F.coalesce("log_price", F.lit(priced.agg(F.avg("log_price")).first()[0] or 0.0))
     basis = F.when(F.isnull("log_price"), "unsold ").otherwise("sold ")
     traits = F.concat(_name_words(), _tags("category", "category_id", "product_line"), F.lit(["any"]))
     encoding = {
         "tokens": F.transform(traits, lambda trait: F.concat(basis, trait)),
-        "label": F.log("cost") - F.zeroifnull("log_price"),
+        "label": F.log("cost") - baseline,
     }
     hidden = priced.dropna(subset="log_price").withColumn("log_price", F.lit(None))
     examples = priced.union(hidden).filter(known).withColumns(encoding)
     learner = LinearRegression(solver="normal", regParam=COST_REGULARISATION, standardization=False, fitIntercept=False)
     predicted = _cross_predict(learner, examples, priced.withColumns(encoding), COST_FEATURES, [0.0])
-    return predicted.select(*columns, F.exp(F.col("prediction") + F.zeroifnull("log_price")).alias("estimated_cost"))
+    return predicted.select(*columns, F.exp(F.col("prediction") + baseline).alias("estimated_cost"))
 
 
 def predict_lines(products: DataFrame) -> DataFrame:

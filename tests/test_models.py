@@ -90,11 +90,12 @@ def test_the_forecast_beats_the_flat_baseline(spark):
     assert forecast_error < 0.9 * baseline_error
 
 
-def test_the_forecast_repeats_a_weekly_pattern_and_ignores_later_lines(spark):
+def test_the_forecast_repeats_a_weekly_pattern_despite_a_freak_day_and_later_lines(spark):
     first_day = date(2024, 12, 4)
     weekly = [("steady", first_day - timedelta(days=age), 70 if age % 7 == 0 else 7) for age in range(1, 1400)]
     others = [("steady", first_day, 9999), ("new", first_day, 5), ("old", date(1900, 1, 1), 1), ("returns", CUTOFF, -1)]
-    wide = frame(spark, "category string, order_date date, quantity int", [*weekly, *others, (None, CUTOFF, 1)])
+    others += [("steady", first_day - timedelta(days=14), 1_000_000), (None, CUTOFF, 1)]
+    wide = frame(spark, "category string, order_date date, quantity int", [*weekly, *others])
 
     expected = []
     for offset in range(28):
