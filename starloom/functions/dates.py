@@ -7,8 +7,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = date(1970, 1, 1)
-
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC; a time without a zone is taken to be UTC already."""
@@ -23,12 +21,12 @@ def has_eight_digits(number: Column) -> Column:
 def date_from_number(number: Column) -> Column:
     """The day that an integer spells as ``yyyyMMdd``, or null if it spells none.
 
-    Calendar arithmetic is several times cheaper than formatting and parsing, and it cannot throw: an
-    impossible month or day rolls over into another month, which gives it away.
+    Taking the number apart is about three times cheaper than formatting and parsing it. It goes through a
+    timestamp without a zone because ``make_date`` throws on an impossible day in ANSI mode.
     """
     year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    candidate = F.date_add(F.add_months(F.lit(EPOCH), (year - EPOCH.year) * 12 + month - 1), day - 1)
-    return F.when(has_eight_digits(number) & (F.month(candidate) == month), candidate)
+    midnight = F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3)
+    return F.when(has_eight_digits(number), midnight.cast("date"))
 
 
 def null_after(day: Column, last_day: date) -> Column:

@@ -80,7 +80,7 @@ def merge_sales_orders(store: ParquetStore, deliveries: DataFrame, run_time: dat
     months = [row[0] for row in withdrawn.select(month).union(incoming.select(month)).distinct().collect()]
     in_months = month.isin([day for day in months if day]) | (month.isNull() & F.lit(None in months))
     kept = flag_listed(stored.filter(in_months), orders, "replaced").filter("NOT replaced").drop("replaced")
-    store.rewrite(SILVER, Feed.SALES, _gathered(kept.unionByName(incoming)), ORDER_MONTH, months)
+    store.rewrite(SILVER, Feed.SALES, kept.unionByName(_gathered(incoming)), ORDER_MONTH, months)
 
 
 def _superseded_keys(stored: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import names_of_true
+from starloom.operators.frames import filter_computed
 from starloom.operators.lookup import flag_dangling
 from starloom.plans.silver import sales_repairs
 from starloom.quality.suites import has_bad_amounts, has_bad_dates
@@ -38,7 +39,8 @@ def screen_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame
         .withColumn("reasons", names_of_true(reasons))
     )
     sound = F.col("reasons") == ""
-    return judged.filter(sound).select(Feed.SALES.columns), judged.filter(~sound).select("raw.*", "reasons")
+    accepted, rejected = filter_computed(judged, sound), filter_computed(judged, ~sound)
+    return accepted.select(Feed.SALES.columns), rejected.select("raw.*", "reasons")
 
 
 def quarantine_sales(store: TableStore, raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.dates import month_start
-from starloom.operators.frames import calendar
+from starloom.operators.frames import calendar, filter_computed
 
 
 def shipping_times(wide: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def shipping_times(wide: DataFrame) -> DataFrame:
     """
     ordered, shipped, due = F.col("order_date"), F.col("shipping_date"), F.col("due_date")
     histogram = (
-        wide.filter((ordered <= shipped) & (ordered <= due))
+        filter_computed(wide, (ordered <= shipped) & (ordered <= due))
         .groupBy("country", month_start(ordered).alias("order_month"), F.datediff(shipped, ordered).alias("wait"))
         .agg(F.count("*").alias("lines"), F.count_if(shipped > due).alias("late"))
     )
@@ -65,7 +65,7 @@ def daily_backlog(sales: DataFrame, first_day: date, last_day: date) -> DataFram
         (shipped, -lines, -amount, -overdue),
     ]
     changes = (
-        alike.filter(is_open_on(ordered))
+        filter_computed(alike, is_open_on(ordered))
         .select(F.stack(F.lit(len(moves)), *chain(*moves)).alias("day", *measures))
         .filter(F.col("day") <= last_day)
         .unionByName(calendar(sales.sparkSession, first_day, last_day, "day"), allowMissingColumns=True)

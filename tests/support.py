@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -92,6 +93,13 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints in this mode."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -8,7 +8,7 @@ import pytest
 
 from starloom.definitions import defined_names, definition
 from starloom.jobs import JOBS
-from tests.support import RUN_TIME, bag, sql_over
+from tests.support import RUN_TIME, bag, plan_of, sql_over
 
 STATEMENTS = {name: name for name in JOBS if name in defined_names()} | {
     "database_cleanse_sales": "silver_sales",
@@ -49,7 +49,7 @@ def test_job_returns_the_rows_of_its_statement(outcomes, odd_export, job):
     assert result.columns == expected.columns
     assert rows == bag(expected.fetchall())
     assert bool(rows) != (job in PASS_ON_ANY_FRESH_STAR)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 

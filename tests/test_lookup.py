@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.lookup import flag_dangling, hot_keys, is_broadcastable, lookup
 from starloom.sources.scratch import materialise
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 ROWS = 24_000
 
@@ -47,7 +47,7 @@ def test_spreading_by_content_lets_filters_reach_the_scan(spark, as_if_large):
     rows, table = materialise(keyed(spark, "line", 29)), keyed(spark, "entry", None, 0)
     narrowed = lookup(rows, table, "key", few_matches=True, spread_by=["line"]).filter("line < 50")
 
-    assert "LessThan(line,50)" in narrowed._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(line,50)" in plan_of(narrowed)
     assert bag(narrowed) == bag(rows.filter("line < 50").join(table, "key", "left"))
 
 

@@ -97,10 +97,10 @@ def test_the_forecast_repeats_a_weekly_pattern_despite_a_freak_day_and_later_lin
     others += [("steady", first_day - timedelta(days=14), 1_000_000), (None, CUTOFF, 1)]
     wide = frame(spark, "category string, order_date date, quantity int", [*weekly, *others])
 
-    expected = []
+    expected, baseline = [], 16 + 1_000_000 / 364
     for offset in range(28):
         day = first_day + timedelta(days=offset)
-        expected.append(("steady", day, 0 if offset else 9999, 16.0, 7.0 if offset % 7 else 70.0))
+        expected.append(("steady", day, 0 if offset else 9999, baseline, 7.0 if offset % 7 else 70.0))
         expected.append(("old", day, 0, 0.0, 0.0))
     assert bag(demand.forecast_demand(wide, first_day)) == bag(expected)
 

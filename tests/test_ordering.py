@@ -13,7 +13,7 @@ from starloom.operators.frames import RUN_LENGTH, count_up_to
 from starloom.operators.latest import keep_latest
 from starloom.operators.numbering import number_rows, running_total
 from starloom.operators.validity import close_ranges, join_version_at
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -68,7 +68,7 @@ def test_running_totals_carry_across_ranges(spark):
 def test_the_greatest_row_of_each_key_is_kept_and_trimmed_before_the_shuffle(spark):
     kept = keep_latest(frame(spark, VERSION_SCHEMA, versions()), ["key"], ["start", "tie"])
     assert bag(kept) == bag({row[0]: row for row in sorted(versions(), key=nulls_first)}.values())
-    assert "row_number(), 1, Partial" in kept._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 1, Partial" in plan_of(kept)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
