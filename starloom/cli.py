@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.config import ConfigError, WarehouseConfig, configured_database
 from starloom.incremental import merges
@@ -59,19 +59,20 @@ def refresh(options: argparse.Namespace) -> None:
     """Rebuild the warehouse from its CSV feeds and run both quality suites."""
     config = WarehouseConfig.read(options.config)
     counts = refresh_warehouse(
-        config.store(build_session()),
+        config.store(_session(options)),
         list(config.sources.values()),
         options.run_time,
         first_layer=options.first_layer,
         resume=options.resume,
         strict=options.strict,
+        samples=options.samples,
     )
     _show(counts)
 
 
 def check(options: argparse.Namespace) -> None:
     """Run a layer's checks on its stored tables, and show offending rows of those that fail."""
-    tables = WarehouseConfig.read(options.config).store(build_session()).layer(options.layer)
+    tables = WarehouseConfig.read(options.config).store(_session(options)).layer(options.layer)
     suite = silver_suite(tables, datetime.now(UTC).date()) if options.layer == SILVER else gold_suite(tables)
     if options.layer == SILVER:
         _show(value_profiles(tables))
@@ -84,7 +85,7 @@ def check(options: argparse.Namespace) -> None:
 
 def preview(options: argparse.Namespace) -> None:
     """Show a few rows of each table of a layer."""
-    store = WarehouseConfig.read(options.config).store(build_session())
+    store = WarehouseConfig.read(options.config).store(_session(options))
     for name in LAYER_TABLES[options.layer]:
         print(f"{options.layer}.{name}")
         _show(store.preview(options.layer, name, options.rows))
@@ -92,13 +93,13 @@ def preview(options: argparse.Namespace) -> None:
 
 def publish(options: argparse.Namespace) -> None:
     """Replace the star in the configured database with the stored one."""
-    spark = build_session()
+    spark = _session(options)
     publish_star(StoredWarehouse(WarehouseConfig.read(options.config).store(spark)).gold, configured_database(spark))
 
 
 def merge(options: argparse.Namespace) -> None:
     """Merge Parquet deliveries into a silver table. Follow it with: refresh --from gold."""
-    store = WarehouseConfig.read(options.config).parquet_store(build_session())
+    store = WarehouseConfig.read(options.config).parquet_store(_session(options))
     deliveries = store.spark.read.schema(options.feed.delivery_schema).parquet(options.deliveries)
     MERGES[options.feed](store, deliveries, datetime.now(UTC))
 
@@ -106,14 +107,14 @@ def merge(options: argparse.Namespace) -> None:
 def ingest(options: argparse.Namespace) -> None:
     """Append the CSV files that land in a feed's folder to its bronze table, each exactly once."""
     config = WarehouseConfig.read(options.config)
-    store = config.parquet_store(build_session())
+    store = config.parquet_store(_session(options))
     job = jobs.ingest_files(store, config.sources[options.feed])
     runner.start(job, store, options.feed, options.every).awaitTermination()
 
 
 def stream(options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet deliveries that land in a folder."""
-    store = WarehouseConfig.read(options.config).parquet_store(build_session())
+    store = WarehouseConfig.read(options.config).parquet_store(_session(options))
     feed, job = STREAMS[options.table]
     deliveries = runner.read_deliveries(store.spark, feed, options.deliveries, options.files_per_batch)
     runner.start(job(store, deliveries), store, options.table, options.every).awaitTermination()
@@ -121,7 +122,7 @@ def stream(options: argparse.Namespace) -> None:
 
 def run(options: argparse.Namespace) -> None:
     """Run one job on a folder, and show its result or write it as Parquet."""
-    result = JOBS[options.job](build_session(), options.folder)
+    result = JOBS[options.job](_session(options), options.folder)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -134,6 +135,17 @@ def list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job)}")
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(options.settings))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -141,6 +153,15 @@ def _show(rows: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="A sales warehouse on PySpark.")
     parser.add_argument("--config", default="warehouse.toml", help="the configuration file (default: %(default)s)")
+    parser.add_argument(
+        "--set",
+        dest="settings",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting, which overrides the defaults of this program",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, handler: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -153,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--from", dest="first_layer", choices=LAYER_TABLES, default=BRONZE, help="keep earlier layers")
     command.add_argument("--resume", action="store_true", help="keep what an interrupted refresh had finished")
     command.add_argument("--strict", action="store_true", help="stop if a check fails")
+    command.add_argument("--samples", action="store_true", help="store offending rows of the checks that fail")
 
     add("check", check).add_argument("layer", choices=[SILVER, GOLD])
 

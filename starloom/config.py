@@ -32,7 +32,10 @@ class WarehouseConfig:
     @classmethod
     def read(cls, path: str) -> WarehouseConfig:
         """Read a TOML file with the tables ``[storage]`` and ``[feeds]``."""
-        content = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            content = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigError(f"cannot read {path}: {error}") from error
         storage, feeds = content.get("storage", {}), content.get("feeds", {})
         kind = storage.get("kind", "parquet")
         if kind not in (*FILE_STORES, DATABASE):

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,10 @@ from starloom.sources.scratch import materialise
 
 FOLDS = 3
 MIN_KNOWN_PRODUCTS = 10
-COST_FEATURES = 1024
 COST_REGULARISATION = 0.01
-LINE_FEATURES = 2**15
+# How many of the most common tokens each model learns a weight for.
+COST_VOCABULARY = 1024
+LINE_VOCABULARY = 2**16
 
 
 def estimate_costs(products: DataFrame, sales: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def estimate_costs(products: DataFrame, sales: DataFrame) -> DataFrame:
     hidden = priced.dropna(subset="log_price").withColumn("log_price", F.lit(None))
     examples = priced.union(hidden).filter(known).withColumns(encoding)
     learner = LinearRegression(solver="normal", regParam=COST_REGULARISATION, standardization=False, fitIntercept=False)
-    predicted = _cross_predict(learner, examples, priced.withColumns(encoding), COST_FEATURES, [0.0])
+    predicted = _cross_predict(learner, examples, priced.withColumns(encoding), COST_VOCABULARY, [0.0])
     return predicted.select(*columns, F.exp(F.col("prediction") + baseline).alias("estimated_cost"))
 
 
@@ -78,7 +79,7 @@ def predict_lines(products: DataFrame) -> DataFrame:
         }
     )
     labels = [float(label) for label in range(len(PRODUCT_LINES))]
-    predicted = _cross_predict(NaiveBayes(smoothing=0.1), encoded.filter(labelled), encoded, LINE_FEATURES, labels)
+    predicted = _cross_predict(NaiveBayes(), encoded.filter(labelled), encoded, LINE_VOCABULARY, labels)
     return predicted.select(*columns, lines[F.col("prediction").cast("int")].alias("predicted_line"))
 
 
@@ -96,19 +97,19 @@ def _tags(*columns: str) -> Column:
 
 
 def _cross_predict(
-    learner: Estimator, examples: DataFrame, rows: DataFrame, features: int, labels: Sequence[float]
+    learner: Estimator, examples: DataFrame, rows: DataFrame, vocabulary: int, labels: Sequence[float]
 ) -> DataFrame:
     """Add a ``prediction`` from the ``tokens`` of each row, learned from the examples of the other folds.
 
     Every training set also gets one example without tokens for each of ``labels``, so that none is empty
     or lacks a class.
     """
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features).transform
+    counted = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary).fit(rows).transform
     blanks = rows.sparkSession.range(1, numPartitions=1).select(F.array(), F.explode(F.lit(list(labels))))
     fold = F.pmod(F.xxhash64("product_number"), F.lit(FOLDS))
 
     def predict(held_out: int) -> DataFrame:
         training = examples.filter(fold != held_out).select("tokens", "label").union(blanks)
-        return learner.copy().fit(hashed(training)).transform(hashed(rows.filter(fold == held_out)))
+        return learner.copy().fit(counted(training)).transform(counted(rows.filter(fold == held_out)))
 
     return union_all(run_concurrently(rows.sparkSession, [partial(predict, index) for index in range(FOLDS)]))

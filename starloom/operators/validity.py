@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.conditions import differs
 from starloom.operators.lookup import lookup
+from starloom.operators.profiling import key_counts
+from starloom.sources.scratch import materialise
 
 SAME_DAY_SLICES = 512
 PERIOD_DAYS = 64
@@ -56,23 +58,21 @@ def versions_from_states(states: DataFrame, key: str, day: str, tracked: Sequenc
 def join_version_at(events: DataFrame, versions: DataFrame, key: str, day: str, start: str, end: str) -> DataFrame:
     """Give each event the columns of its key's version that was valid on its ``day``, or nulls.
 
-    The ranges of a key must not overlap. Time is cut into periods, and an event is compared only with the
-    versions that touch its period: at most ``PERIOD_DAYS`` of them, however long the history is.
+    The ranges of a key must not overlap. No event is compared with more than ``PERIOD_DAYS`` versions: if
+    any history is longer, time is cut into periods and an event meets only the versions that touch its own.
     """
-    attributes = [name for name in versions.columns if name != key]
-    placed = events.withColumn("_period", _period(F.col(day)))
-    ever_valid = versions.filter(_covers(F.col(start), F.col(end), F.col(start)))
-    per_period = (
-        placed.select(key, "_period")
-        .distinct()
-        .join(ever_valid, key)
-        .filter(_covers(_period(F.col(start)), _period(F.col(end)), F.col("_period")))
-        .groupBy(key, "_period")
-        .agg(F.collect_list(F.struct(*attributes)).alias("_versions"))
-    )
-    valid = F.get(F.filter("_versions", lambda version: _covers(version[start], version[end], F.col(day))), 0)
-    matched = lookup(placed, per_period, [key, "_period"], few_matches=True)
-    return matched.select(*events.columns, valid.alias("_version")).select(*events.columns, "_version.*")
+    candidates = materialise(versions.filter(_covers(F.col(start), F.col(end), F.col(start))))
+    placed, keys = events, [key]
+    if not key_counts(candidates, keys).filter(F.col("row_count") > PERIOD_DAYS).isEmpty():
+        placed, keys = events.withColumn("_period", _period(F.col(day))), [key, "_period"]
+        touches = _covers(_period(F.col(start)), _period(F.col(end)), F.col("_period"))
+        candidates = placed.select(keys).distinct().join(candidates, key).filter(touches)
+
+    version = F.struct(*(name for name in versions.columns if name != key))
+    listed = candidates.groupBy(keys).agg(F.collect_list(version).alias("_versions"))
+    valid = F.get(F.filter("_versions", lambda each: _covers(each[start], each[end], F.col(day))), 0)
+    matched = lookup(placed, listed, keys, few_matches=True).withColumn("_version", valid)
+    return matched.select(*events.columns, "_version.*")
 
 
 def _period(day: Column) -> Column:

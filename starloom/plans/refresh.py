@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -65,6 +66,7 @@ def refresh_warehouse(
     first_layer: str = BRONZE,
     resume: bool = False,
     strict: bool = False,
+    samples: bool = False,
 ) -> DataFrame:
     """Replace all 15 tables from the six feeds, and return their stored row counts.
 
@@ -77,6 +79,7 @@ def refresh_warehouse(
         resume: keep the run time and the finished steps of an interrupted refresh from the same paths.
             The files must not have changed since.
         strict: raise ``QualityError`` after a suite with a failed check, instead of only reporting it.
+        samples: also store offending rows in ``audit.silver_samples`` and ``audit.gold_samples``.
     """
     if sorted(source.feed for source in sources) != sorted(Feed):
         raise ValueError(f"a refresh needs exactly one source for each of {', '.join(Feed)}")
@@ -87,7 +90,7 @@ def refresh_warehouse(
     resumable = interrupted is not None and interrupted.can_resume(paths, run_time)
     run_time = datetime.fromisoformat(interrupted.run_time) if resumable else as_utc(run_time or datetime.now(UTC))
 
-    steps = _steps(store, sources, run_time, strict)
+    steps = _steps(store, sources, run_time, partial(report_checks, store, strict=strict, samples=samples))
     kept = list(takewhile(lambda name: not name.startswith(first_layer), steps))
     progress = Progress(run_time.isoformat(), paths, interrupted.finished if resumable else kept)
     for name, step in steps.items():
@@ -110,26 +113,30 @@ def table_counts(store: TableStore) -> DataFrame:
     )
 
 
-def report_checks(store: TableStore, suite: Suite, strict: bool = False) -> None:
+def report_checks(store: TableStore, suite: Suite, *, strict: bool = False, samples: bool = False) -> None:
     """Run every check of a suite, store the report and log each verdict."""
     verdicts = store.publish(AUDIT, f"{suite.layer}_checks", suite.report()).collect()
     for verdict in verdicts:
         level, outcome = (logging.INFO, "passed") if verdict.passed else (logging.WARNING, "failed")
         log.log(level, "%s check %s %s: %d violations", suite.layer, verdict.check_name, outcome, verdict.violations)
+    if samples:
+        store.publish(AUDIT, f"{suite.layer}_samples", suite.samples())
     failed = sorted(verdict.check_name for verdict in verdicts if not verdict.passed)
     if strict and failed:
         raise QualityError(f"{suite.layer} checks failed: {', '.join(failed)}")
 
 
-def _steps(store: TableStore, sources: Sequence[CsvSource], run_time: datetime, strict: bool) -> dict[str, Callable]:
+def _steps(
+    store: TableStore, sources: Sequence[CsvSource], run_time: datetime, report: Callable[[Suite], None]
+) -> dict[str, Callable[[], object]]:
     """The steps of a refresh in order. Each reads only what is stored, so it can be repeated on its own."""
     silver = store.layer(SILVER)
     return {
         "bronze tables": lambda: load_bronze(store, sources, run_time),
         "silver tables": lambda: build_silver(store, run_time),
         "silver profiles": lambda: store.publish(AUDIT, "silver_profiles", value_profiles(silver)),
-        "silver checks": lambda: report_checks(store, silver_suite(silver, run_time.date()), strict),
+        "silver checks": lambda: report(silver_suite(silver, run_time.date())),
         "gold dimensions": lambda: build_dimensions(store, silver),
         "gold fact": lambda: build_fact(store, silver),
-        "gold checks": lambda: report_checks(store, gold_suite(store.layer(GOLD)), strict),
+        "gold checks": lambda: report(gold_suite(store.layer(GOLD))),
     }

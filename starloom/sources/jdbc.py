@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import cached_property
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ SETTING_PREFIX = "spark.starloom.jdbc."
 VARIABLE_PREFIX = "STARLOOM_JDBC_"
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 LOAD_ATTEMPTS = 3
+# Derby loads twice as fast, and holds no lock per row in memory, if its writers take turns on the whole table.
+EMBEDDED_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "3600"}
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,7 @@ class JdbcSettings:
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
+    driver: str | None = None
     connections: int = 8
     batch_rows: int = 10_000
 
@@ -40,10 +44,11 @@ class JdbcSettings:
         Returns ``None`` if no URL is set.
         """
         values = {}
-        for name, kind in {"url": str, "user": str, "password": str, "connections": int, "batch_rows": int}.items():
+        for setting in fields(cls):
+            name = setting.name
             text = spark.conf.get(SETTING_PREFIX + name, None) or os.environ.get(VARIABLE_PREFIX + name.upper())
             if text:
-                values[name] = kind(text)
+                values[name] = int(text) if isinstance(setting.default, int) else text
         return cls(**values) if "url" in values else None
 
     @classmethod
@@ -52,7 +57,8 @@ class JdbcSettings:
         scheme, _, folder = SharedPath(spark, scratch_folder(spark, "database")).qualified().partition(":")
         if scheme != "file" or not runs_in_one_process(spark):
             raise RuntimeError(f"an embedded database works only in local mode; set {SETTING_PREFIX}url")
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        for name, value in {**EMBEDDED_PROPERTIES, "derby.stream.error.file": f"{folder}/derby.log"}.items():
+            spark._jvm.System.getProperties().putIfAbsent(name, value)
         return cls(f"jdbc:derby:{folder}/warehouse;create=true", connections=4)
 
     @property
@@ -62,7 +68,7 @@ class JdbcSettings:
 
     def options(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer, apart from the URL."""
-        options = {"user": self.user, "password": self.password}
+        options = {"user": self.user, "password": self.password, "driver": self.driver}
         options |= {"fetchsize": str(self.batch_rows), "batchsize": str(self.batch_rows)}
         if self.dialect == "derby":
             # Derby keeps text as CLOB, which it cannot compare.
@@ -76,6 +82,8 @@ class JdbcStore(TableStore):
     def __init__(self, spark: SparkSession, settings: JdbcSettings) -> None:
         super().__init__(spark)
         self.settings = settings
+        # Tables load one at a time, so the database never sees more writers than the settings allow.
+        self._turn = RLock()
 
     def create_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._catalog}.{self._name(layer)}")
@@ -99,9 +107,10 @@ class JdbcStore(TableStore):
     def replace(self, layer: str, name: str, rows: DataFrame) -> None:
         """Load a side table and swap it in once it is complete, so readers never see half a load."""
         incoming, target = self._name(layer, f"{name}_incoming"), self._name(layer, name)
-        self._load_exactly_once(rows, incoming)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog}.{target}")
-        self.spark.sql(f"ALTER TABLE {self._catalog}.{incoming} RENAME TO {target}")
+        with self._turn:
+            self._load_exactly_once(rows, incoming)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog}.{target}")
+            self.spark.sql(f"ALTER TABLE {self._catalog}.{incoming} RENAME TO {target}")
 
     def _load_exactly_once(self, rows: DataFrame, table: str) -> None:
         """A task that is lost just after its commit is run again and doubles its rows; the count tells."""
@@ -120,7 +129,8 @@ class JdbcStore(TableStore):
         writer.jdbc(self.settings.url, table, "overwrite", self.settings.options())
 
     def _read(self, table: str, **slicing: object) -> DataFrame:
-        return self.spark.read.jdbc(self.settings.url, table, properties=self.settings.options(), **slicing)
+        with self._turn:
+            return self.spark.read.jdbc(self.settings.url, table, properties=self.settings.options(), **slicing)
 
     def _slices(self, schema: StructType) -> list[str] | None:
         """Conditions of which every row meets exactly one. They mix all columns, so no key is a hot spot."""
@@ -145,9 +155,16 @@ class JdbcStore(TableStore):
     def _catalog(self) -> str:
         """The database as a Spark catalog, through which schemas and renames work in any SQL dialect."""
         name = f"database_{uuid4().hex}"
+        options = {"url": self.settings.url, **self.settings.options()}
         self.spark.conf.set(f"spark.sql.catalog.{name}", JDBC_CATALOG)
-        for option, value in {"url": self.settings.url, **self.settings.options()}.items():
-            self.spark.conf.set(f"spark.sql.catalog.{name}.{option}", value)
+        try:
+            for option, value in options.items():
+                self.spark.conf.set(f"spark.sql.catalog.{name}.{option}", value)
+            self.spark.sql(f"SHOW NAMESPACES IN {name}")
+        finally:
+            # A catalog keeps its options from its first use, so the credentials need not stay in the session.
+            for option in options:
+                self.spark.conf.unset(f"spark.sql.catalog.{name}.{option}")
         return name
 
 

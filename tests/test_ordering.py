@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import RUN_LENGTH, count_up_to
 from starloom.operators.latest import keep_latest
 from starloom.operators.numbering import number_rows, running_total
-from starloom.operators.validity import close_ranges, join_version_at
+from starloom.operators.validity import PERIOD_DAYS, close_ranges, join_version_at
 from tests.support import bag, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -77,8 +77,9 @@ def test_each_version_ends_the_day_before_the_next(spark, partitions):
     assert bag(close_ranges(rows, "key", "start", "end", ["tie"])) == bag(closed(versions()))
 
 
-def test_events_meet_the_version_of_their_day(spark):
-    history = list(closed(versions(40)))
+@pytest.mark.parametrize("more_versions", [0, 2 * PERIOD_DAYS], ids=["short histories", "a long history"])
+def test_events_meet_the_version_of_their_day(spark, more_versions):
+    history = list(closed([*versions(40), *(("hot", day(3 * number), 9) for number in range(more_versions))]))
     days = [None, *(day(offset) for offset in (-20_000, -1, 0, 1, 2, 5, 62, 63, 64, 65, 399, 400, 2999, 90_000))]
     events = [(key, on) for key in ("hot", "hot", "a", "", None, "undated", "single", "unknown") for on in days]
 

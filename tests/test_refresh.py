@@ -118,7 +118,8 @@ def test_only_an_unfinished_refresh_of_the_same_delivery_is_resumed():
 
 
 def test_a_strict_refresh_fails_until_a_merge_has_fixed_the_orphan(shop, deliveries):
-    assert shop.run("refresh", "--from", "gold", "--strict") == 1
+    assert shop.run("refresh", "--from", "gold", "--strict", "--samples") == 1
+    assert json.loads(shop.store.read(AUDIT, "gold_samples").first().offending_row)["order_number"] == "B"
     assert shop.run("merge", Feed.SALES, deliveries) == 0
     assert shop.run("refresh", "--from", "gold", "--strict") == 0
     assert shop.sales() == bag([SALES[0], ("B", date(2024, 1, 10), 20, 10.0, "Ben", "Male", None, "Tent II")])
