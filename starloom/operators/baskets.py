@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
@@ -45,50 +45,65 @@ class Baskets:
         pairs = materialise(self._pairs_among(members, min_baskets))
         partners = pairs.groupBy(F.col("item_a").alias("item")).agg(F.collect_list("item_b").alias("partners"))
 
-        def grow(sets: DataFrame) -> DataFrame:
-            longer = lookup(sets.withColumn("item", F.explode("options")), partners, "item", few_matches=True)
-            items, options = F.array_append("items", F.col("item")), F.array_intersect("options", "partners")
-            return longer.select(items.alias("items"), options.alias("options"), "baskets")
-
         contents = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("options"))
         alike = materialise(key_counts(contents.filter(F.size("options") > 2), ["options"], "baskets"))
-        growing = grow(grow(alike.withColumn("items", F.slice("options", 1, 0))))
+        empty_sets = alike.withColumn("items", F.slice("options", 1, 0))
+
         found = [pairs.select(F.array(*PAIR).alias("items"), "baskets")]
-        while not (grown := materialise(_sum_baskets(grow(growing), ["items", "options"]))).isEmpty():
-            found.append(_sum_baskets(grown, ["items"]).filter(F.col("baskets") >= min_baskets))
-            growing = grown.join(found[-1], "items", "left_semi")
-        return union_all(found)
+        frequent = _extended(_extended(empty_sets, partners), partners)
+        while True:
+            candidates = materialise(_sum_baskets(_extended(frequent, partners), ["items", "options"]))
+            if candidates.isEmpty():
+                return union_all(found)
+            found.append(_sum_baskets(candidates, ["items"]).filter(F.col("baskets") >= min_baskets))
+            frequent = candidates.join(found[-1], "items", "left_semi")
 
     def _pairs_among(self, members: DataFrame, min_baskets: int) -> DataFrame:
-        """Count pairs without ever expanding the largest baskets.
+        oversized = self.sizes.filter(F.col("size") > self.block_items)
+        if oversized.isEmpty():
+            occurrences = _pairs_within_blocks(_blocks(members, F.lit(1)))
+        else:
+            sized = lookup(members, materialise(oversized), "basket", few_matches=True)
+            occurrences = self._pairs_sparing_the_largest(sized, min_baskets)
+        return _sum_baskets(occurrences, PAIR).filter(F.col("baskets") >= min_baskets)
+
+    def _pairs_sparing_the_largest(self, members: DataFrame, min_baskets: int) -> DataFrame:
+        """Every occurrence of the pairs that can be frequent. Only members of oversized baskets have a ``size``.
 
         Each item sets aside up to ``min_baskets - 1`` of its oversized baskets, the largest first. The
         smallest basket of a frequent pair is set aside by neither item, so the other baskets reveal every
-        frequent pair. Those set aside are then only asked whether they hold a pair that was revealed.
+        frequent pair. Those set aside are never expanded, only asked whether they hold a revealed pair.
         """
-        oversized = self.sizes.filter(F.col("size") > self.block_items)
-        if oversized.isEmpty():
-            counted = _sum_baskets(_pairs_within_blocks(_blocks(members.withColumn("blocks", F.lit(1)))), PAIR)
-            return counted.filter(F.col("baskets") >= min_baskets)
-
-        sized = materialise(lookup(members, materialise(oversized), "basket", few_matches=True))
-        in_oversized, largest_first = sized.dropna(subset="size"), [F.desc("size"), F.asc("basket")]
-        aside = materialise(top_per_key(in_oversized, ["item"], largest_first, min_baskets - 1, "rank"))
-        expanded = sized.filter(F.isnull("size")).unionByName(in_oversized.join(aside, ["basket", "item"], "left_anti"))
-        blocks = _blocks(expanded.withColumn("blocks", F.coalesce(F.ceil(F.col("size") / self.block_items), F.lit(1))))
-        revealed = materialise(_sum_baskets(_pairs_within_blocks(blocks).union(_pairs_across_blocks(blocks)), PAIR))
-        counted = _sum_baskets(revealed.union(_pairs_set_aside(revealed, aside, in_oversized)), PAIR)
-        return counted.filter(F.col("baskets") >= min_baskets)
+        size = F.col("size")
+        oversized = materialise(members.filter(size.isNotNull()))
+        aside = materialise(top_per_key(oversized, ["item"], [size.desc(), F.asc("basket")], min_baskets - 1, "rank"))
+        remaining = oversized.join(aside, ["basket", "item"], "left_anti")
+
+        whole = _blocks(members.filter(size.isNull()), F.lit(1))
+        split = _blocks(remaining, F.ceil(size / self.block_items))
+        expanded = union_all([_pairs_within_blocks(whole), _pairs_within_blocks(split), _pairs_across_blocks(split)])
+        revealed = materialise(_sum_baskets(expanded, PAIR))
+        return revealed.union(_pairs_set_aside(revealed, aside, oversized))
+
+
+def _extended(sets: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each set of ``items`` plus each of its ``options``, keeping the options that pair with the new item too."""
+    longer = lookup(sets.withColumn("item", F.explode("options")), partners, "item", few_matches=True)
+    return longer.select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.array_intersect("options", "partners").alias("options"),
+        "baskets",
+    )
 
 
 def _sum_baskets(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("baskets").alias("baskets"))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Deal each basket's items into its number of ``blocks``, so that no row holds more than a block."""
-    block = F.pmod(F.xxhash64("item"), "blocks").alias("block")
-    return members.groupBy("basket", "blocks", block).agg(F.collect_list("item").alias("items"))
+def _blocks(members: DataFrame, count: Column) -> DataFrame:
+    """Deal each basket's items into ``count`` blocks, so that no row holds more than a block."""
+    block = F.pmod(F.xxhash64("item"), count).alias("block")
+    return members.groupBy("basket", count.alias("blocks"), block).agg(F.collect_list("item").alias("items"))
 
 
 def _pairs_within_blocks(blocks: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ def lookup(
     *,
     few_matches: bool = False,
     probe: DataFrame | None = None,
-    spread_by: Sequence[str] = (),
+    spread_by: str | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(table, on, "left")``, without a straggler on hot or null keys.
 
@@ -34,8 +35,8 @@ def lookup(
     Args:
         few_matches: the table is known to hold few rows per key, so it need not be probed.
         probe: a cheaper frame with the same keys as ``rows``, such as its input before other joins.
-        spread_by: columns that tell the rows of a hot key apart. By default they spread by input
-            partition, which also splits exact copies but keeps later filters from reaching the scan.
+        spread_by: an integer column, such as ``row_position``, by which the rows of a hot key are salted.
+            The default is their input partition, which keeps later filters from reaching the scan.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(table):
@@ -47,7 +48,7 @@ def lookup(
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     every_salt, no_salt = F.sequence(F.lit(0), F.lit(salts - 1)), F.array(F.lit(0))
-    row_salt = F.array(F.pmod(F.hash(*spread_by) if spread_by else F.spark_partition_id(), F.lit(salts)))
+    row_salt = F.array(F.pmod(spread_by or F.spark_partition_id(), F.lit(salts)))
     table_salt = F.array(F.spark_partition_id() % salts)
     row_salts = F.when(hot_in_table, every_salt).when(hot_in_rows | keyless, row_salt).otherwise(no_salt)
     table_salts = F.when(hot_in_table, table_salt).when(hot_in_rows, every_salt).otherwise(no_salt)
@@ -58,6 +59,18 @@ def lookup(
     return joined.filter(F.col("_matched") | ~hot_in_table).drop("_salt", "_matched")
 
 
+def row_position(rows: DataFrame) -> Column:
+    """A number that sets even exact copies apart and is the same when a task is retried.
+
+    In a stored Parquet table it is the row's place in its file, which unlike a random number lets filters
+    through to the scan. Elsewhere it is the input partition.
+    """
+    try:
+        return rows.metadataColumn("_metadata")["row_index"]
+    except AnalysisException:
+        return F.spark_partition_id()
+
+
 def flag_listed(rows: DataFrame, keys: DataFrame, flag: str, probe: DataFrame | None = None) -> DataFrame:
     """Add ``flag``: whether the row's key is one of the distinct ``keys``. Null keys never are."""
     marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, few_matches=True, probe=probe)

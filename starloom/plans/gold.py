@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import first_known
-from starloom.operators.lookup import lookup
+from starloom.operators.lookup import lookup, row_position
 from starloom.operators.numbering import number_rows
 from starloom.operators.validity import current_versions
 from starloom.session import run_concurrently
@@ -101,12 +101,12 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *car
 def wide_sales(star: Tables) -> DataFrame:
     """Each fact row followed by the attributes of its customer and its product, for reporting.
 
-    Hot keys are spread by content here, so that a report's filters still reach the scan of the fact.
+    A filter on the result's fact columns reaches the scan of the stored fact.
     """
-    wide = fact = star(FACT_SALES)
+    fact = star(FACT_SALES)
+    wide = fact.withColumn("position", row_position(fact))
     for name, key in SURROGATE_KEYS.items():
-        spread_by = ["order_date", *SURROGATE_KEYS.values()]
-        wide = lookup(wide, star(name), key, few_matches=True, probe=fact, spread_by=spread_by)
+        wide = lookup(wide, star(name), key, few_matches=True, probe=fact, spread_by="position")
     return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
 
 

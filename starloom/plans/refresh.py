@@ -6,8 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from enum import StrEnum, auto
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +29,21 @@ LAYER_TABLES = {BRONZE: tuple(Feed), SILVER: tuple(Feed), GOLD: GOLD_TABLES}
 PROGRESS = "refresh_progress"
 
 
+class Step(StrEnum):
+    """The steps of a refresh in order. Each reads only what is stored, so it can be repeated on its own."""
+
+    BRONZE_TABLES = auto()
+    SILVER_TABLES = auto()
+    SILVER_PROFILES = auto()
+    SILVER_CHECKS = auto()
+    DIMENSIONS = auto()
+    FACT = auto()
+    GOLD_CHECKS = auto()
+
+
+FIRST_STEPS = {BRONZE: Step.BRONZE_TABLES, SILVER: Step.SILVER_TABLES, GOLD: Step.DIMENSIONS}
+
+
 class QualityError(RuntimeError):
     """A strict refresh met failed checks."""
 
@@ -83,16 +98,16 @@ def refresh_warehouse(
     """
     if sorted(source.feed for source in sources) != sorted(Feed):
         raise ValueError(f"a refresh needs exactly one source for each of {', '.join(Feed)}")
-    if first_layer not in LAYER_TABLES:
-        raise ValueError(f"unknown layer: {first_layer}")
     paths = {source.feed: source.path for source in sources}
-    interrupted = Progress.load(store) if resume else None
-    resumable = interrupted is not None and interrupted.can_resume(paths, run_time)
-    run_time = datetime.fromisoformat(interrupted.run_time) if resumable else as_utc(run_time or datetime.now(UTC))
-
-    steps = _steps(store, sources, run_time, partial(report_checks, store, strict=strict, samples=samples))
-    kept = list(takewhile(lambda name: not name.startswith(first_layer), steps))
-    progress = Progress(run_time.isoformat(), paths, interrupted.finished if resumable else kept)
+    previous = Progress.load(store)
+    if resume and previous and previous.can_resume(paths, run_time):
+        progress = previous
+    else:
+        started = as_utc(run_time or datetime.now(UTC))
+        progress = Progress(started.isoformat(), paths, _steps_before(first_layer, previous))
+
+    report = partial(report_checks, store, strict=strict, samples=samples)
+    steps = _steps(store, sources, datetime.fromisoformat(progress.run_time), report)
     for name, step in steps.items():
         if name not in progress.finished:
             progress.save(store)
@@ -126,17 +141,26 @@ def report_checks(store: TableStore, suite: Suite, *, strict: bool = False, samp
         raise QualityError(f"{suite.layer} checks failed: {', '.join(failed)}")
 
 
+def _steps_before(layer: str, previous: Progress | None) -> list[str]:
+    """The steps that a refresh from this layer skips, provided that none of them was left half done."""
+    steps = list(Step)
+    skipped = steps[: steps.index(FIRST_STEPS[layer])]
+    for earlier, step in FIRST_STEPS.items():
+        if previous and step in skipped and step not in previous.finished:
+            raise RuntimeError(f"the last refresh did not finish the {earlier} tables, so they cannot be kept")
+    return skipped
+
+
 def _steps(
     store: TableStore, sources: Sequence[CsvSource], run_time: datetime, report: Callable[[Suite], None]
-) -> dict[str, Callable[[], object]]:
-    """The steps of a refresh in order. Each reads only what is stored, so it can be repeated on its own."""
+) -> dict[Step, Callable[[], object]]:
     silver = store.layer(SILVER)
     return {
-        "bronze tables": lambda: load_bronze(store, sources, run_time),
-        "silver tables": lambda: build_silver(store, run_time),
-        "silver profiles": lambda: store.publish(AUDIT, "silver_profiles", value_profiles(silver)),
-        "silver checks": lambda: report(silver_suite(silver, run_time.date())),
-        "gold dimensions": lambda: build_dimensions(store, silver),
-        "gold fact": lambda: build_fact(store, silver),
-        "gold checks": lambda: report(gold_suite(store.layer(GOLD))),
+        Step.BRONZE_TABLES: lambda: load_bronze(store, sources, run_time),
+        Step.SILVER_TABLES: lambda: build_silver(store, run_time),
+        Step.SILVER_PROFILES: lambda: store.publish(AUDIT, "silver_profiles", value_profiles(silver)),
+        Step.SILVER_CHECKS: lambda: report(silver_suite(silver, run_time.date())),
+        Step.DIMENSIONS: lambda: build_dimensions(store, silver),
+        Step.FACT: lambda: build_fact(store, silver),
+        Step.GOLD_CHECKS: lambda: report(gold_suite(store.layer(GOLD))),
     }

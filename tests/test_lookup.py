@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import flag_dangling, hot_keys, is_broadcastable, lookup
+from starloom.operators.lookup import flag_dangling, hot_keys, is_broadcastable, lookup, row_position
 from starloom.sources.scratch import materialise
 from tests.support import bag, frame, plan_of
 
@@ -43,12 +43,15 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_combination(spark, as_if_la
     assert bag(lookup(rows, table, ["key", "part"]).select("id", "entry")) == bag(divmod(n, 400) for n in range(400**2))
 
 
-def test_spreading_by_content_lets_filters_reach_the_scan(spark, as_if_large):
-    rows, table = materialise(keyed(spark, "line", 29)), keyed(spark, "entry", None, 0)
-    narrowed = lookup(rows, table, "key", few_matches=True, spread_by=["line"]).filter("line < 50")
+def test_spreading_by_position_splits_copies_and_lets_filters_reach_the_scan(spark, as_if_large):
+    rows = materialise(keyed(spark, "line", 29, 2 / 3).withColumn("line", F.lit(1)).coalesce(1))
+    table = keyed(spark, "entry", None, 0)
+    placed = rows.withColumn("position", row_position(rows))
+    joined = lookup(placed, table, "key", few_matches=True, spread_by="position").drop("position")
 
-    assert "LessThan(line,50)" in plan_of(narrowed)
-    assert bag(narrowed) == bag(rows.filter("line < 50").join(table, "key", "left"))
+    assert bag(joined) == bag(rows.join(table, "key", "left"))
+    assert largest_share(joined) < 1 / 3
+    assert "LessThan(line,50)" in plan_of(joined.filter("line < 50"))
 
 
 def test_only_tables_within_the_threshold_are_broadcast(spark):

@@ -109,7 +109,7 @@ def test_an_interrupted_refresh_is_refused_to_readers_until_it_is_resumed(shop,
 
 def test_only_an_unfinished_refresh_of_the_same_delivery_is_resumed():
     paths = {"feed": "here"}
-    unfinished = refresh.Progress(RUN_TIME.isoformat(), paths, ["bronze tables"])
+    unfinished = refresh.Progress(RUN_TIME.isoformat(), paths, [refresh.Step.BRONZE_TABLES])
 
     assert unfinished.can_resume(paths, RUN_TIME) and unfinished.can_resume(paths, None)
     assert not unfinished.can_resume({"feed": "elsewhere"}, RUN_TIME)
@@ -117,6 +117,12 @@ def test_only_an_unfinished_refresh_of_the_same_delivery_is_resumed():
     assert not refresh.Progress(RUN_TIME.isoformat(), paths, [], complete=True).can_resume(paths, RUN_TIME)
 
 
+def test_a_half_built_layer_cannot_be_kept(shop):
+    refresh.Progress(RUN_TIME.isoformat(), {}, [refresh.Step.BRONZE_TABLES]).save(shop.store)
+    with pytest.raises(RuntimeError, match="did not finish the silver tables"):
+        shop.run("refresh", "--from", "gold")
+
+
 def test_a_strict_refresh_fails_until_a_merge_has_fixed_the_orphan(shop, deliveries):
     assert shop.run("refresh", "--from", "gold", "--strict", "--samples") == 1
     assert json.loads(shop.store.read(AUDIT, "gold_samples").first().offending_row)["order_number"] == "B"
