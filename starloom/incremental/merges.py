@@ -22,6 +22,7 @@ from starloom.sources.stores import SILVER, ParquetStore
 # The delivery that a stored row came with; null for rows of the full export.
 DELIVERED_AT = "delivered_at"
 ORDER_MONTH = "order_month"
+MONTH_SLICES = 4
 
 
 def merge_customer_records(store: ParquetStore, deliveries: DataFrame, run_time: datetime) -> None:
@@ -112,5 +113,6 @@ def _by_month(sales: DataFrame) -> DataFrame:
 
 
 def _gathered(sales: DataFrame) -> DataFrame:
-    """Bring each month's lines together to avoid tiny files. Spark splits the oversized months again."""
-    return sales.hint("rebalance", ORDER_MONTH)
+    """Bring each month's lines together in a few slices, to avoid tiny files. Spark splits large slices further."""
+    sliced = sales.withColumn("slice", F.spark_partition_id() % MONTH_SLICES)
+    return sliced.hint("rebalance", ORDER_MONTH, "slice").drop("slice")

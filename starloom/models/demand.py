@@ -60,7 +60,7 @@ def forecast_demand(wide: DataFrame, first_day: date, horizon_days: int = HORIZO
             F.date_add(F.lit(first_day), offset).alias("forecast_day"),
             F.zeroifnull(F.try_element_at("actuals", offset)).alias("actual_units"),
             "baseline_units",
-            (F.col("level") * F.col("factor")).alias("forecast_units"),
+            F.round(F.col("level") * F.col("factor"), 4).alias("forecast_units"),
         )
     )
 

@@ -58,7 +58,8 @@ def estimate_costs(products: DataFrame, sales: DataFrame) -> DataFrame:
     examples = priced.union(hidden).filter(known).withColumns(encoding)
     learner = LinearRegression(solver="normal", regParam=COST_REGULARISATION, standardization=False, fitIntercept=False)
     predicted = _cross_predict(learner, examples, priced.withColumns(encoding), COST_VOCABULARY, [0.0])
-    return predicted.select(*columns, F.exp(F.col("prediction") + baseline).alias("estimated_cost"))
+    estimate = F.greatest(F.round(F.exp(F.col("prediction") + baseline), 2), F.lit(0.01))
+    return predicted.select(*columns, estimate.alias("estimated_cost"))
 
 
 def predict_lines(products: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int) -> D
         scored = learner.fit(training).transform(current)
     else:
         scored = current.withColumn("probability", F.lit((returned + 1) / (examples + 2)))
-    return scored.select("customer_id", "last_order_date", "bought_again", "probability")
+    probability = F.round("probability", 6).alias("probability")
+    return scored.select("customer_id", "last_order_date", "bought_again", probability)
 
 
 def _buyers_as_of(sales: DataFrame, days: list[date], horizon_days: int) -> DataFrame:

@@ -21,6 +21,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     *,
+    where: Column | None = None,
     few_matches: bool = False,
     probe: DataFrame | None = None,
     spread_by: str | None = None,
@@ -33,6 +34,7 @@ def lookup(
     since it splits neither the right side of a left join nor a join whose input is an aggregate.
 
     Args:
+        where: a further condition for a match. It is tried on every partner, so it implies ``few_matches``.
         few_matches: the table is known to hold few rows per key, so it need not be probed.
         probe: a cheaper frame with the same keys as ``rows``, such as its input before other joins.
         spread_by: an integer column, such as ``row_position``, by which the rows of a hot key are salted.
@@ -40,10 +42,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(table):
-        return rows.join(table, keys, "left")
+        return _left_join(rows, table, keys, where)
 
     hot_in_rows = _is_among(keys, hot_keys(rows if probe is None else probe, keys))
-    hot_in_table = _is_among(keys, [] if few_matches else hot_keys(table, keys))
+    hot_in_table = _is_among(keys, [] if few_matches or where is not None else hot_keys(table, keys))
     keyless = any_of(F.col(key).isNull() for key in keys)
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -54,7 +56,7 @@ def lookup(
     table_salts = F.when(hot_in_table, table_salt).when(hot_in_rows, every_salt).otherwise(no_salt)
 
     partners = table.withColumn("_salt", F.explode(table_salts)).withColumn("_matched", F.lit(True))
-    joined = rows.withColumn("_salt", F.explode(row_salts)).join(partners, [*keys, "_salt"], "left")
+    joined = _left_join(rows.withColumn("_salt", F.explode(row_salts)), partners, [*keys, "_salt"], where)
     # A key that is hot in the table has partners, so a copy that met none under its salt is surplus.
     return joined.filter(F.col("_matched") | ~hot_in_table).drop("_salt", "_matched")
 
@@ -111,5 +113,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
     return [tuple(key) for *key, count in top if None not in key and count > max(1, HOT_SHARE * top[0]["_rows"])]
 
 
+def _left_join(rows: DataFrame, table: DataFrame, keys: list[str], where: Column | None) -> DataFrame:
+    if where is None:
+        return rows.join(table, keys, "left")
+    twins = {key: f"_table_{key}" for key in keys}
+    same_key = all_of(F.col(key) == F.col(twin) for key, twin in twins.items())
+    return rows.join(table.withColumnsRenamed(twins), same_key & where, "left").drop(*twins.values())
+
+
 def _is_among(keys: Sequence[str], listed: Sequence[tuple]) -> Column:
     return any_of(all_of(F.col(key).eqNullSafe(value) for key, value in zip(keys, values)) for values in listed)

@@ -66,13 +66,8 @@ def join_version_at(events: DataFrame, versions: DataFrame, key: str, day: str,
     if not key_counts(candidates, keys).filter(F.col("row_count") > PERIOD_DAYS).isEmpty():
         placed, keys = events.withColumn("_period", _period(F.col(day))), [key, "_period"]
         touches = _covers(_period(F.col(start)), _period(F.col(end)), F.col("_period"))
-        candidates = placed.select(keys).distinct().join(candidates, key).filter(touches)
-
-    version = F.struct(*(name for name in versions.columns if name != key))
-    listed = candidates.groupBy(keys).agg(F.collect_list(version).alias("_versions"))
-    valid = F.get(F.filter("_versions", lambda each: _covers(each[start], each[end], F.col(day))), 0)
-    matched = lookup(placed, listed, keys, few_matches=True).withColumn("_version", valid)
-    return matched.select(*events.columns, "_version.*")
+        candidates = materialise(placed.select(keys).distinct().join(candidates, key).filter(touches))
+    return lookup(placed, candidates, keys, where=_covers(F.col(start), F.col(end), F.col(day))).drop("_period")
 
 
 def _period(day: Column) -> Column:

@@ -115,6 +115,7 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
     day = F.col("order_date")
     starts = {"day": day, "month": month_start(day), "year": F.trunc(day, "year")}
     periods = sketches.withColumns(starts).unpivot(["line_count", "sketch"], list(starts), "grain", "period_start")
-    return periods.groupBy("grain", "period_start").agg(
-        F.sum("line_count").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers")
-    )
+    merged = F.hll_union_agg("sketch")
+    # A sketch's estimate depends on the order in which it met its values, until it is united with a full one.
+    buyers = F.hll_sketch_estimate(F.hll_union(merged, merged))
+    return periods.groupBy("grain", "period_start").agg(F.sum("line_count").alias("line_count"), buyers.alias("buyers"))

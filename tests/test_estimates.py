@@ -10,7 +10,7 @@ import pytest
 from starloom.definitions import definition
 from starloom.operators.sampling import sample_by_key
 from starloom.quality.queries import dq_violation_samples, sales_audit_sample
-from starloom.reports.customers import rfm_scores
+from starloom.reports.customers import buyers_per_period, daily_buyer_sketches, rfm_scores
 from starloom.reports.queries import approx_distinct_buyers, approx_order_value_quantiles
 from tests.support import bag, frame, sample_export, sql_rows
 
@@ -23,6 +23,14 @@ def test_buyer_estimates_are_within_five_percent(spark):
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_buyer_estimates_depend_on_neither_row_order_nor_repeated_lines(spark):
+    def estimates(sales, partitions):
+        return bag(buyers_per_period(daily_buyer_sketches(sales).repartition(partitions)).drop("line_count"))
+
+    sales = spark.range(40_000).selectExpr("id AS sls_cust_id", "DATE '2024-01-25' + int(log2(id + 1)) AS sls_order_dt")
+    assert estimates(sales, 1) == estimates(sales.union(sales).repartition(5), 3)
+
+
 def test_order_value_quantiles_are_within_a_thousandth_of_their_position(spark):
     folder = sample_export("sf0.1")
     by_year = "SELECT year(order_date), list_sort(list(sales_amount)) FROM ${order_fact} GROUP BY ALL"
