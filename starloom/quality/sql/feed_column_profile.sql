@@ -15,9 +15,10 @@ WITH cells AS (
 ), ordered AS (
     SELECT *, if(regexp_matches(column_name, '_(id|cost|sales|quantity|price)$|^sls_.*_dt$'),
         TRY_CAST(cell AS BIGINT), NULL) AS number
-    FROM cells
+    FROM (SELECT feed AS table_name, unnest(names) AS column_name FROM ${feed_layouts})
+    LEFT JOIN (SELECT *, 1 AS present FROM cells) USING (table_name, column_name)
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT table_name, column_name, count(present) AS row_count, count(present) - count(cell) AS null_count,
     count(DISTINCT cell) AS distinct_count, count(*) FILTER (regexp_matches(cell, '^ | $')) AS padded_count,
     coalesce(min(number)::VARCHAR, min(cell)) AS min_value, coalesce(max(number)::VARCHAR, max(cell)) AS max_value,
     max(length(cell))::INTEGER AS max_length
