@@ -12,7 +12,7 @@ from starloom.functions.conditions import any_of
 from starloom.functions.text import is_padded
 from starloom.operators.frames import union_all
 from starloom.operators.profiling import value_counts
-from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
+from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SURROGATE_KEYS
 from starloom.quality.checks import KeyCheck, LinkCheck, RowCheck, Suite, ValueCheck
 from starloom.sources.feeds import Feed
 from starloom.sources.stores import GOLD, SILVER, Tables
@@ -32,10 +32,7 @@ PROFILED_COLUMNS = {
 }
 
 CUSTOMER_ID = KeyCheck("customer_id", Feed.CUSTOMERS, "cst_id")
-DIMENSION_KEYS = (
-    KeyCheck("customer_key", DIM_CUSTOMERS, "customer_key", required=False),
-    KeyCheck("product_key", DIM_PRODUCTS, "product_key", required=False),
-)
+DIMENSION_KEYS = [KeyCheck(key, dimension, key, required=False) for dimension, key in SURROGATE_KEYS.items()]
 FACT_LINKS = LinkCheck("fact_orphans", FACT_SALES, {"product_key": DIM_PRODUCTS, "customer_key": DIM_CUSTOMERS})
 
 
