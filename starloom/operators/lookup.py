@@ -106,7 +106,7 @@ def is_broadcastable(table: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
     """The non-null keys that appear to hold more than ``HOT_SHARE`` of the rows."""
-    sampled = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
+    sampled = rows.select(*keys).sample(fraction=PROBE_FRACTION, seed=0)
     counted = sampled.groupingSets([keys, []], *keys).agg(F.count("*").alias("_rows"))
     # The grand total comes first, followed by the most frequent keys.
     top = counted.orderBy(F.desc("_rows")).take(int(1 / HOT_SHARE) + 1)

@@ -43,6 +43,11 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_combination(spark, as_if_la
     assert bag(lookup(rows, table, ["key", "part"]).select("id", "entry")) == bag(divmod(n, 400) for n in range(400**2))
 
 
+def test_the_probe_finds_the_same_keys_every_time(spark):
+    rows = spark.range(ROWS, numPartitions=4).select((F.col("id") % 90).alias("key"))
+    assert set(hot_keys(rows, ["key"])) == set(hot_keys(rows, ["key"])) != set()
+
+
 def test_spreading_by_position_splits_copies_and_lets_filters_reach_the_scan(spark, as_if_large):
     rows = materialise(keyed(spark, "line", 29, 2 / 3).withColumn("line", F.lit(1)).coalesce(1))
     table = keyed(spark, "entry", None, 0)
