@@ -29,10 +29,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Set the content of a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Set the content of a small file."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
