@@ -88,7 +88,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def estimate_jaccard(own: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The share of used buckets whose registers agree, less the agreements expected of unrelated sets of these sizes."""
+    """The share of used buckets whose registers agree, less those that would for unrelated sets of these sizes."""
     agreeing = np.count_nonzero((others == own) & (own != 0), axis=1)
     by_chance = _zero_count_chances(sizes) @ _zero_count_chances(np.array([size]))[0] * BUCKETS / 2**MANTISSA_BITS
     return np.maximum(agreeing - by_chance, 0) / np.count_nonzero(own | others, axis=1)

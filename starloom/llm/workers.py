@@ -27,8 +27,12 @@ _shipping = Lock()
 
 def batch_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to one batch of values at a time."""
+
+    def per_batch(values: pa.Array) -> pa.Array:
+        return compute(values)
+
     prepare_workers(SparkSession.active())
-    return F.arrow_udf(lambda values: compute(values), result_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(per_batch, result_type)
 
 
 def map_batches(
