@@ -4,6 +4,9 @@ Two accounts are compared field by field. An outcome weighs the more, the more u
 and the rarer among strangers. The second rate is counted on arbitrary pairs, and the first is learned from
 the candidates without labels, by expectation maximisation. Spark does all pairing and counting; the fit
 needs only the number of pairs with each of the few hundred possible patterns of outcomes.
+
+A name that others bear too cannot link two accounts by itself: unless birthdate or number bear it out, it weighs
+no more than the share of those namesakes allows.
 """
 
 from __future__ import annotations
@@ -17,14 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
+from starloom.identity.candidates import candidate_pairs, distinct_profiles
 from starloom.identity.rules import numbers_held
-from starloom.operators.components import links_within_groups
-from starloom.operators.frames import union_all
-from starloom.operators.lookup import lookup
-from starloom.operators.similarity import similar_texts
+from starloom.operators.lookup import flag_listed, lookup
+from starloom.operators.profiling import key_counts
 from starloom.quality.suites import EARLIEST_BIRTHDATE
 from starloom.session import run_concurrently
-from starloom.sources.scratch import materialise
+from starloom.sources.scratch import materialise, materialise_all
 
 SAME, CLOSE, DIFFERENT = "same", "close", "different"
 # What is expected of duplicates before any data is seen. A null outcome, from a missing value, weighs nothing.
@@ -37,8 +39,6 @@ STARTING_RATES = {
 }
 # How many edits apart two values of a field may be and still count as close.
 CLOSE_EDITS = {"first_name": 2, "last_name": 2, "birthdate": 1, "country": 0}
-# Accounts are candidates if they agree on one of these fields and their whole names are this few edits apart.
-BLOCKING_EDITS = {"birthdate": 3, "country": 1}
 FIT_PASSES = 30
 MIN_PROBABILITY = 0.5
 
@@ -57,11 +57,14 @@ class MatchModel:
         evidence = sum(weights[outcome] for weights, outcome in zip(self.weights.values(), pattern) if outcome)
         return 1 / (1 + 2 ** -(self.prior + evidence))
 
-    def score(self, compared: DataFrame) -> DataFrame:
-        """Add ``match_weight`` and ``match_probability`` to compared pairs."""
-        evidence = F.lit(0.0)
-        for field, weights in self.weights.items():
-            evidence += F.coalesce(*(F.when(F.col(field) == name, bits) for name, bits in weights.items()), F.lit(0.0))
+    def score(self, compared: DataFrame, accounts: int) -> DataFrame:
+        """Add ``match_weight`` and ``match_probability`` to compared pairs from among so many accounts."""
+        first_name, last_name, *others = (
+            F.coalesce(*(F.when(F.col(field) == name, bits) for name, bits in weights.items()), F.lit(0.0))
+            for field, weights in self.weights.items()
+        )
+        rarity = F.log2(F.try_divide(F.lit(accounts), "namesakes"))
+        evidence = sum(others, F.least(first_name + last_name, rarity))
         probability = 1 / (1 + F.pow(F.lit(2.0), -self.prior - F.col("match_weight")))
         return compared.withColumn("match_weight", evidence).withColumn("match_probability", probability)
 
@@ -84,20 +87,24 @@ def account_profiles(customers: DataFrame, demographics: DataFrame, locations: D
 def match_accounts(records: DataFrame, profiles: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Links between accounts that probably are one person, with each field's outcome and the evidence.
 
-    Accounts that are alike in a blocking field and name are each linked to the least of them, not to one
-    another. ``component_roots`` turns the links into whole groups.
+    Accounts that are equal in every field are each linked to the least of them, not to one another.
+    ``component_roots`` turns the links into whole groups.
     """
-    profiles = materialise(profiles.withColumn("name", F.concat("first_name", F.lit(" "), "last_name")))
-    accounts = profiles.count()
+    named = profiles.withColumn("name", F.concat("first_name", F.lit(" "), "last_name"))
+    named, numbers = materialise_all(named, numbers_held(records))
+    distinct, count = materialise(distinct_profiles(named)), named.count()
+    counted = lookup(named, materialise(key_counts(distinct, ["name"], "bearers")), "name", few_matches=True)
+    accounts = materialise(flag_listed(counted, numbers.select("customer_id").distinct(), "has_number", probe=named))
+
     candidates, strangers = run_concurrently(
         profiles.sparkSession,
         [
-            lambda: materialise(_compare(_candidate_pairs(records, profiles), profiles)),
-            lambda: _count_patterns(_compare(_arbitrary_pairs(profiles, accounts), profiles)),
+            lambda: materialise(_compare(materialise(candidate_pairs(named, distinct, numbers)), accounts, numbers)),
+            lambda: _count_patterns(_compare(materialise(_arbitrary_pairs(named, count)), accounts, numbers)),
         ],
     )
-    model = fit_model(_count_patterns(candidates), strangers, all_pairs=accounts * (accounts - 1) // 2)
-    return model.score(candidates).filter(F.col("match_probability") >= min_probability)
+    model = fit_model(_count_patterns(candidates.filter("namesakes = 0")), strangers, count * (count - 1) // 2)
+    return model.score(candidates, count).filter(F.col("match_probability") >= min_probability)
 
 
 def fit_model(candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int], all_pairs: int) -> MatchModel:
@@ -129,40 +136,31 @@ def _outcome_rates(patterns: Mapping[Pattern, float]) -> dict[str, dict[str, flo
     return rates
 
 
-def _candidate_pairs(records: DataFrame, profiles: DataFrame) -> DataFrame:
-    by_name = []
-    for field, max_edits in BLOCKING_EDITS.items():
-        members = profiles.select(field, "name", "customer_id").dropna()
-        bearers = members.groupBy(field, "name").agg(F.min("customer_id"))
-        similar = (
-            similar_texts(members, field, "name", max_edits)
-            .join(bearers.toDF(field, "text_a", "one"), [field, "text_a"])
-            .join(bearers.toDF(field, "text_b", "other"), [field, "text_b"])
-            .select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
-        )
-        by_name += [similar, links_within_groups(members, "customer_id")]
-    by_number = links_within_groups(numbers_held(records), "customer_id").withColumn("shares_number", F.lit(True))
-    pairs = union_all(by_name).unionByName(by_number, allowMissingColumns=True)
-    return materialise(pairs.groupBy("low", "high").agg(F.max("shares_number").alias("shares_number")))
-
-
 def _arbitrary_pairs(profiles: DataFrame, accounts: int) -> DataFrame:
     """Each account with its neighbour in a shuffled order. The order is cut into groups of about a hundred."""
     shuffled = F.xxhash64("customer_id")
     neighbour = F.lag("customer_id").over(Window.partitionBy(shuffled % (accounts // 200 + 1)).orderBy(shuffled))
-    return profiles.select("customer_id", neighbour, F.lit(False)).toDF("low", "high", "shares_number").dropna()
+    return profiles.select("customer_id", neighbour).toDF("low", "high").dropna()
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    both = pairs
+def _compare(pairs: DataFrame, accounts: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each field's outcome for the stored ``pairs``, and the ``namesakes`` who could as well be meant."""
+    held_by_low = pairs.join(numbers.toDF("low", "number"), "low")
+    sharing = held_by_low.join(numbers.toDF("high", "number"), ["high", "number"]).select("low", "high").distinct()
+    both = pairs.join(sharing.withColumn("shares_number", F.lit(True)), ["low", "high"], "left")
     for end in ("low", "high"):
-        sides = profiles.select(F.col("customer_id").alias(end), F.struct(*CLOSE_EDITS).alias(f"{end}_profile"))
+        sides = accounts.select(F.col("customer_id").alias(end), F.struct("*").alias(f"{end}_profile"))
         both = lookup(both, sides, end, few_matches=True, probe=pairs)
+
+    low, high = F.col("low_profile"), F.col("high_profile")
+    others = F.greatest(low["bearers"], high["bearers"]) - F.when(low["name"] == high["name"], 2).otherwise(1)
+    corroborated = F.col("shares_number") | _outcome("birthdate", CLOSE_EDITS["birthdate"]).isin(SAME, CLOSE)
     return both.select(
         F.col("low").alias("customer_id_a"),
         F.col("high").alias("customer_id_b"),
         *(_outcome(field, edits).alias(field) for field, edits in CLOSE_EDITS.items()),
-        F.when(F.col("shares_number"), SAME).otherwise(DIFFERENT).alias("number"),
+        F.when(F.col("shares_number"), SAME).when(low["has_number"] & high["has_number"], DIFFERENT).alias("number"),
+        F.when(corroborated, 0).otherwise(F.greatest(others, F.lit(0))).alias("namesakes"),
     )
 
 

@@ -47,7 +47,7 @@ def near_duplicates(details: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Data
     people = materialise(details.select("bdate", name, "customer_id"))
     shared = key_counts(people, ["bdate", "name"]).filter(F.col("row_count") > 1)
     names = similar_texts(people, "bdate", "name", max_edits).union(shared.select("bdate", "name", "name", F.lit(0)))
-    one_side = materialise(names.join(people.toDF("bdate", "text_a", "one"), ["bdate", "text_a"]))
+    one_side = materialise(lookup(materialise(names), people.toDF("bdate", "text_a", "one"), ["bdate", "text_a"]))
     return (
         lookup(one_side, people.toDF("bdate", "text_b", "other"), ["bdate", "text_b"])
         .filter(F.col("one") != F.col("other"))

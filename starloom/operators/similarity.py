@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.literals import array_literal
@@ -17,6 +16,8 @@ from starloom.sources.scratch import materialise
 
 # In groups of more texts than this, sharing one segment is too common, so texts must share three.
 CROWDED_GROUP = 256
+# A signature under which more texts are filed than this is split, up to so many times, and then tiled.
+HOT_SIGNATURE, SPLITS = 256, 2
 
 
 class Alignment(NamedTuple):
@@ -27,7 +28,9 @@ class Alignment(NamedTuple):
     growth: int
 
 
-def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, crowded: int = CROWDED_GROUP) -> DataFrame:
+def similar_texts(
+    rows: DataFrame, group: str, text: str, max_edits: int, crowded: int = CROWDED_GROUP, hot: int = HOT_SIGNATURE
+) -> DataFrame:
     """Each pair of different texts of one ``group`` that are at most ``max_edits`` apart, once.
 
     The result has ``group``, ``text_a``, ``text_b`` and ``edit_distance``. Cut a text into ``max_edits + n``
@@ -35,25 +38,36 @@ def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, crowde
     of n segments, and looks for texts no longer than itself under every position that those segments can have
     moved to. Only texts that meet that way are compared in full. A greater n costs more signatures per text
     but lets far fewer strangers meet, which pays in ``crowded`` groups.
-    """
-    texts = materialise(rows.select(group, text).dropna().distinct())
-    sized, size = lookup(texts, key_counts(texts, [group], "size"), group, few_matches=True), F.col("size")
-    filed, sought = [], []
-    for intact, members in ((1, size.between(2, crowded)), (3, size > crowded)):
-        alignments = _alignments(max_edits, intact)
-        unmoved = {Alignment(kept, (0,) * intact, 0) for kept, _, _ in alignments}
-        tier = sized.filter(members).select(group, text)
-        filed.append(_signatures(tier.toDF(group, "text_a"), unmoved, max_edits, intact))
-        sought.append(_signatures(tier.toDF(group, "text_b"), alignments, max_edits, intact))
 
+    Texts with a long common part still meet under one ``hot`` signature. All their edits lie in the rest that it
+    does not cover, so that rest is signed in the same way. What stays hot is shared among tasks.
+    """
+    texts = materialise(rows.select(group, text).toDF("group", "text").dropna().distinct())
+    sized, size = lookup(texts, key_counts(texts, ["group"], "size"), "group", few_matches=True), F.col("size")
+    whole = sized.withColumns({"rest": F.col("text"), "signature": F.xxhash64("group"), "role": F.lit(None)})
+    tiers = (1, size.between(2, crowded)), (3, size > crowded)
+    signed = union_all(_signatures(whole.filter(members), max_edits, intact) for intact, members in tiers)
+
+    meetings = []
+    for split in range(SPLITS + 1):
+        filed = key_counts(signed.filter("role = 'filed'"), ["signature"], "filed")
+        hot_signatures = materialise(filed.filter(F.col("filed") > hot))
+        if split == SPLITS or hot_signatures.isEmpty():
+            meetings.append(_tiled(signed, hot_signatures, hot))
+            break
+        meetings.append(signed.join(hot_signatures, "signature", "left_anti"))
+        crowd = materialise(signed.join(hot_signatures, "signature", "left_semi"))
+        signed = _signatures(materialise(_differing_rests(crowd)), max_edits, 3)
+
+    filed, sought = (union_all(meetings).filter(F.expr("role = 'filed'") == side) for side in (True, False))
     in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
     distance = F.levenshtein("text_a", "text_b", max_edits)
     # The planner does not see that signatures multiply the rows, and would broadcast far more than it thinks.
     return (
-        union_all(sought)
-        .join(union_all(filed).hint("merge"), [group, "signature"])
+        sought.select("group", "signature", F.col("text").alias("text_b"))
+        .join(filed.select("group", "signature", F.col("text").alias("text_a")).hint("merge"), ["group", "signature"])
         .filter(in_order & (distance >= 0))
-        .select(group, "text_a", "text_b", distance.alias("edit_distance"))
+        .select(F.col("group").alias(group), "text_a", "text_b", distance.alias("edit_distance"))
         .distinct()
     )
 
@@ -70,17 +84,69 @@ def _alignments(max_edits: int, intact: int) -> set[Alignment]:
     return {alignment for alignment in found if alignment.growth >= 0}
 
 
-def _signatures(texts: DataFrame, alignments: Iterable[Alignment], max_edits: int, intact: int) -> DataFrame:
-    """One row per text and alignment, with a hash of what the shorter text would then have to contain."""
-    group, text = texts.columns
+def _signatures(texts: DataFrame, max_edits: int, intact: int) -> DataFrame:
+    """One row per text and alignment of its ``rest``, whose signature adds what the shorter text must contain.
+
+    A row's ``role`` is ``filed``, or else by how much the texts that it seeks are shorter. A row that has a role
+    keeps it.
+    """
+    alignments = sorted(_alignments(max_edits, intact))
+    unmoved = sorted({Alignment(kept, (0,) * intact, 0) for kept, _, _ in alignments})
     listed = array_literal(
-        [alignment._asdict() for alignment in sorted(alignments)],
-        "struct<kept: array<int>, shifts: array<int>, growth: int>",
+        [{**each._asdict(), "takes": "filed"} for each in unmoved]
+        + [{**each._asdict(), "takes": str(each.growth)} for each in alignments],
+        "struct<kept: array<int>, shifts: array<int>, growth: int, takes: string>",
     )
-    length, pieces = F.col("length") - F.col("growth"), []
+    length, covered, uncovered, reached = F.col("length") - F.col("growth"), [], [], F.lit(0)
     for slot in range(intact):
-        segment = F.col("kept")[slot]
-        start, end = ((edge * length / (max_edits + intact)).cast("int") for edge in (segment, segment + 1))
-        pieces += [segment, F.substring(text, start + F.col("shifts")[slot] + 1, end - start)]
-    aligned = texts.withColumn("length", F.length(text)).select("*", F.inline(listed))
-    return aligned.select(group, text, F.xxhash64(length, *pieces).alias("signature"))
+        segment, shift = F.col("kept")[slot], F.col("shifts")[slot]
+        start, end = ((edge * length / (max_edits + intact)).cast("int") + shift for edge in (segment, segment + 1))
+        covered += [segment, F.substring("rest", start + 1, end - start)]
+        uncovered.append(F.substring("rest", reached + 1, start - reached))
+        reached = end
+    aligned = texts.withColumn("length", F.length("rest")).select("*", F.inline(listed))
+    return aligned.filter((F.coalesce("role", "takes") == F.col("takes")) & (length >= 0)).select(
+        "group",
+        "text",
+        F.col("takes").alias("role"),
+        F.xxhash64("signature", length, *covered).alias("signature"),
+        F.concat(*uncovered, F.substr("rest", reached + 1)).alias("rest"),
+    )
+
+
+def _differing_rests(crowd: DataFrame) -> DataFrame:
+    """Cut off the start and end that all rests of a signature share, and drop signatures that then equal another."""
+    rest, backwards = F.col("rest"), F.reverse("rest")
+    extents = crowd.groupBy("signature").agg(
+        _common_start(F.min(rest), F.max(rest)).alias("start"),
+        _common_start(F.min(backwards), F.max(backwards)).alias("end"),
+        F.min(F.length(rest)).alias("shortest"),
+    )
+    shared = F.least(F.col("start") + F.col("end"), F.col("shortest"))
+    measured = lookup(crowd, materialise(extents), "signature", few_matches=True)
+    middle = F.substring(rest, F.col("start") + 1, F.length(rest) - shared)
+    trimmed = measured.withColumn("rest", middle).select(crowd.columns)
+    contents = trimmed.groupBy("signature").agg(
+        F.sum(F.xxhash64("group", "text", "role", "rest").cast("decimal(20)")).alias("content")
+    )
+    distinct = materialise(contents.groupBy("content").agg(F.min("signature").alias("signature")))
+    return trimmed.join(distinct, "signature", "left_semi").repartition(_partitions(crowd), "text")
+
+
+def _common_start(least: Column, greatest: Column) -> Column:
+    """The length of the start that two texts share, as do all that sort between them."""
+    alike = F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda one, other: one.eqNullSafe(other))
+    return F.least(F.array_position(F.array_append(alike, False), False) - 1, F.length(least)).cast("int")
+
+
+def _tiled(signed: DataFrame, hot_signatures: DataFrame, tile_size: int) -> DataFrame:
+    """Divide the texts filed under each hot signature into tiles, and let every seeker visit each tile."""
+    tiles = F.least(F.ceil(F.coalesce("filed", F.lit(1)) / tile_size), F.lit(4 * _partitions(signed)))
+    own_tile = F.when(F.col("role") == "filed", F.array(F.pmod(F.xxhash64("text"), tiles)))
+    visits = signed.join(hot_signatures, "signature", "left")
+    visits = visits.withColumn("tile", F.explode(own_tile.otherwise(F.sequence(F.lit(0), tiles - 1))))
+    return visits.withColumn("signature", F.xxhash64("signature", "tile")).select(signed.columns)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

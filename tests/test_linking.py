@@ -82,6 +82,28 @@ def test_a_huge_group_is_not_compared_pair_by_pair(spark):
     assert bag(similar_texts(names.union(misspelt), "born", "name", 2).select("edit_distance")) == bag([(2,)] * 5)
 
 
+@pytest.mark.parametrize(("max_edits", "hot"), [(1, 2), (2, 30)])
+def test_no_pair_is_missed_where_hot_signatures_are_split_and_tiled(spark, max_edits, hot):
+    # Names with one long first name, and their deliberate misspellings, made up for the test.
+    rng = random.Random(hot)
+    names = ["maximiliane " + "".join(rng.choices("ab🙂", k=rng.randint(0, 5))) for _ in range(250)]
+    texts = sorted({*names, *(misspell(name, 2, rng) for name in names[:40])}, key=lambda text: (len(text), text))
+    pairs = [(1, a, b, edit_distance(a, b)) for a, b in combinations(texts, 2)]
+
+    rows = frame(spark, "born int, name string", [(1, text) for text in texts])
+    found = similar_texts(rows, "born", "name", max_edits, crowded=1, hot=hot)
+    assert bag(found) == bag(pair for pair in pairs if pair[3] <= max_edits)
+
+
+def test_names_with_one_long_first_name_are_not_compared_pair_by_pair(spark):
+    last_name = F.md5(F.col("id").cast("string")).substr(1, 12)
+    name = F.concat(F.lit("maria de los angeles guadalupe concepcion "), last_name)
+    names = spark.range(50_000).select(F.lit(1).alias("born"), name.alias("name"))
+    misspelt = names.orderBy("name").limit(5).withColumn("name", F.concat("name", F.lit("xy")))
+    found = similar_texts(names.union(misspelt), "born", "name", 2)
+    assert bag(found.filter(F.col("text_b").endswith("xy")).select("edit_distance")) == bag([(2,)] * 5)
+
+
 @pytest.mark.parametrize(("block_items", "min_baskets"), [(100, 8), (3, 8), (3, 3)])
 def test_pairs_are_counted_exactly_whatever_the_block_size(spark, block_items, min_baskets):
     contents = random_baskets()
