@@ -8,14 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import filter_computed
-from starloom.operators.lookup import lookup
+from starloom.operators.lookup import flag_dangling, lookup
 from starloom.operators.numbering import number_rows
 from starloom.quality.suites import has_bad_amounts, has_bad_dates
 from starloom.sources.feeds import Feed
 from starloom.sources.scratch import materialise, materialise_all
 
-MIN_SCORE = 4.0
+FLAGGING_SCORE = 4.0
+# With fewer other lines than this, a customer's quantities are judged by what is usual for the product.
+HABIT_LINES = 3
 # An order this many days before its product's first version scores one point.
 PRELAUNCH_DAYS = 365
 
@@ -30,20 +31,22 @@ class Signal(NamedTuple):
     spread: float
 
 
-def rank_anomalies(sales: DataFrame, products: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The silver sales lines that pass the sales checks but score at least ``min_score``, the worst first.
+def rank_anomalies(sales: DataFrame, products: DataFrame, flagging_score: float = FLAGGING_SCORE) -> DataFrame:
+    """Score every silver sales line that passes the sales checks and names a customer and a known product.
 
     A line's score is its greatest distance, in standard deviations, from what the other lines of its
     product or its customer make usual; ``reason`` names that signal. Leaving the line itself out keeps an
-    outlier from hiding in the spread that it causes.
+    outlier from hiding in the spread that it causes. Lines from ``flagging_score`` on are ``flagged`` and get
+    an ``anomaly_rank``, the worst first.
     """
     signals = _signals()
     values = {name: signal.value for peers in signals.values() for name, signal in peers.items()}
     sound = ~(F.coalesce(has_bad_dates(), F.lit(False)) | has_bad_amounts())
-    lines = sales.filter(sound).withColumns(values)
+    checked = flag_dangling(sales, {"sls_prd_key": products.select("prd_key")}).dropna(subset="sls_cust_id")
+    lines = checked.filter(sound & ~F.col("sls_prd_key_dangles")).withColumns(values)
 
     launches = products.groupBy(F.col("prd_key").alias("sls_prd_key")).agg(F.min("prd_start_dt").alias("launch"))
-    by_product = _moments(lines, "sls_prd_key", signals["sls_prd_key"]).join(launches, "sls_prd_key", "left")
+    by_product = _moments(lines, "sls_prd_key", signals["sls_prd_key"]).join(launches, "sls_prd_key")
     by_customer = _moments(lines, "sls_cust_id", signals["sls_cust_id"])
     compared = lines
     for usual in materialise_all(by_product, by_customer):
@@ -51,13 +54,18 @@ def rank_anomalies(sales: DataFrame, products: DataFrame, min_score: float = MIN
 
     scores = {name: _distance(name, signal.spread) for peers in signals.values() for name, signal in peers.items()}
     scores["ordered_before_launch"] = F.datediff("launch", "sls_order_dt") / PRELAUNCH_DAYS
-    score = F.greatest(*scores)
+    has_habit = F.col("usual_quantity_for_customer.lines") > HABIT_LINES
+    scores["quantity_for_customer"] = F.when(has_habit, scores["quantity_for_customer"])
+    scores["quantity_for_product"] = F.when(~has_habit, scores["quantity_for_product"])
+    score = F.greatest(*scores, F.lit(0.0))
     reason = F.coalesce(*(F.when(F.col(name) == score, name) for name in scores))
-    flagged = filter_computed(compared.withColumns(scores), score >= min_score).select(
-        *Feed.SALES.columns, F.round(score, 4).alias("anomaly_score"), reason.alias("reason")
-    )
-    ordered = materialise(flagged).withColumn("descending", -F.col("anomaly_score"))
-    return number_rows(ordered, ["descending", *Feed.SALES.columns], "anomaly_rank").drop("descending")
+    verdict = F.round(score, 4).alias("anomaly_score"), reason.alias("reason")
+    scored = materialise(compared.withColumns(scores).select(*Feed.SALES.columns, *verdict))
+    scored = scored.withColumn("flagged", F.col("anomaly_score") >= flagging_score)
+
+    flagged = scored.filter("flagged").withColumn("descending", -F.col("anomaly_score"))
+    ranked = number_rows(flagged, ["descending", *Feed.SALES.columns], "anomaly_rank").drop("descending")
+    return ranked.unionByName(scored.filter("NOT flagged"), allowMissingColumns=True)
 
 
 def _signals() -> dict[str, dict[str, Signal]]:
@@ -65,6 +73,7 @@ def _signals() -> dict[str, dict[str, Signal]]:
     return {
         "sls_prd_key": {
             "price_for_product": Signal(F.log("sls_price"), 0.2),
+            "quantity_for_product": Signal(F.log("sls_quantity"), 0.7),
             "date_for_product": Signal(F.unix_date("sls_order_dt").cast("double"), 365.0),
             "shipping_time_for_product": Signal(F.log1p(F.datediff("sls_ship_dt", "sls_order_dt")), 0.5),
         },

@@ -1,6 +1,7 @@
 """A forecast of daily units per category: the category's recent level, times a season and a weekday factor.
 
-The two factors are learned from all categories together, because one category's days are too noisy.
+The two factors are learned from all categories together, because one category's days are too noisy. Every earlier
+day counts, with a weight that fades with its age.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
@@ -17,44 +18,54 @@ from starloom.sources.scratch import materialise
 
 WEEK = 7
 HORIZON_DAYS = 4 * WEEK
-LEVEL_DAYS = 26 * WEEK
 BASELINE_DAYS = 52 * WEEK
-SEASON_YEARS = 3
-HISTORY_DAYS = 366 * SEASON_YEARS + LEVEL_DAYS
+# After so many weeks, a day counts half for the level, and for the weekday and season factors.
+LEVEL_HALF_LIFE, PATTERN_HALF_LIFE = 9, 104
+# A year says something about the season only if trade had gone on this long before its anniversary.
+SEASON_LEAD_DAYS = 2 * LEVEL_HALF_LIFE * WEEK
 VERY_BUSY_QUANTILE = 0.995
 
 
-def forecast_demand(wide: DataFrame, first_day: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast each day from ``first_day`` on from earlier lines only, beside the actual units and a flat baseline."""
+def forecast_demand(
+    wide: DataFrame, first_day: date, horizon_days: int = HORIZON_DAYS, busy_quantile: float = VERY_BUSY_QUANTILE
+) -> DataFrame:
+    """Forecast each day from ``first_day`` on from earlier lines only, beside the actual units and a flat baseline.
+
+    Args:
+        busy_quantile: a day that is busier than this share of all days is learned from as if it were just that
+            busy, so that one mistyped quantity cannot sway the forecast. With 1, all days count as they are.
+    """
+    if not 0 < horizon_days <= BASELINE_DAYS:
+        raise ValueError(f"the horizon must be 1 to {BASELINE_DAYS} days, not {horizon_days}")
     offset, units = F.col("offset"), F.col("units")
-    # Days are counted from the first forecast day. All that are too old to learn from share one row.
-    days_on = F.greatest(F.datediff("order_date", F.lit(first_day)), F.lit(-HISTORY_DAYS - 1))
     demand = materialise(
         wide.dropna(subset=["category", "order_date"])
         .filter(F.col("quantity") > 0)
-        .groupBy("category", days_on.alias("offset"))
+        .groupBy("category", F.datediff("order_date", F.lit(first_day)).alias("offset"))
         .agg(F.sum("quantity").alias("units"))
         .filter(offset < horizon_days)
     )
-    history = np.zeros(HISTORY_DAYS)
-    for day, sold in demand.filter(offset.between(-HISTORY_DAYS, -1)).groupBy(offset).sum("units").collect():
-        history[day] = sold
-    weights = day_weights(history)
-    usual_units = units * F.get(array_literal(weights.tolist(), "double"), offset + HISTORY_DAYS)
+    # The calendar bounds the daily totals.
+    totals = dict(demand.filter(offset < 0).groupBy(offset).sum("units").collect())
+    very_busy = np.quantile(list(totals.values()) or [0], busy_quantile)
+    history = np.zeros(-min(totals, default=-1))
+    history[list(totals)] = np.minimum(list(totals.values()), very_busy)
 
-    def daily_mean(value: Column, days: int) -> Column:
-        return total(F.when(offset.between(-days, -1), value)) / days
+    freak_days = [{"day": day, "share": very_busy / sold} for day, sold in totals.items() if sold > very_busy]
+    shares = F.map_from_entries(array_literal(freak_days, "struct<day: int, share: double>"))
+    usual_units = units * F.coalesce(F.try_element_at(shares, offset), F.lit(1.0))
+    fading = F.when(offset < 0, F.pow(0.5, F.floor((-1 - offset) / WEEK) / LEVEL_HALF_LIFE))
 
     categories = demand.groupBy("category").agg(
         F.min(offset).alias("first_sale"),
-        daily_mean(units, BASELINE_DAYS).alias("baseline_units"),
-        daily_mean(usual_units, LEVEL_DAYS).alias("level"),
+        (total(F.when(offset.between(-BASELINE_DAYS, -1), units)) / BASELINE_DAYS).alias("baseline_units"),
+        (total(usual_units * fading) / _fading(_trading_days(history), LEVEL_HALF_LIFE).sum()).alias("level"),
         F.map_from_entries(F.collect_list(F.when(offset >= 0, F.struct(offset, units)))).alias("actuals"),
     )
-    factors = array_literal(day_factors(history * weights, horizon_days).tolist(), "double")
+    factors = _weekday_factors(history, horizon_days) * _season_factors(history, horizon_days)
     return (
         categories.filter(F.col("first_sale") < 0)
-        .select("*", F.posexplode(factors).alias("offset", "factor"))
+        .select("*", F.posexplode(array_literal(factors.tolist(), "double")).alias("offset", "factor"))
         .select(
             "category",
             F.date_add(F.lit(first_day), offset).alias("forecast_day"),
@@ -65,27 +76,35 @@ def forecast_demand(wide: DataFrame, first_day: date, horizon_days: int = HORIZO
     )
 
 
-def day_weights(history: np.ndarray) -> np.ndarray:
-    """The share of each day's demand that is learned from. A freak day counts only as a very busy one."""
-    if not history.any():
-        return np.ones_like(history)
-    very_busy = np.quantile(history[history > 0], VERY_BUSY_QUANTILE)
-    return very_busy / np.maximum(history, very_busy)
-
-
-def day_factors(history: np.ndarray, horizon_days: int) -> np.ndarray:
-    """How each coming day should compare with the recent level, given the daily totals up to yesterday."""
-    if not 0 < horizon_days <= LEVEL_DAYS:
-        raise ValueError(f"the horizon must be 1 to {LEVEL_DAYS} days, not {horizon_days}")
-    weekdays = history[-SEASON_YEARS * BASELINE_DAYS :].reshape(-1, WEEK).sum(axis=0)
-    if not weekdays.any():
+def _weekday_factors(history: np.ndarray, horizon_days: int) -> np.ndarray:
+    """How each coming day's weekday compares with the mean day, given the daily totals up to yesterday."""
+    trading = _trading_days(history)
+    if trading < WEEK:
         return np.ones(horizon_days)
+    weekdays, weights = np.arange(-len(history), 0) % WEEK, _fading(len(history), PATTERN_HALF_LIFE)
+    means = np.bincount(weekdays, history * weights) / np.bincount(weekdays[-trading:], weights[-trading:])
+    return np.resize(means / means.mean(), horizon_days) if means.any() else np.ones(horizon_days)
+
 
+def _season_factors(history: np.ndarray, horizon_days: int) -> np.ndarray:
+    """How the days that followed this date in earlier years compared with the level before it."""
     # A centred mean over one week shows the season without the weekdays.
     smoothed = np.convolve(history, np.ones(WEEK) / WEEK, "same")
-    anniversaries = [len(history) - round(365.25 * years) for years in range(1, SEASON_YEARS + 1)]
-    trading_since = np.flatnonzero(history)[0]
-    comparable = [day for day in anniversaries if trading_since < day - LEVEL_DAYS + WEEK]
-    before = sum(history[day - LEVEL_DAYS : day].mean() for day in comparable)
-    after = sum(smoothed[day : day + horizon_days] for day in comparable)
-    return np.resize(weekdays / weekdays.mean(), horizon_days) * (after / before if before else 1.0)
+    trading, before, after = _trading_days(history), 0.0, np.zeros(horizon_days)
+    for age in np.arange(365.25, trading - SEASON_LEAD_DAYS, 365.25).round().astype(int):
+        weight, lead = 0.5 ** (age / WEEK / PATTERN_HALF_LIFE), (trading - age) // WEEK * WEEK
+        before += weight * np.average(history[-age - lead : -age], weights=_fading(lead, LEVEL_HALF_LIFE))
+        after += weight * smoothed[-age : horizon_days - age]
+    return after / before if before else np.ones(horizon_days)
+
+
+def _trading_days(history: np.ndarray) -> int:
+    """The days since trade last began after more than a year without a sale. Earlier days were not days of zero."""
+    sold = np.flatnonzero(history)
+    openings = sold[np.diff(sold, prepend=-BASELINE_DAYS - 1) > BASELINE_DAYS]
+    return len(history) - int(openings.max(initial=0))
+
+
+def _fading(days: int, half_life: int) -> np.ndarray:
+    """The weights of the last days, oldest first. The days of a week weigh alike, so no weekday is favoured."""
+    return 0.5 ** (np.arange(days)[::-1] // WEEK / half_life)

@@ -6,12 +6,12 @@ estimate has seen its own product's value, so the known values are a fair test o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,8 @@ from starloom.sources.scratch import materialise
 FOLDS = 3
 MIN_KNOWN_PRODUCTS = 10
 COST_REGULARISATION = 0.01
-# How many of the most common tokens each model learns a weight for.
-COST_VOCABULARY = 1024
-LINE_VOCABULARY = 2**16
+# Every token is hashed to a weight. There are so many weights for each token, up to a width that bounds the model.
+WEIGHTS_PER_TOKEN, GREATEST_WIDTH = 32, 2**22
 
 
 def estimate_costs(products: DataFrame, sales: DataFrame) -> DataFrame:
@@ -56,8 +55,7 @@ def estimate_costs(products: DataFrame, sales: DataFrame) -> DataFrame:
     }
     hidden = priced.dropna(subset="log_price").withColumn("log_price", F.lit(None))
     examples = priced.union(hidden).filter(known).withColumns(encoding)
-    learner = LinearRegression(solver="normal", regParam=COST_REGULARISATION, standardization=False, fitIntercept=False)
-    predicted = _cross_predict(learner, examples, priced.withColumns(encoding), COST_VOCABULARY, [0.0])
+    predicted = _cross_predict(_ridge_regression, examples, priced.withColumns(encoding), [0.0])
     estimate = F.greatest(F.round(F.exp(F.col("prediction") + baseline), 2), F.lit(0.01))
     return predicted.select(*columns, estimate.alias("estimated_cost"))
 
@@ -80,10 +78,21 @@ def predict_lines(products: DataFrame) -> DataFrame:
         }
     )
     labels = [float(label) for label in range(len(PRODUCT_LINES))]
-    predicted = _cross_predict(NaiveBayes(), encoded.filter(labelled), encoded, LINE_VOCABULARY, labels)
+    predicted = _cross_predict(_naive_bayes, encoded.filter(labelled), encoded, labels)
     return predicted.select(*columns, lines[F.col("prediction").cast("int")].alias("predicted_line"))
 
 
+def _ridge_regression() -> Estimator:
+    return LinearRegression(
+        solver="l-bfgs", maxIter=25, regParam=COST_REGULARISATION, standardization=False, fitIntercept=False
+    )
+
+
+def _naive_bayes() -> Estimator:
+    """Most weights belong to no token, so each is smoothed by only its share of one occurrence."""
+    return NaiveBayes(smoothing=1 / WEIGHTS_PER_TOKEN)
+
+
 def _enough(known: DataFrame) -> bool:
     return known.agg(F.count_distinct("product_number")).first()[0] >= MIN_KNOWN_PRODUCTS
 
@@ -98,19 +107,21 @@ def _tags(*columns: str) -> Column:
 
 
 def _cross_predict(
-    learner: Estimator, examples: DataFrame, rows: DataFrame, vocabulary: int, labels: Sequence[float]
+    learner: Callable[[], Estimator], examples: DataFrame, rows: DataFrame, labels: Sequence[float]
 ) -> DataFrame:
     """Add a ``prediction`` from the ``tokens`` of each row, learned from the examples of the other folds.
 
     Every training set also gets one example without tokens for each of ``labels``, so that none is empty
     or lacks a class.
     """
-    counted = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary).fit(rows).transform
+    tokens = rows.select(F.explode("tokens")).distinct().count()
+    width = min(2 ** (WEIGHTS_PER_TOKEN * tokens).bit_length(), GREATEST_WIDTH)
+    counted = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width).transform
     blanks = rows.sparkSession.range(1, numPartitions=1).select(F.array(), F.explode(F.lit(list(labels))))
     fold = F.pmod(F.xxhash64("product_number"), F.lit(FOLDS))
 
     def predict(held_out: int) -> DataFrame:
         training = examples.filter(fold != held_out).select("tokens", "label").union(blanks)
-        return learner.copy().fit(counted(training)).transform(counted(rows.filter(fold == held_out)))
+        return learner().fit(counted(training)).transform(counted(rows.filter(fold == held_out)))
 
     return union_all(run_concurrently(rows.sparkSession, [partial(predict, index) for index in range(FOLDS)]))

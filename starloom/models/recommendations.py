@@ -15,23 +15,32 @@ from starloom.session import run_concurrently
 from starloom.sources.scratch import materialise
 
 OFFERS = 10
-# "Orders with A also hold B" is a rule if it was true this often, and for this share of the orders with A.
 MIN_RULE_ORDERS = 3
 MIN_CONFIDENCE = 0.01
 # Added to the orders with A, so that a rule seen a few times weighs less than one seen often.
 CONFIDENCE_DAMPING = 5
 
 
-def recommend(history: DataFrame, offers: int = OFFERS) -> DataFrame:
+def recommend(
+    history: DataFrame, offers: int = OFFERS, min_orders: int = MIN_RULE_ORDERS, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """The best-scoring products that each buyer in ``history``, a frame of purchases, has not bought.
 
     A product's score is the confidence of all rules that lead to it from the buyer's products, plus its
     share of all purchases. Where no rule leads, only popularity counts. So for someone with n products,
     scoring the rules' targets and the n + ``offers`` most popular products finds the exact best of all.
+
+    Args:
+        min_orders: "orders with A also hold B" is a rule if it was true this often. With 1, every pair of
+            products of even the largest order is a rule.
+        min_confidence: the share of the orders with A for which a rule must hold. It bounds the rules from a
+            best seller, each of which is applied to each of its buyers. With 0, all rules count.
     """
     history = materialise(history.select("customer_id", "sls_ord_num", "sls_prd_key").dropna())
     owned = materialise(history.select("customer_id", F.col("sls_prd_key").alias("product_number")).distinct())
-    rules, charts = run_concurrently(history.sparkSession, [lambda: _rules(history), lambda: _charts(owned)])
+    rules, charts = run_concurrently(
+        history.sparkSession, [lambda: _rules(history, min_orders, min_confidence), lambda: _charts(owned)]
+    )
     rules = materialise(lookup(rules, charts.drop("place"), "product_number", few_matches=True))
 
     by_rule = lookup(owned.toDF("customer_id", "cause"), rules, "cause").drop("cause")
@@ -51,15 +60,15 @@ def recommend(history: DataFrame, offers: int = OFFERS) -> DataFrame:
     return ranked.select("customer_id", "offer_rank", "product_number", "score")
 
 
-def _rules(history: DataFrame) -> DataFrame:
+def _rules(history: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """The confidence with which an order that holds ``cause`` also holds ``product_number``."""
     baskets = order_baskets(history)
-    pairs = materialise(baskets.frequent_pairs(MIN_RULE_ORDERS))
+    pairs = materialise(baskets.frequent_pairs(min_orders))
     both_ways = pairs.union(pairs.select("item_b", "item_a", "baskets")).toDF("cause", "product_number", "shared")
     confidence = F.col("shared") / (F.col("orders") + CONFIDENCE_DAMPING)
     counted = lookup(both_ways, baskets.items.toDF("cause", "orders"), "cause", few_matches=True)
     rules = counted.select("cause", "product_number", confidence.alias("confidence"))
-    return rules.filter(F.col("confidence") >= MIN_CONFIDENCE)
+    return rules.filter(F.col("confidence") >= min_confidence)
 
 
 def _charts(owned: DataFrame) -> DataFrame:

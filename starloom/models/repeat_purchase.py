@@ -10,52 +10,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.reports.customers import purchases
-from starloom.sources.scratch import materialise
+from starloom.sources.scratch import materialise, materialise_all
 
-# Beyond this many days, a longer silence says nothing new. It also tames dates that were mistyped.
-LONGEST_MEMORY = 1500
 REGULARISATION = 1e-4
 
 
 def repeat_probabilities(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """For each buyer from before ``cutoff``, the chance of an order within the horizon, and whether one came.
 
-    A logistic regression learns from the same question asked one horizon earlier, whose answers were all
-    known by the cutoff. So no line from the cutoff on has any part in a probability.
+    A logistic regression learns from a rehearsal: the same question asked earlier, over a span that ends at the
+    cutoff. So no line from the cutoff on has any part in a probability. The rehearsal leaves at least half of the
+    history before it. If that makes it shorter than the horizon, its chance is compounded to the horizon's length.
     """
-    rehearsal = cutoff - timedelta(days=horizon_days)
-    buyers = materialise(_buyers_as_of(sales, [rehearsal, cutoff], horizon_days))
-    buyers = buyers.withColumns({"features": array_to_vector("habits"), "label": F.col("bought_again").cast("double")})
-    training, current = (buyers.filter(F.col("as_of") == day) for day in (rehearsal, cutoff))
+    visits = materialise(purchases(sales).select("customer_id", "order_date").distinct())
+    half_history = _median_age(visits, cutoff)
+    span = max(min(horizon_days, half_history - 1), 1)
+    rehearsal = cutoff - timedelta(days=span)
+    training, current = materialise_all(
+        _buyers_as_of(visits, rehearsal, span, span, max(2 * half_history - span, 1)),
+        _buyers_as_of(visits, cutoff, horizon_days, span, 2 * half_history),
+    )
+    encoding = {"features": array_to_vector("habits"), "label": F.col("bought_again").cast("double")}
 
     examples, returned = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < returned < examples:
-        learner = GeneralizedLinearRegression(
-            family="binomial", regParam=REGULARISATION, tol=1e-3, predictionCol="probability"
-        )
-        scored = learner.fit(training).transform(current)
+        learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-3)
+        current = learner.fit(training.withColumns(encoding)).transform(current.withColumns(encoding))
+        probability = 1 - F.pow(1 - F.col("prediction"), horizon_days / span)
     else:
-        scored = current.withColumn("probability", F.lit((returned + 1) / (examples + 2)))
-    probability = F.round("probability", 6).alias("probability")
-    return scored.select("customer_id", "last_order_date", "bought_again", probability)
+        probability = F.lit((returned + 1) / (examples + 2))
+    rounded = F.round(probability, 6).alias("probability")
+    return current.select("customer_id", "last_order_date", "bought_again", rounded)
+
 
+def _median_age(visits: DataFrame, cutoff: date) -> int:
+    """The days from the middle visit to the cutoff. Unlike the first visit, a mistyped date cannot move it."""
+    age = F.datediff(F.lit(cutoff), "order_date")
+    return int(visits.filter(age > 0).agg(F.median(age)).first()[0] or 1)
 
-def _buyers_as_of(sales: DataFrame, days: list[date], horizon_days: int) -> DataFrame:
-    """Each buyer's habits before each of the days, and whether they bought within the horizon from it."""
-    age = F.datediff("as_of", "order_date")
-    past_age = F.when(age > 0, F.least(age, F.lit(LONGEST_MEMORY)))
-    active_days = [F.count_if(past_age <= span) for span in (horizon_days, 2 * horizon_days, LONGEST_MEMORY)]
+
+def _buyers_as_of(visits: DataFrame, day: date, horizon_days: int, span: int, history_days: int) -> DataFrame:
+    """Each buyer's habits before a day, and whether they bought within the horizon from it.
+
+    Visits are counted per ``span`` of the history that there was, so that habits compare across days.
+    """
+    age = F.datediff(F.lit(day), "order_date")
+    past_age = F.when(age > 0, age)
+    rates = [F.count_if(past_age <= days) * span / min(days, history_days) for days in (span, 2 * span)]
+    rates.append(F.count(past_age) * span / history_days)
     silence, tenure = F.min(past_age), F.max(past_age)
     return (
-        purchases(sales)
-        .select("customer_id", "order_date")
-        .distinct()
-        .withColumn("as_of", F.explode(F.lit(days)))
-        .groupBy("customer_id", "as_of")
+        visits.groupBy("customer_id")
         .agg(
             F.max(F.when(age > 0, F.col("order_date"))).alias("last_order_date"),
             F.max(age.between(1 - horizon_days, 0)).alias("bought_again"),
-            F.array(silence / horizon_days, *map(F.log1p, [silence, tenure, *active_days])).alias("habits"),
+            F.array(*map(F.log1p, [silence, silence / span, tenure, *rates])).alias("habits"),
         )
         .dropna(subset="last_order_date")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -77,6 +77,15 @@ def test_repeat_purchases_are_predicted_from_earlier_lines_alone(spark, export):
     assert blind.probability.to_dict() == pytest.approx(buyers.probability.to_dict(), abs=1e-9)
 
 
+def test_half_a_year_of_history_is_enough_to_learn_from(spark):
+    sales = Export(spark, sample_export("sf0.1")).silver(Feed.SALES).filter("sls_order_dt >= '2024-01-01'")
+    buyers = repeat_purchase.repeat_probabilities(sales, CUTOFF, 184).toPandas()
+    came_back = buyers.bought_again
+
+    assert ((buyers.probability - came_back) ** 2).mean() < came_back.var(ddof=0)
+    assert area_under_curve(buyers.probability, came_back) > area_under_curve(buyers.last_order_date, came_back) - 0.02
+
+
 def test_without_a_past_to_learn_from_the_chance_is_even(spark):
     sales = silver_sales(spark, [sale("A", order_dt=20240630), sale("B", customer=2, order_dt=20240701)])
     assert bag(repeat_purchase.repeat_probabilities(sales, CUTOFF, 184)) == bag([(1, date(2024, 6, 30), False, 0.5)])
@@ -105,6 +114,14 @@ def test_the_forecast_repeats_a_weekly_pattern_despite_a_freak_day_and_later_lin
     assert bag(demand.forecast_demand(wide, first_day)) == bag(expected)
 
 
+def test_the_forecast_learns_a_season_from_years_long_past(spark):
+    first_day = date(2024, 12, 4)
+    days = [first_day - timedelta(days=age) for age in range(1, 2400)]
+    lines = [("steady", day, 100 if (day.year, day.month) == (2019, 12) else 10) for day in days]
+    wide = frame(spark, "category string, order_date date, quantity int", lines)
+    assert demand.forecast_demand(wide, first_day, busy_quantile=1).agg(F.min("forecast_units")).first()[0] > 12
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, export):
     bought = "SELECT DISTINCT customer_id, sls_prd_key, order_date < '2024-07-01' FROM ${dated_purchases}"
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
@@ -175,6 +192,16 @@ def test_a_products_own_line_never_reaches_its_prediction(spark):
     assert all(row.predicted_line != "Road" for row in predicted if row.product_number == "loner")
 
 
+def test_a_rare_word_counts_in_a_catalogue_of_thousands_of_words(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
+    plain = [(" ".join(random.Random(number).sample(words, 600)), 10) for number in range(200)]
+    named = enumerate([*plain, *[("gilded", 1000)] * 12, ("unheard", 0)])
+    rows = [(key, f"P{key}", name, "AA", "A", cost, "Road") for key, (name, cost) in named]
+    products = frame(spark, small_catalogue(spark, 1).schema, rows)
+    estimates = imputation.estimate_costs(products, silver_sales(spark, [])).toPandas().set_index("product_key")
+    assert estimates.estimated_cost[200] > 3 * estimates.estimated_cost[212]
+
+
 def test_nothing_is_imputed_from_fewer_than_ten_products(spark):
     products, sales = small_catalogue(spark, 9), silver_sales(spark, [])
     assert {row.predicted_line for row in imputation.predict_lines(products).collect()} == {None}
@@ -188,26 +215,32 @@ def test_planted_anomalies_are_the_only_ones_ranked(spark):
     planted = {
         "price_for_product": sale("typo", price=10_000),
         "quantity_for_customer": sale("bulk", price=100, quantity=400),
-        "ordered_before_launch": sale("early", "new", None, order_dt=20000110, ship_dt=20001215, due_dt=20001220),
+        "quantity_for_product": sale("first bulk", customer=99, price=100, quantity=50_000),
+        "ordered_before_launch": sale("early", "new", 98, order_dt=20000110, ship_dt=20001215, due_dt=20001220),
     }
     failing = [sale("negative", price=100, quantity=-400), sale("shipped first", price=9, ship_dt=20230101)]
-    sales = silver_sales(spark, [*usual, *wholesale, *planted.values(), *failing, sale("lone", None, None)])
-    products = frame(spark, "prd_key string, prd_start_dt date", [("new", date(2024, 1, 1)), ("P1", None)])
-    ranked = anomalies.rank_anomalies(sales, products).orderBy("anomaly_rank").collect()
+    failing += [sale("no product", None), sale("unknown product", "P9", quantity=9000), sale("no customer", "P1", None)]
+    sales = silver_sales(spark, [*usual, *wholesale, *planted.values(), *failing])
+    launches = [("new", date(2024, 1, 1)), *((f"P{number}", None) for number in range(5))]
+    scored = anomalies.rank_anomalies(sales, frame(spark, "prd_key string, prd_start_dt date", launches)).collect()
+    ranked = sorted(row for row in scored if row.flagged)
 
+    assert len(scored) == len([*usual, *wholesale, *planted]) and all(row.anomaly_score >= 0 for row in scored)
     assert {row.reason: row.sls_ord_num for row in ranked} == {reason: line[0] for reason, line in planted.items()}
-    assert [row.anomaly_rank for row in ranked] == [1, 2, 3]
+    assert [row.anomaly_rank for row in ranked] == [1, 2, 3, 4]
     assert ranked == sorted(ranked, key=lambda row: -row.anomaly_score)
 
 
-def test_anomalies_are_few_and_all_pass_the_checks(spark, odd_export):
+def test_every_passing_line_is_scored_and_few_are_flagged(spark, odd_export):
     sound = """
         SELECT sls_ord_num, sls_prd_key, sls_cust_id, order_date, shipping_date, due_date, amount, sls_quantity, price
-        FROM ${judged_sales} WHERE NOT bad_dates AND NOT bad_amounts
+        FROM ${judged_sales} SEMI JOIN ${silver_products} ON prd_key = sls_prd_key
+        WHERE NOT bad_dates AND NOT bad_amounts AND sls_ord_num IS NOT NULL AND sls_cust_id IS NOT NULL
     """
     passing = bag(sql_rows(odd_export, sound))
-    flagged = bag(queries.sales_anomaly_scores(spark, odd_export).select(Feed.SALES.columns))
-    assert flagged <= passing and 0 < flagged.total() < passing.total() / 20
+    scored = queries.sales_anomaly_scores(spark, odd_export)
+    assert bag(scored.select(Feed.SALES.columns)) == passing
+    assert 0 < scored.filter("flagged").count() < passing.total() / 20
 
 
 def test_planted_duplicate_accounts_are_linked_and_strangers_are_not(spark):
@@ -228,13 +261,21 @@ def test_planted_duplicate_accounts_are_linked_and_strangers_are_not(spark):
         lambda first, last, birthdate: (first, last, born()),
     ]
     copies = [[5000 + n, *slips[n % 4](*people[n][1:4]), people[n][4]] for n in range(120)]
-    numbers = [(person[0], f"K{person[0]}") for person in people + copies]
+    birthdates = ["1955-11-22", "1980-03-04", "1980-03-05"]
+    namesakes = [[6000 + n, "anna", "meyer", birthdate, "v"] for n, birthdate in enumerate(birthdates)]
+    sharers = [[7000, word(), word(), born(), "v"], *([n, "jo", "shared", "1970-01-01", "w"] for n in (7001, 7002))]
+    numberless = [[n, "no", "number", "1971-01-01", "w"] for n in (8000, 8001)]
+    numbers = [(person[0], f"K{person[0]}") for person in people + copies + namesakes]
+    numbers += [(person[0], "one number") for person in sharers]
     numbers += [(1000 + n, f"k{1500 + n} ") for n in range(40)]
     schema = "customer_id long, first_name string, last_name string, birthdate string, country string"
-    profiles = frame(spark, schema, [*people, *copies, (9000, *[None] * 4), (9001, *[None] * 4)])
+    blank = [(9000, *[None] * 4), (9001, *[None] * 4)]
+    profiles = frame(spark, schema, [*people, *copies, *namesakes, *sharers, *numberless, *blank])
 
     links = match_accounts(frame(spark, "cst_id long, cst_key string", numbers), profiles)
-    assert bag(links.select("customer_id_a", "customer_id_b")) == bag((n, 5000 + n) for n in range(120))
+    expected = [(n, 5000 + n, "different") for n in range(120)]
+    expected += [(6001, 6002, "different"), (7001, 7002, "same"), (8000, 8001, None)]
+    assert bag(links.select("customer_id_a", "customer_id_b", "number")) == bag(expected)
 
 
 def test_learned_links_go_beyond_the_fixed_rule(spark, export):
