@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup
-from starloom.sources.scratch import materialise
+from starloom.sources.scratch import pass_materialiser
 
 
 def links_within_groups(members: DataFrame, node: str) -> DataFrame:
@@ -29,7 +29,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     towards the least one, until each component is a star around it. That takes a number of steps that is
     about logarithmic in the longest chain, and the edges never grow in number.
     """
-    ends = edges.columns
+    ends, materialise = edges.columns, pass_materialiser(edges.sparkSession)
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     graph = materialise(oriented.filter(F.col("high") != F.col("low")).distinct())
     steps, idle_steps = cycle([_large_star, _small_star]), 0

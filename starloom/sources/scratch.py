@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from functools import partial
+from itertools import cycle
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,18 @@ def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     return run_concurrently(frames[0].sparkSession, [partial(materialise, rows) for rows in frames])
 
 
+def pass_materialiser(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialise`` for loops in which each pass reads only the one before it. Older passes are overwritten."""
+    folder, turns = scratch_folder(spark, "passes"), cycle("ab")
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(turns)}"
+        rows.write.parquet(path, "overwrite")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return store
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
