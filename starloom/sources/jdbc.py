@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass, field, fields
 from functools import cached_property
 from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from starloom.sources.files import SharedPath
-from starloom.sources.scratch import runs_in_one_process, scratch_folder
+from starloom.sources.scratch import materialise, runs_in_one_process, scratch_folder
 from starloom.sources.stores import TableStore
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,8 @@ SETTING_PREFIX = "spark.starloom.jdbc."
 VARIABLE_PREFIX = "STARLOOM_JDBC_"
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 LOAD_ATTEMPTS = 3
+# Every loaded row gets one of so many numbers in an indexed column, by whose ranges readers divide the table.
+SLICE, SLICES = "load_slice", 1024
 # Derby loads twice as fast, and holds no lock per row in memory, if its writers take turns on the whole table.
 EMBEDDED_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "3600"}
 
@@ -92,9 +96,15 @@ class JdbcStore(TableStore):
         return self.spark.catalog.tableExists(f"{self._catalog}.{self._name(layer, name)}")
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """The whole table, read in even slices over several connections."""
+        """The whole table, read in even slices over several connections.
+
+        A table that another program has loaded has no slice column, so each connection has to scan all of it.
+        """
         table = self._name(layer, name)
-        return self._read(table, predicates=self._slices(self._read(table).schema))
+        schema = self._read(table).schema
+        if SLICE in schema.names:
+            return self.read_by_range(layer, name, SLICE, 0, SLICES)
+        return self._read(table, predicates=self.hash_slices(schema))
 
     def read_by_range(self, layer: str, name: str, column: str, lower: int, upper: int) -> DataFrame:
         """The whole table, sliced by ranges of an integer column, which is cheaper if it has an index.
@@ -102,15 +112,39 @@ class JdbcStore(TableStore):
         The bounds only place the slices. Nulls and values outside them are read too.
         """
         table, slices = self._name(layer, name), self.settings.connections
-        return self._read(table, column=column, lowerBound=lower, upperBound=upper, numPartitions=slices)
+        return self._read(table, column=column, lowerBound=lower, upperBound=upper, numPartitions=slices).drop(SLICE)
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> None:
         """Load a side table and swap it in once it is complete, so readers never see half a load."""
-        incoming, target = self._name(layer, f"{name}_incoming"), self._name(layer, name)
+        stored = materialise(rows)
         with self._turn:
-            self._load_exactly_once(rows, incoming)
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog}.{target}")
-            self.spark.sql(f"ALTER TABLE {self._catalog}.{incoming} RENAME TO {target}")
+            self._load_exactly_once(stored, self._name(layer, f"{name}_incoming"))
+            self._transact(self.swap_statements(layer, name, replacing=self.exists(layer, name)))
+
+    def swap_statements(self, layer: str, name: str, replacing: bool) -> list[str]:
+        """The SQL that indexes a loaded side table and puts it in the table's place."""
+        incoming, index = self._name(layer, f"{name}_incoming"), self._name(f"slices_{uuid4().hex}")
+        rename = "RENAME TABLE {} TO {}" if self.settings.dialect == "derby" else "ALTER TABLE {} RENAME TO {}"
+        return [
+            f"CREATE INDEX {index} ON {incoming} ({_quoted(SLICE)})",
+            *([f"DROP TABLE {self._name(layer, name)}"] if replacing else []),
+            rename.format(incoming, self._name(name)),
+        ]
+
+    def _transact(self, statements: Iterable[str]) -> None:
+        """Run all statements or none. Both databases can roll back a drop, so a crash never loses a table."""
+        properties = self.spark._jvm.java.util.Properties()
+        for option, value in self.settings.options().items():
+            properties.setProperty(option, value)
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.settings.url, properties)
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     def _load_exactly_once(self, rows: DataFrame, table: str) -> None:
         """A task that is lost just after its commit is run again and doubles its rows; the count tells."""
@@ -125,14 +159,15 @@ class JdbcStore(TableStore):
 
     def _load(self, rows: DataFrame, table: str) -> None:
         # Coalescing instead would squeeze all the work that produces the rows into these few tasks.
-        writer = rows.repartition(self.settings.connections).write
-        writer.jdbc(self.settings.url, table, "overwrite", self.settings.options())
+        dealt, share = rows.repartition(self.settings.connections), max(SLICES // self.settings.connections, 1)
+        sliced = dealt.withColumn(SLICE, F.spark_partition_id() * share + F.monotonically_increasing_id() % share)
+        sliced.write.jdbc(self.settings.url, table, "overwrite", self.settings.options())
 
     def _read(self, table: str, **slicing: object) -> DataFrame:
         with self._turn:
             return self.spark.read.jdbc(self.settings.url, table, properties=self.settings.options(), **slicing)
 
-    def _slices(self, schema: StructType) -> list[str] | None:
+    def hash_slices(self, schema: StructType) -> list[str] | None:
         """Conditions of which every row meets exactly one. They mix all columns, so no key is a hot spot."""
         count = self.settings.connections
         text_to_number = "HASHTEXT" if self.settings.dialect == "postgresql" else "LENGTH"
