@@ -10,12 +10,9 @@ from starloom.functions.literals import array_literal
 from starloom.functions.text import has_content
 from starloom.operators.frames import filter_computed
 from starloom.operators.profiling import key_counts
-from starloom.sources.csv_files import DIALECT
+from starloom.sources.csv_files import DIALECT, QUOTED_FIELD, parsable
 from starloom.sources.feeds import TEXT, Feed
 
-# A field in double quotes. The quantifiers are possessive, so a long field cannot exhaust the stack.
-QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"'
-
 
 def parse_rejects(lines: DataFrame) -> DataFrame:
     """The data lines that have too few or too many fields, or a value that is not of its column's type.
@@ -26,12 +23,13 @@ def parse_rejects(lines: DataFrame) -> DataFrame:
     parses, unparsable = {}, {}
     for feed in Feed:
         as_text = ", ".join(f"{name} string" for name in feed.columns)
+        line = parsable(F.col("line_text"), len(feed.columns))
         for form, schema in (("typed", feed.schema.simpleString()), ("given", as_text)):
-            parses[f"{form}_{feed}"] = F.when(F.col("feed") == feed, F.from_csv("line_text", schema, DIALECT))
+            parses[f"{form}_{feed}"] = F.when(F.col("feed") == feed, F.from_csv(line, schema, DIALECT))
         for name in (column.name for column in feed.schema if column.dataType != TEXT):
             unparsable[name] = F.col(f"given_{feed}.{name}").isNotNull() & F.col(f"typed_{feed}.{name}").isNull()
 
-    fields = F.regexp_count(F.regexp_replace("line_text", QUOTED_FIELD, ""), F.lit(",")) + 1
+    fields = F.regexp_count(F.regexp_replace("line_text", f"(?<![^,]){QUOTED_FIELD}", ""), F.lit(",")) + 1
     judged = (
         _of_known_feeds(lines)
         .filter(_is_data_line())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions.text import has_content
 from starloom.sources.feeds import Feed
@@ -21,6 +22,13 @@ DIALECT = {
     "mode": "PERMISSIVE",
 }
 
+# Reads each line as one field: the separator and quote are noncharacters, which no text holds.
+WHOLE_LINES = DIALECT | {"sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe"}
+# A field in double quotes. The quantifiers are possessive, so a long field cannot exhaust the stack.
+QUOTED_FIELD = r'"(?:[^"\\]++|\\(?s:.))*+"'
+# Spark's parser gives up on the whole file if a line has more fields than this.
+PARSER_FIELDS = 20_480
+
 LINES_PER_FILE = 2_000_000
 
 
@@ -29,27 +37,43 @@ class CsvSource:
     """Where the files of a feed lie: one file, a folder tree or a glob.
 
     The header of each file is skipped and fields bind by position. Empty, missing and unparsable fields
-    become null, surplus fields are dropped, and the row stays either way.
+    become null, surplus fields are dropped, and the row stays either way. Lines end with ``line_end``; the
+    default takes LF and CRLF alike, and a carriage return elsewhere is text.
 
-    Set ``multi_line`` only if quoted fields may hold line breaks. Spark then reads each file in one task,
-    and one unclosed quote can swallow the lines after it.
+    Set ``multi_line`` only for well-formed files whose quoted fields may hold line breaks. Spark then reads each
+    file in one task, and one unclosed quote can swallow the lines after it.
     """
 
     feed: Feed
     path: str
     multi_line: bool = False
+    line_end: str = "\n"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all files."""
-        return spark.read.schema(self.feed.schema).options(**self._options()).csv(self.path)
+        return self._rows(spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The rows of each file as it lands."""
-        return spark.readStream.schema(self.feed.schema).options(**self._options()).csv(self.path)
+        return self._rows(spark.readStream)
+
+    def _rows(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        reader = reader.options(header=True, recursiveFileLookup=True, lineSep=self.line_end)
+        if self.multi_line:
+            return reader.schema(self.feed.schema).options(**DIALECT, multiLine=True).csv(self.path)
+        lines = reader.schema("line string").options(**WHOLE_LINES).csv(self.path)
+        line = F.col("line")
+        if self.line_end == "\n":
+            line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        row = F.from_csv(parsable(line, len(self.feed.columns)), self.feed.schema.simpleString(), DIALECT)
+        return lines.select(row.alias("row")).select("row.*")
+
 
-    def _options(self) -> dict[str, str]:
-        line_options = {"multiLine": "true", "lineSep": "\n"} if self.multi_line else {}
-        return {**DIALECT, **line_options, "header": "true", "recursiveFileLookup": "true"}
+def parsable(line: Column, fields: int) -> Column:
+    """The line, cut down to its first ``fields`` if it is long enough to hold more than the parser takes."""
+    field = f"(?:{QUOTED_FIELD})?+[^,]*+"
+    leading = F.regexp_extract(line, f"^{field}(?:,{field}){{0,{fields - 1}}}", 0)
+    return F.when(F.octet_length(line) < PARSER_FIELDS, line).otherwise(leading)
 
 
 def export_feed(rows: DataFrame, feed: Feed, folder: str) -> CsvSource:
@@ -87,4 +111,4 @@ def restore_files(lines: DataFrame, feed: Feed, folder: str, lines_per_file: int
         .partitionBy("file", "part")
         .text(path, lineSep="\r\n")
     )
-    return CsvSource(feed, path)
+    return CsvSource(feed, path, line_end="\r\n")
