@@ -6,31 +6,39 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from starloom.config import ConfigError, WarehouseConfig, configured_database
-from starloom.incremental import merges
+from starloom.incremental.deliveries import MERGES, apply_deliveries
+from starloom.incremental.erasure import erase_inactive
 from starloom.jobs import JOBS
 from starloom.plans.gold import publish_star
-from starloom.plans.refresh import LAYER_TABLES, QualityError, refresh_warehouse
+from starloom.plans.refresh import (
+    FIRST_STEPS,
+    LAYER_TABLES,
+    Progress,
+    QualityError,
+    Step,
+    print_rows,
+    refresh_warehouse,
+)
 from starloom.plans.warehouse import StoredWarehouse
 from starloom.quality.suites import gold_suite, silver_suite, value_profiles
 from starloom.session import build_session
 from starloom.sources.feeds import Feed
-from starloom.sources.stores import BRONZE, GOLD, PREVIEW_ROWS, SILVER
+from starloom.sources.scratch import materialise
+from starloom.sources.stores import BRONZE, GOLD, PREVIEW_ROWS, SILVER, TableStore
 from starloom.streaming import daily_sales, jobs, runner
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 300
+SHOWN_RESULT_ROWS = 300
 
-MERGES = {
-    Feed.CUSTOMERS: merges.merge_customer_records,
-    Feed.PRODUCTS: merges.merge_product_versions,
-    Feed.SALES: merges.merge_sales_orders,
-}
+# The step after which each layer is whole.
+LAST_STEPS = {BRONZE: Step.BRONZE_TABLES, SILVER: Step.SILVER_TABLES, GOLD: Step.FACT}
 STREAMS = {
     "facts": (Feed.SALES, jobs.log_facts),
     "daily_sales": (Feed.SALES, daily_sales.total_by_day),
@@ -66,29 +74,33 @@ def refresh(options: argparse.Namespace) -> None:
         resume=options.resume,
         strict=options.strict,
         samples=options.samples,
+        display=None if options.quiet else print_rows,
     )
-    _show(counts)
+    print_rows("stored rows", counts, sum(map(len, LAYER_TABLES.values())))
 
 
 def check(options: argparse.Namespace) -> None:
     """Run a layer's checks on its stored tables, and show offending rows of those that fail."""
-    tables = WarehouseConfig.read(options.config).store(_session(options)).layer(options.layer)
+    tables = _inspected_store(options).layer(options.layer)
     suite = silver_suite(tables, datetime.now(UTC).date()) if options.layer == SILVER else gold_suite(tables)
-    if options.layer == SILVER:
-        _show(value_profiles(tables))
-    report = suite.report().cache()
-    _show(report)
+    report = materialise(suite.report())
+    samples = materialise(suite.samples(report=report)).orderBy("check_name", "sample_no")
+    findings = {"profiles": value_profiles(tables)} if options.layer == SILVER else {}
+    findings |= {"checks": report, "samples": samples}
+    for name, rows in findings.items():
+        if options.output:
+            rows.write.parquet(f"{options.output}/{name}")
+        else:
+            print_rows(name, rows, options.rows)
     if not report.filter("NOT passed").isEmpty():
-        _show(suite.samples().orderBy("check_name", "sample_no"))
         raise QualityError(f"{options.layer} checks failed")
 
 
 def preview(options: argparse.Namespace) -> None:
     """Show a few rows of each table of a layer."""
-    store = WarehouseConfig.read(options.config).store(_session(options))
+    store = _inspected_store(options)
     for name in LAYER_TABLES[options.layer]:
-        print(f"{options.layer}.{name}")
-        _show(store.preview(options.layer, name, options.rows))
+        print_rows(f"{options.layer}.{name}", store.preview(options.layer, name, options.rows), options.rows)
 
 
 def publish(options: argparse.Namespace) -> None:
@@ -98,10 +110,18 @@ def publish(options: argparse.Namespace) -> None:
 
 
 def merge(options: argparse.Namespace) -> None:
-    """Merge Parquet deliveries into a silver table. Follow it with: refresh --from gold."""
+    """Keep Parquet deliveries in bronze and merge them into silver. Follow it with: refresh --from gold."""
     store = WarehouseConfig.read(options.config).parquet_store(_session(options))
+    _require(store, Step.SILVER_TABLES)
     deliveries = store.spark.read.schema(options.feed.delivery_schema).parquet(options.deliveries)
-    MERGES[options.feed](store, deliveries, datetime.now(UTC))
+    apply_deliveries(store, options.feed, deliveries, options.deliveries, datetime.now(UTC))
+
+
+def erase(options: argparse.Namespace) -> None:
+    """Erase, in all layers, the names and birthdates of customers who were last active before a day."""
+    store = WarehouseConfig.read(options.config).parquet_store(_session(options))
+    _require(store, Step.DIMENSIONS)
+    erase_inactive(store, options.cutoff)
 
 
 def ingest(options: argparse.Namespace) -> None:
@@ -116,6 +136,8 @@ def stream(options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet deliveries that land in a folder."""
     store = WarehouseConfig.read(options.config).parquet_store(_session(options))
     feed, job = STREAMS[options.table]
+    if job is jobs.log_facts:
+        _require(store, Step.DIMENSIONS)
     deliveries = runner.read_deliveries(store.spark, feed, options.deliveries, options.files_per_batch)
     runner.start(job(store, deliveries), store, options.table, options.every).awaitTermination()
 
@@ -126,7 +148,7 @@ def run(options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        _show(result)
+        print_rows(options.job, result, options.rows)
 
 
 def list_jobs(_: argparse.Namespace) -> None:
@@ -146,8 +168,17 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _require(store: TableStore, step: Step) -> None:
+    if not Progress.has_finished(store, step):
+        raise ConfigError(f"no refresh has finished the step {step}; run or resume one first")
+
+
+def _inspected_store(options: argparse.Namespace) -> TableStore:
+    """The store for a command that may look at half-built tables, since that helps to find what went wrong."""
+    store = WarehouseConfig.read(options.config).store(_session(options))
+    if not Progress.has_finished(store, LAST_STEPS[options.layer]):
+        log.warning("no refresh has finished the %s layer, so its tables may not belong together", options.layer)
+    return store
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -171,12 +202,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("refresh", refresh)
     command.add_argument("--run-time", type=datetime.fromisoformat, help="an ISO time (default: now)")
-    command.add_argument("--from", dest="first_layer", choices=LAYER_TABLES, default=BRONZE, help="keep earlier layers")
+    command.add_argument("--from", dest="first_layer", choices=FIRST_STEPS, default=BRONZE, help="keep earlier layers")
     command.add_argument("--resume", action="store_true", help="keep what an interrupted refresh had finished")
     command.add_argument("--strict", action="store_true", help="stop if a check fails")
-    command.add_argument("--samples", action="store_true", help="store offending rows of the checks that fail")
+    switch = partial(command.add_argument, action=argparse.BooleanOptionalAction)
+    switch("--samples", default=True, help="find, store and show offending rows of the checks that fail")
+    switch("--quiet", default=False, help="show no previews, profiles or offending rows")
 
-    add("check", check).add_argument("layer", choices=[SILVER, GOLD])
+    command = add("check", check)
+    command.add_argument("layer", choices=[SILVER, GOLD])
+    command.add_argument("--rows", type=int, help="show only so many rows of each finding (default: all)")
+    command.add_argument("--output", help="write the findings as Parquet to this new folder instead")
 
     command = add("preview", preview)
     command.add_argument("layer", choices=LAYER_TABLES)
@@ -188,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("feed", type=Feed, choices=list(MERGES))
     command.add_argument("deliveries")
 
+    add("erase", erase).add_argument("cutoff", type=date.fromisoformat, help="an ISO day")
+
     every = "keep running at this interval, such as '5 minutes' (default: stop when caught up)"
     command = add("ingest", ingest)
     command.add_argument("feed", type=Feed, choices=list(Feed))
@@ -202,7 +240,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add("run", run)
     command.add_argument("job", choices=JOBS, metavar="job")
     command.add_argument("folder")
-    command.add_argument("--output", help="a folder that does not exist yet")
+    command.add_argument("--rows", type=int, default=SHOWN_RESULT_ROWS, help="0 shows all (default: %(default)s)")
+    command.add_argument("--output", help="write the whole result to this new folder instead")
 
     add("jobs", list_jobs)
     return parser

@@ -23,7 +23,7 @@ def create_registry(store: ParquetStore, customers: DataFrame) -> None:
 
 def extend_registry(store: ParquetStore, deliveries: DataFrame) -> None:
     """Give unknown ids the next free keys, in the order in which they first arrived."""
-    registry = store.read_for_update(GOLD, REGISTRY)
+    registry = store.read(GOLD, REGISTRY)
     next_key = registry.count() + 1
     issued = _issue_keys(_first_deliveries(deliveries).join(registry, "customer_id", "left_anti"), next_key)
     if not issued.isEmpty():

@@ -39,7 +39,7 @@ def release_sales(store: ParquetStore, customer_deliveries: DataFrame, product_d
         "sls_cust_id": customer_deliveries.select("cst_id", INGESTED_AT),
         "sls_prd_key": product_deliveries.select(product_number(F.col("prd_key")), INGESTED_AT),
     }
-    lines = held = store.read_for_update(SILVER, HELD_SALES)
+    lines = held = store.read(SILVER, HELD_SALES)
     for key, status in STATUS_OF.items():
         arrivals = delivered[key].toDF(key, "arrival").groupBy(key).agg(F.min("arrival").alias("arrival"))
         awaited = F.when(F.col(status) == MISSING, F.col("arrival"))

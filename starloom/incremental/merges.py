@@ -1,118 +1,88 @@
 """Merging deliveries into stored silver tables, with the same result as a full rebuild.
 
-Each merge first works out which keys really change. It writes nothing if none does, and otherwise
-recomputes only the rows of those keys.
+Each merge first works out which keys really change. It writes nothing if none does, and otherwise rewrites only
+the buckets or months that hold those keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_start
-from starloom.operators.changes import upsert
+from starloom.incremental.tables import DELIVERED_AT, BucketedTable, MonthlyTable, with_delivery_time
 from starloom.operators.lookup import flag_listed, lookup
 from starloom.plans import silver
 from starloom.sources.feeds import INGESTED_AT, Feed
 from starloom.sources.scratch import materialise
 from starloom.sources.stores import SILVER, ParquetStore
 
-# The delivery that a stored row came with; null for rows of the full export.
-DELIVERED_AT = "delivered_at"
-ORDER_MONTH = "order_month"
-MONTH_SLICES = 4
+
+def customer_table(store: ParquetStore) -> BucketedTable:
+    """Silver customers in the layout that merges work on."""
+    return BucketedTable(store, SILVER, Feed.CUSTOMERS, "cst_id")
+
+
+def product_table(store: ParquetStore) -> BucketedTable:
+    """Silver products in the layout that merges work on. A bucket holds whole histories."""
+    return BucketedTable(store, SILVER, Feed.PRODUCTS, "prd_key")
+
+
+def sales_table(store: ParquetStore) -> MonthlyTable:
+    """Silver sales in the layout that merges work on."""
+    return MonthlyTable(store, SILVER, Feed.SALES, "sls_ord_num", "sls_order_dt")
 
 
 def merge_customer_records(store: ParquetStore, deliveries: DataFrame, run_time: datetime) -> None:
     """Add unknown customers, and replace known ones by records that take precedence. Arrival never decides."""
-    stored = store.read_for_update(SILVER, Feed.CUSTOMERS)
-    precedence = F.struct(*silver.CUSTOMER_PRECEDENCE)
-    winners = materialise(
+    table, precedence = customer_table(store), F.struct(*silver.CUSTOMER_PRECEDENCE)
+    stored = table.read(table.buckets_of(deliveries))
+    winners = (
         silver.cleanse(Feed.CUSTOMERS, deliveries, run_time)
         .join(stored.select("cst_id", precedence.alias("held")), "cst_id", "left")
         .filter(F.col("held").isNull() | (precedence > F.col("held")))
         .drop("held")
     )
-    if not winners.isEmpty():
-        store.rewrite(SILVER, Feed.CUSTOMERS, upsert(stored, winners, "cst_id"))
+    table.upsert(materialise(winners))
 
 
 def merge_product_versions(store: ParquetStore, deliveries: DataFrame, run_time: datetime) -> None:
     """Replace each version id's rows with those of its latest delivery, and repair the histories it touches."""
-    stored = _with_delivery_time(store.read_for_update(SILVER, Feed.PRODUCTS))
-    superseded = _superseded_keys(stored, deliveries, "prd_id")
-    if superseded.isEmpty():
-        return
-    incoming = silver.stamp_audit(silver.standardise_products(_latest_rows(deliveries, superseded)), run_time)
-    flagged = flag_listed(stored, superseded.select("prd_id"), "replaced")
+    table = product_table(store)
+    located = with_delivery_time(table.read()).select("prd_id", "prd_key", DELIVERED_AT)
+    withdrawn, latest = _supersede(located, deliveries, "prd_id")
+    incoming = materialise(silver.stamp_audit(silver.standardise_products(latest), run_time))
 
     # A correction may move a version to another product, which changes the history that it leaves too.
-    touched = flagged.filter("replaced").select("prd_key").union(incoming.select("prd_key")).distinct()
-    versions = flagged.filter("NOT replaced").drop("replaced").unionByName(incoming)
-    versions = flag_listed(versions, materialise(touched), "touched", probe=stored)
-    stale = F.col("touched") | F.col("prd_key").isNull()
-    repaired = silver.close_product_histories(versions.filter(stale))
-    store.rewrite(SILVER, Feed.PRODUCTS, versions.filter(~stale).unionByName(repaired).drop("touched"))
-
-
-def store_sales_by_month(store: ParquetStore, sales: DataFrame) -> None:
-    """Replace the silver sales table in the layout that merges work on: one partition per order month."""
-    store.replace(SILVER, Feed.SALES, _gathered(_by_month(sales)), partition_by=ORDER_MONTH)
+    if buckets := table.buckets_of(withdrawn.select("prd_key").union(incoming.select("prd_key"))):
+        stored = with_delivery_time(table.read(buckets))
+        flagged = flag_listed(stored, withdrawn.select("prd_id").distinct(), "replaced")
+        versions = flagged.filter("NOT replaced").drop("replaced").unionByName(incoming)
+        table.rewrite(buckets, silver.close_product_histories(versions))
 
 
 def merge_sales_orders(store: ParquetStore, deliveries: DataFrame, run_time: datetime) -> None:
-    """Replace each order's lines with those of its latest delivery, rewriting only the months that change.
-
-    A table as a full refresh leaves it is first divided by month.
-    """
-    stored = store.read_for_update(SILVER, Feed.SALES)
-    if ORDER_MONTH not in stored.columns:
-        store.rewrite(SILVER, Feed.SALES, _gathered(_by_month(stored)), ORDER_MONTH)
-        stored = store.read(SILVER, Feed.SALES)
-    superseded = _superseded_keys(stored, deliveries, "sls_ord_num")
-    if superseded.isEmpty():
-        return
-    incoming = _by_month(silver.stamp_audit(silver.cleanse_sales(_latest_rows(deliveries, superseded)), run_time))
-    orders, month = superseded.select("sls_ord_num"), F.col(ORDER_MONTH)
-
-    withdrawn = flag_listed(stored, orders, "replaced").filter("replaced")
-    months = [row[0] for row in withdrawn.select(month).union(incoming.select(month)).distinct().collect()]
-    in_months = month.isin([day for day in months if day]) | (month.isNull() & F.lit(None in months))
-    kept = flag_listed(stored.filter(in_months), orders, "replaced").filter("NOT replaced").drop("replaced")
-    store.rewrite(SILVER, Feed.SALES, kept.unionByName(_gathered(incoming)), ORDER_MONTH, months)
-
-
-def _superseded_keys(stored: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that have a later delivery than the stored one, with its time as ``latest``."""
-    applied = stored.filter(F.col(DELIVERED_AT).isNotNull()).select(key, DELIVERED_AT)
-    return materialise(
-        deliveries.select(key, INGESTED_AT)
-        .unionByName(applied, allowMissingColumns=True)
-        .filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(INGESTED_AT).alias("latest"), F.max(DELIVERED_AT).alias("applied"))
-        .filter(F.col("applied").isNull() | (F.col("latest") > F.col("applied")))
-        .drop("applied")
-    )
-
-
-def _latest_rows(deliveries: DataFrame, superseded: DataFrame) -> DataFrame:
-    dated = lookup(deliveries, superseded, superseded.columns[0], few_matches=True)
-    latest = dated.filter(F.col(INGESTED_AT) == F.col("latest"))
-    return latest.select(deliveries.columns).withColumnRenamed(INGESTED_AT, DELIVERED_AT)
-
+    """Replace each order's lines with those of its latest delivery, rewriting only the months that change."""
+    merge_orders(sales_table(store), deliveries, lambda lines: silver.stamp_audit(lines, run_time))
 
-def _with_delivery_time(rows: DataFrame) -> DataFrame:
-    return rows if DELIVERED_AT in rows.columns else rows.withColumn(DELIVERED_AT, F.lit(None).cast("timestamp"))
 
+def merge_orders(table: MonthlyTable, deliveries: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge raw sales deliveries into any table of lines. ``finish`` gives cleansed lines the table's columns."""
+    index = table.index().withColumnRenamed(table.order, "sls_ord_num")
+    withdrawn, latest = _supersede(index, deliveries, "sls_ord_num")
+    incoming = materialise(finish(silver.cleanse_sales(latest)))
+    if not incoming.isEmpty():
+        table.replace_orders(withdrawn.withColumnRenamed("sls_ord_num", table.order), incoming)
 
-def _by_month(sales: DataFrame) -> DataFrame:
-    return _with_delivery_time(sales).withColumn(ORDER_MONTH, month_start(F.col("sls_order_dt")))
 
+def _supersede(stored: DataFrame, deliveries: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """For the non-null keys that have a later delivery than the stored one: their stored and their latest rows."""
+    latest = materialise(deliveries.dropna(subset=key).groupBy(key).agg(F.max(INGESTED_AT).alias("latest")))
+    met = materialise(stored.join(latest, key))
+    settled = met.filter(F.col(DELIVERED_AT) >= F.col("latest")).select(key).distinct()
 
-def _gathered(sales: DataFrame) -> DataFrame:
-    """Bring each month's lines together in a few slices, to avoid tiny files. Spark splits large slices further."""
-    sliced = sales.withColumn("slice", F.spark_partition_id() % MONTH_SLICES)
-    return sliced.hint("rebalance", ORDER_MONTH, "slice").drop("slice")
+    newest = lookup(deliveries, latest, key, few_matches=True).filter(F.col(INGESTED_AT) == F.col("latest"))
+    incoming = newest.join(settled, key, "left_anti").select(deliveries.columns)
+    return met.join(settled, key, "left_anti"), incoming.withColumnRenamed(INGESTED_AT, DELIVERED_AT)

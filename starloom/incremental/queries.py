@@ -2,47 +2,90 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.incremental import history, key_registry, late_dimensions, merges
+from starloom.incremental import change_feed, erasure, history, key_registry, late_dimensions, merges
+from starloom.incremental.runs import LoggedWarehouse
+from starloom.incremental.star import LastingStar
+from starloom.incremental.tables import DELIVERED_AT, ORDER_MONTH
 from starloom.operators.changes import compare_snapshots
-from starloom.plans.gold import dim_customers
+from starloom.plans.gold import FACT_COLUMNS, dim_customers, wide_sales
+from starloom.plans.refresh import refresh_warehouse
 from starloom.plans.silver import CREATED_AT, cleanse_customers
-from starloom.plans.warehouse import Export
+from starloom.plans.warehouse import DELIVERY_TABLES, Export
 from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
-from starloom.sources.stores import SILVER, ParquetStore
+from starloom.sources.stores import GOLD, SILVER, ParquetStore
+
+# Personal data is kept for this many whole calendar years after a customer was last active.
+RETENTION_YEARS = 3
 
 
 def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the customer deliveries into stored silver, and say how each customer compares with before."""
     export, store = Export(spark, folder), ParquetStore.temporary(spark)
     before = export.silver(Feed.CUSTOMERS)
-    store.replace(SILVER, Feed.CUSTOMERS, before)
+    merges.customer_table(store).create(before)
     for deliveries in export.delivery_runs(Feed.CUSTOMERS):
         merges.merge_customer_records(store, deliveries, export.run_time)
-    after = store.read(SILVER, Feed.CUSTOMERS).drop(CREATED_AT)
+    after = merges.customer_table(store).read().drop(CREATED_AT)
     return compare_snapshots(before, after, "cst_id", after.columns).select("new.*", "change_type")
 
 
 def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert new, backdated and corrected product versions into stored silver, and repair their ranges."""
     export, store = Export(spark, folder), ParquetStore.temporary(spark)
-    store.replace(SILVER, Feed.PRODUCTS, export.silver(Feed.PRODUCTS))
+    merges.product_table(store).create(export.silver(Feed.PRODUCTS))
     for deliveries in export.delivery_runs(Feed.PRODUCTS):
         merges.merge_product_versions(store, deliveries, export.run_time)
-    return store.read(SILVER, Feed.PRODUCTS).drop(CREATED_AT, merges.DELIVERED_AT)
+    return merges.product_table(store).read().drop(CREATED_AT, DELIVERED_AT)
 
 
 def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new and resent orders into silver sales that are stored by order month."""
     export, store = Export(spark, folder), ParquetStore.temporary(spark)
-    merges.store_sales_by_month(store, export.silver(Feed.SALES))
+    merges.sales_table(store).create(export.silver(Feed.SALES))
     for deliveries in export.delivery_runs(Feed.SALES):
         merges.merge_sales_orders(store, deliveries, export.run_time)
-    return store.read(SILVER, Feed.SALES).select(*Feed.SALES.columns, merges.ORDER_MONTH, merges.DELIVERED_AT)
+    return store.read(SILVER, Feed.SALES).select(*Feed.SALES.columns, ORDER_MONTH, DELIVERED_AT)
+
+
+def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the deliveries to a stored star whose keys are never renumbered, and read its fact back."""
+    export, star = Export(spark, folder), LastingStar(ParquetStore.temporary(spark))
+    star.create(export.silver)
+    for deliveries in _delivery_runs(export):
+        star.update(deliveries, export.silver)
+    wide = wide_sales(star.store.layer(GOLD), DELIVERED_AT)
+    return wide.select(*FACT_COLUMNS, "customer_id", "product_number", DELIVERED_AT)
+
+
+def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a warehouse, carry the deliveries through all its layers, and return the log of these runs."""
+    export = Export(spark, folder)
+    warehouse = LoggedWarehouse(ParquetStore.temporary(spark), export.land_tables())
+    warehouse.load(1, export.run_time)
+    for run_no, deliveries in enumerate(_delivery_runs(export), 2):
+        warehouse.update(run_no, export.run_time, deliveries, export.folder)
+    return warehouse.log()
+
+
+def sales_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales lines that each delivery really added or withdrew, to trace restated revenue."""
+    export = Export(spark, folder)
+    changes = change_feed.line_changes(export.raw(Feed.SALES), export.deliveries(Feed.SALES))
+    return ParquetStore.temporary(spark).publish(SILVER, change_feed.SALES_CHANGES, changes)
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a warehouse, erase the names and birthdates of long-inactive customers, and list what is left."""
+    export, store = Export(spark, folder), ParquetStore.temporary(spark)
+    refresh_warehouse(store, export.land_tables(), export.run_time)
+    erasure.erase_inactive(store, date(export.today.year - RETENTION_YEARS, 1, 1))
+    return erasure.personal_data(store)
 
 
 def stable_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +125,7 @@ def dim_customers_diff(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = export.raw(Feed.CUSTOMERS), export.all_records(Feed.CUSTOMERS)
     builds = [partial(dim_customers, cleanse_customers(records), *erp) for records in snapshots]
     return history.dimension_changes(*run_concurrently(spark, builds))
+
+
+def _delivery_runs(export: Export) -> list[dict[Feed, DataFrame]]:
+    return [dict(zip(DELIVERY_TABLES, run)) for run in zip(*map(export.delivery_runs, DELIVERY_TABLES))]

@@ -1,4 +1,4 @@
-"""Comparing and updating snapshots that hold one row per key."""
+"""Comparing snapshots that hold one row per key."""
 
 from __future__ import annotations
 
@@ -29,8 +29,3 @@ def compare_snapshots(old: DataFrame, new: DataFrame, key: str, compared: Sequen
         .withColumn("changed_columns", changed)
         .withColumn("change_type", change_type)
     )
-
-
-def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The snapshot with each changed key's row replaced and each new key's row added."""
-    return stored.join(changes, key, "left_anti").select(stored.columns).unionByName(changes)

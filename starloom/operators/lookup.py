@@ -83,25 +83,33 @@ def flag_dangling(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     """Add ``<key>_dangles`` for each foreign key: whether it is null or absent from its parent.
 
     ``parents`` maps each key column to a one-column frame of the values that exist. Only distinct keys
-    are compared with the parent. The absent ones are usually few enough to broadcast, so the rows
-    themselves are not shuffled however large the parent is.
+    are compared with the parent. The absent ones are usually none, or few enough to broadcast, so the
+    rows themselves are not shuffled however large the parent is.
     """
     absent = [
-        rows.select(key).distinct().join(parent.toDF(key).distinct(), key, "left_anti")
+        rows.select(key).dropna().distinct().join(parent.toDF(key).distinct(), key, "left_anti")
         for key, parent in parents.items()
     ]
     flagged = rows
     for key, values in zip(parents, materialise_all(*absent)):
         flag = f"{key}_dangles"
-        flagged = flag_listed(flagged, values, flag, probe=rows)
-        flagged = flagged.withColumn(flag, F.col(flag) | F.col(key).isNull())
+        if values.isEmpty():
+            flagged = flagged.withColumn(flag, F.col(key).isNull())
+        else:
+            flagged = flag_listed(flagged, values, flag, probe=rows)
+            flagged = flagged.withColumn(flag, F.col(flag) | F.col(key).isNull())
     return flagged
 
 
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(table) <= threshold
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size: that of its files if it is stored."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:

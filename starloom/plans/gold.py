@@ -22,6 +22,8 @@ DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES = "dim_customers", "dim_products", "fact
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)
 GOLD_TABLES = (*DIMENSIONS, FACT_SALES)
 SURROGATE_KEYS = {DIM_CUSTOMERS: "customer_key", DIM_PRODUCTS: "product_key"}
+# What each dimension's natural key is called in a sales line and in the dimension.
+NATURAL_KEYS = {DIM_CUSTOMERS: ("sls_cust_id", "customer_id"), DIM_PRODUCTS: ("sls_prd_key", "product_number")}
 
 # The columns of each gold table in order, with the column that each is taken from.
 CUSTOMER_COLUMNS = {
@@ -84,11 +86,15 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def match_dimensions(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Silver sales lines under their gold names, with the dimension rows that their natural keys match.
 
-    A line without a match stays, with nulls. A line always meets the current version of its product.
+    A line without a match stays, with nulls. A line always meets the current version of its product. A filter
+    on the result's sales columns reaches the scan of the lines.
     """
-    matched = lookup(sales, products.withColumn("sls_prd_key", F.col("product_number")), "sls_prd_key")
-    matched = lookup(matched, customers.withColumn("sls_cust_id", F.col("customer_id")), "sls_cust_id", probe=sales)
-    return matched.withColumnsRenamed({source: name for name, source in FACT_COLUMNS.items()})
+    matched = sales.withColumn("position", row_position(sales))
+    for name, rows in ((DIM_PRODUCTS, products), (DIM_CUSTOMERS, customers)):
+        in_sales, in_dimension = NATURAL_KEYS[name]
+        partners = rows.withColumn(in_sales, F.col(in_dimension))
+        matched = lookup(matched, partners, in_sales, probe=sales, spread_by="position")
+    return matched.drop("position").withColumnsRenamed({source: name for name, source in FACT_COLUMNS.items()})
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
@@ -98,8 +104,8 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *car
     return match_dimensions(sales, customer_keys, product_keys).select(*FACT_COLUMNS, *carried)
 
 
-def wide_sales(star: Tables) -> DataFrame:
-    """Each fact row followed by the attributes of its customer and its product, for reporting.
+def wide_sales(star: Tables, *carried: str) -> DataFrame:
+    """Each fact row followed by the attributes of its customer and its product, and its ``carried`` columns.
 
     A filter on the result's fact columns reaches the scan of the stored fact.
     """
@@ -107,7 +113,7 @@ def wide_sales(star: Tables) -> DataFrame:
     wide = fact.withColumn("position", row_position(fact))
     for name, key in SURROGATE_KEYS.items():
         wide = lookup(wide, star(name), key, few_matches=True, probe=fact, spread_by="position")
-    return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
+    return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, *carried)
 
 
 def dimension(name: str, silver: Tables) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from starloom.plans.warehouse import Export, open_warehouse
 from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
 from starloom.sources.jdbc import JdbcSettings, JdbcStore
-from starloom.sources.scratch import materialise_all, scratch_folder
+from starloom.sources.scratch import materialise_all
 from starloom.sources.stores import BRONZE, GOLD, PREVIEW_ROWS, SILVER, CatalogStore, ParquetStore, TableStore
 
 PREVIEW_COLUMNS = ("layer", "table_name", "row_no", "content")
@@ -152,7 +151,7 @@ def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_publish_star(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star as tables of the session's catalog, and read it back by their SQL names."""
-    store = CatalogStore(spark, scratch_folder(spark, "warehouse"), prefix=f"trial_{uuid4().hex}_")
+    store = CatalogStore.configured(spark)
     gold.build_gold(store, Export(spark, folder).silver)
     return gold.wide_sales(store.layer(GOLD))
 

@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import as_utc
+from starloom.incremental.deliveries import replay_deliveries
 from starloom.operators.frames import union_all
 from starloom.operators.profiling import row_count
 from starloom.plans.bronze import load_bronze
-from starloom.plans.gold import GOLD_TABLES, build_dimensions, build_fact
+from starloom.plans.gold import DIMENSIONS, GOLD_TABLES, build_dimensions, build_fact
 from starloom.plans.silver import build_silver
 from starloom.quality.checks import Suite
 from starloom.quality.suites import gold_suite, silver_suite, value_profiles
@@ -41,7 +42,23 @@ class Step(StrEnum):
     GOLD_CHECKS = auto()
 
 
-FIRST_STEPS = {BRONZE: Step.BRONZE_TABLES, SILVER: Step.SILVER_TABLES, GOLD: Step.DIMENSIONS}
+# Where a refresh can start. From CHECKS on, it keeps the silver tables but profiles and checks them anew.
+CHECKS = "checks"
+FIRST_STEPS = {
+    BRONZE: Step.BRONZE_TABLES,
+    SILVER: Step.SILVER_TABLES,
+    CHECKS: Step.SILVER_PROFILES,
+    GOLD: Step.DIMENSIONS,
+}
+# The tables of which a few rows are shown after each step.
+PREVIEWS = {
+    Step.BRONZE_TABLES: [(BRONZE, feed) for feed in Feed],
+    Step.SILVER_TABLES: [(SILVER, feed) for feed in Feed],
+    Step.DIMENSIONS: [(GOLD, name) for name in DIMENSIONS],
+}
+
+# Takes a title and rows, and presents them to whoever runs the refresh.
+Display = Callable[[str, DataFrame], None]
 
 
 class QualityError(RuntimeError):
@@ -67,6 +84,12 @@ class Progress:
         """Replace the store's record."""
         store.save_state(PROGRESS, asdict(self))
 
+    @classmethod
+    def has_finished(cls, store: TableStore, step: Step) -> bool:
+        """Whether the tables of this step are whole: the store's latest refresh has built or kept them."""
+        progress = cls.load(store)
+        return progress is not None and step in progress.finished
+
     def can_resume(self, paths: dict[str, str], run_time: datetime | None) -> bool:
         """Whether this is an unfinished refresh from the same paths, at the same run time if one is given."""
         same_time = run_time is None or as_utc(run_time).isoformat() == self.run_time
@@ -82,6 +105,7 @@ def refresh_warehouse(
     resume: bool = False,
     strict: bool = False,
     samples: bool = False,
+    display: Display | None = None,
 ) -> DataFrame:
     """Replace all 15 tables from the six feeds, and return their stored row counts.
 
@@ -95,6 +119,7 @@ def refresh_warehouse(
             The files must not have changed since.
         strict: raise ``QualityError`` after a suite with a failed check, instead of only reporting it.
         samples: also store offending rows in ``audit.silver_samples`` and ``audit.gold_samples``.
+        display: is shown the value profiles, the stored offending rows, and a few rows of each table but the fact.
     """
     if sorted(source.feed for source in sources) != sorted(Feed):
         raise ValueError(f"a refresh needs exactly one source for each of {', '.join(Feed)}")
@@ -106,7 +131,7 @@ def refresh_warehouse(
         started = as_utc(run_time or datetime.now(UTC))
         progress = Progress(started.isoformat(), paths, _steps_before(first_layer, previous))
 
-    report = partial(report_checks, store, strict=strict, samples=samples)
+    report = partial(report_checks, store, strict=strict, samples=samples, display=display)
     steps = _steps(store, sources, datetime.fromisoformat(progress.run_time), report)
     for name, step in steps.items():
         if name not in progress.finished:
@@ -114,6 +139,8 @@ def refresh_warehouse(
             log.info("refreshing %s", name)
             step()
             progress.finished.append(name)
+        if display:
+            _display_step(store, name, display)
     progress.complete = True
     progress.save(store)
     return table_counts(store)
@@ -128,15 +155,26 @@ def table_counts(store: TableStore) -> DataFrame:
     )
 
 
-def report_checks(store: TableStore, suite: Suite, *, strict: bool = False, samples: bool = False) -> None:
+def print_rows(title: str, rows: DataFrame, limit: int | None = None) -> None:
+    """A ``Display`` that prints all rows, or the first ``limit``, in full width."""
+    print(title)
+    rows.show(limit or max(rows.count(), 1), truncate=False)
+
+
+def report_checks(
+    store: TableStore, suite: Suite, *, strict: bool = False, samples: bool = False, display: Display | None = None
+) -> None:
     """Run every check of a suite, store the report and log each verdict."""
-    verdicts = store.publish(AUDIT, f"{suite.layer}_checks", suite.report()).collect()
+    report = store.publish(AUDIT, f"{suite.layer}_checks", suite.report())
+    verdicts = report.collect()
     for verdict in verdicts:
         level, outcome = (logging.INFO, "passed") if verdict.passed else (logging.WARNING, "failed")
         log.log(level, "%s check %s %s: %d violations", suite.layer, verdict.check_name, outcome, verdict.violations)
-    if samples:
-        store.publish(AUDIT, f"{suite.layer}_samples", suite.samples())
     failed = sorted(verdict.check_name for verdict in verdicts if not verdict.passed)
+    if samples:
+        offending = store.publish(AUDIT, f"{suite.layer}_samples", suite.samples(report=report))
+        if display and failed:
+            display(f"offending {suite.layer} rows", offending.orderBy("check_name", "sample_no"))
     if strict and failed:
         raise QualityError(f"{suite.layer} checks failed: {', '.join(failed)}")
 
@@ -145,19 +183,30 @@ def _steps_before(layer: str, previous: Progress | None) -> list[str]:
     """The steps that a refresh from this layer skips, provided that none of them was left half done."""
     steps = list(Step)
     skipped = steps[: steps.index(FIRST_STEPS[layer])]
-    for earlier, step in FIRST_STEPS.items():
-        if previous and step in skipped and step not in previous.finished:
+    for earlier in (BRONZE, SILVER):
+        if previous and FIRST_STEPS[earlier] in set(skipped).difference(previous.finished):
             raise RuntimeError(f"the last refresh did not finish the {earlier} tables, so they cannot be kept")
     return skipped
 
 
+def _display_step(store: TableStore, step: Step, display: Display) -> None:
+    for layer, name in PREVIEWS.get(step, []):
+        display(f"{layer}.{name}", store.preview(layer, name))
+    if step is Step.SILVER_PROFILES and store.exists(AUDIT, "silver_profiles"):
+        display("value profiles", store.read(AUDIT, "silver_profiles").orderBy("column_name", "column_value"))
+
+
 def _steps(
     store: TableStore, sources: Sequence[CsvSource], run_time: datetime, report: Callable[[Suite], None]
 ) -> dict[Step, Callable[[], object]]:
+    def rebuild_silver() -> None:
+        build_silver(store, run_time)
+        replay_deliveries(store, run_time)
+
     silver = store.layer(SILVER)
     return {
         Step.BRONZE_TABLES: lambda: load_bronze(store, sources, run_time),
-        Step.SILVER_TABLES: lambda: build_silver(store, run_time),
+        Step.SILVER_TABLES: rebuild_silver,
         Step.SILVER_PROFILES: lambda: store.publish(AUDIT, "silver_profiles", value_profiles(silver)),
         Step.SILVER_CHECKS: lambda: report(silver_suite(silver, run_time.date())),
         Step.DIMENSIONS: lambda: build_dimensions(store, silver),

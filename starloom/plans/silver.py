@@ -14,6 +14,7 @@ from starloom.functions.dates import as_utc, date_from_number, null_after
 from starloom.functions.text import decode, remove_separators, respell, strip_prefix
 from starloom.operators.latest import keep_latest
 from starloom.operators.validity import close_ranges
+from starloom.plans.bronze import is_delivered
 from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
 from starloom.sources.stores import BRONZE, SILVER, TableStore
@@ -51,6 +52,11 @@ PRODUCT_TIES = ("prd_id", "prd_nm", "prd_cost", "prd_line", "cat_id")
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
+def silver_columns(feed: Feed) -> list[str]:
+    """The columns of a feed's silver table. Merges store some more for their own use."""
+    return [*feed.columns, *(["cat_id"] if feed is Feed.PRODUCTS else []), CREATED_AT]
+
+
 def decoded(name: str) -> Column:
     """The coded column of this name, spelled out."""
     return DECODERS[name](F.col(name)).alias(name)
@@ -118,10 +124,15 @@ def cleanse_sales(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("sls_ord_num").isNotNull()).withColumns(sales_repairs())
 
 
+def erp_customer_number(key: Column) -> Column:
+    """The CRM's form of a customer number from the ERP's demographics."""
+    return strip_prefix(key, ERP_CUSTOMER_PREFIX, ERP_CUSTOMER_WIDTH)
+
+
 def cleanse_demographics(raw: DataFrame, today: date) -> DataFrame:
     """Every row under the CRM's customer number, without birthdates that lie in the future."""
     return raw.select(
-        strip_prefix(F.col("cid"), ERP_CUSTOMER_PREFIX, ERP_CUSTOMER_WIDTH).alias("cid"),
+        erp_customer_number(F.col("cid")).alias("cid"),
         null_after(F.col("bdate"), today).alias("bdate"),
         decoded("gen"),
     )
@@ -151,10 +162,10 @@ def cleanse(feed: Feed, bronze: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def build_silver(store: TableStore, run_time: datetime, feeds: Iterable[Feed] = Feed) -> None:
-    """Replace the silver table of each feed from its stored bronze table."""
+    """Replace the silver table of each feed from its stored bronze table. Deliveries are left to the merges."""
 
     def build(feed: Feed) -> None:
-        store.replace(SILVER, feed, cleanse(feed, store.read(BRONZE, feed), run_time))
+        store.replace(SILVER, feed, cleanse(feed, store.read(BRONZE, feed).filter(~is_delivered()), run_time))
 
     store.create_layer(SILVER)
     run_concurrently(store.spark, [partial(build, feed) for feed in feeds])

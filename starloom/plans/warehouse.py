@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.dates import as_utc
 from starloom.plans import gold
 from starloom.plans.refresh import Progress
-from starloom.plans.silver import cleanse
+from starloom.plans.silver import cleanse, silver_columns
 from starloom.session import run_concurrently
 from starloom.sources.csv_files import CsvSource, export_feed, restore_files
 from starloom.sources.feeds import INGESTED_AT, Feed
@@ -82,7 +82,7 @@ class StoredWarehouse(Warehouse):
         return self.store.read(BRONZE, feed).select(Feed(feed).columns)
 
     def silver(self, feed: str) -> DataFrame:
-        return self.store.read(SILVER, feed)
+        return self.store.read(SILVER, feed).select(silver_columns(Feed(feed)))
 
     def gold(self, name: str) -> DataFrame:
         return self.store.read(GOLD, name)

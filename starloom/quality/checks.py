@@ -41,7 +41,7 @@ class RowCheck(Check):
     """No row may be ``broken``. Each that is counts, and is shown by its ``columns``."""
 
     broken: Column
-    columns: Sequence[str] = ("*",)
+    columns: Sequence[str]
 
     def violations(self, tables: Tables) -> DataFrame:
         return tables(self.table).filter(self.broken).select(*self.columns)
@@ -77,16 +77,17 @@ class KeyCheck(Check):
 
 @dataclass(frozen=True, eq=False)
 class LinkCheck(Check):
-    """Every row must find each of its keys in the table that ``parents`` names for it."""
+    """Every row must find each of its keys in the table that ``parents`` names for it. It is shown by ``columns``."""
 
     parents: Mapping[str, str]
+    columns: Sequence[str]
 
     def flagged(self, tables: Tables) -> DataFrame:
         """All rows, keys first, with ``orphaned`` saying whether any key is null or points nowhere."""
         rows = tables(self.table)
         flagged = flag_dangling(rows, {key: tables(parent).select(key) for key, parent in self.parents.items()})
         orphaned = any_of(F.col(f"{key}_dangles") for key in self.parents)
-        return flagged.select(*dict.fromkeys([*self.parents, *rows.columns]), orphaned.alias("orphaned"))
+        return flagged.select(*dict.fromkeys([*self.parents, *self.columns]), orphaned.alias("orphaned"))
 
     def violations(self, tables: Tables) -> DataFrame:
         return self.flagged(tables).filter("orphaned").drop("orphaned")
@@ -121,8 +122,9 @@ class Suite:
             F.lit(self.layer).alias("layer"), "check_name", "violations", (F.col("violations") == 0).alias("passed")
         )
 
-    def samples(self, size: int = SAMPLE_ROWS) -> DataFrame:
-        """The least ``size`` violations of each failed check as untruncated JSON, beside its full count."""
+    def samples(self, size: int = SAMPLE_ROWS, report: DataFrame | None = None) -> DataFrame:
+        """The least ``size`` violations of each failed check as untruncated JSON, beside its count in ``report``."""
+        report = self.report() if report is None else report
         excerpts = (excerpt(self.violations(name), size).withColumn("check_name", F.lit(name)) for name in self.checks)
-        samples = union_all(excerpts).toDF("sample_no", "offending_row", "check_name").join(self.report(), "check_name")
+        samples = union_all(excerpts).toDF("sample_no", "offending_row", "check_name").join(report, "check_name")
         return samples.select("layer", "check_name", "sample_no", "violations", "offending_row")

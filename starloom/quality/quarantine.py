@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import names_of_true
-from starloom.operators.frames import filter_computed
 from starloom.operators.lookup import flag_dangling
 from starloom.plans.silver import sales_repairs
 from starloom.quality.suites import has_bad_amounts, has_bad_dates
-from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
-from starloom.sources.stores import AUDIT, SILVER, TableStore
+from starloom.sources.stores import AUDIT, SILVER, ParquetStore
 
 ACCEPTED_SALES, QUARANTINED_SALES = "accepted_sales", "quarantined_sales"
 
 
-def screen_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into the accepted ones, cleansed, and the rejected ones, raw and with their reasons.
+def screen_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line cleansed, with whether it is ``accepted``, and if not its raw values and reasons in ``rejected``.
 
-    Lines are judged after cleansing, against the silver customers and products. Each lands on one side.
+    Lines are judged after cleansing, against the silver customers and products.
     """
     parents = {"sls_cust_id": customers.select("cst_id"), "sls_prd_key": products.select("prd_key")}
     reasons = {
@@ -39,15 +35,12 @@ def screen_sales(raw_sales: DataFrame, customers: DataFrame, products: DataFrame
         .withColumn("reasons", names_of_true(reasons))
     )
     sound = F.col("reasons") == ""
-    accepted, rejected = filter_computed(judged, sound), filter_computed(judged, ~sound)
-    return accepted.select(Feed.SALES.columns), rejected.select("raw.*", "reasons")
-
-
-def quarantine_sales(store: TableStore, raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> None:
-    """Replace ``silver.accepted_sales`` and ``audit.quarantined_sales``."""
-    accepted, rejected = screen_sales(raw_sales, customers, products)
-    writes = [
-        partial(store.publish, SILVER, ACCEPTED_SALES, accepted),
-        partial(store.publish, AUDIT, QUARANTINED_SALES, rejected),
-    ]
-    run_concurrently(store.spark, writes)
+    rejected = F.when(~sound, F.col("raw").withField("reasons", F.col("reasons")))
+    return judged.select(*Feed.SALES.columns, sound.alias("accepted"), rejected.alias("rejected"))
+
+
+def quarantine_sales(store: ParquetStore, raw_sales: DataFrame, customers: DataFrame, products: DataFrame) -> None:
+    """Replace ``silver.accepted_sales`` and ``audit.quarantined_sales``, judging each line once."""
+    judged = screen_sales(raw_sales, customers, products)
+    others = store.replace_sifted(SILVER, ACCEPTED_SALES, judged, "accepted", Feed.SALES.columns)
+    store.publish(AUDIT, QUARANTINED_SALES, others.select("rejected.*"))

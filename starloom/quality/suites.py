@@ -12,7 +12,8 @@ from starloom.functions.conditions import any_of
 from starloom.functions.text import is_padded
 from starloom.operators.frames import union_all
 from starloom.operators.profiling import value_counts
-from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SURROGATE_KEYS
+from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_COLUMNS, FACT_SALES, SURROGATE_KEYS
+from starloom.plans.silver import silver_columns
 from starloom.quality.checks import KeyCheck, LinkCheck, RowCheck, Suite, ValueCheck
 from starloom.sources.feeds import Feed
 from starloom.sources.stores import GOLD, SILVER, Tables
@@ -33,7 +34,9 @@ PROFILED_COLUMNS = {
 
 CUSTOMER_ID = KeyCheck("customer_id", Feed.CUSTOMERS, "cst_id")
 DIMENSION_KEYS = [KeyCheck(key, dimension, key, required=False) for dimension, key in SURROGATE_KEYS.items()]
-FACT_LINKS = LinkCheck("fact_orphans", FACT_SALES, {"product_key": DIM_PRODUCTS, "customer_key": DIM_CUSTOMERS})
+FACT_LINKS = LinkCheck(
+    "fact_orphans", FACT_SALES, {"product_key": DIM_PRODUCTS, "customer_key": DIM_CUSTOMERS}, list(FACT_COLUMNS)
+)
 
 
 def has_bad_dates() -> Column:
@@ -48,7 +51,7 @@ def has_bad_amounts(tolerance: float = 0.0) -> Column:
 
 def silver_suite(tables: Tables, today: date, amount_tolerance: float = 0.0) -> Suite:
     """The ten silver checks. By default amounts must add up exactly, even with a derived price."""
-    cost = F.col("prd_cost")
+    cost, ends_before_start = F.col("prd_cost"), F.col("prd_end_dt") < F.col("prd_start_dt")
     implausible_birth = ~F.col("bdate").between(EARLIEST_BIRTHDATE, today)
     padded_category = any_of(is_padded(F.col(name)) for name in ("cat", "subcat", "maintenance"))
     checks = [
@@ -57,11 +60,11 @@ def silver_suite(tables: Tables, today: date, amount_tolerance: float = 0.0) ->
         KeyCheck("product_id", Feed.PRODUCTS, "prd_id"),
         RowCheck("product_spaces", Feed.PRODUCTS, is_padded(F.col("prd_nm")), ["prd_nm"]),
         RowCheck("product_cost", Feed.PRODUCTS, cost.isNull() | (cost < 0), ["prd_cost"]),
-        RowCheck("product_dates", Feed.PRODUCTS, F.col("prd_end_dt") < F.col("prd_start_dt")),
-        RowCheck("sales_dates", Feed.SALES, has_bad_dates()),
+        RowCheck("product_dates", Feed.PRODUCTS, ends_before_start, silver_columns(Feed.PRODUCTS)),
+        RowCheck("sales_dates", Feed.SALES, has_bad_dates(), silver_columns(Feed.SALES)),
         ValueCheck("sales_amounts", Feed.SALES, has_bad_amounts(amount_tolerance), AMOUNT_COLUMNS),
         ValueCheck("birthdates", Feed.DEMOGRAPHICS, implausible_birth, ["bdate"]),
-        RowCheck("category_spaces", Feed.CATEGORIES, padded_category),
+        RowCheck("category_spaces", Feed.CATEGORIES, padded_category, silver_columns(Feed.CATEGORIES)),
     ]
     return Suite(SILVER, checks, tables)
 

@@ -20,6 +20,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def children(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from starloom.operators.frames import union_all
 from starloom.sources.files import SharedPath
 from starloom.sources.scratch import scratch_folder
 
@@ -22,9 +25,8 @@ AUDIT = "audit"
 
 PREVIEW_ROWS = 5
 
-# Spark's names for the folder of a null partition value and for the log of a streamed table's files.
+# Spark's name for the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-STREAM_FILE_LOG = "_spark_metadata"
 
 # The tables of one layer by name, whether they are stored or derived on the fly.
 Tables = Callable[[str], DataFrame]
@@ -62,9 +64,9 @@ class TableStore(ABC):
         self.replace(layer, name, rows)
         return self.read(layer, name)
 
-    def preview(self, layer: str, name: str, count: int = PREVIEW_ROWS) -> DataFrame:
+    def preview(self, layer: str, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:
         """Any few rows of the table, found without scanning all of it."""
-        return self.read(layer, name).limit(count)
+        return self.read(layer, name).limit(rows)
 
     def save_state(self, name: str, state: dict) -> None:
         """Keep a small record, such as the progress of a job, with the tables."""
@@ -112,6 +114,19 @@ class CatalogStore(FileStore):
         super().__init__(spark, location)
         self.prefix = prefix
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> CatalogStore:
+        """The store that ``spark.starloom.catalog.prefix`` and ``spark.starloom.catalog.location`` name.
+
+        By default its files last as long as its tables do: they lie in Spark's warehouse folder, or in scratch
+        space if the catalog ends with the application.
+        """
+        location = spark.conf.get("spark.starloom.catalog.location", None)
+        if not location and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            location = scratch_folder(spark, "warehouse")
+        prefix = spark.conf.get("spark.starloom.catalog.prefix", "starloom_")
+        return cls(spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{prefix}tables", prefix)
+
     def sql_name(self, layer: str, name: str) -> str:
         """The table's name in SQL."""
         return f"{self.prefix}{layer}.{name}"
@@ -132,10 +147,28 @@ class CatalogStore(FileStore):
         rows.write.saveAsTable(self.sql_name(layer, name), "parquet", "overwrite", path=self.path(layer, name))
 
 
+@dataclass
+class Manifest:
+    """Which folders make up a Parquet table. Saving it is what publishes a change.
+
+    Attributes:
+        folders: the number of the copy that holds each subfolder, or under ``""`` the copy that is read whole.
+        stamp: a mark that a job leaves with its change, to tell later that the change was made.
+    """
+
+    schema: dict | None = None
+    folders: dict[str, int] = field(default_factory=lambda: {"": 0})
+    partition_by: str | None = None
+    stamp: int | None = None
+    version: int = 0
+
+
 class ParquetStore(FileStore):
-    """Plain Parquet folders that need no catalog. Incremental and streaming jobs work on this store.
+    """Parquet folders that need no catalog. Incremental and streaming jobs work on this store.
 
-    A table has one writer at a time.
+    A replaced table is the plain folder ``name``. A job cannot overwrite what it is reading, so a rewrite goes to
+    a copy beside it, ``name.1`` or the next that is free, and the table's manifest is then pointed there. Changed
+    rows are thus written once, and a job that dies leaves the table as it was. A table has one writer at a time.
     """
 
     @classmethod
@@ -147,35 +180,53 @@ class ParquetStore(FileStore):
         SharedPath(self.spark, f"{self.location}/{layer}").make_folder()
 
     def exists(self, layer: str, name: str) -> bool:
-        return self._state_file(f"{layer}.{name}.schema").exists()
+        return self.manifest(layer, name).schema is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
-        schema = self.load_state(f"{layer}.{name}.schema")
-        reader = self.spark.read.schema(StructType.fromJson(schema)) if schema else self.spark.read
-        return reader.parquet(self.path(layer, name))
+        manifest = self.manifest(layer, name)
+        if manifest.schema is None:
+            return self.spark.read.parquet(self.path(layer, name))
+        schema, paths = StructType.fromJson(manifest.schema), defaultdict(list)
+        for folder, copy in manifest.folders.items():
+            root = self._copy(layer, name, copy)
+            paths[root].append(f"{root}/{folder}")
+        parts = [self.spark.read.schema(schema).option("basePath", root).parquet(*paths[root]) for root in paths]
+        if not parts:
+            return self.spark.range(0).select([F.lit(None).cast(each.dataType).alias(each.name) for each in schema])
+        return union_all(part.select(schema.names) for part in parts)
+
+    def manifest(self, layer: str, name: str) -> Manifest:
+        """The table's latest manifest. Two files take turns, so a crash while one is written loses only that."""
+        saved = (Manifest(**self.load_state(f"{layer}.{name}.{turn}")) for turn in (0, 1))
+        return max(saved, key=lambda manifest: manifest.version)
 
     def replace(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        # An unfinished rewrite of the old content must never be published over the new one.
-        self._clear_pending(layer, name)
         _overwrite(rows, self.path(layer, name), partition_by)
-        self._save_schema(layer, name, rows.schema)
+        self._publish(layer, name, Manifest(rows.schema.jsonValue(), partition_by=partition_by))
 
     def replace_partition(self, layer: str, name: str, rows: DataFrame, column: str, value: int) -> None:
-        """Make ``rows`` the partition ``column=value``. Writing it again leaves one copy of them."""
+        """Make ``rows`` the partition ``column=value`` of a table that is never rewritten. This may be repeated."""
         _overwrite(rows, f"{self.path(layer, name)}/{column}={value}")
-        self._save_schema(layer, name, StructType(list(rows.schema)).add(column, "long"))
-
-    def append_stream(self, layer: str, name: str, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends each row of a stream to the table exactly once.
-
-        Readers of such a table see only the files in the stream's log, so no batch job may have written it.
-        """
-        file_log = SharedPath(self.spark, f"{self.path(layer, name)}/{STREAM_FILE_LOG}")
-        if self.exists(layer, name) and not file_log.exists():
-            raise FileExistsError(f"{layer}.{name} was written by a batch job, and a stream would hide its rows")
-        file_log.make_folder()
-        self._save_schema(layer, name, rows.schema)
-        return rows.writeStream.format("parquet").option("path", self.path(layer, name))
+        schema = StructType(list(rows.schema)).add(column, "long")
+        self._publish(layer, name, Manifest(schema.jsonValue(), partition_by=column))
+
+    def replace_sifted(self, layer: str, name: str, rows: DataFrame, passes: str, columns: list[str]) -> DataFrame:
+        """In one pass, make the table these ``columns`` of the rows that ``passes`` marks, and return the others."""
+        path, unmarked = self.path(layer, name), rows.drop(passes).schema
+        _overwrite(rows, path, passes)
+        for verdict in ("true", "false"):
+            SharedPath(self.spark, f"{path}/{passes}={verdict}").make_folder()
+        self._publish(layer, name, Manifest(rows.select(columns).schema.jsonValue(), {f"{passes}=true": 0}))
+        return self.spark.read.schema(unmarked).parquet(f"{path}/{passes}=false")
+
+    def append(self, layer: str, name: str, rows: DataFrame, stamp: int | None = None) -> None:
+        """Add rows to an unpartitioned table, all or none. Without a new ``stamp``, the table keeps its last."""
+        manifest = self.manifest(layer, name)
+        folders = manifest.folders if manifest.schema else {}
+        added, copy = f"added-{manifest.version}", folders.get("", 0)
+        _overwrite(rows, f"{self._copy(layer, name, copy)}/{added}")
+        stamp = manifest.stamp if stamp is None else stamp
+        self._publish(layer, name, Manifest(rows.schema.jsonValue(), folders | {added: copy}, stamp=stamp))
 
     def rewrite(
         self,
@@ -183,49 +234,46 @@ class ParquetStore(FileStore):
         name: str,
         rows: DataFrame,
         partition_by: str | None = None,
-        partitions: Iterable[date | int | None] = (),
+        partitions: Iterable[date | int | None] | None = None,
+        stamp: int | None = None,
     ) -> None:
-        """Replace the table, or only the listed ``partitions``, with rows derived from the table itself.
-
-        The rows are staged in full before the table is touched. If the job dies after that, the next
-        ``read_for_update`` finishes the change from the staged copy, so nothing is lost or applied by half.
-        """
-        _overwrite(rows, self._staging(layer, name), partition_by)
-        folders = [f"{partition_by}={NULL_PARTITION if value is None else value}" for value in partitions]
-        change = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "folders": folders}
-        self.save_state(f"{layer}.{name}.pending", change)
-        self._publish_pending(layer, name)
-
-    def read_for_update(self, layer: str, name: str) -> DataFrame:
-        """The whole table, after finishing any rewrite of it that was interrupted."""
-        self._publish_pending(layer, name)
-        return self.read(layer, name)
-
-    def _publish_pending(self, layer: str, name: str) -> None:
-        change = self.load_state(f"{layer}.{name}.pending")
-        if not change:
-            return
-        staging, table = self._staging(layer, name), self.path(layer, name)
-        staged = self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(staging)
-        _overwrite(staged, table, change["partition_by"], scope="dynamic" if change["folders"] else "static")
-        # A dynamic overwrite skips the partitions that have lost all their rows.
-        for folder in change["folders"]:
-            if not SharedPath(self.spark, f"{staging}/{folder}").exists():
-                _overwrite(staged.drop(change["partition_by"]).limit(0), f"{table}/{folder}")
-        self._save_schema(layer, name, staged.schema)
-        self._clear_pending(layer, name)
-
-    def _clear_pending(self, layer: str, name: str) -> None:
-        if self.load_state(f"{layer}.{name}.pending"):
-            self.save_state(f"{layer}.{name}.pending", {})
-
-    def _save_schema(self, layer: str, name: str, schema: StructType) -> None:
-        """The schema saves readers a job, and a partitioned table cannot be read without it while empty."""
-        self.save_state(f"{layer}.{name}.schema", schema.jsonValue())
-
-    def _staging(self, layer: str, name: str) -> str:
-        return f"{self.location}/staging/{layer}/{name}"
-
-
-def _overwrite(rows: DataFrame, path: str, partition_by: str | None = None, scope: str = "static") -> None:
-    rows.write.option("partitionOverwriteMode", scope).parquet(path, "overwrite", partition_by)
+        """Replace the table, or only the listed ``partitions``, with rows that may derive from the table itself."""
+        manifest = self.manifest(layer, name)
+        copy = next(number for number in count() if number not in manifest.folders.values())
+        _overwrite(rows, self._copy(layer, name, copy), partition_by)
+        folders = {"": copy}
+        if partitions is not None:
+            replaced = {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in partitions}
+            before = self._partitions(layer, name, manifest.folders[""]) if "" in manifest.folders else manifest.folders
+            folders = {folder: held for folder, held in before.items() if folder not in replaced}
+            folders |= self._partitions(layer, name, copy)
+        self._publish(layer, name, Manifest(rows.schema.jsonValue(), folders, partition_by, stamp))
+
+    def stamp(self, layer: str, name: str, stamp: int) -> None:
+        """Mark the table as it is."""
+        self._publish(layer, name, replace(self.manifest(layer, name), stamp=stamp))
+
+    def purge(self, layer: str, name: str) -> None:
+        """Overwrite, with no rows, the copies of which the table no longer reads any part."""
+        in_use, nothing = self.manifest(layer, name).folders.values(), self.read(layer, name).limit(0)
+        for copy in count():
+            path = self._copy(layer, name, copy)
+            if not SharedPath(self.spark, path).exists():
+                return
+            if copy not in in_use:
+                _overwrite(nothing, path)
+
+    def _publish(self, layer: str, name: str, manifest: Manifest) -> None:
+        manifest.version = self.manifest(layer, name).version + 1
+        self.save_state(f"{layer}.{name}.{manifest.version % 2}", asdict(manifest))
+
+    def _partitions(self, layer: str, name: str, copy: int) -> dict[str, int]:
+        children = SharedPath(self.spark, self._copy(layer, name, copy)).children()
+        return {child: copy for child in children if "=" in child}
+
+    def _copy(self, layer: str, name: str, copy: int) -> str:
+        return f"{self.path(layer, name)}.{copy}" if copy else self.path(layer, name)
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)

@@ -1,9 +1,10 @@
 """Daily sales totals that stay right while orders arrive late, are resent or are corrected.
 
 Only the latest delivery of an order counts, so a resent order must take its earlier lines back out of the
-totals, which a streaming aggregate cannot do. Two tables with one partition per batch stand in for its
-state: a ledger of what each delivery said about each order and day, and the adjustments that each batch
-made to the days. Both partitions follow from the batch and those before it, so repeating a batch is harmless.
+totals, which a streaming aggregate cannot do. A ledger stands in for its state: what the latest delivery of each
+order adds to each day, in buckets by order. A batch reads and rewrites only the buckets of its own orders, and
+adds the difference to the totals. Each table is stamped with the last batch that it took, so repeating a batch is
+harmless.
 """
 
 from __future__ import annotations
@@ -13,58 +14,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.amounts import total
+from starloom.incremental.tables import BucketedTable
+from starloom.operators.frames import union_all
 from starloom.operators.lookup import lookup
 from starloom.plans.silver import cleanse_sales
 from starloom.sources.feeds import INGESTED_AT
 from starloom.sources.stores import GOLD, SILVER, ParquetStore
-from starloom.streaming.jobs import BATCH
 
-LEDGER, TOUCHED, ADJUSTMENTS = "order_ledger", "order_ledger_touched", "daily_sales_adjustments"
+LEDGER = "order_ledger"
+# Working tables that each batch overwrites: its own entries, and its orders' entries before and after it.
+ARRIVED, BEFORE, AFTER = "order_ledger_arrived", "order_ledger_before", "order_ledger_after"
 DAILY_SALES = "daily_sales"
-MEASURES = ("order_count", "line_count", "quantity", "sales_amount")
+ENTRY_KEY = ("order_number", "order_date", INGESTED_AT)
+MEASURES = ("line_count", "quantity", "sales_amount")
 
 
 def total_by_day(store: ParquetStore, sales: DataFrame) -> DataStreamWriter:
     """Keep ``gold.daily_sales`` from a stream of raw sales lines."""
+    ledger = BucketedTable(store, SILVER, LEDGER, "order_number")
 
     def apply(lines: DataFrame, batch: int) -> None:
-        store.replace_partition(SILVER, LEDGER, _ledger_entries(lines), BATCH, batch)
-        ledger = store.read(SILVER, LEDGER).filter(F.col(BATCH) <= batch)
-        orders = ledger.filter(F.col(BATCH) == batch).select("order_number")
-        touched = store.publish(SILVER, TOUCHED, ledger.join(orders, "order_number", "left_semi"))
-        store.replace_partition(SILVER, ADJUSTMENTS, _adjustments(touched, batch), BATCH, batch)
-        totals = _sum_by_day(store.read(SILVER, ADJUSTMENTS).withColumn("sign", F.lit(1)))
-        store.replace(GOLD, DAILY_SALES, totals.filter(F.col("line_count") > 0))
+        if store.manifest(SILVER, LEDGER).stamp == batch:
+            return
+        arrived = store.publish(SILVER, ARRIVED, _merged(_as_entries(lines)))
+        held = ledger.read(ledger.buckets_of(arrived)) if store.exists(SILVER, LEDGER) else arrived.limit(0)
+        before = store.publish(SILVER, BEFORE, held.join(arrived.select("order_number"), "order_number", "left_semi"))
+        after = store.publish(SILVER, AFTER, _latest_entries(before.unionByName(arrived)))
+        if store.manifest(GOLD, DAILY_SALES).stamp != batch:
+            totals = [store.read(GOLD, DAILY_SALES)] if store.exists(GOLD, DAILY_SALES) else []
+            parts = [*totals, _contributions(after, 1), _contributions(before, -1)]
+            store.rewrite(GOLD, DAILY_SALES, _sum_by_day(union_all(parts)), stamp=batch)
+        ledger.upsert(after, stamp=batch)
 
     return cleanse_sales(sales).writeStream.foreachBatch(apply)
 
 
-def _ledger_entries(lines: DataFrame) -> DataFrame:
-    keys = F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"), INGESTED_AT
-    return lines.groupBy(*keys).agg(
-        F.count("*").alias("line_count"),
-        total("sls_quantity").alias("quantity"),
-        total("sls_sales").alias("sales_amount"),
-    )
-
-
-def _adjustments(entries: DataFrame, batch: int) -> DataFrame:
-    """What the touched orders add to each day now, less what they added before this batch."""
-    delivered = F.col(INGESTED_AT)
-    latest = entries.groupBy("order_number").agg(
-        F.max(delivered).alias("now"), F.max(F.when(F.col(BATCH) < batch, delivered)).alias("before")
-    )
-    counts_now = F.when(delivered == F.col("now"), 1)
-    counted_before = F.when((delivered == F.col("before")) & (F.col(BATCH) < batch), -1)
-    # A delivery may span batches, so an order's entries are merged before the order is counted.
-    order_days = (
-        lookup(entries, latest, "order_number", few_matches=True)
-        .withColumn("sign", F.explode(F.array_compact(F.array(counts_now, counted_before))))
-        .groupBy("order_number", "order_date", "sign")
-        .agg(F.lit(1).alias("order_count"), *(F.sum(name).alias(name) for name in MEASURES[1:]))
-    )
-    return _sum_by_day(order_days)
-
-
-def _sum_by_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_date").agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in MEASURES))
+def _as_entries(lines: DataFrame) -> DataFrame:
+    columns = "sls_ord_num", "sls_order_dt", INGESTED_AT, F.lit(1), "sls_quantity", "sls_sales"
+    return lines.select(*columns).toDF(*ENTRY_KEY, *MEASURES)
+
+
+def _merged(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*ENTRY_KEY).agg(*(total(name).alias(name) for name in MEASURES))
+
+
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    """One entry for each order and day of its latest delivery, which may have come in several batches."""
+    latest = entries.groupBy("order_number").agg(F.max(INGESTED_AT).alias("latest"))
+    dated = lookup(entries, latest, "order_number", few_matches=True)
+    return _merged(dated.filter(F.col(INGESTED_AT) == F.col("latest")))
+
+
+def _contributions(entries: DataFrame, sign: int) -> DataFrame:
+    measures = ((F.col(name) * sign).alias(name) for name in MEASURES)
+    return entries.select("order_date", F.lit(sign).alias("order_count"), *measures)
+
+
+def _sum_by_day(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("order_count", *MEASURES))
+    return parts.groupBy("order_date").agg(*sums).filter(F.col("line_count") > 0)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.conditions import differs
-from starloom.operators.changes import upsert
-from starloom.plans.bronze import stamp_lineage
+from starloom.functions.literals import array_literal
+from starloom.incremental.tables import BucketedTable
+from starloom.plans.bronze import loaded_files, stamp_lineage
 from starloom.plans.gold import DIMENSIONS, fact_sales
 from starloom.plans.silver import CUSTOMER_PRECEDENCE, cleanse_sales, sales_repairs, standardise_customers
 from starloom.quality.suites import has_bad_amounts, has_bad_dates
@@ -27,8 +28,19 @@ HOURLY_DEFECTS = "hourly_sales_defects"
 
 
 def ingest_files(store: ParquetStore, source: CsvSource) -> DataStreamWriter:
-    """Append each CSV file that lands to the feed's bronze table, stamped with the time it is loaded."""
-    return store.append_stream(BRONZE, source.feed, stamp_lineage(source.read_stream(store.spark), source.path))
+    """Append each CSV file that lands to the feed's bronze table, stamped with the time it is loaded.
+
+    The files that the last full refresh has loaded are passed over, so stop this job while a refresh runs.
+    """
+
+    def append(rows: DataFrame, batch: int) -> None:
+        if store.manifest(BRONZE, source.feed).stamp != batch:
+            listed = F.explode(array_literal(loaded_files(store, source.feed), "string")).alias("file")
+            new_rows = rows.join(rows.sparkSession.range(1, numPartitions=1).select(listed), "file", "left_anti")
+            store.append(BRONZE, source.feed, new_rows.drop("file"), stamp=batch)
+
+    rows = stamp_lineage(source.read_stream(store.spark), source.path)
+    return rows.withColumn("file", F.input_file_name()).writeStream.foreachBatch(append)
 
 
 def log_facts(store: ParquetStore, sales: DataFrame) -> DataStreamWriter:
@@ -41,18 +53,20 @@ def log_facts(store: ParquetStore, sales: DataFrame) -> DataStreamWriter:
     return cleanse_sales(sales).writeStream.foreachBatch(append)
 
 
+def current_customers(store: ParquetStore) -> BucketedTable:
+    """The table that ``track_customers`` keeps."""
+    return BucketedTable(store, SILVER, CURRENT_CUSTOMERS, "cst_id")
+
+
 def track_customers(store: ParquetStore, records: DataFrame) -> DataStreamWriter:
     """Keep ``silver.current_customers``: each customer's winning record, record count and last delivery.
 
-    The state is one row per customer, and a batch emits only the customers that it touched.
+    The state is one row per customer, and a batch rewrites only the buckets of the customers that it touched.
     """
 
     def apply(changes: DataFrame, _: int) -> None:
         # The upsert reads the changes twice, and each read of the batch itself would update the state again.
-        current = store.publish(SILVER, CUSTOMER_CHANGES, changes)
-        if store.exists(SILVER, CURRENT_CUSTOMERS):
-            current = upsert(store.read_for_update(SILVER, CURRENT_CUSTOMERS), current, "cst_id")
-        store.rewrite(SILVER, CURRENT_CUSTOMERS, current)
+        current_customers(store).upsert(store.publish(SILVER, CUSTOMER_CHANGES, changes))
 
     latest = (
         standardise_customers(records)

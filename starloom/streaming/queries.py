@@ -17,7 +17,7 @@ from starloom.plans.warehouse import Export
 from starloom.sources.csv_files import restore_files
 from starloom.sources.feeds import Feed
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.stores import AUDIT, BRONZE, GOLD, SILVER, ParquetStore
+from starloom.sources.stores import AUDIT, BRONZE, GOLD, ParquetStore
 from starloom.streaming import daily_sales, jobs, runner
 
 
@@ -44,7 +44,7 @@ def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each customer's latest cleansed record from a stream of deliveries."""
     store = ParquetStore.temporary(spark)
     _replay(Export(spark, folder), Feed.CUSTOMERS, store, jobs.track_customers)
-    return store.read(SILVER, jobs.CURRENT_CUSTOMERS)
+    return jobs.current_customers(store).read()
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -53,6 +54,26 @@ def test_job_returns_the_rows_of_its_statement(outcomes, odd_export, job):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("job", ["warehouse_incremental_load"])
+def test_the_run_log_describes_the_warehouse_before_and_after_all_deliveries(outcomes, odd_export, job):
+    log = {(run, layer, name): values for run, layer, _, name, *values in outcomes[job].result()[1]}
+    connection = sql_over(odd_export)
+    first = f"FROM ({definition('warehouse_refresh')}) UNION ALL SELECT #1, #2, #3 FROM ({definition('dq_report')})"
+    last = {
+        "bronze": "SELECT sls_sales FROM crm_sales_details UNION ALL SELECT sls_sales FROM crm_sales_delta",
+        "silver": definition("merge_sales_orders"),
+    }
+
+    assert len(log) == 3 * 28
+    assert {key[1:]: values[0] for key, values in log.items() if key[0] == 1} == {
+        (layer, name): count for layer, name, count in connection.sql(first).fetchall()
+    }
+    for layer, lines in last.items():
+        totals = connection.sql(f"SELECT count(*), sum(sls_sales), NULL FROM ({lines})").fetchall()
+        assert [tuple(log[3, layer, "crm_sales_details"])] == totals
+    assert all(len(json.loads(rows)) == min(count, 20) for count, _, rows in log.values() if rows is not None)
+
+
 @pytest.mark.parametrize("job", BRONZE_STATEMENTS)
 def test_bronze_holds_the_parsed_lines_and_their_lineage(outcomes, odd_export, job):
     result, rows = outcomes[job].result()

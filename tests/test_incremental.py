@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from starloom.incremental import key_registry, late_dimensions, merges
+import pytest
+
+from starloom.incremental import key_registry, late_dimensions, merges, tables
+from starloom.incremental.star import LastingStar
 from starloom.plans.silver import cleanse
 from starloom.sources.feeds import Feed
 from starloom.sources.stores import SILVER
@@ -61,7 +64,7 @@ def test_a_moved_version_reopens_the_history_it_left(spark, store, as_if_large):
 def test_a_resent_order_leaves_its_old_months_and_other_months_are_not_rewritten(spark, store):
     feed = Feed.SALES
     lines = [sale(order, order_dt=day) for order, day in [("A", 20240105), ("A", 0), ("B", 20240205), ("C", 20240305)]]
-    merges.store_sales_by_month(store, silver(spark, feed, lines))
+    merges.sales_table(store).create(silver(spark, feed, lines))
     february = {path for path in files(store, feed) if "2024-02-01" in path}
     run = delivered(spark, feed, 9, *[sale("A", order_dt=20240306)] * 2, sale(None))
 
@@ -77,6 +80,67 @@ def test_a_resent_order_leaves_its_old_months_and_other_months_are_not_rewritten
     assert files(store, feed) == written
 
 
+@pytest.mark.parametrize(
+    ("feed", "record", "table", "merge"),
+    [
+        (Feed.CUSTOMERS, customer, merges.customer_table, merges.merge_customer_records),
+        (Feed.PRODUCTS, version, merges.product_table, merges.merge_product_versions),
+    ],
+)
+def test_a_one_row_delivery_writes_one_file_once(spark, store, tmp_path, feed, record, table, merge):
+    table(store).create(silver(spark, feed, [record(number, f"N{number}", 2020) for number in range(200)]))
+    before, on_disk = files(store, feed), set(tmp_path.rglob("*.parquet"))
+    merge(store, delivered(spark, feed, 2, record(7, "N7", 2024)), RUN_TIME)
+
+    assert len(before) == 16 and len(before - files(store, feed)) == 1
+    assert len(set(tmp_path.rglob("*.parquet")) - on_disk) == 1
+    assert table(store).read().count() == 200
+
+
+def test_a_table_that_outgrows_its_buckets_is_divided_again(spark, store, monkeypatch):
+    table = tables.BucketedTable(store, SILVER, "things", "id")
+    table.upsert(spark.range(100))
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 200)
+    table.upsert(spark.range(99, 102))
+
+    assert store.manifest(SILVER, "things").partition_by == "bucket_of_64"
+    assert bag(table.read()) == bag(spark.range(102))
+
+
+def test_a_sales_merge_that_dies_after_indexing_leaves_no_trace(spark, store, monkeypatch):
+    feed = Feed.SALES
+    merges.sales_table(store).create(silver(spark, feed, [sale("A"), sale("B")]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "rewrite", lambda *_: 1 / 0)
+        merges.merge_sales_orders(store, delivered(spark, feed, 9, sale("A", order_dt=20240601)), RUN_TIME)
+    merges.merge_sales_orders(store, delivered(spark, feed, 5, sale("A", order_dt=20240301)), RUN_TIME)
+
+    assert bag(store.read(SILVER, feed).select("sls_ord_num", "delivered_at")) == bag([("A", january(5)), ("B", None)])
+
+
+def test_a_lasting_star_gains_members_and_keys_and_a_repeated_run_changes_nothing(spark, store, tmp_path):
+    exported = {
+        Feed.CUSTOMERS: [customer(50)],
+        Feed.PRODUCTS: [version(1, "P", 2020)],
+        Feed.SALES: [sale("waiting", "A", 3, order_dt=20230105), sale("resent", "P", 50), sale("resent", "P", 50)],
+    }
+    cleansed = {feed: silver(spark, feed, exported.get(feed, [])) for feed in Feed}.get
+    run = {
+        Feed.CUSTOMERS: delivered(spark, Feed.CUSTOMERS, 2, customer(9), customer(3), customer(50, "renamed", 2024)),
+        Feed.PRODUCTS: delivered(spark, Feed.PRODUCTS, 2, version(None, "A", 2019), version(2, None, 2019)),
+        Feed.SALES: delivered(spark, Feed.SALES, 2, sale("resent", "unknown", 9)),
+    }
+    star = LastingStar(store)
+    star.create(cleansed)
+    star.update(run, cleansed)
+    on_disk = set(tmp_path.rglob("*.parquet"))
+    star.update(run, cleansed)
+
+    keys = star.fact.read().select("order_number", "product_key", "customer_key")
+    assert bag(keys) == bag([("waiting", 2, 2), ("resent", None, 3)])
+    assert set(tmp_path.rglob("*.parquet")) == on_disk
+
+
 def test_keys_are_issued_once_and_without_gaps(spark, store):
     feed = Feed.CUSTOMERS
     export = frame(spark, feed.schema, [customer(50), customer(10), customer(10), customer(None)])

@@ -11,7 +11,7 @@ from starloom.plans.warehouse import Export
 from starloom.quality.quarantine import screen_sales
 from starloom.quality.suites import silver_suite
 from starloom.sources.feeds import Feed
-from tests.support import configured, plan_of, sample_export
+from tests.support import AS_IF_LARGE, configured, plan_of, sample_export
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -41,9 +41,23 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_compilable(spark, export,
 
 
 def test_screening_does_not_shuffle_the_lines(export):
-    for lines in screen_sales(export.raw(Feed.SALES), export.silver(Feed.CUSTOMERS), export.silver(Feed.PRODUCTS)):
-        assert shuffles(lines) == 0
-        assert longest_method(lines) <= LONGEST_COMPILED_METHOD
+    lines = screen_sales(export.raw(Feed.SALES), export.silver(Feed.CUSTOMERS), export.silver(Feed.PRODUCTS))
+    assert shuffles(lines) == 0
+    assert longest_method(lines) <= LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize(("job", "expected"), [("dq_fact_orphans", 0), ("sales_layer_reconciliation", 1)])
+def test_without_broadcasts_checks_of_the_fact_read_it_as_stored(spark, export, job, expected):
+    with configured(spark, AS_IF_LARGE):
+        result = JOBS[job](spark, export.folder)
+        assert shuffles(result) == expected and "Join" not in plan_of(result)
+
+
+def test_without_broadcasts_the_lines_are_shuffled_twice_and_a_filter_reaches_their_scan(spark, export):
+    with configured(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        one_order = export.wide_sales().filter("order_number = 'SO1'")
+        # Each of the two joins also shuffles its dimension.
+        assert shuffles(one_order) == 4 and "EqualTo(sls_ord_num,SO1)" in plan_of(one_order)
 
 
 def test_the_silver_report_scans_the_sales_once(export):

@@ -6,10 +6,12 @@ import json
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.cli import main
 from starloom.config import ConfigError, WarehouseConfig
+from starloom.jobs import JOBS
 from starloom.plans import refresh
 from starloom.plans.gold import FACT_SALES
 from starloom.plans.queries import warehouse_preview
@@ -34,6 +36,7 @@ SALES = [
     ("A", date(2024, 1, 10), 20, 10.0, "Ada", "Female", "Germany", "Tent II"),
     ("B", None, 30, 10.0, "Ben", "Male", None, None),
 ]
+BRIEFLY = ("--quiet", "--no-samples")
 
 
 class Shop:
@@ -107,6 +110,58 @@ def test_an_interrupted_refresh_is_refused_to_readers_until_it_is_resumed(shop,
     assert shop.sales() == bag(SALES)
 
 
+def test_a_restart_over_an_earlier_delivery_never_pairs_new_dimensions_with_the_old_fact(
+    spark, shop, deliveries, tmp_path, monkeypatch, caplog
+):
+    shutil.copytree(shop.landing, tmp_path / "later")
+    (tmp_path / "later" / Feed.CUSTOMERS / "more.csv").write_text("header\n0,K0,Zoe,First,S,F,2024-01-01")
+    later = Shop(spark, tmp_path / "later", tmp_path)
+    for step in ("build_silver", "build_fact"):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(refresh, step, lambda *_: 1 / 0)
+            later.run("refresh", "--resume", *BRIEFLY)
+        for command in (("merge", Feed.SALES), ("stream", "facts")) if step == "build_silver" else ():
+            with pytest.raises(SystemExit):
+                later.run(*command, deliveries)
+    assert later.run("preview", "gold") == 0 and "may not belong together" in caplog.text
+    assert later.run("refresh", "--resume", *BRIEFLY) == 0
+
+    assert later.sales() == bag(SALES)
+    assert bag(later.store.read(GOLD, FACT_SALES).select("customer_key")) == bag([(2,), (3,)])
+
+
+def test_refresh_merge_and_ingest_work_on_one_warehouse(spark, landing, deliveries, tmp_path, capsys):
+    shutil.copytree(landing, tmp_path / "landing")
+    shop = Shop(spark, tmp_path / "landing", tmp_path)
+    assert shop.run("refresh") == 0
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("value profiles", "Germany", '"order_number":"B"', "gold.dim_products"))
+
+    assert shop.run("merge", Feed.SALES, deliveries) == shop.run("merge", Feed.SALES, deliveries) == 0
+    assert shop.run("refresh", "--from", "gold", *BRIEFLY) == 0
+    (shop.landing / Feed.SALES / "more.csv").write_text("header\nC,P1,1,20240110,20240112,20240120,20,2,10")
+    assert shop.run("ingest", Feed.SALES) == 0
+    months = JOBS["sales_layer_reconciliation"](spark, tmp_path / "tables").collect()
+
+    assert bag(shop.store.read(BRONZE, Feed.SALES).select("sls_ord_num")) == bag(zip([*"ABBC", None]))
+    assert JOBS["dq_sales_dates"](spark, tmp_path / "tables").columns == [*Feed.SALES.columns, "dwh_create_date"]
+    assert all(month.bronze_lines >= month.silver_lines == month.gold_lines for month in months)
+
+    assert shop.run("refresh", "--from", "silver", "--strict", *BRIEFLY) == 0
+    assert {(line[0], line[1]) for line in shop.sales()} == {(order, date(2024, 1, 10)) for order in "ABC"}
+
+
+def test_erasure_leaves_no_copy_of_a_name_in_any_file(spark, shop, tmp_path):
+    record = (1, "K1", "Adeline", "Quill", "M", "F", date(2021, 6, 1), january(2))
+    frame(spark, Feed.CUSTOMERS.delivery_schema, [record]).write.parquet(str(tmp_path / "records"))
+    assert shop.run("merge", Feed.CUSTOMERS, tmp_path / "records") == 0
+    assert shop.run("erase", "2024-06-01") == shop.run("erase", "2024-06-01") == 0
+
+    stored = str([pq.read_table(file).to_pylist() for file in (tmp_path / "tables").rglob("*.parquet")])
+    assert "Quill" not in stored and "Reed" in stored
+    assert shop.sales() == bag([(*SALES[0][:4], None, *SALES[0][5:]), SALES[1]])
+
+
 def test_only_an_unfinished_refresh_of_the_same_delivery_is_resumed():
     paths = {"feed": "here"}
     unfinished = refresh.Progress(RUN_TIME.isoformat(), paths, [refresh.Step.BRONZE_TABLES])
@@ -137,6 +192,11 @@ def test_checks_set_the_exit_code_and_show_offending_rows(refreshed, capsys):
     assert '"order_number":"B"' in capsys.readouterr().out
 
 
+def test_checks_can_write_their_whole_findings(spark, refreshed, tmp_path):
+    assert refreshed.run("check", "silver", "--output", tmp_path) == 0
+    assert bag(spark.read.parquet(str(tmp_path / "profiles"))) == bag(refreshed.store.read(AUDIT, "silver_profiles"))
+
+
 def test_a_preview_shows_every_table_of_a_layer(refreshed, capsys):
     assert refreshed.run("preview", "bronze") == 0
     shown = capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from itertools import product
 from uuid import uuid4
@@ -10,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans.warehouse import LINE_SCHEMA
+from starloom.quality.feed_files import parse_rejects
 from starloom.sources import scratch, stores
 from starloom.sources.csv_files import CsvSource, export_feed, restore_files
 from starloom.sources.feeds import Feed
-from starloom.sources.jdbc import JdbcSettings, JdbcStore
-from starloom.sources.stores import SILVER, CatalogStore, ParquetStore
+from starloom.sources.files import SharedPath
+from starloom.sources.jdbc import SLICE, JdbcSettings, JdbcStore
+from starloom.sources.stores import BRONZE, SILVER, CatalogStore, ParquetStore
+from starloom.streaming import jobs, runner
 from tests.support import RUN_TIME, bag, configured, frame
 
 SCHEMA = "id long, quantity int, price double, name string, day date, loaded timestamp"
@@ -48,6 +52,18 @@ def test_files_bind_by_position_and_keep_every_row(spark, tmp_path):
     )
 
 
+def test_countless_surplus_fields_and_lone_carriage_returns_give_one_row_each(spark, store, tmp_path):
+    # The lines are broken on purpose for the test.
+    feed, texts = Feed.LOCATIONS, ["cid,cntry", 'K1,"Pe,ru"' + "," * 100_000, "K2,Pe\rru", "K3," + "x" * 30_000]
+    lines = frame(spark, LINE_SCHEMA, [(at, feed, "a.csv", at, text) for at, text in enumerate(texts, 1)])
+    source = restore_files(lines, feed, str(tmp_path / "landing"))
+    runner.start(jobs.ingest_files(store, source), store, feed).awaitTermination()
+
+    for rows in (source.read(spark), CsvSource(feed, source.path).read(spark), store.read(BRONZE, feed)):
+        assert bag(rows.select(feed.columns)) == bag([("K1", "Pe,ru"), ("K2", "Pe\rru"), ("K3", "x" * 30_000)])
+    assert bag(parse_rejects(lines).select("line_no", "reason")) == bag([(2, "too_many_fields")])
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     awkward = 'a ,"\\\n\r\t#🙂\0\ufeff\u2028'
     texts = ["".join(letters) for size in (1, 2, 3) for letters in product(awkward, repeat=size)]
@@ -87,6 +103,15 @@ def test_catalog_tables_are_open_to_sql(spark, tmp_path):
     assert spark.sql("SELECT sum(id) FROM shop_silver.things").first()[0] == 3
 
 
+def test_the_configured_catalog_store_is_the_same_in_every_run(spark, tmp_path):
+    settings = {"spark.starloom.catalog.prefix": "nightly_", "spark.starloom.catalog.location": str(tmp_path)}
+    with configured(spark, settings):
+        for size in (2, 3):
+            CatalogStore.configured(spark).publish(SILVER, "things", spark.range(size))
+    assert [schema.name for schema in spark.catalog.listDatabases("nightly*")] == ["nightly_silver"]
+    assert spark.read.parquet(str(tmp_path / "silver/things")).count() == 3
+
+
 def test_database_reads_are_even_and_complete_however_they_are_sliced(spark, database):
     stored = database.publish(SILVER, "sliced", frame(spark, SCHEMA, ROWS))
     sizes = bag(stored.select(F.spark_partition_id())).values()
@@ -95,6 +120,41 @@ def test_database_reads_are_even_and_complete_however_they_are_sliced(spark, dat
     assert bag(database.read_by_range(SILVER, "sliced", "quantity", -10, 10)) == bag(ROWS)
 
 
+def test_database_slices_are_ranges_of_an_indexed_column_and_foreign_tables_are_read_too(spark, database):
+    stored = database.publish(SILVER, "indexed", frame(spark, SCHEMA, ROWS))
+    slices = [part.whereClause() for part in stored._jdf.queryExecution().toRdd().partitions()]
+    indexes = database._read(
+        "(SELECT 1 AS n FROM SYS.SYSCONGLOMERATES JOIN SYS.SYSTABLES USING (TABLEID) "
+        "WHERE ISINDEX AND TABLENAME = 'INDEXED') listed"
+    )
+    assert len(slices) == 4 and all(re.match(f'"{SLICE}" [<>]', clause) for clause in slices)
+    assert indexes.count() == 1
+
+    database._transact([f'ALTER TABLE SILVER.INDEXED DROP COLUMN "{SLICE}"'])
+    assert bag(database.read(SILVER, "indexed")) == bag(ROWS)
+
+
+def test_a_swap_that_dies_after_the_drop_loses_no_table(spark, database, monkeypatch):
+    database.publish(SILVER, "swapped", spark.range(1))
+    statements = database.swap_statements(SILVER, "swapped", replacing=True)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        patch.setattr(database, "swap_statements", lambda *_, **__: [*statements[:-1], "OUTAGE"])
+        database.replace(SILVER, "swapped", spark.range(5))
+    assert bag(database.read(SILVER, "swapped")) == bag([(0,)])
+
+
+def test_the_statements_for_postgresql(spark):
+    # The host is made up for the test, and is never contacted.
+    postgres = JdbcStore(spark, JdbcSettings("jdbc:postgresql://db.example/shop", connections=2))
+    index, *swap = postgres.swap_statements("Gold", "Fact", replacing=True)
+
+    assert re.fullmatch(r'CREATE INDEX slices_[0-9a-f]{32} ON gold\.fact_incoming \("load_slice"\)', index)
+    assert swap == ["DROP TABLE gold.fact", "ALTER TABLE gold.fact_incoming RENAME TO fact"]
+    assert postgres.hash_slices(frame(spark, "id long, name string", []).schema) == [
+        f'MOD(ABS(MOD(COALESCE("id", 0), 2) + MOD(COALESCE(HASHTEXT("name"), 0), 2)), 2) = {part}' for part in (0, 1)
+    ]
+
+
 def test_a_load_that_a_repeated_task_doubled_is_done_again(spark, database, monkeypatch):
     load, surplus = database._load, [0, 1]
     monkeypatch.setattr(database, "_load", lambda rows, table: load(rows.union(rows.limit(surplus.pop())), table))
@@ -127,21 +187,31 @@ def test_database_settings_come_from_the_session_then_the_environment(spark, mon
     assert "not-a-real-password" not in repr(settings)
 
 
-def test_a_rewrite_that_dies_while_publishing_is_finished_by_the_next_update(spark, store, monkeypatch):
+@pytest.mark.parametrize("dies_in", ["rows", "manifest"])
+def test_a_rewrite_that_dies_leaves_the_table_whole_and_can_be_repeated(spark, store, monkeypatch, dies_in):
     store.replace(SILVER, "things", spark.range(3))
     overwrite = stores._overwrite
 
-    def dying(rows, path, *arguments, **options):
-        if path == store.path(SILVER, "things"):
-            overwrite(rows.limit(1), path)
-            raise OSError("storage went away")
-        overwrite(rows, path, *arguments, **options)
+    def half_the_rows(rows, path, *_):
+        overwrite(rows.limit(1), path)
+        raise OSError("storage went away")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stores, "_overwrite", dying)
+    def half_the_manifest(file, text):
+        file.write_bytes(text.encode()[:20])
+        raise OSError("storage went away")
+
+    def add_ten():
         store.rewrite(SILVER, "things", store.read(SILVER, "things").withColumn("id", F.col("id") + 10))
 
-    assert bag(ParquetStore(spark, store.location).read_for_update(SILVER, "things")) == bag([(10,), (11,), (12,)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        if dies_in == "rows":
+            patch.setattr(stores, "_overwrite", half_the_rows)
+        else:
+            patch.setattr(SharedPath, "write_text", half_the_manifest)
+        add_ten()
+    assert bag(ParquetStore(spark, store.location).read(SILVER, "things")) == bag([(0,), (1,), (2,)])
+    add_ten()
+    assert bag(store.read(SILVER, "things")) == bag([(10,), (11,), (12,)])
 
 
 def test_a_partition_rewrite_empties_replaces_and_spares_partitions(spark, store):
@@ -151,10 +221,14 @@ def test_a_partition_rewrite_empties_replaces_and_spares_partitions(spark, store
     assert bag(store.read(SILVER, "things")) == bag([("a", 1), ("B", 2), ("E", 5)])
 
 
-def test_a_stream_may_not_append_to_a_batch_table(spark, store):
+def test_appended_rows_last_through_a_rewrite_and_go_with_a_replacement(spark, store):
     store.replace(SILVER, "things", spark.range(1))
-    with pytest.raises(FileExistsError, match="batch job"):
-        store.append_stream(SILVER, "things", spark.readStream.format("rate").load())
+    store.append(SILVER, "things", spark.range(1, 2))
+    store.rewrite(SILVER, "things", store.read(SILVER, "things"))
+    store.append(SILVER, "things", spark.range(2, 3))
+
+    assert bag(store.read(SILVER, "things")) == bag([(0,), (1,), (2,)])
+    assert bag(store.publish(SILVER, "things", spark.range(9, 10))) == bag([(9,)])
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.definitions import definition
+from starloom.incremental.tables import BucketedTable
 from starloom.plans.gold import build_dimensions
 from starloom.plans.warehouse import DELIVERY_TABLES, Export
 from starloom.sources.feeds import Feed
 from starloom.sources.stores import AUDIT, GOLD, SILVER
 from starloom.streaming import daily_sales, jobs, runner
-from tests.support import bag, configured, sql_rows
+from tests.support import bag, configured, frame, january, sale, sql_rows
 
 STREAMS = {
     "stream_fact_sales": (Feed.SALES, jobs.log_facts, GOLD, jobs.FACT_LOG),
@@ -50,4 +51,26 @@ def test_shuffled_batches_and_a_crash_give_the_same_table(spark, store, odd_expo
     assert land_and_run(2) == [1, 2]
 
     expected = sql_rows(odd_export, definition(statement))
-    assert bag(store.read(layer, table).drop(jobs.BATCH)) == bag(expected)
+    assert bag(store.read(layer, table).drop(jobs.BATCH, "bucket_of_16")) == bag(expected)
+
+
+def test_a_batch_reads_only_its_part_of_the_ledger_and_may_die_halfway(spark, store, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+
+    def run(day=None, orders=()):
+        if orders:
+            lines = [(*sale(order, quantity=day), january(day)) for order in orders]
+            frame(spark, Feed.SALES.delivery_schema, lines).write.parquet(landing, "append")
+        job = daily_sales.total_by_day(store, runner.read_deliveries(spark, Feed.SALES, landing))
+        runner.start(job, store, "job").awaitTermination()
+
+    run(1, [f"O{number}" for number in range(100)])
+    for file in tmp_path.glob("warehouse/silver/order_ledger*/bucket*/*.parquet"):
+        if "O7" not in pq.read_table(file)["order_number"].to_pylist():
+            file.write_text("broken on purpose, so that reading it would fail")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(BucketedTable, "upsert", lambda *_, **__: 1 / 0)
+        run(5, ["O7"])
+    run()
+
+    assert bag(store.read(GOLD, daily_sales.DAILY_SALES).drop("order_date")) == bag([(100, 100, 104, 1040)])
