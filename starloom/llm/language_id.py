@@ -1,8 +1,11 @@
 """Language identification by the character model with the least cross-entropy, with calibrated rejection.
 
+Any stretch of a text may be a quotation from another language, at a fixed extra cost. Otherwise a short passage
+in a foreign alphabet would outweigh all the rest.
+
 A text is rejected if the learned languages explain it much worse than they explain held-back texts of its
-language. For that test each stretch of the text may take its own best language, so a text that mixes known
-languages stays, while gibberish and unknown languages go.
+language. For that test quotations are free, so a text that mixes known languages stays, while gibberish and
+unknown languages go.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from starloom.session import run_concurrently
 from starloom.sources.scratch import materialise
 
 UNDETERMINED = "und"
-STRETCH_CHARACTERS = 32
+STRETCH_CHARACTERS, QUOTATION_BITS = 32, 16
 # One in so many training texts is held back to calibrate the rejection. A language needs a few for that.
 CALIBRATION_FOLDS, LEAST_CALIBRATION_TEXTS = 8, 5
 # At this length, the cross-entropy varies as much by chance as it does between topics.
@@ -89,9 +92,11 @@ class LanguageIdentifier:
         costs = np.zeros((len(names), len(stretches) - 1), np.float32)
         for row, model in enumerate(self.models.values()):
             costs[row] = run_sums(model.bits(ngrams.grams).take(ngrams.numbers), stretches)
-        entropies = np.array([run_sums(row, text_bounds) for row in costs]) / lengths
+        cheapest = costs.min(axis=0)
+        quoting = np.minimum(costs, cheapest + QUOTATION_BITS)
+        entropies = np.array([run_sums(row, text_bounds) for row in quoting]) / lengths
         best, least = entropies.argmin(axis=0), entropies.min(axis=0)
-        best_fit = run_sums(costs.min(axis=0), text_bounds) / lengths
+        best_fit = run_sums(cheapest, text_bounds) / lengths
 
         usual, margin = np.array([self.limits.get(name, (np.inf, 0)) for name in names])[best].T
         rejected = ~has_letter | (best_fit > usual + margin * np.sqrt(1 + STEADY_CHARACTERS / lengths))

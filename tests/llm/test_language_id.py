@@ -87,7 +87,7 @@ def test_held_out_documents_are_identified_and_not_rejected(spark):
 def test_unknown_languages_and_gibberish_are_rejected_but_mixed_texts_are_not(spark, identifier, texts):
     # The gibberish is made up for the test.
     gibberish = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz ", k=300))
-    mixed = texts["en"] + texts["fr"][:300]
+    mixed = texts["en"][:1000] + texts["fr"][:800]
     found = verdicts(spark, identifier, [texts["es"], gibberish, "это другой язык " * 5, mixed])
     assert [verdict.rejected for verdict in found] == [True, True, True, False]
     assert {verdict.lang for verdict in found} <= {"de", "en", "fr"} and found[-1].lang == "en"
