@@ -6,8 +6,8 @@
    verified on their full shingle sets. A tile reports which components it joined, never the pairs.
 4. The joins are closed into connected components.
 
-Step 3 runs twice: cheaply over crowded buckets, and then in full over all that this left unconnected. No bucket
-is capped, and texts that share no band with another are never compared.
+No bucket is capped. A crowded one is first rid of the members that provably link with no other, and then searched
+cheaply, which connects most near copies. The full search compares only what is still unconnected.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from starloom.llm.workers import batch_function
 from starloom.operators.components import component_roots
 from starloom.operators.latest import top_per_key
 from starloom.operators.lookup import lookup
+from starloom.operators.profiling import key_counts
 from starloom.sources.scratch import materialise
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "set_digest": pa.string(), "registers": pa.binary()})
@@ -90,7 +91,11 @@ def _connect(nodes: DataFrame, texts: DataFrame, rule: LinkRule) -> list[DataFra
         return component_roots(tiles.applyInArrow(lambda tile: _joins_in(tile, rule), "component long, joined long"))
 
     crowds = buckets.filter(F.col("size") > CROWD_SIZE)
-    roots = [] if crowds.isEmpty() else [roots_in(scattered_tiles(crowds))]
+    roots = []
+    if not crowds.isEmpty():
+        crowds = _without_loners(crowds, contents, rule)
+        buckets = buckets.filter(F.col("size") <= CROWD_SIZE).unionByName(crowds)
+        roots.append(roots_in(scattered_tiles(crowds)))
     return [*roots, roots_in(exhaustive_tiles(materialise(_in_components(buckets, roots))))]
 
 
@@ -108,6 +113,29 @@ def _shared_buckets(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     return bands.join(broadcast_if_short(materialise(sizes.filter("size > 1"))), "bucket")
 
 
+def _without_loners(crowds: DataFrame, contents: DataFrame, rule: LinkRule) -> DataFrame:
+    """Drop the members that have too many private shingles, which no other member has, to be linked in their bucket.
+
+    Texts that only share boilerplate go this way, at a cost that is linear in their number.
+    """
+
+    def hashes(batch: pa.Array) -> pa.Array:
+        return pa.array([rule.shingles(text).view(np.int64) for text in batch.to_pylist()], pa.list_(pa.int64()))
+
+    members = contents.join(crowds.select("node").distinct(), "node", "left_semi")
+    shingles = members.select("node", F.explode(batch_function(hashes, "array<long>")("text")).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    private = key_counts(holders.filter("holders = 1"), ["node"], "private")
+    sizes = members.select("node", "n_shingles").join(private, "node", "left").fillna(0)
+    measured = materialise(crowds.join(sizes, "node"))
+    least = measured.groupBy("bucket").agg(F.min("private").alias("fewest"), F.min("n_shingles").alias("smallest"))
+
+    most_shared = F.col("n_shingles") - F.col("private")
+    least_union = F.col("n_shingles") + F.greatest("fewest", F.col("smallest") - most_shared)
+    bounded = measured.join(materialise(least), "bucket")
+    return bounded.filter(100 * most_shared >= rule.min_percent * least_union).select(crowds.columns)
+
+
 def _in_components(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:
     """Add the ``component`` of each ``node`` after these passes."""
     rows = rows.withColumn("component", F.col("node"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from starloom.llm import corpus as corpus_helpers
-from starloom.llm import tiles
+from starloom.llm import near_dedup, tiles
 from starloom.llm.hyperminhash import LinkRule, estimate_jaccard, sketch
 from starloom.llm.near_dedup import drop_near_duplicates, near_duplicates
 from starloom.llm.queries import near_duplicate_groups
@@ -96,6 +96,23 @@ def test_a_connected_core_is_never_compared_with_itself(spark):
     assert {row.node for row in placed if row.left} == set(strays)
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, placements = random.Random(6), []
+    boilerplate = invented_words(rng, 100)
+    texts = [" ".join(boilerplate + invented_words(rng, 30)) for _ in range(3000)]
+
+    def watched(buckets):
+        placements.append(tiles.exhaustive_tiles(buckets))
+        return placements[-1]
+
+    monkeypatch.setattr(near_dedup, "exhaustive_tiles", watched)
+    verdicts = near_duplicates(corpus(spark, enumerate([*texts, texts[7] + " again"])))
+
+    assert bag(verdicts.filter("NOT kept").select("doc_id", "component_id")) == bag([(3000, 7)])
+    # What is left are the pairs whose own registers agree by chance.
+    assert placements[0].count() < len(texts)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rng = random.Random(5)
     start, ending = " ".join(invented_words(rng, 100_000)), " ".join(invented_words(rng, 40_000))
