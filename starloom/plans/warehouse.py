@@ -18,7 +18,7 @@ from starloom.plans.silver import cleanse, silver_columns
 from starloom.session import run_concurrently
 from starloom.sources.csv_files import CsvSource, export_feed, restore_files
 from starloom.sources.feeds import INGESTED_AT, Feed
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.scratch import materialise, scratch_folder
 from starloom.sources.stores import BRONZE, GOLD, SILVER, ParquetStore, Tables, TableStore
 
 # When an export was taken. It is the run time of every job on it, which makes their results repeatable.
@@ -67,6 +67,10 @@ class Warehouse(ABC):
         """The star in stored form, for work that reads it more than once."""
         return self.gold
 
+    def gold_with_stored_fact(self) -> Tables:
+        """The star, for work that reads only its fact more than once."""
+        return self.gold
+
 
 class StoredWarehouse(Warehouse):
     """The tables of a store whose last refresh ran to its end."""
@@ -171,6 +175,9 @@ class Export(Warehouse):
         gold.build_gold(store, self.silver)
         return store.layer(GOLD)
 
+    def gold_with_stored_fact(self) -> Tables:
+        return {gold.FACT_SALES: materialise(self.gold(gold.FACT_SALES)), **self.dimensions()}.__getitem__
+
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 

@@ -38,13 +38,14 @@ class Check(ABC):
 
 @dataclass(frozen=True, eq=False)
 class RowCheck(Check):
-    """No row may be ``broken``. Each that is counts, and is shown by its ``columns``."""
+    """No row may be ``broken``. Each that is counts, and is shown by those of ``columns`` that its table has."""
 
     broken: Column
     columns: Sequence[str]
 
     def violations(self, tables: Tables) -> DataFrame:
-        return tables(self.table).filter(self.broken).select(*self.columns)
+        rows = tables(self.table)
+        return rows.filter(self.broken).select(_present(self.columns, rows))
 
     def tally(self) -> Column:
         """The number of violations as an aggregate, which can share a scan with other checks."""
@@ -87,7 +88,8 @@ class LinkCheck(Check):
         rows = tables(self.table)
         flagged = flag_dangling(rows, {key: tables(parent).select(key) for key, parent in self.parents.items()})
         orphaned = any_of(F.col(f"{key}_dangles") for key in self.parents)
-        return flagged.select(*dict.fromkeys([*self.parents, *self.columns]), orphaned.alias("orphaned"))
+        shown = dict.fromkeys([*self.parents, *_present(self.columns, rows)])
+        return flagged.select(*shown, orphaned.alias("orphaned"))
 
     def violations(self, tables: Tables) -> DataFrame:
         return self.flagged(tables).filter("orphaned").drop("orphaned")
@@ -128,3 +130,7 @@ class Suite:
         excerpts = (excerpt(self.violations(name), size).withColumn("check_name", F.lit(name)) for name in self.checks)
         samples = union_all(excerpts).toDF("sample_no", "offending_row", "check_name").join(report, "check_name")
         return samples.select("layer", "check_name", "sample_no", "violations", "offending_row")
+
+
+def _present(columns: Sequence[str], rows: DataFrame) -> list[str]:
+    return [name for name in columns if name in rows.columns]

@@ -107,7 +107,7 @@ def dq_product_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows that do not connect to both dimensions."""
-    return suites.FACT_LINKS.violations(open_warehouse(spark, folder).stored_gold())
+    return suites.FACT_LINKS.violations(open_warehouse(spark, folder).gold_with_stored_fact())
 
 
 def dq_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +194,7 @@ def sales_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly line counts and revenue from bronze through silver to gold."""
     warehouse = open_warehouse(spark, folder)
     raw, cleansed = warehouse.raw(Feed.SALES), warehouse.silver(Feed.SALES)
-    return reconciliation.reconcile_sales_layers(raw, cleansed, warehouse.stored_gold())
+    return reconciliation.reconcile_sales_layers(raw, cleansed, warehouse.gold_with_stored_fact())
 
 
 def crm_erp_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable
@@ -256,12 +257,10 @@ class ParquetStore(FileStore):
     def purge(self, layer: str, name: str) -> None:
         """Overwrite, with no rows, the copies of which the table no longer reads any part."""
         in_use, nothing = self.manifest(layer, name).folders.values(), self.read(layer, name).limit(0)
-        for copy in count():
-            path = self._copy(layer, name, copy)
-            if not SharedPath(self.spark, path).exists():
-                return
-            if copy not in in_use:
-                _overwrite(nothing, path)
+        for folder in SharedPath(self.spark, f"{self.location}/{layer}").children():
+            copy = re.fullmatch(rf"{re.escape(name)}(?:\.([0-9]+))?", folder)
+            if copy and int(copy[1] or 0) not in in_use:
+                _overwrite(nothing, f"{self.location}/{layer}/{folder}")
 
     def _publish(self, layer: str, name: str, manifest: Manifest) -> None:
         manifest.version = self.manifest(layer, name).version + 1
