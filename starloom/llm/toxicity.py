@@ -33,6 +33,8 @@ from starloom.sources.scratch import materialise
 THRESHOLD = 0.7
 PASSAGE_WORDS = 256
 PREFIX_LENGTHS = (3, 4, 5, 6)
+# Every word and beginning is hashed to one of 2 ** FEATURE_BITS features, which bounds the size of the model.
+FEATURE_BITS = 22
 # The log-likelihood ratio from which a feature counts as tied to toxic texts.
 LEAST_EVIDENCE = 4.0
 RIDGE = 0.05
@@ -57,7 +59,7 @@ _EXAMPLES = StructType().add("toxic", "boolean").add("features", VectorUDT())
 
 
 class _Words:
-    """The words of some texts. ``features`` has a row of hashes for each distinct word, with 0 for none."""
+    """The words of some texts. ``features`` has a row for each distinct word, with -1 where it is too short."""
 
     def __init__(self, texts: Sequence[str]) -> None:
         self._batch = batch = CharacterBatch(texts)
@@ -66,11 +68,9 @@ class _Words:
         self.bounds = np.searchsorted(self._starts, batch.bounds)
         self.numbers, examples = factorise(self.hashes)
         starts, ends = self._starts[examples], ends[examples]
-        prefixes = [
-            np.where(starts + length < ends, ~batch.hashes(starts, np.minimum(starts + length, ends)), 0)
-            for length in PREFIX_LENGTHS
-        ]
-        self.features = np.column_stack([self.hashes[examples], *prefixes]).view(np.int64)
+        prefixes = [~batch.hashes(starts, np.minimum(starts + length, ends)) for length in PREFIX_LENGTHS]
+        features = (np.column_stack([self.hashes[examples], *prefixes]) >> 64 - FEATURE_BITS).view(np.int64)
+        self.features = np.where((ends - starts)[:, None] > (0, *PREFIX_LENGTHS), features, -1)
 
     def sentence_bounds(self) -> np.ndarray:
         ends = np.searchsorted(self._starts, np.flatnonzero(np.isin(self._batch.codes, _SENTENCE_ENDS)))
@@ -96,7 +96,6 @@ class ToxicityModel:
         labelled: DataFrame,
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         counterfactual_weight: float = 5.0,
-        max_features: int = 20_000,
     ) -> ToxicityModel:
         """Learn from all ``text, toxic`` rows whose label is not null. Repeated rows count once.
 
@@ -106,12 +105,11 @@ class ToxicityModel:
         Args:
             identity_terms: groups of single words that are swapped for each other.
             counterfactual_weight: what the penalty on one swapped sentence weighs against one labelled text.
-            max_features: the size of the model, which keeps the features with the most evidence.
         """
         known = labelled.select(whole_text().alias("text"), F.col("toxic").cast("boolean").alias("toxic")).dropna()
         texts = materialise(known.distinct())
         toxic, clean = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        scales = _telling_features(texts, max_features)
+        scales = _telling_features(texts)
         if not len(scales.keys):
             return cls(scales, log((toxic + 1) / (clean + 1)))
 
@@ -178,7 +176,7 @@ class _Encoder:
         return self._vectors(len(worst), rows, columns[words.numbers[chosen]], amounts, self.BIAS_SCALE)
 
     def _swap_differences(self, words: _Words, columns: np.ndarray) -> pa.Array:
-        terms = self._terms.get(words.features[:, 0], -1)[words.numbers]
+        terms = self._terms.get(words.hashes, -1)
         mentions, sentences = np.flatnonzero(terms >= 0), words.sentence_bounds()
         mentioning, rows = np.unique(owners_of(sentences)[mentions], return_inverse=True)
 
@@ -209,7 +207,7 @@ class _Encoder:
         return pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names).cast(to_arrow_type(VectorUDT()))
 
 
-def _telling_features(texts: DataFrame, max_features: int) -> SortedTable:
+def _telling_features(texts: DataFrame) -> SortedTable:
     """The features that toxic texts hold more often than chance would have it, each scaled by how exclusively."""
     counts = map_batches(texts, _feature_counts, "feature long, toxic long, total long").groupBy("feature")
     counts = materialise(counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")))
@@ -222,8 +220,8 @@ def _telling_features(texts: DataFrame, max_features: int) -> SortedTable:
         for seen, share in ((toxic, by_chance), (total - toxic, 1 - by_chance))
     )
     purity = (toxic / (total + 2) - by_chance) / (1 - by_chance)
-    telling = counts.filter((purity > 0) & (evidence >= LEAST_EVIDENCE)).orderBy(F.desc(evidence), "feature")
-    chosen = telling.limit(max_features).select("feature", (3 * purity * purity).alias("scale")).toArrow()
+    telling = counts.filter((purity > 0) & (evidence >= LEAST_EVIDENCE))
+    chosen = telling.select("feature", (3 * purity * purity).alias("scale")).toArrow()
     return SortedTable.of(chosen["feature"].to_numpy(), chosen["scale"].to_numpy())
 
 
@@ -237,7 +235,7 @@ def _feature_counts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     in_toxic_text = batch["toxic"].to_numpy(zero_copy_only=False)[held >> 32]
     toxic, total = (np.bincount(pairs & 0xFFFFFFFF, minlength=len(examples)) for pairs in (held[in_toxic_text], held))
     distinct = features[examples]
-    yield pa.record_batch({"feature": distinct, "toxic": toxic, "total": total}).filter(distinct != 0)
+    yield pa.record_batch({"feature": distinct, "toxic": toxic, "total": total}).filter(distinct >= 0)
 
 
 def _damping(words: np.ndarray) -> np.ndarray:
