@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.incremental.tables import DELIVERED_AT
-from starloom.operators.lookup import lookup
+from starloom.operators.lookup import flag_listed, lookup
 from starloom.operators.profiling import key_counts
 from starloom.plans.silver import cleanse_sales
 from starloom.sources.feeds import INGESTED_AT, Feed
@@ -21,7 +21,7 @@ def line_changes(exported: DataFrame, deliveries: DataFrame) -> DataFrame:
     Both inputs are raw. A version's lines count in at its own delivery and out at the order's next one, so what
     was resent unchanged cancels, and no two versions are ever joined.
     """
-    resent = exported.join(deliveries.select("sls_ord_num").distinct(), "sls_ord_num", "left_semi")
+    resent = flag_listed(exported, materialise(deliveries.select("sls_ord_num").distinct()), "resent").filter("resent")
     lines = cleanse_sales(deliveries.unionByName(resent, allowMissingColumns=True))
     versions = materialise(key_counts(lines, [*Feed.SALES.columns, INGESTED_AT], "copies"))
 

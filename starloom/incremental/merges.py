@@ -83,6 +83,6 @@ def _supersede(stored: DataFrame, deliveries: DataFrame, key: str) -> tuple[Data
     met = materialise(stored.join(latest, key))
     settled = met.filter(F.col(DELIVERED_AT) >= F.col("latest")).select(key).distinct()
 
-    newest = lookup(deliveries, latest, key, few_matches=True).filter(F.col(INGESTED_AT) == F.col("latest"))
-    incoming = newest.join(settled, key, "left_anti").select(deliveries.columns)
+    dated = lookup(deliveries, latest.join(settled, key, "left_anti"), key, few_matches=True)
+    incoming = dated.filter(F.col(INGESTED_AT) == F.col("latest")).select(deliveries.columns)
     return met.join(settled, key, "left_anti"), incoming.withColumnRenamed(INGESTED_AT, DELIVERED_AT)
