@@ -179,7 +179,7 @@ class Tokenizer:
         Of pairs that tie in rank, the leftmost merges first.
         """
         vocabulary = self._vocabulary
-        return batch_function(lambda texts: vocabulary.value.encode(texts), "array<int>")(whole_text(text))
+        return batch_function(lambda texts: vocabulary.value.encode(texts), "array<int>", once=True)(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included.

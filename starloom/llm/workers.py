@@ -25,14 +25,21 @@ _ARCHIVE = "starloom-workers.zip"
 _shipping = Lock()
 
 
-def batch_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function that applies ``compute`` to one batch of values at a time."""
+def batch_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, once: bool = False
+) -> Callable[[Column | str], Column]:
+    """A column function that applies ``compute`` to one batch of values at a time.
+
+    Spark computes its result anew for every other Python function that reads it. ``once`` prevents that, but also
+    keeps later filters from being applied first.
+    """
 
     def per_batch(values: pa.Array) -> pa.Array:
         return compute(values)
 
     prepare_workers(SparkSession.active())
-    return F.arrow_udf(per_batch, result_type)
+    function = F.arrow_udf(per_batch, result_type)
+    return function.asNondeterministic() if once else function
 
 
 def map_batches(
