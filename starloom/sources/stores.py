@@ -205,6 +205,10 @@ class ParquetStore(FileStore):
         _overwrite(rows, self.path(layer, name), partition_by)
         self._publish(layer, name, Manifest(rows.schema.jsonValue(), partition_by=partition_by))
 
+    def create_empty(self, layer: str, name: str, schema: StructType) -> None:
+        """Make the table one without rows, writing no file."""
+        self._publish(layer, name, Manifest(schema.jsonValue(), folders={}))
+
     def replace_partition(self, layer: str, name: str, rows: DataFrame, column: str, value: int) -> None:
         """Make ``rows`` the partition ``column=value`` of a table that is never rewritten. This may be repeated."""
         _overwrite(rows, f"{self.path(layer, name)}/{column}={value}")
@@ -223,11 +227,10 @@ class ParquetStore(FileStore):
     def append(self, layer: str, name: str, rows: DataFrame, stamp: int | None = None) -> None:
         """Add rows to an unpartitioned table, all or none. Without a new ``stamp``, the table keeps its last."""
         manifest = self.manifest(layer, name)
-        folders = manifest.folders if manifest.schema else {}
-        added, copy = f"added-{manifest.version}", folders.get("", 0)
+        added, copy = f"added-{manifest.version}", manifest.folders.get("", 0)
         _overwrite(rows, f"{self._copy(layer, name, copy)}/{added}")
         stamp = manifest.stamp if stamp is None else stamp
-        self._publish(layer, name, Manifest(rows.schema.jsonValue(), folders | {added: copy}, stamp=stamp))
+        self._publish(layer, name, Manifest(rows.schema.jsonValue(), manifest.folders | {added: copy}, stamp=stamp))
 
     def rewrite(
         self,

@@ -40,6 +40,8 @@ def ingest_files(store: ParquetStore, source: CsvSource) -> DataStreamWriter:
             store.append(BRONZE, source.feed, new_rows.drop("file"), stamp=batch)
 
     rows = stamp_lineage(source.read_stream(store.spark), source.path)
+    if not store.exists(BRONZE, source.feed):
+        store.create_empty(BRONZE, source.feed, rows.schema)
     return rows.withColumn("file", F.input_file_name()).writeStream.foreachBatch(append)
 
 

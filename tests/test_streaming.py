@@ -11,8 +11,9 @@ from starloom.definitions import definition
 from starloom.incremental.tables import BucketedTable
 from starloom.plans.gold import build_dimensions
 from starloom.plans.warehouse import DELIVERY_TABLES, Export
+from starloom.sources.csv_files import CsvSource
 from starloom.sources.feeds import Feed
-from starloom.sources.stores import AUDIT, GOLD, SILVER
+from starloom.sources.stores import AUDIT, BRONZE, GOLD, SILVER
 from starloom.streaming import daily_sales, jobs, runner
 from tests.support import bag, configured, frame, january, sale, sql_rows
 
@@ -54,6 +55,13 @@ def test_shuffled_batches_and_a_crash_give_the_same_table(spark, store, odd_expo
     assert bag(store.read(layer, table).drop(jobs.BATCH, "bucket_of_16")) == bag(expected)
 
 
+def test_ingestion_leaves_an_empty_table_until_files_land(store, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = jobs.ingest_files(store, CsvSource(Feed.SALES, str(tmp_path / "landing")))
+    runner.start(job, store, "job").awaitTermination()
+    assert store.read(BRONZE, Feed.SALES).isEmpty()
+
+
 def test_a_batch_reads_only_its_part_of_the_ledger_and_may_die_halfway(spark, store, tmp_path, monkeypatch):
     landing = str(tmp_path / "landing")
 
