@@ -120,7 +120,7 @@ class ToxicityModel:
         weight = F.when(is_pair, counterfactual_weight / 2).when(F.col("toxic"), sqrt(clean / toxic)).otherwise(1.0)
         rows = examples.select("features", F.explode(labels).alias("label"), weight.alias("weight"))
         regression = LogisticRegression(
-            weightCol="weight", regParam=RIDGE / (toxic + clean), fitIntercept=False, standardization=False, maxIter=50
+            weightCol="weight", regParam=RIDGE / (toxic + clean), fitIntercept=False, standardization=False
         )
         *coefficients, bias = regression.fit(materialise(rows)).coefficients.toArray()
         return cls(SortedTable(scales.keys, scales.values * coefficients), bias * _Encoder.BIAS_SCALE)
