@@ -40,7 +40,7 @@ def erase_inactive(store: ParquetStore, cutoff: date) -> None:
 
     A missing date keeps a customer active, and an ERP birthdate stays while an active customer shares its number.
     No row goes and no key changes. The earlier versions of the five tables are overwritten too, but not the files
-    in the landing folders. An erasure that was interrupted is simply run again.
+    in the landing folders, so loading those again calls for another erasure. So does one that was interrupted.
     """
     sales = store.read(SILVER, Feed.SALES)
     buyers = sales.filter(_since(cutoff, "sls_order_dt")).select(F.col("sls_cust_id").alias("cst_id")).distinct()
