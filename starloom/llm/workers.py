@@ -18,7 +18,7 @@ from starloom.sources.scratch import scratch_folder
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The array code needs some tens of bytes for each character, so Spark's default of 64 MB is too much.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "starloom-workers.zip"
@@ -34,8 +34,9 @@ def batch_function(
     keeps later filters from being applied first.
     """
 
-    def per_batch(values: pa.Array) -> pa.Array:
-        return compute(values)
+    def per_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(compute, batches)
+        _release_memory()
 
     prepare_workers(SparkSession.active())
     function = F.arrow_udf(per_batch, result_type)
@@ -50,6 +51,7 @@ def map_batches(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from compute(batch)
+        _release_memory()
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -67,6 +69,12 @@ def prepare_workers(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(archive.qualified())
 
 
+def _release_memory() -> None:
+    """Hand freed memory back at the end of a task. Spark keeps idle workers, which would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED) as archive:
