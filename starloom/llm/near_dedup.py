@@ -12,6 +12,7 @@ cheaply, which connects most near copies. The full search compares only what is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -23,7 +24,7 @@ from xxhash import xxh3_128_hexdigest
 from starloom.llm.corpus import broadcast_if_short, kept_rows, row_key, whole_text
 from starloom.llm.hyperminhash import BUCKETS, REGISTER, LinkRule, sketch
 from starloom.llm.tiles import CROWD_SIZE, exhaustive_tiles, scattered_tiles, weight_of
-from starloom.llm.workers import batch_function
+from starloom.llm.workers import batch_function, map_batches
 from starloom.operators.components import component_roots
 from starloom.operators.latest import top_per_key
 from starloom.operators.lookup import lookup
@@ -119,12 +120,15 @@ def _without_loners(crowds: DataFrame, contents: DataFrame, rule: LinkRule) -> D
     Texts that only share boilerplate go this way, at a cost that is linear in their number.
     """
 
-    def hashes(batch: pa.Array) -> pa.Array:
-        return pa.array([rule.shingles(text).view(np.int64) for text in batch.to_pylist()], pa.list_(pa.int64()))
+    def count_holders(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = [rule.shingles(text).view(np.int64) for text in batch["text"].to_pylist()]
+        owners = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+        distinct, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        yield pa.record_batch({"shingle": distinct, "node": owners[first], "holders": counts})
 
     members = contents.join(crowds.select("node").distinct(), "node", "left_semi")
-    shingles = members.select("node", F.explode(batch_function(hashes, "array<long>")("text")).alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    shingles = map_batches(members.select("node", "text"), count_holders, "shingle long, node long, holders long")
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
     private = key_counts(holders.filter("holders = 1"), ["node"], "private")
     sizes = members.select("node", "n_shingles").join(private, "node", "left").fillna(0)
     measured = materialise(crowds.join(sizes, "node"))
