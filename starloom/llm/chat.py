@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import whole_text
+from starloom.llm.corpus import broadcast_if_short, whole_text
 from starloom.llm.workers import prepare_workers
+from starloom.sources.scratch import materialise
 
 # A conversation is handled in parts of this many turn numbers, so that an endless one is shared among tasks.
 TURNS_PER_PART = 64
@@ -89,8 +90,10 @@ class ChatTemplate:
 
     def _openings(self) -> str:
         """Matches the first character of each control string, whatever backslashes are strewn into the rest."""
-        rests = ("".join(r"\\*+" + re.escape(symbol) for symbol in control[1:]) for control in self.controls)
-        return "|".join(f"{re.escape(control[0])}(?={rest})" for control, rest in zip(self.controls, rests))
+        firsts = [re.escape(control[0]) for control in self.controls]
+        rests = ["".join(r"\\*+" + re.escape(symbol) for symbol in control[1:]) for control in self.controls]
+        # Starting with one character class spares all other characters the alternatives.
+        return f"[{''.join(dict.fromkeys(firsts))}](?:{'|'.join(map('(?<={})(?={})'.format, firsts, rests))})"
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -144,27 +147,31 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
 def audit(transcripts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read rendered conversations back, and digest what a trainer would see in each.
 
-    A digest cannot be computed in pieces, so the parts of a conversation stream through one task, which holds only
-    a batch of them at a time.
+    A digest cannot be computed in pieces, so the parts of a long conversation stream through one task, which holds
+    only a batch of them at a time. Conversations of one part are digested where they are.
 
     Returns:
         ``conv_id``; ``n_turns``; ``turns_sha256``, over role, line break, text and line break of each turn;
         ``loss_chars`` and ``loss_sha256``, over the unescaped text under the loss mask; and ``formatted_chars``.
     """
+    long_ids = transcripts.filter(F.col("part") != 0).select(F.col("conv_id").alias("long_id")).distinct()
+    long_ids, is_long = broadcast_if_short(materialise(long_ids)), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    gathered = transcripts.join(long_ids, is_long, "left_semi").repartition("conv_id")
+    in_order = transcripts.join(long_ids, is_long, "left_anti").union(gathered.sortWithinPartitions("conv_id", "part"))
+
     turns = template.turns(F.col("transcript"))
     masked = F.transform(
         "loss_spans",
         lambda span: template.unescape(F.substring("transcript", span["start"] + 1, span["end"] - span["start"])),
     )
-    parts = transcripts.select(
+    parts = in_order.select(
         F.col("conv_id").cast("long"),
-        "part",
         F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))).alias("turns"),
         F.array_join(masked, "").alias("learned"),
         F.length("transcript").alias("length"),
     )
     prepare_workers(transcripts.sparkSession)
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_digests, _AUDIT_COLUMNS)
+    return parts.mapInArrow(_digests, _AUDIT_COLUMNS)
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
