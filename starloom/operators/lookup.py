@@ -24,6 +24,7 @@ def lookup(
     where: Column | None = None,
     few_matches: bool = False,
     probe: DataFrame | None = None,
+    hot: Sequence[tuple] | None = None,
     spread_by: str | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(table, on, "left")``, without a straggler on hot or null keys.
@@ -37,6 +38,7 @@ def lookup(
         where: a further condition for a match. It is tried on every partner, so it implies ``few_matches``.
         few_matches: the table is known to hold few rows per key, so it need not be probed.
         probe: a cheaper frame with the same keys as ``rows``, such as its input before other joins.
+        hot: the hot keys of ``rows`` if they are already known, which spares their probe.
         spread_by: an integer column, such as ``row_position``, by which the rows of a hot key are salted.
             The default is their input partition, which keeps later filters from reaching the scan.
     """
@@ -44,7 +46,9 @@ def lookup(
     if is_broadcastable(table):
         return _left_join(rows, table, keys, where)
 
-    hot_in_rows = _is_among(keys, hot_keys(rows if probe is None else probe, keys))
+    if hot is None:
+        hot = hot_keys(rows if probe is None else probe, keys)
+    hot_in_rows = _is_among(keys, hot)
     hot_in_table = _is_among(keys, [] if few_matches or where is not None else hot_keys(table, keys))
     keyless = any_of(F.col(key).isNull() for key in keys)
 
@@ -61,6 +65,19 @@ def lookup(
     return joined.filter(F.col("_matched") | ~hot_in_table).drop("_salt", "_matched")
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], *, few_matches: bool = False) -> DataFrame:
+    """Look up several key columns of ``rows``, each in its own table, as a fact meets its dimensions.
+
+    One pass over the rows finds the hot values of all keys whose tables are too large to broadcast. A later
+    filter on the columns of stored ``rows`` reaches their scan.
+    """
+    hot = hot_values(rows, [key for key, table in tables.items() if not is_broadcastable(table)])
+    joined = rows.withColumn("_position", row_position(rows))
+    for key, table in tables.items():
+        joined = lookup(joined, table, key, few_matches=few_matches, hot=hot.get(key), spread_by="_position")
+    return joined.drop("_position")
+
+
 def row_position(rows: DataFrame) -> Column:
     """A number that sets even exact copies apart and is the same when a task is retried.
 
@@ -114,11 +131,23 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
     """The non-null keys that appear to hold more than ``HOT_SHARE`` of the rows."""
-    sampled = rows.select(*keys).sample(fraction=PROBE_FRACTION, seed=0)
-    counted = sampled.groupingSets([keys, []], *keys).agg(F.count("*").alias("_rows"))
+    return [key for key in _hot_groups(rows, [keys]) if None not in key]
+
+
+def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[tuple]]:
+    """The ``hot_keys`` of each column on its own, from one pass over the rows."""
+    groups = _hot_groups(rows, [[name] for name in columns]) if columns else []
+    return {name: [(group[at],) for group in groups if group[at] is not None] for at, name in enumerate(columns)}
+
+
+def _hot_groups(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> list[tuple]:
+    """The hot groups of each grouping, with nulls in the columns of the other groupings."""
+    columns = [name for grouping in groupings for name in grouping]
+    sampled = rows.select(*columns).sample(fraction=PROBE_FRACTION, seed=0)
+    counted = sampled.groupingSets([*groupings, []], *columns).agg(F.count("*").alias("_rows"))
     # The grand total comes first, followed by the most frequent keys.
-    top = counted.orderBy(F.desc("_rows")).take(int(1 / HOT_SHARE) + 1)
-    return [tuple(key) for *key, count in top if None not in key and count > max(1, HOT_SHARE * top[0]["_rows"])]
+    top = counted.orderBy(F.desc("_rows")).take(int(len(groupings) / HOT_SHARE) + 1)
+    return [tuple(key) for *key, count in top if count > max(1, HOT_SHARE * top[0]["_rows"])]
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: list[str], where: Column | None) -> DataFrame:

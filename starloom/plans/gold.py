@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import first_known
-from starloom.operators.lookup import lookup, row_position
+from starloom.operators.lookup import lookup, lookup_each
 from starloom.operators.numbering import number_rows
 from starloom.operators.validity import current_versions
 from starloom.session import run_concurrently
@@ -89,12 +89,11 @@ def match_dimensions(sales: DataFrame, customers: DataFrame, products: DataFrame
     A line without a match stays, with nulls. A line always meets the current version of its product. A filter
     on the result's sales columns reaches the scan of the lines.
     """
-    matched = sales.withColumn("position", row_position(sales))
+    partners = {}
     for name, rows in ((DIM_PRODUCTS, products), (DIM_CUSTOMERS, customers)):
         in_sales, in_dimension = NATURAL_KEYS[name]
-        partners = rows.withColumn(in_sales, F.col(in_dimension))
-        matched = lookup(matched, partners, in_sales, probe=sales, spread_by="position")
-    return matched.drop("position").withColumnsRenamed({source: name for name, source in FACT_COLUMNS.items()})
+        partners[in_sales] = rows.withColumn(in_sales, F.col(in_dimension))
+    return lookup_each(sales, partners).withColumnsRenamed({source: name for name, source in FACT_COLUMNS.items()})
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
@@ -109,10 +108,7 @@ def wide_sales(star: Tables, *carried: str) -> DataFrame:
 
     A filter on the result's fact columns reaches the scan of the stored fact.
     """
-    fact = star(FACT_SALES)
-    wide = fact.withColumn("position", row_position(fact))
-    for name, key in SURROGATE_KEYS.items():
-        wide = lookup(wide, star(name), key, few_matches=True, probe=fact, spread_by="position")
+    wide = lookup_each(star(FACT_SALES), {key: star(name) for name, key in SURROGATE_KEYS.items()}, few_matches=True)
     return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, *carried)
 
 

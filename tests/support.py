@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -100,6 +101,18 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def jobs_run_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs a call starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -5,9 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import flag_dangling, hot_keys, is_broadcastable, lookup, row_position
+from starloom.operators.lookup import (
+    flag_dangling,
+    hot_keys,
+    hot_values,
+    is_broadcastable,
+    lookup,
+    lookup_each,
+    row_position,
+)
 from starloom.sources.scratch import materialise
-from tests.support import bag, frame, plan_of
+from tests.support import bag, configured, frame, jobs_run_by, plan_of
 
 ROWS = 24_000
 
@@ -59,6 +67,25 @@ def test_spreading_by_position_splits_copies_and_lets_filters_reach_the_scan(spa
     assert "LessThan(line,50)" in plan_of(joined.filter("line < 50"))
 
 
+def test_several_keys_are_probed_in_one_pass(spark, as_if_large):
+    code = F.when(F.col("line") % 3 == 0, "common").when(F.col("line") % 3 == 1, F.col("line").cast("string"))
+    rows = materialise(keyed(spark, "line", 29, 2 / 3).withColumn("code", code))
+    by_key = keyed(spark, "entry", None, 0)
+    by_code = frame(spark, "code string, meaning int", [("common", 1), ("4", 2), ("4", 3), (None, 4)])
+    tables = {"code": by_code, "key": by_key}
+    plain, joined = rows.join(by_code, "code", "left").join(by_key, "key", "left"), lookup_each(rows, tables)
+
+    assert hot_values(rows, ["key", "code"]) == {"key": [(29,)], "code": [("common",)]}
+    assert bag(joined.select(plain.columns)) == bag(plain)
+    assert largest_share(joined) < 1 / 3
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert jobs_run_by(spark, lambda: lookup_each(rows, tables, few_matches=True)) == 1
+
+
+def test_keys_of_broadcast_tables_are_not_probed(spark):
+    assert jobs_run_by(spark, lambda: lookup_each(keyed(spark, "line", 29), {"key": keyed(spark, "entry", 59)})) == 0
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     assert is_broadcastable(spark.range(1000))
     assert not is_broadcastable(spark.range(10**15))
