@@ -35,7 +35,8 @@ def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily units per category for the last four weeks: forecast, baseline and actual."""
     warehouse = open_warehouse(spark, folder)
-    return demand.forecast_demand(warehouse.wide_sales(), warehouse.today - timedelta(days=demand.HORIZON_DAYS))
+    first_day = warehouse.today - timedelta(days=demand.HORIZON_DAYS)
+    return demand.forecast_demand(warehouse.sales_with("category"), first_day)
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:

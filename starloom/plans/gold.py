@@ -60,27 +60,40 @@ FACT_COLUMNS = {
     "quantity": "sls_quantity",
     "price": "sls_price",
 }
+# The order in which each dimension's rows get their surrogate keys.
+KEY_ORDERS = {
+    DIM_CUSTOMERS: ["customer_id", "country", "gender", "birthdate"],
+    DIM_PRODUCTS: list(dict.fromkeys(["start_date", "product_number", *PRODUCT_COLUMNS])),
+}
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers with their ERP birthdate and country, numbered by id.
+    """The customer rows, numbered by id."""
+    return _numbered(DIM_CUSTOMERS, customer_rows(customers, demographics, locations))
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product rows, numbered by start date and product number."""
+    return _numbered(DIM_PRODUCTS, product_rows(products, categories))
+
+
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers with their ERP birthdate and country.
 
-    The CRM is the master for gender. A repeated ERP key repeats the customer under another surrogate key.
+    The CRM is the master for gender. A repeated ERP key repeats the customer.
     """
     accounts = customers.withColumnRenamed("cst_key", "cid")
     merged = lookup(accounts, demographics.select(Feed.DEMOGRAPHICS.columns), "cid")
     merged = lookup(merged, locations.select(Feed.LOCATIONS.columns), "cid", probe=accounts)
     merged = merged.withColumn("gender", first_known(F.col("cst_gndr"), F.col("gen")))
-    order = ["customer_id", "country", "gender", "birthdate"]
-    return number_rows(_project(merged, CUSTOMER_COLUMNS), order, "customer_key")
+    return _project(merged, CUSTOMER_COLUMNS)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The current version of each product with its category, numbered by start date and product number."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The current version of each product with its category."""
     listed = categories.select(Feed.CATEGORIES.columns).withColumnRenamed("id", "cat_id")
     merged = lookup(current_versions(products, "prd_end_dt"), listed, "cat_id")
-    order = list(dict.fromkeys(["start_date", "product_number", *PRODUCT_COLUMNS]))
-    return number_rows(_project(merged, PRODUCT_COLUMNS), order, "product_key")
+    return _project(merged, PRODUCT_COLUMNS)
 
 
 def match_dimensions(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -114,10 +127,15 @@ def wide_sales(star: Tables, *carried: str) -> DataFrame:
 
 def dimension(name: str, silver: Tables) -> DataFrame:
     """Build the dimension of this name from the silver tables that it needs."""
+    return _numbered(name, dimension_rows(name, silver))
+
+
+def dimension_rows(name: str, silver: Tables) -> DataFrame:
+    """The rows of a dimension without their surrogate keys, which spares them a sort."""
     if name == DIM_CUSTOMERS:
-        return dim_customers(silver(Feed.CUSTOMERS), silver(Feed.DEMOGRAPHICS), silver(Feed.LOCATIONS))
+        return customer_rows(silver(Feed.CUSTOMERS), silver(Feed.DEMOGRAPHICS), silver(Feed.LOCATIONS))
     if name == DIM_PRODUCTS:
-        return dim_products(silver(Feed.PRODUCTS), silver(Feed.CATEGORIES))
+        return product_rows(silver(Feed.PRODUCTS), silver(Feed.CATEGORIES))
     raise ValueError(f"unknown dimension: {name}")
 
 
@@ -150,5 +168,9 @@ def publish_star(star: Tables, target: TableStore) -> None:
     run_concurrently(target.spark, copies)
 
 
+def _numbered(name: str, rows: DataFrame) -> DataFrame:
+    return number_rows(rows, KEY_ORDERS[name], SURROGATE_KEYS[name])
+
+
 def _project(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     return rows.select(*columns.values()).toDF(*columns)

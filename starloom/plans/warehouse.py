@@ -18,7 +18,7 @@ from starloom.plans.silver import cleanse, silver_columns
 from starloom.session import run_concurrently
 from starloom.sources.csv_files import CsvSource, export_feed, restore_files
 from starloom.sources.feeds import INGESTED_AT, Feed
-from starloom.sources.scratch import materialise, scratch_folder
+from starloom.sources.scratch import materialise, materialise_all, scratch_folder
 from starloom.sources.stores import BRONZE, GOLD, SILVER, ParquetStore, Tables, TableStore
 
 # When an export was taken. It is the run time of every job on it, which makes their results repeatable.
@@ -59,6 +59,10 @@ class Warehouse(ABC):
     def wide_sales(self) -> DataFrame:
         """The star as one wide data set."""
 
+    def sales_with(self, *attributes: str) -> DataFrame:
+        """The rows of ``wide_sales`` without surrogate keys, and with only these customer and product attributes."""
+        return self.wide_sales().select(*gold.FACT_COLUMNS, *attributes).drop(*gold.SURROGATE_KEYS.values())
+
     def stored_silver(self, feeds: Iterable[str] = Feed) -> Tables:
         """These silver tables in stored form, for work that reads them more than once."""
         return self.silver
@@ -164,6 +168,15 @@ class Export(Warehouse):
         matched = gold.match_dimensions(self.silver(Feed.SALES), *self.dimensions().values())
         return matched.select(*gold.FACT_COLUMNS, *gold.CUSTOMER_COLUMNS, *gold.PRODUCT_COLUMNS)
 
+    def sales_with(self, *attributes: str) -> DataFrame:
+        def narrow(name: str) -> DataFrame:
+            rows, (_, key) = gold.dimension_rows(name, self.silver), gold.NATURAL_KEYS[name]
+            return rows.select([column for column in rows.columns if column in (key, *attributes)])
+
+        matched = gold.match_dimensions(self.silver(Feed.SALES), *materialise_all(*map(narrow, gold.DIMENSIONS)))
+        measures = [name for name in gold.FACT_COLUMNS if name not in gold.SURROGATE_KEYS.values()]
+        return matched.select(*measures, *attributes)
+
     def stored_silver(self, feeds: Iterable[str] = Feed) -> Tables:
         store = ParquetStore.temporary(self.spark)
         writes = {feed: partial(store.publish, SILVER, feed, self.silver(feed)) for feed in feeds}

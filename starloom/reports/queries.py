@@ -32,17 +32,18 @@ def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by year, country and category, with every subtotal."""
-    return sales.cube(open_warehouse(spark, folder).wide_sales())
+    return sales.cube(open_warehouse(spark, folder).sales_with("country", "category"))
 
 
 def sales_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, buyers and revenue per country and category."""
-    return sales.by_market(open_warehouse(spark, folder).wide_sales())
+    return sales.by_market(open_warehouse(spark, folder).sales_with("customer_id", "country", "category"))
 
 
 def sales_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Each product line's sales by the buyers' age, gender and marital status."""
-    return sales.by_demographics(open_warehouse(spark, folder).wide_sales())
+    attributes = "customer_id", "birthdate", "gender", "marital_status", "product_line"
+    return sales.by_demographics(open_warehouse(spark, folder).sales_with(*attributes))
 
 
 def customer_sales_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +83,7 @@ def product_margin_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of each country and year."""
-    return products.best_sellers(open_warehouse(spark, folder).wide_sales())
+    return products.best_sellers(open_warehouse(spark, folder).sales_with("country", "product_number"))
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +98,7 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Time to ship and late shipments by country and month."""
-    return fulfilment.shipping_times(open_warehouse(spark, folder).wide_sales())
+    return fulfilment.shipping_times(open_warehouse(spark, folder).sales_with("country"))
 
 
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,7 +100,7 @@ def by_demographics(wide: DataFrame) -> DataFrame:
     born, ordered = F.col("birthdate"), F.col("order_date")
     age = F.when(born.between(EARLIEST_BIRTHDATE, ordered), completed_years(born, ordered))
     return (
-        wide.dropna(subset="customer_key")
+        wide.dropna(subset="customer_id")
         .groupBy(((age / 10).cast("int") * 10).alias("age_decade"), "gender", "marital_status", "product_line")
         .agg(
             F.count_distinct("customer_id").alias("customer_count"),

@@ -7,11 +7,12 @@ import re
 import pytest
 
 from starloom.jobs import JOBS
+from starloom.plans import gold
 from starloom.plans.warehouse import Export
 from starloom.quality.quarantine import screen_sales
 from starloom.quality.suites import silver_suite
 from starloom.sources.feeds import Feed
-from tests.support import AS_IF_LARGE, configured, plan_of, sample_export
+from tests.support import AS_IF_LARGE, bag, configured, plan_of, sample_export
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -60,6 +61,13 @@ def test_without_broadcasts_the_lines_are_shuffled_twice_and_a_filter_reaches_th
         assert shuffles(one_order) == 4 and "EqualTo(sls_ord_num,SO1)" in plan_of(one_order)
 
 
+def test_reports_get_the_rows_of_the_star_without_numbering_its_dimensions(spark, odd_export, monkeypatch):
+    wide = Export(spark, odd_export).wide_sales()
+    monkeypatch.delattr(gold, "number_rows")
+    narrow = Export(spark, odd_export).sales_with("country", "product_number")
+    assert bag(narrow) == bag(wide.select(narrow.columns))
+
+
 def test_the_silver_report_scans_the_sales_once(export):
     assert plan_of(silver_suite(export.silver, export.today).report()).count("FileScan parquet [sls_") == 1
 
