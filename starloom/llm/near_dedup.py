@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -70,34 +70,47 @@ def drop_near_duplicates(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFr
     return kept_rows(docs, near_duplicates(docs, rule))
 
 
-def _sketches(texts: DataFrame, rule: LinkRule) -> DataFrame:
+def _described(rule: LinkRule) -> Column:
     def describe(batch: pa.Array) -> pa.Array:
         sets = map(rule.shingles, batch.to_pylist())
         return pa.array([(len(own), xxh3_128_hexdigest(own), sketch(own).tobytes()) for own in sets], _SKETCH)
 
-    described = batch_function(describe, "n_shingles long, set_digest string, registers binary")("text")
-    rows = texts.select("row_key", weight_of(F.length("text")).alias("weight"), described.alias("described"))
+    return batch_function(describe, "n_shingles long, set_digest string, registers binary")("text").alias("described")
+
+
+def _sketches(texts: DataFrame, rule: LinkRule) -> DataFrame:
+    rows = texts.select("row_key", weight_of(F.length("text")).alias("weight"), _described(rule))
     return rows.select(F.monotonically_increasing_id().alias("node"), "row_key", "weight", "described.*")
 
 
 def _connect(nodes: DataFrame, texts: DataFrame, rule: LinkRule) -> list[DataFrame]:
     """The ``node, root`` table of each pass. A later one connects the roots of those before it."""
     buckets = materialise(_shared_buckets(nodes, rule))
-    wanted = materialise(nodes.join(buckets.select("node").distinct(), "node"))
-    own_texts = texts.join(broadcast_if_short(wanted.select("row_key", "node")), "row_key").dropDuplicates(["node"])
-    contents = materialise(own_texts.join(wanted, "node").select("node", "n_shingles", "registers", "text"))
+    contents = _contents(_members(nodes.select("node", "row_key"), buckets), texts, rule)
 
-    def roots_in(placements: DataFrame) -> DataFrame:
-        tiles = placements.join(contents, "node").groupBy("tile")
+    def roots_in(placements: DataFrame, members: DataFrame) -> DataFrame:
+        tiles = placements.join(members, "node").groupBy("tile")
         return component_roots(tiles.applyInArrow(lambda tile: _joins_in(tile, rule), "component long, joined long"))
 
     crowds = buckets.filter(F.col("size") > CROWD_SIZE)
     roots = []
     if not crowds.isEmpty():
-        crowds = _without_loners(crowds, contents, rule)
+        crowded = _members(contents, crowds)
+        crowds = _without_loners(crowds, crowded, rule)
         buckets = buckets.filter(F.col("size") <= CROWD_SIZE).unionByName(crowds)
-        roots.append(roots_in(scattered_tiles(crowds)))
-    return [*roots, roots_in(exhaustive_tiles(materialise(_in_components(buckets, roots))))]
+        roots.append(roots_in(scattered_tiles(crowds), crowded))
+    return [*roots, roots_in(exhaustive_tiles(materialise(_in_components(buckets, roots))), contents)]
+
+
+def _members(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    return materialise(nodes.join(buckets.select("node").distinct(), "node", "left_semi"))
+
+
+def _contents(wanted: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
+    """The text and sketch of each wanted node. Sketching these anew spares all other sketches a shuffle."""
+    own_texts = texts.join(broadcast_if_short(wanted), "row_key").dropDuplicates(["node"])
+    described = own_texts.select("node", "text", _described(rule))
+    return materialise(described.select("node", "described.n_shingles", "described.registers", "text"))
 
 
 def _shared_buckets(nodes: DataFrame, rule: LinkRule) -> DataFrame:
@@ -114,7 +127,7 @@ def _shared_buckets(nodes: DataFrame, rule: LinkRule) -> DataFrame:
     return bands.join(broadcast_if_short(materialise(sizes.filter("size > 1"))), "bucket")
 
 
-def _without_loners(crowds: DataFrame, contents: DataFrame, rule: LinkRule) -> DataFrame:
+def _without_loners(crowds: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
     """Drop the members that have too many private shingles, which no other member has, to be linked in their bucket.
 
     Texts that only share boilerplate go this way, at a cost that is linear in their number.
@@ -126,7 +139,6 @@ def _without_loners(crowds: DataFrame, contents: DataFrame, rule: LinkRule) -> D
         distinct, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
         yield pa.record_batch({"shingle": distinct, "node": owners[first], "holders": counts})
 
-    members = contents.join(crowds.select("node").distinct(), "node", "left_semi")
     shingles = map_batches(members.select("node", "text"), count_holders, "shingle long, node long, holders long")
     holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
     private = key_counts(holders.filter("holders = 1"), ["node"], "private")
