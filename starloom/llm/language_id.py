@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from math import sqrt
+from math import inf, log2, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +21,44 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import cut_runs, run_sums
 from starloom.llm.characters import LETTER, CharacterBatch
 from starloom.llm.corpus import whole_text
-from starloom.llm.kneser_ney import CharacterModel, NgramBatch, count_ngrams, estimate_models
+from starloom.llm.kneser_ney import ALPHABET, CharacterModel, NgramBatch, count_ngrams, estimate_models
 from starloom.llm.workers import batch_function
 from starloom.session import run_concurrently
 from starloom.sources.scratch import materialise
 
 UNDETERMINED = "und"
 STRETCH_CHARACTERS = 32
-# One in so many training texts is held back to calibrate the rejection. A language needs a few for that.
+# One in so many training texts is held back to calibrate the rejection. A limit needs a few of them.
 CALIBRATION_FOLDS, LEAST_CALIBRATION_TEXTS = 8, 5
 # At this length, the cross-entropy varies as much by chance as it does between topics.
 STEADY_CHARACTERS = 256
 # The least spread, in bits, that is assumed between long texts of one language.
 LEAST_SPREAD = 0.1
+# The least bits for each character of a text, if no model has seen three quarters of its characters.
+UNSEEN_SCRIPT_BITS = 0.75 * log2(ALPHABET)
 
 _VERDICT = "lang string, score double, rejected boolean, cross_entropy double, best_fit double, characters long"
 
 
+class Limit(NamedTuple):
+    """The usual cross-entropy, the margin above it for a long text, and a ceiling for texts of any length."""
+
+    usual: float = UNSEEN_SCRIPT_BITS
+    margin: float = 0.0
+    ceiling: float = UNSEEN_SCRIPT_BITS
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model for each language, and for the calibrated ones the usual cross-entropy and the margin above it."""
+    """A model for each language, and the limits beyond which a text is rejected.
+
+    A language with too few held-back texts for a limit of its own takes the one pooled over all languages. That
+    limit always rejects unseen scripts, even if the whole corpus is too small to calibrate it.
+    """
 
     models: dict[str, CharacterModel]
-    limits: dict[str, tuple[float, float]] = field(default_factory=dict)
+    limits: dict[str, Limit] = field(default_factory=dict)
+    pooled_limit: Limit = Limit()
 
     @classmethod
     def fit(cls, docs: DataFrame, false_rejections: float = 0.01, max_ngrams: int = 1_000_000) -> LanguageIdentifier:
@@ -58,11 +74,12 @@ class LanguageIdentifier:
         texts = docs.filter(F.col("lang").isNotNull()).select(label.alias("label"), whole_text().alias("text"))
         counts = materialise(count_ngrams(texts)).select("label.*", "gram", "count")
 
-        def calibrate() -> dict[str, tuple[float, float]]:
+        def calibrate() -> tuple[dict[str, Limit], Limit]:
             trial = cls(estimate_models(counts.filter(~F.col("held_back")), max_ngrams))
             return trial._limits(texts.filter("label.held_back"), sqrt(1 / false_rejections - 1))
 
-        return cls(*run_concurrently(docs.sparkSession, [partial(estimate_models, counts, max_ngrams), calibrate]))
+        models, limits = run_concurrently(docs.sparkSession, [partial(estimate_models, counts, max_ngrams), calibrate])
+        return cls(models, *limits)
 
     def identify(self, text: Column | str) -> Column:
         """The verdict on a whole text, as a struct.
@@ -93,8 +110,9 @@ class LanguageIdentifier:
         best, least = entropies.argmin(axis=0), entropies.min(axis=0)
         best_fit = run_sums(costs.min(axis=0), text_bounds) / lengths
 
-        usual, margin = np.array([self.limits.get(name, (np.inf, 0)) for name in names])[best].T
-        rejected = ~has_letter | (best_fit > usual + margin * np.sqrt(1 + STEADY_CHARACTERS / lengths))
+        usual, margin, ceiling = np.array([self.limits.get(name, self.pooled_limit) for name in names])[best].T
+        limit = np.minimum(usual + margin * np.sqrt(1 + STEADY_CHARACTERS / lengths), ceiling)
+        rejected = ~has_letter | (best_fit > limit)
         # Characters are far from independent, so the evidence is taken to grow with the root of their number.
         confidence = 1 / np.exp2((least - entropies) * np.sqrt(lengths)).sum(axis=0)
         verdicts = {
@@ -107,20 +125,30 @@ class LanguageIdentifier:
         }
         return pa.record_batch(verdicts).to_struct_array()
 
-    def _limits(self, held_back: DataFrame, deviations: float) -> dict[str, tuple[float, float]]:
-        """Fit the mean and spread of each language, weighing each text by how steady its length makes it."""
+    def _limits(self, held_back: DataFrame, deviations: float) -> tuple[dict[str, Limit], Limit]:
+        """Fit each language's limit and the pooled one, weighing each text by how steady its length makes it."""
         verdicts = held_back.select("label.lang", self.identify("text").alias("verdict"))
         fit, length = F.col("verdict.best_fit"), F.col("verdict.characters")
         steadiness = length / (length + STEADY_CHARACTERS)
         moments = verdicts.groupBy("lang").agg(
             F.count_if(length > 0), F.sum(steadiness), F.sum(steadiness * fit), F.sum(steadiness * fit * fit)
         )
-        limits = {}
-        for lang, texts, weight, total, squares in moments.filter(F.col("lang").isin(list(self.models))).collect():
-            if texts >= LEAST_CALIBRATION_TEXTS:
-                variance = max((squares - total**2 / weight) / (texts - 1), LEAST_SPREAD**2)
-                limits[lang] = round(total / weight, 4), round(deviations * sqrt(variance), 4)
-        return limits
+        learned = {lang: sums for lang, *sums in sorted(moments.collect()) if lang in self.models and sums[0]}
+        own = {lang: limit for lang, sums in learned.items() if (limit := _fit_limit([sums], deviations, inf))}
+        return own, _fit_limit(list(learned.values()), deviations, UNSEEN_SCRIPT_BITS) or Limit()
+
+
+def _fit_limit(moments: list[list[float]], deviations: float, ceiling: float) -> Limit | None:
+    """The limit of some languages together, if their moments cover enough texts.
+
+    The spread is taken within each language. The distance between their means would make it let anything through.
+    """
+    texts, weight, total, squares = np.reshape(moments, (-1, 4)).T
+    freedom = (texts - 1).sum()
+    if freedom < LEAST_CALIBRATION_TEXTS - 1:
+        return None
+    variance = max((squares - total**2 / weight).sum() / freedom, LEAST_SPREAD**2)
+    return Limit(round(float(total.sum() / weight.sum()), 4), round(deviations * sqrt(variance), 4), ceiling)
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier | None = None) -> DataFrame:

@@ -93,6 +93,19 @@ def test_unknown_languages_and_gibberish_are_rejected_but_mixed_texts_are_not(sp
     assert {verdict.lang for verdict in found} <= {"de", "en", "fr"} and found[-1].lang == "en"
 
 
+def test_a_label_with_one_document_does_not_let_unknown_texts_through(spark):
+    # The stray label, the foreign texts and the gibberish in the stray label's letters are made up for the test.
+    known = [*sample_rows("sf0.001", "documents", "doc_id", "text", "lang"), (-1, "αβγδ εζηθ ικλμ νξοπ ρστυ", "stray")]
+    unknown = ["это другой язык " * 5, "这是另一种语言" * 10, "υσπξ μκθζ δβτρ ονλι ηεγα " * 20]
+    docs = labelled(spark, [*known, *((-2 - at, text, None) for at, text in enumerate(unknown))])
+    assert bag(drop_unidentified(docs).select("doc_id")) == bag(row[:1] for row in known)
+
+
+def test_a_corpus_too_small_to_calibrate_still_rejects_unseen_scripts(spark):
+    rows = [(1, TRAINING, "xx"), (2, "another cat on the mat", None), (3, "это другой язык " * 5, None)]
+    assert bag(drop_unidentified(labelled(spark, rows))) == bag(labelled(spark, rows[:2]))
+
+
 def test_texts_without_letters_are_undetermined_and_long_ones_are_read_whole(spark, identifier, texts):
     long = texts["en"][:1500] * 100 + texts["de"][:1500] * 900
     found = verdicts(spark, identifier, [None, "", "12 !? 🙂\u0301", long])
