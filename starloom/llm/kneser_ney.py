@@ -88,24 +88,37 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return counted.groupBy("label", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    """A model for each language of stored ``lang, gram, count`` rows, with at most ``max_ngrams`` in all.
+def estimate_models(counts: DataFrame, max_ngrams: int | None = None) -> dict[str, CharacterModel]:
+    """A model for each language of stored ``lang, gram, count`` rows, with all of its n-grams.
 
-    If a language has more n-grams than its even share, the rarest are left to the shorter contexts, which take
-    over their probability.
+    Only if ``max_ngrams`` is given are the models pruned to that size together: the largest leave their rarest
+    n-grams to the shorter contexts, which take over their probability. Unigrams stay even if they alone exceed it.
     """
     entries = _counts_of_all_orders(counts).withColumn("context", F.left("gram", F.length("gram") - 1))
     share = (F.col("count") - DISCOUNT) / F.sum("count").over(Window.partitionBy("lang", "context"))
-    entries = entries.withColumns({"share": share, "tier": F.floor(4 * F.log2("seen"))})
-
-    tiers = entries.groupBy("lang", "tier").count()
-    at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    allowance = max_ngrams // max(counts.select("lang").distinct().count(), 1)
-    fitting = tiers.select("lang", "tier", at_least.alias("size")).filter(F.col("size") <= allowance)
-    kept = entries.join(fitting, ["lang", "tier"], "left_semi").select("lang", "gram", "context", "share").toArrow()
+    entries = entries.withColumn("share", share)
+    if max_ngrams is not None:
+        entries = _pruned(entries, max_ngrams)
+    kept = entries.select("lang", "gram", "context", "share").toArrow()
     return {lang: _model(kept.filter(pc.field("lang") == lang)) for lang in sorted(kept["lang"].unique().to_pylist())}
 
 
+def _pruned(entries: DataFrame, max_ngrams: int) -> DataFrame:
+    """All unigrams, and the tiers of most frequent longer n-grams that fit beside them.
+
+    The models grow in step, so the room that a small one does not need goes to the others.
+    """
+    is_unigram = F.length("gram") == 1
+    unigrams, longer = entries.filter(is_unigram), entries.filter(~is_unigram)
+    longer = longer.withColumn("tier", F.floor(4 * F.log2("seen")))
+    size = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
+    tiers = longer.groupBy("lang", "tier").count().withColumn("size", size)
+    # There are only some tens of tiers for each language, so one task can add them up.
+    tiers = tiers.withColumn("total", F.sum("count").over(Window.orderBy("size", "lang")))
+    fitting = tiers.filter(F.col("total") <= max_ngrams - unigrams.count())
+    return unigrams.unionByName(longer.join(fitting, ["lang", "tier"], "left_semi").drop("tier"))
+
+
 def _counts_of_all_orders(counts: DataFrame) -> DataFrame:
     """How often each n-gram of any order was ``seen``, and its Kneser-Ney ``count``.
 

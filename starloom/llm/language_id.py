@@ -61,13 +61,14 @@ class LanguageIdentifier:
     pooled_limit: Limit = Limit()
 
     @classmethod
-    def fit(cls, docs: DataFrame, false_rejections: float = 0.01, max_ngrams: int = 1_000_000) -> LanguageIdentifier:
+    def fit(cls, docs: DataFrame, false_rejections: float = 0.01, max_ngrams: int | None = None) -> LanguageIdentifier:
         """Learn from the whole ``text`` of every row whose ``lang`` is not null. Repeated rows count repeatedly.
 
         Args:
             false_rejections: the most that may be rejected of texts like the held-back ones. The margin follows
                 from Cantelli's inequality, which holds for any distribution, so the true share is far smaller.
-            max_ngrams: the size of all models together, which bounds what is sent to the executors.
+            max_ngrams: prune the models to this size together, which trades accuracy for the memory of the workers
+                that they are sent to. By default they keep every n-gram.
         """
         held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
         label = F.struct(F.col("lang").cast("string").alias("lang"), held_back.alias("held_back"))

@@ -74,6 +74,28 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(counts):
         assert sum(known) + unseen * (ALPHABET - len(seen)) == pytest.approx(1, abs=1e-4)
 
 
+def test_pruning_spares_the_unigrams(counts):
+    grams = ["zzz" + symbol for symbol in sorted(set(NORMALISED))]
+    model = kneser_ney.estimate_models(counts, 5)["xx"]
+    assert chances(model, grams) == pytest.approx([plain_chance(gram) for gram in grams], rel=1e-4)
+
+
+def test_room_that_small_models_leave_goes_to_the_large_one(spark, counts):
+    size = len(kneser_ney.estimate_models(counts, 1000)["xx"].shares.keys)
+    small = frame(spark, "lang string, gram string, count long", [(f"s{n}", "   a", 1) for n in range(9)])
+    models = kneser_ney.estimate_models(counts.union(small), size + 9 * ORDER)
+    assert [len(model.shares.keys) for model in models.values()] == [ORDER] * 9 + [size]
+
+
+def test_by_default_a_large_model_keeps_every_ngram(spark):
+    # A language with a large alphabet, made up for the test.
+    text = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x6000), k=350_000)))
+    padded = f"{' ' * (ORDER - 1)}{text} "
+    grams = {padded[end - length : end] for end in range(ORDER, len(padded) + 1) for length in range(1, ORDER + 1)}
+    model = LanguageIdentifier.fit(labelled(spark, [(1, text, "xx")])).models["xx"]
+    assert len(model.shares.keys) == len(grams) > 1_000_000
+
+
 def test_held_out_documents_are_identified_and_not_rejected(spark):
     truth = dict(sample_rows("sf0.01", "documents", "doc_id", "lang"))
     rows = language_predictions(spark, sample_export("sf0.01")).collect()
