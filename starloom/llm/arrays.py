@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 
 # The odd base of all polynomial hashes: 2**64 divided by the golden ratio.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+# In place of the offset of a window's gap, if it has none.
+NO_GAP = -1
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -20,12 +23,27 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive unsigned values."""
+    return scramble(_window_polynomials(values, width))
+
+
+def gapped_hashes(values: np.ndarray, width: int, gaps: Iterable[int], filler: np.uint64) -> Iterator[np.ndarray]:
+    """For each of the ``gaps``, the ``window_hashes`` as if every window had ``filler`` at that offset."""
+    whole = _window_polynomials(values, width)
+    for gap in gaps:
+        if gap == NO_GAP:
+            yield scramble(whole)
+        else:
+            weight = np.uint64(pow(int(HASH_BASE), width - 1 - gap, 1 << 64))
+            yield scramble(whole + (filler - values[gap : gap + len(whole)]) * weight)
+
+
+def _window_polynomials(values: np.ndarray, width: int) -> np.ndarray:
     count = max(len(values) - width + 1, 0)
     hashes = values[:count].astype(np.uint64)
     for step in range(1, width):
         hashes *= HASH_BASE
         hashes += values[step : step + count]
-    return scramble(hashes)
+    return hashes
 
 
 def factorise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,9 @@
 Items and documents are reduced to templates, whose windows are joined by hash. Matching windows that line up form
 an occurrence. It is a leak if enough of it is verbatim, or if enough of the template matches and the slots are
 filled consistently: what was one value in the item is one value in the document, and different ones stay different.
+
+One changed word can break every window of a short item. Its first and last window are therefore also joined with a
+gap at each place, so that wherever the change lies, the tokens on both sides of it still match.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounds_of
+from starloom.llm.arrays import NO_GAP, bounds_of
 from starloom.llm.bloom import BloomFilter
 from starloom.llm.corpus import broadcast_if_short, row_key, whole_text, without_rows
 from starloom.llm.templates import NAME, NUMBER, WINDOW_COLUMNS, WORD, Tokens
@@ -103,15 +106,22 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 
 def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
-    def telling(tokens: Tokens, width: int, view: int, hashes: np.ndarray) -> np.ndarray:
-        fixed = bounds_of((tokens.kinds == WORD) | (tokens.kinds > view))
-        own_widths = np.minimum(np.diff(tokens.bounds), rule.window)[tokens.owners[: len(hashes)]]
-        return np.flatnonzero((own_widths == width) & (fixed[width:] - fixed[:-width] >= LEAST_FIXED_TOKENS))
+    def telling(tokens: Tokens, width: int, view: int, gap: int, hashes: np.ndarray) -> np.ndarray:
+        is_fixed = (tokens.kinds == WORD) | (tokens.kinds > view)
+        fixed_before, owners = bounds_of(is_fixed), tokens.owners[: len(hashes)]
+        fixed, lengths = fixed_before[width:] - fixed_before[:-width], np.diff(tokens.bounds)[owners]
+        wanted = np.minimum(lengths, rule.window) == width
+        if gap != NO_GAP:
+            places = np.arange(len(hashes)) - tokens.bounds[owners]
+            # One change costs at most a window's tokens, which a longer item can spare.
+            wanted &= (lengths < rule.enough_tokens + rule.window) & ((places == 0) | (places == lengths - width))
+            fixed -= is_fixed[gap : gap + len(hashes)]
+        return np.flatnonzero(wanted & (fixed >= LEAST_FIXED_TOKENS))
 
     def windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = Tokens.of(batch["text"].to_pylist())
         for width in range(rule.shortest_item, rule.window + 1):
-            yield from tokens.windows(batch["key"], width, partial(telling, tokens, width))
+            yield from tokens.windows(batch["key"], width, [NO_GAP, *range(width)], partial(telling, tokens, width))
 
     distinct = items.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
     keyed = distinct.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
@@ -120,13 +130,13 @@ def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows of the documents that a filter of bounded size cannot tell from those of the items."""
-    widths = [width for (width,) in item_windows.select(F.size("kinds")).distinct().collect()]
+    shapes = item_windows.groupBy(F.size("kinds")).agg(F.collect_set("gap")).collect()
     known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_windows, "hash"))
 
     def windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = Tokens.of(batch["text"].to_pylist())
-        for width in widths:
-            yield from tokens.windows(batch["key"], width, lambda _, hashes: known.value.positions(hashes))
+        for width, gaps in shapes:
+            yield from tokens.windows(batch["key"], width, gaps, lambda _, __, hashes: known.value.positions(hashes))
 
     keyed = docs.select(row_key(docs).alias("key"), whole_text().alias("text"))
     return map_batches(keyed, windows, f"key struct<doc_id: long, text_hash: long>, {WINDOW_COLUMNS}")
@@ -139,6 +149,7 @@ def _occurrences(matches: DataFrame, slack: int) -> DataFrame:
         F.col("item.key").alias("item"),
         "item.tokens",
         "item.position",
+        "item.gap",
         "doc.start",
         "doc.end",
         (F.col("doc.position") - F.col("item.position")).alias("shift"),
@@ -150,7 +161,7 @@ def _occurrences(matches: DataFrame, slack: int) -> DataFrame:
     by_shift = Window.partitionBy("row_key", "item").orderBy("shift")
     jumps = aligned.withColumn("jump", F.col("shift") - F.lag("shift").over(by_shift) > slack)
     numbered = jumps.withColumn("occurrence", F.count_if("jump").over(by_shift))
-    tokens = numbered.select("*", F.posexplode("pairs").alias("offset", "pair"))
+    tokens = numbered.select("*", F.posexplode("pairs").alias("offset", "pair")).filter(F.col("offset") != F.col("gap"))
 
     def distinct(value: Column, where: Column) -> Column:
         return F.size(F.collect_set(F.when(where, value)))

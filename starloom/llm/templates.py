@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.arrays import SortedTable, owners_of, scramble, window_hashes
+from starloom.llm.arrays import SortedTable, gapped_hashes, owners_of, scramble
 from starloom.llm.characters import CAPITAL, DIGIT, LETTER, CharacterBatch, word_hashes
 
 # Kinds of tokens. A view replaces those from NUMBER up to some kind.
@@ -36,10 +36,14 @@ PRONOUNS = "he she him her his hers himself herself".split()
 # Symbols that are units only where they follow a number.
 UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l s sec min h hr hrs mph kph usd eur gbp".split()
 
-WINDOW_COLUMNS = "hash long, position long, values array<long>, kinds array<tinyint>, start long, end long, tokens long"
+WINDOW_COLUMNS = (
+    "hash long, position long, gap int, values array<long>, kinds array<tinyint>, start long, end long, tokens long"
+)
 
 _SYMBOL = PRONOUN + 1
 _PLACEHOLDERS = scramble(np.arange(1, _SYMBOL + 1, dtype=np.uint64))
+# No view replaces plain words, so their placeholder is free to stand for any token.
+_ANY_TOKEN = _PLACEHOLDERS[WORD]
 
 
 @dataclass(frozen=True)
@@ -70,25 +74,28 @@ class Tokens:
         return cls(values, kinds, owners, starts - batch.bounds[owners], ends - batch.bounds[owners], bounds)
 
     def windows(
-        self, keys: pa.Array, width: int, choose: Callable[[int, np.ndarray], np.ndarray]
+        self, keys: pa.Array, width: int, gaps: Sequence[int], choose: Callable[[int, int, np.ndarray], np.ndarray]
     ) -> Iterator[pa.RecordBatch]:
         """Rows of ``key`` and ``WINDOW_COLUMNS`` for windows of ``width`` tokens, with one of the ``keys`` per text.
 
-        ``choose`` gets a view and the hashes of all windows in it, and returns the positions of those wanted. A
-        window is left out of a view that does not change it.
+        Windows are hashed once for each of the ``gaps``: the offset of a token that may be anything, or ``NO_GAP``.
+        ``choose`` gets a view, a gap and the hashes of all such windows, and returns the positions of those wanted.
+        A window is left out of a view that does not change it.
         """
-        previous = None
+        previous = {}
         for view in VIEWS:
             replaced = (self.kinds != WORD) & (self.kinds <= view)
-            hashes = window_hashes(np.where(replaced, _PLACEHOLDERS.take(self.kinds), self.values), width)
-            first = choose(view, hashes)
-            first = first[self.owners[first] == self.owners[first + width - 1]]
-            if previous is not None:
-                first = first[hashes[first] != previous[first]]
-            previous = hashes
-            yield self._rows(keys, hashes[first], first, width)
-
-    def _rows(self, keys: pa.Array, hashes: np.ndarray, first: np.ndarray, width: int) -> pa.RecordBatch:
+            template = np.where(replaced, _PLACEHOLDERS.take(self.kinds), self.values)
+            for gap, hashes in zip(gaps, gapped_hashes(template, width, gaps, _ANY_TOKEN), strict=True):
+                first = choose(view, gap, hashes)
+                first = first[self.owners[first] == self.owners[first + width - 1]]
+                if gap in previous:
+                    first = first[hashes[first] != previous[gap][first]]
+                previous[gap] = hashes
+                if len(first):
+                    yield self._rows(keys, hashes[first], first, width, gap)
+
+    def _rows(self, keys: pa.Array, hashes: np.ndarray, first: np.ndarray, width: int, gap: int) -> pa.RecordBatch:
         owners = self.owners[first]
         inside, offsets = (first[:, None] + np.arange(width)).ravel(), np.arange(len(first) + 1) * width
         return pa.record_batch(
@@ -96,6 +103,7 @@ class Tokens:
                 "key": keys.take(owners),
                 "hash": hashes.view(np.int64),
                 "position": first - self.bounds[owners],
+                "gap": np.full(len(first), gap, np.int32),
                 "values": pa.ListArray.from_arrays(offsets, self.values[inside].view(np.int64)),
                 "kinds": pa.ListArray.from_arrays(offsets, self.kinds[inside]),
                 "start": self.starts[first],

@@ -59,6 +59,36 @@ def test_a_leak_tells_its_place_and_extent(leaks):
     assert leaks["new numbers in lower case"].coverage == 1 > 0.5 > leaks["long excerpt"].coverage
 
 
+def test_an_item_of_any_length_is_found_with_any_one_word_changed(spark):
+    rng = random.Random(1)
+    benchmark = {length: invented_words(rng, length) for length in range(5, 25)}
+    copies = {
+        100 * length + at: " ".join(["before", *words[:at], "changed", *words[at + 1 :], "after"])
+        for length, words in benchmark.items()
+        for at in range(length)
+    }
+    texts = [(length, " ".join(words)) for length, words in benchmark.items()]
+    found = find_leaks(corpus(spark, copies.items()), items(spark, texts)).collect()
+
+    assert len(found) == len(copies)
+    assert {(row.doc_id, row.item_id) for row in found} == {(doc_id, doc_id // 100) for doc_id in copies}
+    assert all(row.coverage == (row.item_id - 1) / row.item_id for row in found if row.item_id <= 20)
+
+
+def test_a_short_item_with_an_untyped_change_still_needs_its_share_and_consistent_slots(spark):
+    question = "{} and {} rowed for about {} {} before {} asked {} for the map"
+    texts = [
+        question.format("Tom", "Mary", 12, "furlongs", "Tom", "Mary"),
+        question.format("Anna", "Bob", 7, "leagues", "Anna", "Bob"),
+        question.format("Anna", "Bob", 7, "km", "anna", "Bob"),
+        question.format("Anna", "Bob", 7, "leagues", "Carl", "Anna"),
+        "Tom and Mary rowed for about 12 furlongs before lunch and then slept until the evening",
+    ]
+    benchmark = items(spark, [(1, question.format("Tom", "Mary", 12, "miles", "Tom", "Mary"))])
+    found = find_leaks(corpus(spark, enumerate(texts)), benchmark)
+    assert bag(found.select("doc_id", "verbatim")) == bag([(0, False), (1, False), (2, False)])
+
+
 def test_the_sample_is_flagged_as_a_search_for_shared_passages_would(spark):
     def passages(text):
         words = re.findall(r"\w+", text.lower())
