@@ -32,7 +32,8 @@ def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by year, country and category, with every subtotal."""
-    return sales.cube(open_warehouse(spark, folder).sales_with("country", "category"))
+    warehouse = open_warehouse(spark, folder)
+    return sales.cube(warehouse.sales_with("country", "category"), warehouse.silver(Feed.SALES).select("sls_ord_num"))
 
 
 def sales_by_market(spark: SparkSession, folder: str) -> DataFrame:

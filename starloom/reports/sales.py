@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import share, total
 from starloom.functions.conditions import any_of, differs
 from starloom.functions.dates import completed_years, month_start
+from starloom.operators.gathering import PART, gather_in_parts
 from starloom.quality.suites import EARLIEST_BIRTHDATE
 
 # What each column adds to ``rolled_up`` in the rows that total over it.
@@ -66,24 +67,32 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     ).withColumn("growth", share(F.col("sales_amount"), F.col("prior_year_amount")) - 1)
 
 
-def cube(wide: DataFrame) -> DataFrame:
+def cube(wide: DataFrame, order_numbers: DataFrame | None = None) -> DataFrame:
     """The wide star totalled by year, country and category, with every subtotal and exact order counts.
 
     ``DataFrame.cube`` with a distinct count would shuffle every order once per subtotal. Here an order's
-    lines are first reduced to its few cells, and those are brought together, so that the order can be
-    counted for all eight subtotals where it lies.
+    lines are brought together once, in partitions small enough to count it for all eight subtotals where it
+    lies. An order with a large share of all lines is summed in parts, and only its subtotals are merged.
+
+    Args:
+        order_numbers: that column of the lines before any join, which is cheaper to size the work from.
     """
 
-    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+    def summed(rows: DataFrame, order_count: Column, *keys: str) -> DataFrame:
         sums = [total(name).alias(name) for name in ("line_count", "quantity", "sales_amount")]
-        return rows.groupBy(*keys).agg(sums[0], F.count("*").alias("order_count"), *sums[1:])
+        return rows.groupBy(*keys, *CUBE_COLUMNS).agg(sums[0], order_count.alias("order_count"), *sums[1:])
 
-    lines = wide.withColumns({"order_year": F.year("order_date"), "line_count": F.lit(1)})
-    cells = summed(lines, "order_number", *CUBE_COLUMNS).repartition("order_number")
-    subtotals = cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_COLUMNS)))))).withColumns(
+    levels, one = list(range(2 ** len(CUBE_COLUMNS))), F.lit(1)
+    lines = wide.withColumn("order_year", F.year("order_date"))
+    lines = lines.select("order_number", *CUBE_COLUMNS, "quantity", "sales_amount")
+    gathered = gather_in_parts(lines, "order_number", len(levels), order_numbers).withColumn("line_count", one)
+    subtotals = gathered.withColumn("rolled_up", F.explode(F.lit(levels))).withColumns(
         {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_COLUMNS.items()}
     )
-    return summed(summed(subtotals, "order_number", "rolled_up", *CUBE_COLUMNS), "rolled_up", *CUBE_COLUMNS)
+    per_order = summed(subtotals, one, "order_number", PART, "rolled_up")
+    marked = per_order.withColumn("split_order", F.when(F.col(PART).isNotNull(), F.col("order_number")))
+    counted_once = F.when(F.isnull("split_order"), F.count("*")).otherwise(one)
+    return summed(summed(marked, counted_once, "split_order", "rolled_up"), total("order_count"), "rolled_up")
 
 
 def by_market(wide: DataFrame) -> DataFrame:
