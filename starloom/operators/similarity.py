@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.literals import array_literal
 from starloom.operators.frames import union_all
+from starloom.operators.gathering import gather
 from starloom.operators.lookup import lookup
 from starloom.operators.profiling import key_counts
 from starloom.sources.scratch import materialise
@@ -18,6 +20,8 @@ from starloom.sources.scratch import materialise
 CROWDED_GROUP = 256
 # A signature under which more texts are filed than this is split, up to so many times, and then tiled.
 HOT_SIGNATURE, SPLITS = 256, 2
+# A group of up to this many texts, none under a hot signature, is matched within one task.
+LOCAL_GROUP = 4096
 
 
 class Alignment(NamedTuple):
@@ -41,13 +45,64 @@ def similar_texts(
 
     Texts with a long common part still meet under one ``hot`` signature. All their edits lie in the rest that it
     does not cover, so that rest is signed in the same way. What stays hot is shared among tasks.
+
+    A text has tens to hundreds of signatures. For groups of moderate size only the texts are shuffled, and their
+    signatures are made and matched where the group lies. Only large or hot groups have theirs shuffled.
     """
     texts = materialise(rows.select(group, text).toDF("group", "text").dropna().distinct())
     sized, size = lookup(texts, key_counts(texts, ["group"], "size"), "group", few_matches=True), F.col("size")
-    whole = sized.withColumns({"rest": F.col("text"), "signature": F.xxhash64("group"), "role": F.lit(None)})
-    tiers = (1, size.between(2, crowded)), (3, size > crowded)
-    signed = union_all(_signatures(whole.filter(members), max_edits, intact) for intact, members in tiers)
+    sized = materialise(sized.filter(size > 1).withColumn("intact", F.when(size > crowded, 3).otherwise(1)))
+
+    met = [texts.limit(0).select("group", F.col("text").alias("text_a"), F.col("text").alias("text_b"))]
+    scattered = []
+    for intact, local, count, largest in (
+        sized.groupBy("intact", size <= LOCAL_GROUP).agg(F.count("*"), F.max(size)).collect()
+    ):
+        members = sized.filter((F.col("intact") == intact) & ((size <= LOCAL_GROUP) == local))
+        sign = partial(_first_signatures, max_edits=max_edits, intact=intact)
+        if not local:
+            scattered.append(sign(members))
+            continue
+        signatures = count * len(_alignments(max_edits, intact))
+        if largest > hot:
+            hot_groups = _hot_groups(sign(gather(members, ["group"], signatures)), hot)
+            if not hot_groups.isEmpty():
+                scattered.append(sign(materialise(members.join(hot_groups, "group", "left_semi"))))
+                members = members.join(hot_groups, "group", "left_anti")
+        met.append(_meet_in_place(sign(gather(members, ["group"], signatures))))
+    if scattered:
+        met.append(_meet_by_shuffle(union_all(scattered), max_edits, hot))
+
+    distance = F.levenshtein("text_a", "text_b", max_edits)
+    in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
+    return (
+        union_all(met)
+        .filter(in_order & (distance >= 0))
+        .select(F.col("group").alias(group), "text_a", "text_b", distance.alias("edit_distance"))
+        .distinct()
+    )
+
+
+def _first_signatures(texts: DataFrame, max_edits: int, intact: int) -> DataFrame:
+    whole = texts.withColumns({"rest": F.col("text"), "signature": F.xxhash64("group"), "role": F.lit(None)})
+    return _signatures(whole, max_edits, intact)
+
 
+def _hot_groups(signed: DataFrame, hot: int) -> DataFrame:
+    filed = key_counts(signed.filter("role = 'filed'"), ["group", "signature"], "filed")
+    return materialise(filed.filter(F.col("filed") > hot).select("group").distinct())
+
+
+def _meet_in_place(signed: DataFrame) -> DataFrame:
+    """Each filed ``text_a`` with each ``text_b`` that seeks its signature, from rows partitioned by group."""
+    is_filed = F.col("role") == "filed"
+    filed = F.collect_list(F.when(is_filed, F.col("text"))).over(Window.partitionBy("signature", "group"))
+    seekers = signed.withColumn("filed", filed).filter(~is_filed)
+    return seekers.select("group", F.explode("filed").alias("text_a"), F.col("text").alias("text_b"))
+
+
+def _meet_by_shuffle(signed: DataFrame, max_edits: int, hot: int) -> DataFrame:
+    """The texts that meet in groups of any size, with hot signatures split and tiled."""
     meetings = []
     for split in range(SPLITS + 1):
         filed = key_counts(signed.filter("role = 'filed'"), ["signature"], "filed")
@@ -60,16 +115,10 @@ def similar_texts(
         signed = _signatures(materialise(_differing_rests(crowd)), max_edits, 3)
 
     filed, sought = (union_all(meetings).filter(F.expr("role = 'filed'") == side) for side in (True, False))
-    in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
-    distance = F.levenshtein("text_a", "text_b", max_edits)
     # The planner does not see that signatures multiply the rows, and would broadcast far more than it thinks.
-    return (
-        sought.select("group", "signature", F.col("text").alias("text_b"))
-        .join(filed.select("group", "signature", F.col("text").alias("text_a")).hint("merge"), ["group", "signature"])
-        .filter(in_order & (distance >= 0))
-        .select(F.col("group").alias(group), "text_a", "text_b", distance.alias("edit_distance"))
-        .distinct()
-    )
+    entries = filed.select("group", "signature", F.col("text").alias("text_a")).hint("merge")
+    seekers = sought.select("group", "signature", F.col("text").alias("text_b"))
+    return seekers.join(entries, ["group", "signature"]).drop("signature")
 
 
 def _alignments(max_edits: int, intact: int) -> set[Alignment]:
