@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.operators.frames import count_up_to
+from starloom.operators.gathering import gather
 from starloom.operators.latest import top_per_key
 from starloom.operators.lookup import lookup
 from starloom.operators.numbering import number_rows
 from starloom.reports.products import order_baskets
 from starloom.session import run_concurrently
-from starloom.sources.scratch import materialise
+from starloom.sources.scratch import materialise, materialise_all
 
 OFFERS = 10
 MIN_RULE_ORDERS = 3
 MIN_CONFIDENCE = 0.01
 # Added to the orders with A, so that a rule seen a few times weighs less than one seen often.
 CONFIDENCE_DAMPING = 5
+# Candidates travel to their buyers in packs of up to this many: one array of integers for each of these columns.
+PACK_SIZE = 128
+PACKED = ("code", "buyers", "shared")
 
 
 def recommend(
@@ -41,39 +45,73 @@ def recommend(
     rules, charts = run_concurrently(
         history.sparkSession, [lambda: _rules(history, min_orders, min_confidence), lambda: _charts(owned)]
     )
-    rules = materialise(lookup(rules, charts.drop("place"), "product_number", few_matches=True))
-
-    by_rule = lookup(owned.toDF("customer_id", "cause"), rules, "cause").drop("cause")
-    depths = owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
-    by_popularity = lookup(count_up_to(depths, "depth", "place"), charts, "place", few_matches=True).drop("place")
-    suggested = by_rule.unionByName(by_popularity, allowMissingColumns=True).dropna(subset="product_number")
+    confidence = F.col("shared") / (F.col("orders") + CONFIDENCE_DAMPING)
     # Rounding makes equal scores tie whatever order they were summed in.
-    score = F.rint((total("confidence") + F.max("popularity")) * 1e12) / 1e12
-    # Owned products join in without a popularity, which rules them out in the same aggregate.
+    score = F.rint((total(confidence) + F.max("buyers") / max(owned.count(), 1)) * 1e12) / 1e12
     scored = (
-        suggested.unionByName(owned, allowMissingColumns=True)
-        .groupBy(*owned.columns)
-        .agg(score.alias("score"), F.max(F.isnull("popularity")).alias("owned"))
+        _candidates(owned, materialise(rules), charts, offers)
+        .groupBy("customer_id", "code")
+        .agg(score.alias("score"), F.max(F.isnull("buyers")).alias("owned"))
         .filter("NOT owned")
     )
-    ranked = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("product_number")], offers, "offer_rank")
-    return ranked.select("customer_id", "offer_rank", "product_number", "score")
+    ranked = materialise(top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("code")], offers, "offer_rank"))
+    named = lookup(ranked, charts.select("code", "product_number"), "code", few_matches=True)
+    return named.select("customer_id", "offer_rank", "product_number", "score")
+
+
+def _candidates(owned: DataFrame, rules: DataFrame, charts: DataFrame, offers: int) -> DataFrame:
+    """The targets of each buyer's rules and enough popular products, partitioned by buyer.
+
+    There are many times more of these than purchases, so they are unpacked only after the shuffle. Owned products
+    join in without ``buyers``, which rules them out in the aggregate that scores the others.
+    """
+    targets = lookup(rules, charts.drop("place"), "product_number", few_matches=True)
+    placed = targets.withColumn("place", F.row_number().over(Window.partitionBy("cause").orderBy("code")))
+    causes = charts.select("product_number", "code", "buyers").toDF("cause", "owned", "owners")
+    by_cause, depths = materialise_all(
+        causes.join(_packs(placed, "cause", "orders").drop("pack"), "cause", "left"),
+        owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth")),
+    )
+    by_rule = lookup(owned.toDF("customer_id", "cause"), by_cause, "cause").drop("cause", "owners")
+    (applied,) = by_cause.agg(total((F.zeroifnull(F.array_size("code")) + 1).cast("long") * F.col("owners"))).first()
+
+    deepest, places = depths.agg(F.zeroifnull(F.max("depth")), total("depth")).first()
+    popular = materialise(_packs(charts.filter(F.col("place") <= deepest).withColumn("shared", F.lit(0))))
+    needed = count_up_to(depths.withColumn("packs", F.ceil(F.col("depth") / PACK_SIZE)), "packs", "pack")
+    wanted = F.least(F.col("depth") - (F.col("pack") - 1) * PACK_SIZE, F.lit(PACK_SIZE)).cast("int")
+    by_popularity = lookup(needed, popular, "pack", few_matches=True).select(
+        "customer_id", *(F.slice(name, 1, wanted).alias(name) for name in PACKED)
+    )
+
+    gathered = gather(by_rule.unionByName(by_popularity, allowMissingColumns=True), ["customer_id"], applied + places)
+    # A product without rules has null arrays, any of which would make the whole zip null.
+    arrays = {name: F.coalesce(name, F.array()) for name in PACKED}
+    arrays["code"] = F.array_append(arrays["code"], F.col("owned"))
+    unpacked = gathered.withColumns(arrays).select("customer_id", "orders", F.inline(F.arrays_zip(*PACKED)))
+    return unpacked.dropna(subset="code")
+
+
+def _packs(placed: DataFrame, *keys: str) -> DataFrame:
+    """The ``PACKED`` columns of each key as arrays in order of ``place``, in packs that are numbered from 1."""
+    entries = F.sort_array(F.collect_list(F.struct("place", *PACKED))).alias("entries")
+    packs = placed.groupBy(*keys, F.ceil(F.col("place") / PACK_SIZE).alias("pack")).agg(entries)
+    return packs.select(*keys, "pack", *(F.col("entries")[name].alias(name) for name in PACKED))
 
 
 def _rules(history: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
-    """The confidence with which an order that holds ``cause`` also holds ``product_number``."""
+    """For each rule, the ``orders`` that hold ``cause``, and how many are ``shared`` with ``product_number``."""
     baskets = order_baskets(history)
     pairs = materialise(baskets.frequent_pairs(min_orders))
     both_ways = pairs.union(pairs.select("item_b", "item_a", "baskets")).toDF("cause", "product_number", "shared")
     confidence = F.col("shared") / (F.col("orders") + CONFIDENCE_DAMPING)
     counted = lookup(both_ways, baskets.items.toDF("cause", "orders"), "cause", few_matches=True)
-    rules = counted.select("cause", "product_number", confidence.alias("confidence"))
-    return rules.filter(F.col("confidence") >= min_confidence)
+    rules = counted.filter(confidence >= min_confidence)
+    return rules.select("cause", "product_number", F.col("shared").cast("int"), "orders")
 
 
 def _charts(owned: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, and its share of all purchases as ``popularity``."""
-    counted = owned.groupBy("product_number").agg(
-        (-F.count("*")).alias("descending"), (F.count("*") / max(owned.count(), 1)).alias("popularity")
-    )
-    return number_rows(counted, ["descending", "product_number"], "place").drop("descending")
+    """Each product's ``buyers``, its ``place`` by them, and an integer ``code`` that sorts as its number does."""
+    counted = owned.groupBy("product_number").agg(F.count("*").cast("int").alias("buyers"))
+    coded = number_rows(counted, ["product_number"], "code").withColumn("descending", -F.col("buyers"))
+    placed = number_rows(coded, ["descending", "code"], "place")
+    return placed.select("product_number", F.col("code").cast("int"), "buyers", "place")
