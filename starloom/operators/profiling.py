@@ -1,4 +1,4 @@
-"""Summaries of what tables hold. Each reads a table once, however many columns it covers."""
+"""Summaries of what tables hold. None reads a column more often for covering others too."""
 
 from __future__ import annotations
 
@@ -60,39 +60,26 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, exact distinct values, padding, range and greatest length of every column of every table.
 
-    Values are counted first and the counts summarised, so only distinct values are shuffled. A value
-    travels in a slot of its own type, which keeps that type's order for the least and the greatest.
+    Values are counted first and the counts summarised, so only distinct values are shuffled. Each column is
+    read and counted on its own, so a task holds the bare values of one column rather than those of all.
     """
-    slots = sorted({kind for rows in tables.values() for _, kind in rows.dtypes})
-
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        per_column = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                *((F.col(name) if slot == kind else F.lit(None).cast(slot)).alias(slot) for slot in slots),
-            )
-            for name, kind in rows.dtypes
-        ]
-        # A weightless row of nulls keeps the columns of an empty table in the profile.
-        weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_weight"))
-        weighted = rows.withColumn("_weight", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
-        return weighted.select(F.lit(table).alias("table_name"), F.inline(F.array(*per_column)), "_weight")
-
-    counted = (
-        union_all(cells(table, rows) for table, rows in tables.items())
-        .groupBy("table_name", "column_name", *slots)
-        .agg(F.sum("_weight").alias("_weight"))
-    )
-    text, weight = F.coalesce(*(F.col(slot).cast("string") for slot in slots)), F.col("_weight")
-    return counted.groupBy("table_name", "column_name").agg(
-        total(weight).alias("row_count"),
-        total(F.when(text.isNull(), weight)).alias("null_count"),
-        F.count(text).alias("distinct_count"),
-        total(F.when(is_padded(text), weight)).alias("padded_count"),
-        F.coalesce(*(F.min(slot).cast("string") for slot in slots)).alias("min_value"),
-        F.coalesce(*(F.max(slot).cast("string") for slot in slots)).alias("max_value"),
-        F.max(F.length(text)).alias("max_length"),
-    )
+
+    def of_column(table: str, name: str, rows: DataFrame) -> DataFrame:
+        value, weight = F.col("value"), F.col("weight")
+        text = value.cast("string")
+        return key_counts(rows.select(F.col(name).alias("value")), ["value"], "weight").agg(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            total(weight).alias("row_count"),
+            total(F.when(value.isNull(), weight)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            total(F.when(is_padded(text), weight)).alias("padded_count"),
+            F.min(value).cast("string").alias("min_value"),
+            F.max(value).cast("string").alias("max_value"),
+            F.max(F.length(text)).alias("max_length"),
+        )
+
+    return union_all(of_column(table, name, rows) for table, rows in tables.items() for name in rows.columns)
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], percent: int) -> DataFrame:
