@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import share, total
 from starloom.operators.baskets import Baskets
+from starloom.operators.gathering import gather
 from starloom.operators.latest import top_per_key
 from starloom.operators.lookup import lookup
 from starloom.operators.validity import join_version_at
@@ -18,25 +19,22 @@ BEST_SELLERS = 10
 MIN_SHARED_ORDERS = 5
 # A bundle must be in at least one of this many orders.
 BUNDLE_RARITY = 2000
+# A product's orders and buyers are counted in so many disjoint slices, which spreads a best seller over tasks.
+PRODUCT_SLICES = 32
 
 
-def margins(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Buyers, revenue, margin at current cost and share of the category for every row of the product dimension."""
-    amount, quantity = F.col("sales_amount"), F.col("quantity")
-    sums = {
-        "order_count": F.count_distinct("order_number"),
-        "customer_count": F.count_distinct("customer_key"),
-        "quantity": F.sum(quantity),
-        "sales_amount": F.sum(amount),
-        "costed_quantity": F.sum(F.when(amount.isNotNull(), quantity)),
-        "costed_amount": F.sum(F.when(quantity.isNotNull(), amount)),
-    }
-    sold = fact.groupBy("product_key").agg(*(value.alias(name) for name, value in sums.items()))
+def margins(fact: DataFrame, products: DataFrame, lines: int | None = None) -> DataFrame:
+    """Buyers, revenue, margin at current cost and share of the category for every row of the product dimension.
+
+    Args:
+        lines: roughly how many rows the fact has, if that is known without computing it. It only sizes the work.
+    """
+    amount, sold = F.col("sales_amount"), product_totals(fact, fact.count() if lines is None else lines)
     margin = F.col("costed_amount") - F.col("costed_quantity").cast("decimal(20)") * F.col("cost")
     report = materialise(
         products.select("product_key", "product_number", "category", "product_line", "cost")
         .join(sold, "product_key", "left")
-        .fillna(0, list(sums))
+        .fillna(0, sold.drop("product_key").columns)
         .withColumn("margin", margin.try_cast("long"))
         .drop("cost", "costed_quantity", "costed_amount")
     )
@@ -48,6 +46,38 @@ def margins(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def product_totals(fact: DataFrame, lines: int) -> DataFrame:
+    """Each product's exact numbers of orders and buyers, and its sums, from a fact of about so many ``lines``.
+
+    A line travels as two narrow entries, one for its order and one for its buyer. Equal entries meet in one
+    partition, so a task holds only its own share of the distinct ones.
+    """
+    amount, quantity = F.col("sales_amount"), F.col("quantity")
+    sums = {
+        "quantity": quantity,
+        "sales_amount": amount,
+        "costed_quantity": F.when(amount.isNotNull(), quantity),
+        "costed_amount": F.when(quantity.isNotNull(), amount),
+    }
+    doubled = fact.withColumn("of_order", F.explode(F.lit([True, False])))
+    entries = doubled.select(
+        "product_key",
+        F.when(~F.col("of_order"), F.col("customer_key")).alias("customer_key"),
+        *(F.when(F.col("of_order"), F.col(name)).alias(name) for name in ("order_number", "quantity", "sales_amount")),
+    ).withColumn("slice", F.pmod(F.xxhash64("order_number", "customer_key"), F.lit(PRODUCT_SLICES)))
+    return (
+        gather(entries, ["product_key", "slice"], 2 * lines)
+        .groupBy("product_key", "slice", "order_number", "customer_key")
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .groupBy("product_key")
+        .agg(
+            F.count("order_number").alias("order_count"),
+            F.count("customer_key").alias("customer_count"),
+            *(F.sum(name).alias(name) for name in sums),
+        )
+    )
+
+
 def historical_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each silver sales line with the cost that its product had on the order date, and the margin at that cost."""
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")

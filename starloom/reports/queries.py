@@ -79,7 +79,8 @@ def sales_at_product_version(spark: SparkSession, folder: str) -> DataFrame:
 def product_margin_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each current product's buyers, revenue, margin and share of its category."""
     warehouse = open_warehouse(spark, folder)
-    return products.margins(warehouse.gold(FACT_SALES), warehouse.gold(DIM_PRODUCTS))
+    lines = warehouse.raw(Feed.SALES).count()
+    return products.margins(warehouse.gold(FACT_SALES), warehouse.gold(DIM_PRODUCTS), lines)
 
 
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
