@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.amounts import total
 from starloom.functions.conditions import differs
 from starloom.functions.dates import has_eight_digits
 from starloom.operators.frames import union_all
+from starloom.operators.gathering import PART, gather_in_parts
 from starloom.operators.profiling import key_counts, value_counts
 from starloom.plans.silver import DECODERS, SALES_DATES, sales_repairs
 from starloom.sources.feeds import Feed
@@ -44,7 +46,11 @@ def sales_repairs_by_cause(raw_sales: DataFrame) -> DataFrame:
 def repeated_lines(sales: DataFrame) -> DataFrame:
     """The silver sales lines that occur more than once, and the revenue that their extra copies add."""
     copies = F.col("copies")
-    repeated = key_counts(sales, Feed.SALES.columns, "copies").filter(copies > 1)
+    columns = Feed.SALES.columns
+    counted = key_counts(gather_in_parts(sales.select(columns), "sls_ord_num"), [*columns, PART], "copies")
+    # A line that is single in one part of a split order may have copies in another.
+    candidates = counted.filter((copies > 1) | F.col(PART).isNotNull())
+    repeated = candidates.groupBy(columns).agg(total(copies).alias("copies")).filter(copies > 1)
     return repeated.withColumn("surplus_amount", F.col("sls_sales") * (copies - 1))
 
 
