@@ -30,6 +30,8 @@ QUOTED_FIELD = r'"(?:[^"\\]++|\\(?s:.))*+"'
 PARSER_FIELDS = 20_480
 
 LINES_PER_FILE = 2_000_000
+# Exported files are each read by one task anyway, so compressing them costs no parallelism.
+EXPORT_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,9 @@ def parsable(line: Column, fields: int) -> Column:
 
 
 def export_feed(rows: DataFrame, feed: Feed, folder: str) -> CsvSource:
-    """Write a table as the CSV files of a feed. Every value reads back intact, but empty text as null."""
+    """Write a table as the gzipped CSV files of a feed. Every value reads back intact, but empty text as null."""
     path = f"{folder}/{feed}"
-    writer = rows.select(feed.columns).write.options(**DIALECT, maxRecordsPerFile=LINES_PER_FILE)
+    writer = rows.select(feed.columns).write.options(**DIALECT, **EXPORT_COMPRESSION, maxRecordsPerFile=LINES_PER_FILE)
     writer.csv(path, header=True, lineSep="\n")
     return CsvSource(feed, path, multi_line=True)
 

@@ -72,6 +72,14 @@ def test_any_text_survives_an_export(spark, tmp_path):
     assert bag(source.read(spark)) == bag([*rows, (None, None)])
 
 
+def test_an_export_takes_a_fraction_of_the_size_of_its_text(spark, tmp_path):
+    rows = [(f"KD-{number:010}", "Portugal") for number in range(20_000)]
+    source = export_feed(frame(spark, Feed.LOCATIONS.schema, rows), Feed.LOCATIONS, str(tmp_path))
+    stored = sum(file.stat().st_size for file in (tmp_path / Feed.LOCATIONS).glob("part-*"))
+    assert 0 < stored < sum(len(",".join(row)) for row in rows) / 3
+    assert bag(source.read(spark)) == bag(rows)
+
+
 def test_a_long_file_is_restored_in_parts_under_its_own_header(spark, tmp_path):
     texts = ["CID,COUNTRY", *(f"K{number},Peru" for number in range(24))]
     lines = frame(spark, LINE_SCHEMA, [(at, Feed.LOCATIONS, "a.csv", at, text) for at, text in enumerate(texts, 1)])
