@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.incremental.tables import DELIVERED_AT, BucketedTable, MonthlyTable, with_delivery_time
+from starloom.incremental.tables import DELIVERED_AT, Amendment, BucketedTable, MonthlyTable, with_delivery_time
 from starloom.operators.lookup import flag_listed, lookup
 from starloom.plans import silver
 from starloom.sources.feeds import INGESTED_AT, Feed
@@ -68,13 +68,23 @@ def merge_sales_orders(store: ParquetStore, deliveries: DataFrame, run_time: dat
     merge_orders(sales_table(store), deliveries, lambda lines: silver.stamp_audit(lines, run_time))
 
 
-def merge_orders(table: MonthlyTable, deliveries: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge raw sales deliveries into any table of lines. ``finish`` gives cleansed lines the table's columns."""
+def merge_orders(
+    table: MonthlyTable,
+    deliveries: DataFrame,
+    finish: Callable[[DataFrame], DataFrame],
+    amendment: Amendment | None = None,
+) -> None:
+    """Merge raw sales deliveries into any table of lines. ``finish`` gives cleansed lines the table's columns.
+
+    An ``amendment`` of the stored lines shares the merge's write, and is made even if no order changes.
+    """
     index = table.index().withColumnRenamed(table.order, "sls_ord_num")
     withdrawn, latest = _supersede(index, deliveries, "sls_ord_num")
     incoming = materialise(finish(silver.cleanse_sales(latest)))
     if not incoming.isEmpty():
-        table.replace_orders(withdrawn.withColumnRenamed("sls_ord_num", table.order), incoming)
+        table.replace_orders(withdrawn.withColumnRenamed("sls_ord_num", table.order), incoming, amendment)
+    elif amendment:
+        table.rewrite(amendment.months, amendment.apply(table.read(amendment.months)))
 
 
 def _supersede(stored: DataFrame, deliveries: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.incremental.merges import merge_orders
-from starloom.incremental.tables import DELIVERED_AT, ORDER_MONTH, MonthlyTable, months_of, with_delivery_time
+from starloom.incremental.tables import (
+    DELIVERED_AT,
+    ORDER_MONTH,
+    Amendment,
+    MonthlyTable,
+    months_of,
+    with_delivery_time,
+)
 from starloom.operators.frames import union_all
 from starloom.operators.latest import top_per_key
 from starloom.operators.lookup import lookup
@@ -45,8 +52,7 @@ class LastingStar:
             partial(self._add_products, deliveries[Feed.PRODUCTS], erp),
         ]
         run_concurrently(self.store.spark, extensions)
-        self._fill_missing_keys()
-        merge_orders(self.fact, deliveries[Feed.SALES], self._with_keys)
+        merge_orders(self.fact, deliveries[Feed.SALES], self._with_keys, self._missing_keys())
 
     def _with_keys(self, lines: DataFrame) -> DataFrame:
         customers, products = (self.store.read(GOLD, name) for name in DIMENSIONS)
@@ -71,17 +77,22 @@ class LastingStar:
             numbered = number_rows(added, ["arrival", natural], key, first=stored.count() + 1)
             self.store.append(GOLD, name, numbered.select(stored.columns))
 
-    def _fill_missing_keys(self) -> None:
+    def _missing_keys(self) -> Amendment | None:
+        """What fills in the null keys whose customer or product has arrived, if there are any."""
+
         def found_since(name: str) -> DataFrame:
             key, (in_sales, natural) = SURROGATE_KEYS[name], NATURAL_KEYS[name]
             awaited = self.fact.read().filter(F.col(key).isNull()).select(in_sales, ORDER_MONTH).distinct()
             return awaited.join(self.store.read(GOLD, name).select(natural, key).toDF(in_sales, "found"), in_sales)
 
-        found = dict(zip(DIMENSIONS, materialise_all(*map(found_since, DIMENSIONS))))
-        if months := months_of(union_all(keys.select(ORDER_MONTH) for keys in found.values())):
-            filled = lines = self.fact.read(months)
+        def fill(lines: DataFrame) -> DataFrame:
+            filled = lines
             for name, keys in found.items():
                 key, (in_sales, _) = SURROGATE_KEYS[name], NATURAL_KEYS[name]
                 filled = lookup(filled, keys.drop(ORDER_MONTH).distinct(), in_sales, few_matches=True, probe=lines)
                 filled = filled.withColumn(key, F.coalesce(key, "found")).select(lines.columns)
-            self.fact.rewrite(months, filled)
+            return filled
+
+        found = dict(zip(DIMENSIONS, materialise_all(*map(found_since, DIMENSIONS))))
+        months = months_of(union_all(keys.select(ORDER_MONTH) for keys in found.values()))
+        return Amendment(months, fill) if months else None

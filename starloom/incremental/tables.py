@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -86,6 +86,14 @@ class BucketedTable:
         return rows.withColumn(column, self._bucket(buckets)).hint("rebalance", column), column
 
 
+@dataclass(frozen=True)
+class Amendment:
+    """A change to stored lines of these ``months`` that keeps their orders and deliveries, and alters no other line."""
+
+    months: Sequence[date | None]
+    apply: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
     """Stored sales lines, partitioned by the month of ``day``, with an index of where each ``order`` lies.
@@ -125,13 +133,20 @@ class MonthlyTable:
         """Replace the lines of these months with lines of the same orders and deliveries."""
         self.store.rewrite(self.layer, self.name, lines, ORDER_MONTH, months, self._last_run())
 
-    def replace_orders(self, entries: DataFrame, lines: DataFrame) -> None:
-        """Replace the orders that these stored index ``entries`` locate with the stored ``lines``, and add new ones."""
+    def replace_orders(self, entries: DataFrame, lines: DataFrame, amendment: Amendment | None = None) -> None:
+        """Replace the orders that these stored index ``entries`` locate with the stored ``lines``, and add new ones.
+
+        An ``amendment`` of the other lines is made in the same write.
+        """
         run = self._last_run() + 1
         self.store.replace_partition(self.layer, self._index_name, self._entries(self._dated(lines)), _RUN, run)
         added = self.store.read(self.layer, self._index_name).filter(F.col(_RUN) == run)
         months = months_of(entries.select(ORDER_MONTH).union(added.select(ORDER_MONTH)))
-        flagged = flag_listed(self.read(months), entries.select(self.order).distinct(), "replaced")
+        if amendment:
+            months = list({*months, *amendment.months})
+        stored = self.read(months)
+        amended = amendment.apply(stored) if amendment else stored
+        flagged = flag_listed(amended, entries.select(self.order).distinct(), "replaced", probe=stored)
         changed = flagged.filter("NOT replaced").drop("replaced").unionByName(self._gathered(lines))
         self.store.rewrite(self.layer, self.name, changed, ORDER_MONTH, months, run)
 
@@ -149,9 +164,13 @@ class MonthlyTable:
         return with_delivery_time(lines).withColumn(ORDER_MONTH, month_start(F.col(self.day)))
 
     def _gathered(self, lines: DataFrame) -> DataFrame:
-        """Bring each month's lines together in a few slices, to avoid tiny files. Spark splits large ones further."""
+        """Bring each month's lines together in a few slices, to avoid tiny files. Spark splits large ones further.
+
+        The writer sorts by month anyway. Sorting by order too puts lines that share most values side by side.
+        """
         sliced = self._dated(lines).withColumn("slice", F.spark_partition_id() % MONTH_SLICES)
-        return sliced.hint("rebalance", ORDER_MONTH, "slice").drop("slice")
+        gathered = sliced.hint("rebalance", ORDER_MONTH, "slice").drop("slice")
+        return gathered.sortWithinPartitions(ORDER_MONTH, self.order)
 
 
 def months_of(lines: DataFrame) -> list[date | None]:
