@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import all_of, any_of
-from starloom.sources.scratch import materialise_all
+from starloom.sources.scratch import materialise, materialise_all
 
 # A key is hot above this share of the rows, so there are never more than 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.01
 PROBE_FRACTION = 0.01
+# The share of the rows by which keys are ranked for a partial broadcast.
+RANKING_FRACTION = 0.05
 
 
 def lookup(
@@ -65,19 +67,39 @@ def lookup(
     return joined.filter(F.col("_matched") | ~hot_in_table).drop("_salt", "_matched")
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], *, few_matches: bool = False) -> DataFrame:
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], *, few_matches: bool = False, spread_by: str | None = None
+) -> DataFrame:
     """Look up several key columns of ``rows``, each in its own table, as a fact meets its dimensions.
 
     One pass over the rows finds the hot values of all keys whose tables are too large to broadcast. A later
-    filter on the columns of stored ``rows`` reaches their scan.
+    filter on the columns of stored ``rows`` reaches their scan. For that to hold for rows that were joined
+    before, ``spread_by`` names a column with the ``row_position`` that they had in their table.
     """
     hot = hot_values(rows, [key for key, table in tables.items() if not is_broadcastable(table)])
-    joined = rows.withColumn("_position", row_position(rows))
+    joined = rows.withColumn("_position", F.col(spread_by) if spread_by else row_position(rows))
     for key, table in tables.items():
         joined = lookup(joined, table, key, few_matches=few_matches, hot=hot.get(key), spread_by="_position")
     return joined.drop("_position")
 
 
+def most_used(table: DataFrame, rows: DataFrame, key: str) -> DataFrame | None:
+    """Of a stored table that is too large to broadcast, a part that is not: the keys that ``rows`` use most.
+
+    The part has all the table's rows of its keys. Returns ``None`` if the whole table can be broadcast, or no part.
+    """
+    if is_broadcastable(table):
+        return None
+    # Scattered rows compress less well than the whole table.
+    room = table.count() * _broadcast_threshold(table) // (2 * max(estimated_bytes(table), 1))
+    if room < 1:
+        return None
+    uses = rows.select(key).dropna().sample(fraction=RANKING_FRACTION, seed=0).groupBy(key).count()
+    leading = materialise(uses.orderBy(F.desc("count"), key).limit(room).select(key))
+    part = materialise(table.join(leading, key, "left_semi").hint("rebalance").sortWithinPartitions(key))
+    return part if is_broadcastable(part) else None
+
+
 def row_position(rows: DataFrame) -> Column:
     """A number that sets even exact copies apart and is the same when a task is retried.
 
@@ -120,8 +142,7 @@ def flag_dangling(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+    return estimated_bytes(table) <= _broadcast_threshold(table)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -140,6 +161,10 @@ def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[tuple]
     return {name: [(group[at],) for group in groups if group[at] is not None] for at, name in enumerate(columns)}
 
 
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _hot_groups(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> list[tuple]:
     """The hot groups of each grouping, with nulls in the columns of the other groupings."""
     columns = [name for grouping in groupings for name in grouping]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import first_known
-from starloom.operators.lookup import lookup, lookup_each
+from starloom.operators.lookup import lookup, lookup_each, most_used, row_position
 from starloom.operators.numbering import number_rows
 from starloom.operators.validity import current_versions
 from starloom.session import run_concurrently
@@ -119,10 +119,22 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *car
 def wide_sales(star: Tables, *carried: str) -> DataFrame:
     """Each fact row followed by the attributes of its customer and its product, and its ``carried`` columns.
 
-    A filter on the result's fact columns reaches the scan of the stored fact.
+    A filter on the result's fact columns reaches the scan of the stored fact. If the products are too many to
+    broadcast, the best sellers still are, and only the other lines are shuffled again with their customers' attributes.
     """
-    wide = lookup_each(star(FACT_SALES), {key: star(name) for name, key in SURROGATE_KEYS.items()}, few_matches=True)
-    return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, *carried)
+    fact, products, key = star(FACT_SALES), star(DIM_PRODUCTS), SURROGATE_KEYS[DIM_PRODUCTS]
+    customers = {SURROGATE_KEYS[DIM_CUSTOMERS]: star(DIM_CUSTOMERS)}
+
+    def widened(lines: DataFrame, listed: DataFrame, spread_by: str | None = None) -> DataFrame:
+        wide = lookup_each(lines, customers | {key: listed}, few_matches=True, spread_by=spread_by)
+        return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, *carried)
+
+    best_sellers = most_used(products, fact, key)
+    if best_sellers is None:
+        return widened(fact, products)
+    placed = fact.withColumn("_row", row_position(fact))
+    common, rare = (placed.join(best_sellers.select(key), key, how) for how in ("left_semi", "left_anti"))
+    return widened(common, best_sellers, "_row").unionByName(widened(rare, products, "_row"))
 
 
 def dimension(name: str, silver: Tables) -> DataFrame:
