@@ -38,7 +38,7 @@ def sales_table(store: ParquetStore) -> MonthlyTable:
 def merge_customer_records(store: ParquetStore, deliveries: DataFrame, run_time: datetime) -> None:
     """Add unknown customers, and replace known ones by records that take precedence. Arrival never decides."""
     table, precedence = customer_table(store), F.struct(*silver.CUSTOMER_PRECEDENCE)
-    stored = table.read(table.buckets_of(deliveries))
+    stored = table.read(table.buckets_of(deliveries)).join(deliveries.select("cst_id").distinct(), "cst_id", "semi")
     winners = (
         silver.cleanse(Feed.CUSTOMERS, deliveries, run_time)
         .join(stored.select("cst_id", precedence.alias("held")), "cst_id", "left")

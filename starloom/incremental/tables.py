@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
-from starloom.operators.lookup import estimated_bytes, flag_listed
+from starloom.operators.frames import union_all
+from starloom.operators.lookup import estimated_bytes, flag_listed, is_broadcastable
 from starloom.sources.stores import ParquetStore
 
 LEAST_BUCKETS = 16
 # A table whose buckets outgrow this size is divided into four times as many.
 BUCKET_BYTES = 128 << 20
 MONTH_SLICES = 4
+TASKS_PER_SPLIT = 6
 
 ORDER_MONTH = "order_month"
 # The delivery that a stored row came with; null for rows of the full export.
@@ -61,12 +63,21 @@ class BucketedTable:
         self.store.rewrite(self.layer, self.name, *self._divided(rows, self._bucket_count()), buckets, stamp)
 
     def upsert(self, changes: DataFrame, stamp: int | None = None) -> None:
-        """Replace all rows of each non-null key of the stored ``changes``, creating the table if need be."""
+        """Replace all rows of each non-null key of the stored ``changes``, creating the table if need be.
+
+        The rows that a small change leaves in a large table lie by bucket already, so they are not shuffled.
+        """
         if not self.store.exists(self.layer, self.name):
             self.create(changes.limit(0))
         if buckets := self.buckets_of(changes):
-            kept = self.read(buckets).join(changes.select(self.key), self.key, "left_anti")
-            self.rewrite(buckets, changes.unionByName(kept), stamp)
+            stored, keys = self.read(buckets), changes.select(self.key)
+            kept = stored.join(keys, self.key, "left_anti")
+            if is_broadcastable(keys) and not is_broadcastable(stored):
+                divided, column = self._divided(changes, self._bucket_count())
+                rows = divided.unionByName(kept.withColumn(column, self._bucket(self._bucket_count())))
+                self.store.rewrite(self.layer, self.name, rows, column, buckets, stamp)
+            else:
+                self.rewrite(buckets, changes.unionByName(kept), stamp)
 
     def _bucket_count(self) -> int:
         names = (column["name"] for column in self.store.manifest(self.layer, self.name).schema["fields"])
@@ -115,7 +126,7 @@ class MonthlyTable:
     def index(self) -> DataFrame:
         """The index. A table as a full refresh leaves it is first divided by month and indexed."""
         if ORDER_MONTH not in self.read().columns:
-            self.store.rewrite(self.layer, self.name, self._gathered(self.read()), ORDER_MONTH)
+            self.store.rewrite(self.layer, self.name, self._sorted_in_place(self.read()), ORDER_MONTH)
         if self._last_run() is None:
             entries = self._entries(self.read()).withColumn(_RUN, F.lit(0).cast("long"))
             self.store.replace(self.layer, self._index_name, entries, _RUN)
@@ -172,6 +183,15 @@ class MonthlyTable:
         gathered = sliced.hint("rebalance", ORDER_MONTH, "slice").drop("slice")
         return gathered.sortWithinPartitions(ORDER_MONTH, self.order)
 
+    def _sorted_in_place(self, stored: DataFrame) -> DataFrame:
+        """Ready stored lines for the writer without a shuffle. Each input split gives a file for each of its months.
+
+        A few tasks share the months of a split, since its lines are too many for one to sort in memory.
+        """
+        dated, share = self._dated(stored), F.zeroifnull(F.month(self.day)) % TASKS_PER_SPLIT
+        shares = union_all(dated.filter(share == number) for number in range(TASKS_PER_SPLIT))
+        return shares.sortWithinPartitions(ORDER_MONTH, self.order)
+
 
 def months_of(lines: DataFrame) -> list[date | None]:
     """The order months that occur, which the calendar bounds."""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import all_of, any_of
+from starloom.operators.packing import PackedNumbers, pack_numbers
 from starloom.sources.scratch import materialise, materialise_all
 
 # A key is hot above this share of the rows, so there are never more than 1 / HOT_SHARE hot keys.
@@ -16,6 +18,8 @@ HOT_SHARE = 0.01
 PROBE_FRACTION = 0.01
 # The share of the rows by which keys are ranked for a partial broadcast.
 RANKING_FRACTION = 0.05
+# Spark's broadcast threshold is applied to Parquet files, whose rows take about so many times as much in memory.
+MEMORY_PER_STORED_BYTE = 10
 
 
 def lookup(
@@ -34,7 +38,8 @@ def lookup(
     A table within Spark's broadcast threshold is joined directly. Otherwise each side is probed for hot
     keys; their rows are salted across all shuffle partitions and their partners are copied to match. The
     probe only steers the salting and cannot change the result. Adaptive execution cannot do this alone,
-    since it splits neither the right side of a left join nor a join whose input is an aggregate.
+    since it splits neither the right side of a left join nor a join whose input is an aggregate. If the
+    probes find nothing to spread, there is no salt, so successive lookups on one key share their shuffle.
 
     Args:
         where: a further condition for a match. It is tried on every partner, so it implies ``few_matches``.
@@ -48,10 +53,14 @@ def lookup(
     if is_broadcastable(table):
         return _left_join(rows, table, keys, where)
 
+    repeated = [] if few_matches or where is not None else hot_keys(table, keys)
     if hot is None:
-        hot = hot_keys(rows if probe is None else probe, keys)
-    hot_in_rows = _is_among(keys, hot)
-    hot_in_table = _is_among(keys, [] if few_matches or where is not None else hot_keys(table, keys))
+        groups = _hot_groups(rows if probe is None else probe, [keys])
+        # One of the groups is the grand total. Any other is a hot key, which may be null.
+        if len(groups) <= 1 and not repeated:
+            return _left_join(rows, table, keys, where)
+        hot = [key for key in groups if None not in key]
+    hot_in_rows, hot_in_table = _is_among(keys, hot), _is_among(keys, repeated)
     keyless = any_of(F.col(key).isNull() for key in keys)
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -68,7 +77,11 @@ def lookup(
 
 
 def lookup_each(
-    rows: DataFrame, tables: Mapping[str, DataFrame], *, few_matches: bool = False, spread_by: str | None = None
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame | PackedNumbers],
+    *,
+    few_matches: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Look up several key columns of ``rows``, each in its own table, as a fact meets its dimensions.
 
@@ -76,13 +89,37 @@ def lookup_each(
     filter on the columns of stored ``rows`` reaches their scan. For that to hold for rows that were joined
     before, ``spread_by`` names a column with the ``row_position`` that they had in their table.
     """
-    hot = hot_values(rows, [key for key, table in tables.items() if not is_broadcastable(table)])
+    large = [key for key, table in tables.items() if isinstance(table, DataFrame) and not is_broadcastable(table)]
+    hot = hot_values(rows, large)
     joined = rows.withColumn("_position", F.col(spread_by) if spread_by else row_position(rows))
     for key, table in tables.items():
-        joined = lookup(joined, table, key, few_matches=few_matches, hot=hot.get(key), spread_by="_position")
+        if isinstance(table, PackedNumbers):
+            joined = table.attach(joined)
+        else:
+            joined = lookup(joined, table, key, few_matches=few_matches, hot=hot.get(key), spread_by="_position")
     return joined.drop("_position")
 
 
+def lookup_by_use(
+    rows: DataFrame, tables: Mapping[str, DataFrame | PackedNumbers], key: str, *, few_matches: bool = False
+) -> DataFrame:
+    """``lookup_each``, in which the rows that have one of the ``most_used`` values of ``key`` skip its shuffle."""
+    each, part = partial(lookup_each, few_matches=few_matches), most_used(tables[key], rows, key)
+    if part is None:
+        return each(rows, tables)
+    placed = rows.withColumn("_row", row_position(rows))
+    common, rare = (placed.join(part.select(key), key, how) for how in ("left_semi", "left_anti"))
+    matched = each(common, {**tables, key: part}, spread_by="_row")
+    return matched.unionByName(each(rare, tables, spread_by="_row")).drop("_row")
+
+
+def compact_numbers(table: DataFrame, key: str, number: str) -> DataFrame | PackedNumbers:
+    """A stored table of integer ids and their numbers for ``lookup_each``: packed, if only that can be broadcast."""
+    if is_broadcastable(table):
+        return table
+    return pack_numbers(table, key, number, MEMORY_PER_STORED_BYTE * _broadcast_threshold(table)) or table
+
+
 def most_used(table: DataFrame, rows: DataFrame, key: str) -> DataFrame | None:
     """Of a stored table that is too large to broadcast, a part that is not: the keys that ``rows`` use most.
 
@@ -125,10 +162,7 @@ def flag_dangling(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     are compared with the parent. The absent ones are usually none, or few enough to broadcast, so the
     rows themselves are not shuffled however large the parent is.
     """
-    absent = [
-        rows.select(key).dropna().distinct().join(parent.toDF(key).distinct(), key, "left_anti")
-        for key, parent in parents.items()
-    ]
+    absent = [_absent_values(rows, parent, key) for key, parent in parents.items()]
     flagged = rows
     for key, values in zip(parents, materialise_all(*absent)):
         flag = f"{key}_dangles"
@@ -161,6 +195,13 @@ def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[tuple]
     return {name: [(group[at],) for group in groups if group[at] is not None] for at, name in enumerate(columns)}
 
 
+def _absent_values(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Spark may move an anti-join below a ``distinct`` and then shuffle every row. One grouping cannot be undone."""
+    used = rows.select(key).dropna().withColumn("_listed", F.lit(False))
+    mentions = used.union(parent.toDF(key).withColumn("_listed", F.lit(True)))
+    return mentions.groupBy(key).agg(F.max("_listed").alias("_listed")).filter("NOT _listed").select(key)
+
+
 def _broadcast_threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import first_known
-from starloom.operators.lookup import lookup, lookup_each, most_used, row_position
+from starloom.operators.lookup import compact_numbers, lookup, lookup_by_use, lookup_each
 from starloom.operators.numbering import number_rows
 from starloom.operators.validity import current_versions
 from starloom.session import run_concurrently
@@ -106,14 +106,20 @@ def match_dimensions(sales: DataFrame, customers: DataFrame, products: DataFrame
     for name, rows in ((DIM_PRODUCTS, products), (DIM_CUSTOMERS, customers)):
         in_sales, in_dimension = NATURAL_KEYS[name]
         partners[in_sales] = rows.withColumn(in_sales, F.col(in_dimension))
-    return lookup_each(sales, partners).withColumnsRenamed({source: name for name, source in FACT_COLUMNS.items()})
+    return _under_gold_names(lookup_each(sales, partners))
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
-    """Sales lines with surrogate keys in place of natural ones, followed by the ``carried`` columns."""
-    customer_keys = customers.select("customer_key", "customer_id")
-    product_keys = products.select("product_key", "product_number")
-    return match_dimensions(sales, customer_keys, product_keys).select(*FACT_COLUMNS, *carried)
+    """Sales lines with surrogate keys in place of natural ones, followed by the ``carried`` columns.
+
+    Of dimensions that are too large to broadcast, the packed customer keys and the keys of the best sellers
+    usually are not. Then only the lines of the other products are shuffled.
+    """
+    (customer, customer_id), (product, product_number) = NATURAL_KEYS[DIM_CUSTOMERS], NATURAL_KEYS[DIM_PRODUCTS]
+    customer_keys = customers.select("customer_key", F.col(customer_id).alias(customer))
+    product_keys = products.select("product_key", F.col(product_number).alias(product))
+    partners = {product: product_keys, customer: compact_numbers(customer_keys, customer, "customer_key")}
+    return _under_gold_names(lookup_by_use(sales, partners, product)).select(*FACT_COLUMNS, *carried)
 
 
 def wide_sales(star: Tables, *carried: str) -> DataFrame:
@@ -122,19 +128,9 @@ def wide_sales(star: Tables, *carried: str) -> DataFrame:
     A filter on the result's fact columns reaches the scan of the stored fact. If the products are too many to
     broadcast, the best sellers still are, and only the other lines are shuffled again with their customers' attributes.
     """
-    fact, products, key = star(FACT_SALES), star(DIM_PRODUCTS), SURROGATE_KEYS[DIM_PRODUCTS]
-    customers = {SURROGATE_KEYS[DIM_CUSTOMERS]: star(DIM_CUSTOMERS)}
-
-    def widened(lines: DataFrame, listed: DataFrame, spread_by: str | None = None) -> DataFrame:
-        wide = lookup_each(lines, customers | {key: listed}, few_matches=True, spread_by=spread_by)
-        return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, *carried)
-
-    best_sellers = most_used(products, fact, key)
-    if best_sellers is None:
-        return widened(fact, products)
-    placed = fact.withColumn("_row", row_position(fact))
-    common, rare = (placed.join(best_sellers.select(key), key, how) for how in ("left_semi", "left_anti"))
-    return widened(common, best_sellers, "_row").unionByName(widened(rare, products, "_row"))
+    dimensions = {SURROGATE_KEYS[name]: star(name) for name in DIMENSIONS}
+    wide = lookup_by_use(star(FACT_SALES), dimensions, SURROGATE_KEYS[DIM_PRODUCTS], few_matches=True)
+    return wide.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, *carried)
 
 
 def dimension(name: str, silver: Tables) -> DataFrame:
@@ -184,5 +180,9 @@ def _numbered(name: str, rows: DataFrame) -> DataFrame:
     return number_rows(rows, KEY_ORDERS[name], SURROGATE_KEYS[name])
 
 
+def _under_gold_names(lines: DataFrame) -> DataFrame:
+    return lines.withColumnsRenamed({source: name for name, source in FACT_COLUMNS.items()})
+
+
 def _project(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     return rows.select(*columns.values()).toDF(*columns)

@@ -97,3 +97,11 @@ def test_null_and_unknown_keys_dangle(spark, as_if_large):
     assert bag(flag_dangling(rows, parents)) == bag(
         [(1, "x", False, False)] * 2 + [(2, "x", True, False), (None, "y", True, True), (1, None, False, True)]
     )
+
+
+def test_lookups_on_one_key_share_a_shuffle_if_no_key_is_hot(spark, as_if_large):
+    rows, first, second = (keyed(spark, name, None, 0) for name in ("line", "first", "second"))
+    joined = lookup(lookup(rows, first, "key"), second, "key", probe=rows)
+
+    assert plan_of(joined).count("- Exchange ") == 3
+    assert bag(joined) == bag((number,) * 4 for number in range(ROWS))
