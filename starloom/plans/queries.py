@@ -152,7 +152,7 @@ def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_publish_star(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star as tables of the session's catalog, and read it back by their SQL names."""
     store = CatalogStore.configured(spark)
-    gold.build_gold(store, Export(spark, folder).silver)
+    Export(spark, folder).build_star(store)
     return gold.wide_sales(store.layer(GOLD))
 
 

@@ -185,9 +185,14 @@ class Export(Warehouse):
 
     def stored_gold(self) -> Tables:
         store = ParquetStore.temporary(self.spark)
-        gold.build_gold(store, self.silver)
+        self.build_star(store)
         return store.layer(GOLD)
 
+    def build_star(self, store: TableStore) -> None:
+        """Replace the star in ``store``. The customers are stored first, as each probe would cleanse them again."""
+        self.stored_silver([Feed.CUSTOMERS])
+        gold.build_gold(store, self.silver)
+
     def gold_with_stored_fact(self) -> Tables:
         return {gold.FACT_SALES: materialise(self.gold(gold.FACT_SALES)), **self.dimensions()}.__getitem__
 

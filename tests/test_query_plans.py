@@ -75,3 +75,14 @@ def test_the_silver_report_scans_the_sales_once(export):
 def test_a_check_reads_only_its_column_and_filters_in_the_scan(spark, export):
     plan = plan_of(JOBS["dq_product_spaces"](spark, export.folder))
     assert "ReadSchema: struct<prd_nm:string>" in plan and "StringStartsWith(prd_nm" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("job", ["catalog_publish_star", "gold_layer_build"])
+def test_a_star_is_built_from_customers_that_were_cleansed_once(spark, export, monkeypatch, job):
+    given = []
+    monkeypatch.setattr(gold, "build_gold", lambda _, silver: given.append(silver(Feed.CUSTOMERS)))
+    monkeypatch.setattr(gold, "wide_sales", lambda _: None)
+    JOBS[job](spark, export.folder)
+
+    assert [shuffles(customers) for customers in given] == [0]
+    assert bag(given[0]) == bag(export.silver(Feed.CUSTOMERS))
