@@ -142,9 +142,10 @@ class Export(Warehouse):
         return run_concurrently(self.spark, [partial(export_feed, self.raw(feed), feed, landing) for feed in Feed])
 
     def land_archive(self, feeds: Iterable[Feed] = Feed) -> list[CsvSource]:
-        """Restore the archived CSV files of these feeds to a new landing folder."""
+        """Restore the archived CSV files of these feeds to a new landing folder, gzipped."""
         landing, lines = scratch_folder(self.spark, "landing"), self.feed_lines()
-        return run_concurrently(self.spark, [partial(restore_files, lines, feed, landing) for feed in feeds])
+        restores = [partial(restore_files, lines, feed, landing, compress=True) for feed in feeds]
+        return run_concurrently(self.spark, restores)
 
     def silver(self, feed: str) -> DataFrame:
         if feed not in self._silver:

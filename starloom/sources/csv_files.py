@@ -86,11 +86,14 @@ def export_feed(rows: DataFrame, feed: Feed, folder: str) -> CsvSource:
     return CsvSource(feed, path, multi_line=True)
 
 
-def restore_files(lines: DataFrame, feed: Feed, folder: str, lines_per_file: int = LINES_PER_FILE) -> CsvSource:
+def restore_files(
+    lines: DataFrame, feed: Feed, folder: str, lines_per_file: int = LINES_PER_FILE, *, compress: bool = False
+) -> CsvSource:
     """Add a feed's files to a landing folder from an archive that holds one row per physical line.
 
     A long file is restored in parts, each under the file's header, so no task has to write all of it. A
     file whose first line is blank or lost gets the feed's column names there, lest a data line be skipped.
+    With ``compress`` the parts are gzipped, and each is then read by one task.
     """
     path = f"{folder}/{feed}"
     line_no, text = F.col("line_no"), F.col("line_text")
@@ -110,6 +113,7 @@ def restore_files(lines: DataFrame, feed: Feed, folder: str, lines_per_file: int
         .sortWithinPartitions("file", "part", line_no.asc_nulls_first())
         .drop("line_no")
         .write.mode("append")
+        .options(**(EXPORT_COMPRESSION if compress else {}))
         .partitionBy("file", "part")
         .text(path, lineSep="\r\n")
     )
