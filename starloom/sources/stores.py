@@ -26,6 +26,9 @@ AUDIT = "audit"
 
 PREVIEW_ROWS = 5
 
+# The tables that hold a row for every sales line, and so most of a warehouse's bytes.
+LINE_TABLES = ("crm_sales_details", "fact_sales")
+
 # Spark's name for the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -145,7 +148,8 @@ class CatalogStore(FileStore):
         return self.spark.table(self.sql_name(layer, name))
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self.sql_name(layer, name), "parquet", "overwrite", path=self.path(layer, name))
+        writer = rows.write.options(**_compression(layer, name))
+        writer.saveAsTable(self.sql_name(layer, name), "parquet", "overwrite", path=self.path(layer, name))
 
 
 @dataclass
@@ -202,7 +206,7 @@ class ParquetStore(FileStore):
         return max(saved, key=lambda manifest: manifest.version)
 
     def replace(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        _overwrite(rows, self.path(layer, name), partition_by)
+        _overwrite(rows, self.path(layer, name), partition_by, _compression(layer, name))
         self._publish(layer, name, Manifest(rows.schema.jsonValue(), partition_by=partition_by))
 
     def create_empty(self, layer: str, name: str, schema: StructType) -> None:
@@ -228,7 +232,7 @@ class ParquetStore(FileStore):
         """Add rows to an unpartitioned table, all or none. Without a new ``stamp``, the table keeps its last."""
         manifest = self.manifest(layer, name)
         added, copy = f"added-{manifest.version}", manifest.folders.get("", 0)
-        _overwrite(rows, f"{self._copy(layer, name, copy)}/{added}")
+        _overwrite(rows, f"{self._copy(layer, name, copy)}/{added}", None, _compression(layer, name))
         stamp = manifest.stamp if stamp is None else stamp
         self._publish(layer, name, Manifest(rows.schema.jsonValue(), manifest.folders | {added: copy}, stamp=stamp))
 
@@ -244,7 +248,7 @@ class ParquetStore(FileStore):
         """Replace the table, or only the listed ``partitions``, with rows that may derive from the table itself."""
         manifest = self.manifest(layer, name)
         copy = next(number for number in count() if number not in manifest.folders.values())
-        _overwrite(rows, self._copy(layer, name, copy), partition_by)
+        _overwrite(rows, self._copy(layer, name, copy), partition_by, _compression(layer, name))
         folders = {"": copy}
         if partitions is not None:
             replaced = {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in partitions}
@@ -277,5 +281,14 @@ class ParquetStore(FileStore):
         return f"{self.path(layer, name)}.{copy}" if copy else self.path(layer, name)
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+def _compression(layer: str, name: str) -> dict[str, str]:
+    """The writer options that compress bronze and the sales lines with Zstandard.
+
+    Tables that are looked up keep the session's codec. Spark judges a table by the size of its files, so
+    smaller ones would have it broadcast more rows than fit in memory.
+    """
+    return {"compression": "zstd"} if layer == BRONZE or name in LINE_TABLES else {}
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: str | None = None, options: dict | None = None) -> None:
+    rows.write.options(partitionOverwriteMode="static", **(options or {})).parquet(path, "overwrite", partition_by)
