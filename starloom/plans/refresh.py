@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 LAYER_TABLES = {BRONZE: tuple(Feed), SILVER: tuple(Feed), GOLD: GOLD_TABLES}
 PROGRESS = "refresh_progress"
+# The greatest number of rows that ``DataFrame.show`` can be asked for.
+ALL_ROWS = 2**31 - 1
 
 
 class Step(StrEnum):
@@ -158,13 +160,15 @@ def table_counts(store: TableStore) -> DataFrame:
 def print_rows(title: str, rows: DataFrame, limit: int | None = None) -> None:
     """A ``Display`` that prints all rows, or the first ``limit``, in full width."""
     print(title)
-    rows.show(limit or max(rows.count(), 1), truncate=False)
+    rows.show(limit or ALL_ROWS, truncate=False)
 
 
 def report_checks(
     store: TableStore, suite: Suite, *, strict: bool = False, samples: bool = False, display: Display | None = None
 ) -> None:
     """Run every check of a suite, store the report and log each verdict."""
+    if samples:
+        suite = suite.evaluated()
     report = store.publish(AUDIT, f"{suite.layer}_checks", suite.report())
     verdicts = report.collect()
     for verdict in verdicts:

@@ -19,6 +19,7 @@ from starloom.functions.conditions import any_of
 from starloom.operators.frames import union_all
 from starloom.operators.lookup import flag_dangling
 from starloom.operators.profiling import distinct_values, excerpt, key_counts, row_count
+from starloom.sources.scratch import materialise_all
 from starloom.sources.stores import Tables
 
 SAMPLE_ROWS = 20
@@ -38,7 +39,10 @@ class Check(ABC):
 
 @dataclass(frozen=True, eq=False)
 class RowCheck(Check):
-    """No row may be ``broken``. Each that is counts, and is shown by those of ``columns`` that its table has."""
+    """No row may be ``broken``. Each that is counts, and is shown by those of ``columns`` that its table has.
+
+    The ``columns`` include all that ``broken`` reads.
+    """
 
     broken: Column
     columns: Sequence[str]
@@ -110,6 +114,24 @@ class Suite:
             self._violations[name] = self.checks[name].violations(self._tables)
         return self._violations[name]
 
+    def evaluated(self) -> Suite:
+        """Run the checks now and keep what offends in scratch space, for work that needs both counts and samples.
+
+        The row checks of a table share one scan. The suite that is returned does not read the tables again.
+        """
+        row_checks, others = defaultdict(list), []
+        for name, check in self.checks.items():
+            if isinstance(check, RowCheck):
+                row_checks[check.table].append(check)
+            else:
+                others.append(name)
+        broken = [_broken_rows(self._tables(table), checks) for table, checks in row_checks.items()]
+        stored = materialise_all(*broken, *map(self.violations, others))
+
+        suite = Suite(self.layer, self.checks.values(), dict(zip(row_checks, stored)).__getitem__)
+        suite._violations.update(zip(others, stored[len(broken) :]))
+        return suite
+
     def report(self) -> DataFrame:
         """A violation count and a verdict per check. The row checks of a table share one scan."""
         counts, tallies = [], defaultdict(list)
@@ -132,5 +154,10 @@ class Suite:
         return samples.select("layer", "check_name", "sample_no", "violations", "offending_row")
 
 
+def _broken_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    shown = {name for check in checks for name in check.columns}
+    return rows.filter(any_of(check.broken for check in checks)).select(_present(sorted(shown), rows))
+
+
 def _present(columns: Sequence[str], rows: DataFrame) -> list[str]:
     return [name for name in columns if name in rows.columns]
