@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.functions.conditions import all_of, any_of
 from starloom.operators.packing import PackedNumbers, pack_numbers
@@ -82,15 +83,17 @@ def lookup_each(
     *,
     few_matches: bool = False,
     spread_by: str | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Look up several key columns of ``rows``, each in its own table, as a fact meets its dimensions.
 
     One pass over the rows finds the hot values of all keys whose tables are too large to broadcast. A later
     filter on the columns of stored ``rows`` reaches their scan. For that to hold for rows that were joined
     before, ``spread_by`` names a column with the ``row_position`` that they had in their table.
+    A stored ``sample`` of ``RANKING_FRACTION`` of the rows' keys spares the pass.
     """
-    large = [key for key, table in tables.items() if isinstance(table, DataFrame) and not is_broadcastable(table)]
-    hot = hot_values(rows, large)
+    large = _keys_of_large_tables(tables)
+    hot = hot_values(rows, large) if sample is None else hot_values(sample, large, PROBE_FRACTION / RANKING_FRACTION)
     joined = rows.withColumn("_position", F.col(spread_by) if spread_by else row_position(rows))
     for key, table in tables.items():
         if isinstance(table, PackedNumbers):
@@ -103,14 +106,24 @@ def lookup_each(
 def lookup_by_use(
     rows: DataFrame, tables: Mapping[str, DataFrame | PackedNumbers], key: str, *, few_matches: bool = False
 ) -> DataFrame:
-    """``lookup_each``, in which the rows that have one of the ``most_used`` values of ``key`` skip its shuffle."""
-    each, part = partial(lookup_each, few_matches=few_matches), most_used(tables[key], rows, key)
-    if part is None:
+    """``lookup_each``, in which the rows that have one of the ``most_used`` values of ``key`` skip its shuffle.
+
+    One stored sample of the rows' keys serves both to rank those values and to find the hot ones.
+    """
+    each, large = partial(lookup_each, few_matches=few_matches), _keys_of_large_tables(tables)
+    if key not in large:
         return each(rows, tables)
+    sample = materialise(rows.select(large).sample(fraction=RANKING_FRACTION, seed=0))
+    part = most_used(tables[key], sample, key)
+    if part is None:
+        return each(rows, tables, sample=sample)
     placed = rows.withColumn("_row", row_position(rows))
-    common, rare = (placed.join(part.select(key), key, how) for how in ("left_semi", "left_anti"))
-    matched = each(common, {**tables, key: part}, spread_by="_row")
-    return matched.unionByName(each(rare, tables, spread_by="_row")).drop("_row")
+
+    def look_up(how: str, table: DataFrame) -> DataFrame:
+        chosen, chosen_sample = (side.join(part.select(key), key, how) for side in (placed, sample))
+        return each(chosen, {**tables, key: table}, spread_by="_row", sample=chosen_sample)
+
+    return look_up("left_semi", part).unionByName(look_up("left_anti", tables[key])).drop("_row")
 
 
 def compact_numbers(table: DataFrame, key: str, number: str) -> DataFrame | PackedNumbers:
@@ -120,18 +133,16 @@ def compact_numbers(table: DataFrame, key: str, number: str) -> DataFrame | Pack
     return pack_numbers(table, key, number, MEMORY_PER_STORED_BYTE * _broadcast_threshold(table)) or table
 
 
-def most_used(table: DataFrame, rows: DataFrame, key: str) -> DataFrame | None:
-    """Of a stored table that is too large to broadcast, a part that is not: the keys that ``rows`` use most.
+def most_used(table: DataFrame, sample: DataFrame, key: str) -> DataFrame | None:
+    """Of a stored table that is too large to broadcast, a part that is not: the keys that ``sample`` uses most.
 
-    The part has all the table's rows of its keys. Returns ``None`` if the whole table can be broadcast, or no part.
+    The part has all the table's rows of its keys. Returns ``None`` if no such part can be broadcast.
     """
-    if is_broadcastable(table):
-        return None
     # Scattered rows compress less well than the whole table.
     room = table.count() * _broadcast_threshold(table) // (2 * max(estimated_bytes(table), 1))
     if room < 1:
         return None
-    uses = rows.select(key).dropna().sample(fraction=RANKING_FRACTION, seed=0).groupBy(key).count()
+    uses = sample.select(key).dropna().groupBy(key).count()
     leading = materialise(uses.orderBy(F.desc("count"), key).limit(room).select(key))
     part = materialise(table.join(leading, key, "left_semi").hint("rebalance").sortWithinPartitions(key))
     return part if is_broadcastable(part) else None
@@ -155,21 +166,28 @@ def flag_listed(rows: DataFrame, keys: DataFrame, flag: str, probe: DataFrame |
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def flag_dangling(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def flag_dangling(rows: DataFrame, parents: Mapping[str, DataFrame], *, numbered: bool = False) -> DataFrame:
     """Add ``<key>_dangles`` for each foreign key: whether it is null or absent from its parent.
 
     ``parents`` maps each key column to a one-column frame of the values that exist. Only distinct keys
     are compared with the parent. The absent ones are usually none, or few enough to broadcast, so the
     rows themselves are not shuffled however large the parent is.
+
+    Set ``numbered`` if the parents are likely to hold consecutive integers, as surrogate keys are. A parent that
+    proves to have no gap is described by its two ends, so the rows need not be read to list their keys.
     """
-    absent = [_absent_values(rows, parent, key) for key, parent in parents.items()]
+    ranges = {key: _gapless_range(rows, parent, key) if numbered else None for key, parent in parents.items()}
+    searches = {key: _absent_values(rows, parent, key) for key, parent in parents.items() if not ranges[key]}
+    absent = dict(zip(searches, materialise_all(*searches.values()))) if searches else {}
     flagged = rows
-    for key, values in zip(parents, materialise_all(*absent)):
+    for key in parents:
         flag = f"{key}_dangles"
-        if values.isEmpty():
+        if ranges[key]:
+            flagged = flagged.withColumn(flag, F.col(key).isNull() | ~F.col(key).between(*ranges[key]))
+        elif absent[key].isEmpty():
             flagged = flagged.withColumn(flag, F.col(key).isNull())
         else:
-            flagged = flag_listed(flagged, values, flag, probe=rows)
+            flagged = flag_listed(flagged, absent[key], flag, probe=rows)
             flagged = flagged.withColumn(flag, F.col(flag) | F.col(key).isNull())
     return flagged
 
@@ -189,12 +207,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
     return [key for key in _hot_groups(rows, [keys]) if None not in key]
 
 
-def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[tuple]]:
-    """The ``hot_keys`` of each column on its own, from one pass over the rows."""
-    groups = _hot_groups(rows, [[name] for name in columns]) if columns else []
+def hot_values(rows: DataFrame, columns: Sequence[str], fraction: float = PROBE_FRACTION) -> dict[str, list[tuple]]:
+    """The ``hot_keys`` of each column on its own, from one pass that counts this ``fraction`` of the rows."""
+    groups = _hot_groups(rows, [[name] for name in columns], fraction) if columns else []
     return {name: [(group[at],) for group in groups if group[at] is not None] for at, name in enumerate(columns)}
 
 
+def _keys_of_large_tables(tables: Mapping[str, DataFrame | PackedNumbers]) -> list[str]:
+    return [key for key, table in tables.items() if isinstance(table, DataFrame) and not is_broadcastable(table)]
+
+
+def _gapless_range(rows: DataFrame, parent: DataFrame, key: str) -> tuple[int, int] | None:
+    """The least and the greatest value of an integer key's parent, if it holds every value between them too."""
+    values = parent.toDF(key)
+    if not all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, values)):
+        return None
+    least, greatest, count = values.distinct().agg(F.min(key), F.max(key), F.count(key)).first()
+    return (least, greatest) if count and count == greatest - least + 1 else None
+
+
 def _absent_values(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Spark may move an anti-join below a ``distinct`` and then shuffle every row. One grouping cannot be undone."""
     used = rows.select(key).dropna().withColumn("_listed", F.lit(False))
@@ -206,10 +237,10 @@ def _broadcast_threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_groups(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> list[tuple]:
+def _hot_groups(rows: DataFrame, groupings: Sequence[Sequence[str]], fraction: float = PROBE_FRACTION) -> list[tuple]:
     """The hot groups of each grouping, with nulls in the columns of the other groupings."""
     columns = [name for grouping in groupings for name in grouping]
-    sampled = rows.select(*columns).sample(fraction=PROBE_FRACTION, seed=0)
+    sampled = rows.select(*columns).sample(fraction=fraction, seed=0)
     counted = sampled.groupingSets([*groupings, []], *columns).agg(F.count("*").alias("_rows"))
     # The grand total comes first, followed by the most frequent keys.
     top = counted.orderBy(F.desc("_rows")).take(int(len(groupings) / HOT_SHARE) + 1)

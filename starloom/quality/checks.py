@@ -90,7 +90,8 @@ class LinkCheck(Check):
     def flagged(self, tables: Tables) -> DataFrame:
         """All rows, keys first, with ``orphaned`` saying whether any key is null or points nowhere."""
         rows = tables(self.table)
-        flagged = flag_dangling(rows, {key: tables(parent).select(key) for key, parent in self.parents.items()})
+        parents = {key: tables(parent).select(key) for key, parent in self.parents.items()}
+        flagged = flag_dangling(rows, parents, numbered=True)
         orphaned = any_of(F.col(f"{key}_dangles") for key in self.parents)
         shown = dict.fromkeys([*self.parents, *_present(self.columns, rows)])
         return flagged.select(*shown, orphaned.alias("orphaned"))
