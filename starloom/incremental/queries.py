merge_fact_sales: stop sorting the stored fact lines

Symptom: Both updates spilled. With about 60 MB of execution memory a task, 4.5 million lines spilled 215 MB.
Evidence: All of it was in the two rewrites of the fact, where the writer sorted each split by month although the lines lie by month already. The join that reads the fact back sorted every line again.
Fix: Rewrites stream the lines to their months' files. Complete lines go around lookups that need a shuffle, and months that only gain keys go around the join with resent orders. The read-back hashes the narrow dimensions while a task's share is small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2142 -> 2290 s, shuffle 6.01 -> 6.01 GB, spill 1.15 -> 0.00 GB, read 6.78 -> 6.41 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 1145 -> 336 MB; at 6 GB of input CPU 11539 -> 10348 s, shuffle 56.83 -> 56.21 GB, spill 16.02 -> 0.00 GB, read 47.09 -> 43.30 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1040 -> 604 MB; with hot keys, at 1 GB of input CPU 2436 -> 2113 s, shuffle 6.00 -> 5.96 GB, spill 1.44 -> 0.00 GB, read 6.59 -> 6.21 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 1181 -> 336 MB.

@@ -18,7 +18,7 @@ from starloom.plans.silver import CREATED_AT, cleanse_customers
 from starloom.plans.warehouse import DELIVERY_TABLES, Export
 from starloom.session import run_concurrently
 from starloom.sources.feeds import Feed
-from starloom.sources.stores import GOLD, SILVER, ParquetStore
+from starloom.sources.stores import SILVER, ParquetStore
 
 # Personal data is kept for this many whole calendar years after a customer was last active.
 RETENTION_YEARS = 3
@@ -59,7 +59,7 @@ def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     star.create(export.silver)
     for deliveries in _delivery_runs(export):
         star.update(deliveries, export.silver)
-    wide = wide_sales(star.store.layer(GOLD), DELIVERED_AT)
+    wide = wide_sales(star.for_key_lookups, DELIVERED_AT)
     return wide.select(*FACT_COLUMNS, "customer_id", "product_number", DELIVERED_AT)
 
 

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.conditions import any_of
 from starloom.incremental.merges import merge_orders
 from starloom.incremental.tables import (
     DELIVERED_AT,
@@ -23,7 +24,7 @@ from starloom.incremental.tables import (
 )
 from starloom.operators.frames import union_all
 from starloom.operators.latest import top_per_key
-from starloom.operators.lookup import lookup
+from starloom.operators.lookup import is_broadcastable, lookup, prefer_hash_join
 from starloom.operators.numbering import number_rows
 from starloom.plans import gold, silver
 from starloom.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, DIMENSIONS, NATURAL_KEYS, SURROGATE_KEYS
@@ -54,6 +55,14 @@ class LastingStar:
         run_concurrently(self.store.spark, extensions)
         merge_orders(self.fact, deliveries[Feed.SALES], self._with_keys, self._missing_keys())
 
+    def for_key_lookups(self, name: str) -> DataFrame:
+        """A table of the star, for joins of the whole fact that take only the natural key from each dimension."""
+        table = self.store.read(GOLD, name)
+        if name not in DIMENSIONS:
+            return table
+        key, (_, natural) = SURROGATE_KEYS[name], NATURAL_KEYS[name]
+        return prefer_hash_join(table, [key, natural])
+
     def _with_keys(self, lines: DataFrame) -> DataFrame:
         customers, products = (self.store.read(GOLD, name) for name in DIMENSIONS)
         carried = [in_sales for in_sales, _ in NATURAL_KEYS.values()]
@@ -85,14 +94,22 @@ class LastingStar:
             awaited = self.fact.read().filter(F.col(key).isNull()).select(in_sales, ORDER_MONTH).distinct()
             return awaited.join(self.store.read(GOLD, name).select(natural, key).toDF(in_sales, "found"), in_sales)
 
-        def fill(lines: DataFrame) -> DataFrame:
+        def look_up(lines: DataFrame) -> DataFrame:
             filled = lines
-            for name, keys in found.items():
+            for name, keys in arrived.items():
                 key, (in_sales, _) = SURROGATE_KEYS[name], NATURAL_KEYS[name]
-                filled = lookup(filled, keys.drop(ORDER_MONTH).distinct(), in_sales, few_matches=True, probe=lines)
+                filled = lookup(filled, keys, in_sales, few_matches=True, probe=lines)
                 filled = filled.withColumn(key, F.coalesce(key, "found")).select(lines.columns)
             return filled
 
+        def fill(lines: DataFrame) -> DataFrame:
+            if all(map(is_broadcastable, arrived.values())):
+                return look_up(lines)
+            # The lookups will shuffle and sort what they are given, so complete lines go around them.
+            lacks_key = any_of(F.col(key).isNull() for key in SURROGATE_KEYS.values())
+            return lines.filter(~lacks_key).unionByName(look_up(lines.filter(lacks_key)))
+
         found = dict(zip(DIMENSIONS, materialise_all(*map(found_since, DIMENSIONS))))
+        arrived = {name: keys.drop(ORDER_MONTH).distinct() for name, keys in found.items()}
         months = months_of(union_all(keys.select(ORDER_MONTH) for keys in found.values()))
         return Amendment(months, fill) if months else None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.operators.frames import union_all
 from starloom.operators.lookup import estimated_bytes, flag_listed, is_broadcastable
+from starloom.session import with_settings
 from starloom.sources.stores import ParquetStore
 
 LEAST_BUCKETS = 16
@@ -19,6 +20,9 @@ LEAST_BUCKETS = 16
 BUCKET_BYTES = 128 << 20
 MONTH_SLICES = 4
 TASKS_PER_SPLIT = 6
+# With one file open at a time, Spark's writer first sorts all lines of a task by month, even if they lie by month
+# already. With these it streams them, and sorts only what is left once a task has met so many months.
+STREAM_BY_MONTH = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 ORDER_MONTH = "order_month"
 # The delivery that a stored row came with; null for rows of the full export.
@@ -142,24 +146,29 @@ class MonthlyTable:
 
     def rewrite(self, months: Sequence[date | None], lines: DataFrame) -> None:
         """Replace the lines of these months with lines of the same orders and deliveries."""
-        self.store.rewrite(self.layer, self.name, lines, ORDER_MONTH, months, self._last_run())
+        self._write(months, lines, self._last_run())
 
     def replace_orders(self, entries: DataFrame, lines: DataFrame, amendment: Amendment | None = None) -> None:
         """Replace the orders that these stored index ``entries`` locate with the stored ``lines``, and add new ones.
 
-        An ``amendment`` of the other lines is made in the same write.
+        An ``amendment`` of the other lines is made in the same write. Months that only it changes are not searched
+        for the orders, so their lines are not shuffled however many orders there are.
         """
         run = self._last_run() + 1
         self.store.replace_partition(self.layer, self._index_name, self._entries(self._dated(lines)), _RUN, run)
         added = self.store.read(self.layer, self._index_name).filter(F.col(_RUN) == run)
         months = months_of(entries.select(ORDER_MONTH).union(added.select(ORDER_MONTH)))
-        if amendment:
-            months = list({*months, *amendment.months})
         stored = self.read(months)
         amended = amendment.apply(stored) if amendment else stored
         flagged = flag_listed(amended, entries.select(self.order).distinct(), "replaced", probe=stored)
         changed = flagged.filter("NOT replaced").drop("replaced").unionByName(self._gathered(lines))
-        self.store.rewrite(self.layer, self.name, changed, ORDER_MONTH, months, run)
+        if amendment and (others := [month for month in amendment.months if month not in months]):
+            changed = changed.unionByName(amendment.apply(self.read(others)))
+            months += others
+        self._write(months, changed, run)
+
+    def _write(self, months: Sequence[date | None], lines: DataFrame, run: int | None) -> None:
+        self.store.rewrite(self.layer, self.name, with_settings(lines, STREAM_BY_MONTH), ORDER_MONTH, months, run)
 
     @property
     def _index_name(self) -> str:

@@ -21,6 +21,8 @@ PROBE_FRACTION = 0.01
 RANKING_FRACTION = 0.05
 # Spark's broadcast threshold is applied to Parquet files, whose rows take about so many times as much in memory.
 MEMORY_PER_STORED_BYTE = 10
+# The most that one task of a shuffled join should hold as a hash table, which cannot spill.
+HASH_TABLE_BYTES = 64 << 20
 
 
 def lookup(
@@ -148,6 +150,18 @@ def most_used(table: DataFrame, sample: DataFrame, key: str) -> DataFrame | None
     return part if is_broadcastable(part) else None
 
 
+def prefer_hash_join(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Ready a stored table for lookups of these ``columns`` by far more rows, which then need not be sorted.
+
+    The table stays as it is if Spark can broadcast those columns, or if a task's share of them might be too large
+    to hash. Adaptive execution may merge the shuffle partitions down to one for each core.
+    """
+    spark, used = table.sparkSession, table.select(*columns)
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    fits = MEMORY_PER_STORED_BYTE * estimated_bytes(used) <= tasks * HASH_TABLE_BYTES
+    return table.hint("shuffle_hash") if fits and not is_broadcastable(used) else table
+
+
 def row_position(rows: DataFrame) -> Column:
     """A number that sets even exact copies apart and is the same when a task is retried.
 

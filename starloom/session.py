@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -34,6 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be written under these SQL settings. Jobs that run beside the write keep the session's."""
+    spark = rows.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        session.conf().set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session, rows._jdf.queryExecution().analyzed()), spark)
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit a handful of independent Spark jobs at once, so that a small one never idles the cluster.
 
